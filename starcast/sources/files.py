@@ -1,0 +1,52 @@
+"""Small file operations on whichever file system Spark itself reads and writes a path with."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and any missing parents."""
+    system, location = _locate(spark, folder)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {folder}")
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON document to a file that must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(json.dumps(value, indent=2).encode() + b"\n")
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -1,0 +1,42 @@
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
+
+Everything that is used twice, or that must not change when a task is retried, is written there,
+so a job survives the loss of any executor.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.session import is_local
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not is_local(spark):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/starcast-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, now, and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame to a new Parquet folder and return it as read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
