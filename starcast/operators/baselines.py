@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import running_totals
-from starcast.operators.ratings import PAIR, both_sides, by_side
+from starcast.operators.ratings import both_sides, by_side, clustered_both_ways, one_side
 from starcast.operators.skew import lookup
 from starcast.sources.workspace import materialize
 
@@ -14,9 +14,14 @@ from starcast.sources.workspace import materialize
 DEFAULT_RATING = 2.5
 
 
-def mean_ratings(train: DataFrame, by: str) -> DataFrame:
+def mean_ratings(train: DataFrame, *by: str) -> DataFrame:
     """``n`` and ``mean_rating`` of each user or item, counting every row."""
-    return train.groupBy(by).agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
+    return train.groupBy(*by).agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS mean_rating"))
+
+
+def side_means(train: DataFrame) -> DataFrame:
+    """The ``mean_ratings`` of both users and items from one pass, keyed by ``side`` and ``id``."""
+    return mean_ratings(by_side(train, "rating"), "side", "id")
 
 
 def _mean_rule(default: float) -> tuple[Column, Column]:
@@ -42,9 +47,11 @@ class Fallback:
         items = mean_ratings(train, "item_id").selectExpr("item_id", "mean_rating AS item_mean")
         return cls(users, items, default)
 
-    def materialized(self) -> "Fallback":
-        """The same rule with its means computed once, for use by many jobs."""
-        return Fallback(materialize(self.user_means), materialize(self.item_means), self.default)
+    @classmethod
+    def from_means(cls, means: DataFrame, default: float = DEFAULT_RATING) -> "Fallback":
+        """The rule with a stored table of ``side_means``."""
+        users, items = (one_side(means, side, f"mean_rating AS {side}_mean") for side in ("user", "item"))
+        return cls(users, items, default)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the rule's ``prediction`` and its ``source`` to every row."""
@@ -107,21 +114,19 @@ def fit_biases(train: DataFrame, damping: float = 5.0, iterations: int = 10) ->
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    cells = materialize(train.groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("sum(double(rating)) AS total")))
-    global_mean = cells.selectExpr("coalesce(sum(total) / sum(n), 0)").first()[0]
+    ratings = clustered_both_ways(train)
+    global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
+    bias = F.expr(f"sum(rating - ({global_mean!r}D) - bias) / (count(*) + {damping}D) AS bias")
 
-    def refit(key: str, others: DataFrame | None) -> DataFrame:
-        if others is None:
-            rows = cells.withColumn("bias", F.lit(0.0))
-        else:
-            rows = lookup(cells, others.drop("n"), others.columns[0])
-        bias = f"sum(total - n * ({global_mean!r}D + bias)) / (sum(n) + {damping}D) AS bias"
-        return rows.groupBy(key).agg(F.expr("sum(n) AS n"), F.expr(bias))
+    def refit(key: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(key).agg(F.expr("count(*) AS n"), bias))
 
     users = None
     for _ in range(iterations):
-        items = materialize(refit("item_id", users))
-        users = refit("user_id", items)
+        by_item = ratings["item_id"]
+        rows = by_item.withColumn("bias", F.lit(0.0)) if users is None else lookup(by_item, users, "user_id")
+        items = refit("item_id", rows)
+        users = refit("user_id", lookup(ratings["user_id"], items, "item_id"))
     return both_sides(users, items, "n", "bias").withColumn("global_mean", F.lit(global_mean))
 
 

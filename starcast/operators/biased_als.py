@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.functions.vectors import dot, random_vector
 from starcast.operators.factors import FactorModel
 from starcast.operators.least_squares import solve_vectors
-from starcast.operators.ratings import OTHER_KEY, PAIR
+from starcast.operators.ratings import OTHER_KEY, clustered_both_ways
 from starcast.operators.skew import lookup
 from starcast.sources.workspace import materialize
 
@@ -51,12 +51,12 @@ def fit_biased_als(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    ratings = train.select(*PAIR, "rating")
-    global_mean = ratings.selectExpr("coalesce(avg(rating), 0)").first()[0]
+    ratings = clustered_both_ways(train)
+    global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     penalty = np.diag([factor_penalty] * rank + [bias_penalty])
 
     def refit(key: str, others: DataFrame) -> DataFrame:
-        rows = lookup(ratings, others, OTHER_KEY[key], "inner").selectExpr(
+        rows = lookup(ratings[key], others, OTHER_KEY[key]).selectExpr(
             key,
             f"array_append(slice(features, 1, {rank}), 1D) AS vector",
             f"rating - ({global_mean!r}D) - features[{rank}] AS target",
@@ -64,7 +64,7 @@ def fit_biased_als(
         return materialize(solve_vectors(rows, key, rank + 1, 0.0, penalty).drop("n"))
 
     start = F.array_append(random_vector("user_id", rank, seed), 0.0).alias("features")
-    users = ratings.select("user_id").distinct().select("user_id", start)
+    users = train.select("user_id").distinct().select("user_id", start)
     for _ in range(iterations):
         items = refit("item_id", users)
         users = refit("user_id", items)

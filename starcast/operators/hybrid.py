@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starcast.operators.als import AlsSettings, TrainingSet, fit_als
-from starcast.operators.item_cf import ItemModel, Weighting
+from starcast.operators.item_cf import Weighting, item_based_cf
 
 
 def hybrid_cf(
@@ -14,7 +14,7 @@ def hybrid_cf(
     als_share: float = 0.5,
 ) -> DataFrame:
     """Add ``als_score``, ``item_score`` and their weighted mean, ``prediction``, to every row."""
-    by_items = ItemModel.of(train).predict(pairs, weighting).selectExpr(*pairs.columns, "prediction AS item_score")
+    by_items = item_based_cf(train, pairs, weighting).selectExpr(*pairs.columns, "prediction AS item_score")
     # Both models know the same ids, so where the factors are missing the item score is the fallback.
     both = fit_als(TrainingSet.of(train), settings).score(by_items, keep_cold=True)
     return both.selectExpr(

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from starcast.functions.errors import root_mean_squared_error
 from starcast.functions.scalars import at_nine_decimals
 from starcast.operators.evaluation import listed, with_empty_groups
-from starcast.operators.item_cf import ItemModel
 from starcast.operators.neighborhoods import correlated_neighbors
 from starcast.operators.predictions import MAX_STARS, MIN_STARS
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import MIN_CO_RATERS, is_positive, most_similar_first
 from starcast.operators.skew import lookup, top_k
+from starcast.sources.workspace import materialize
 
 
 def knn_predictions(
-    pairs: DataFrame, model: ItemModel, sizes: Sequence[int] = (20,), min_co_raters: int = MIN_CO_RATERS
+    pairs: DataFrame, matrix: RatingMatrix, sizes: Sequence[int] = (20,), min_co_raters: int = MIN_CO_RATERS
 ) -> DataFrame:
     """Predict every row once for each neighbourhood size, adding ``k``, ``n_neighbors`` and ``prediction``.
 
@@ -25,8 +26,8 @@ def knn_predictions(
     correlated items lie from those items' means, and kept on the star scale. A row without such
     neighbours gets the fallback.
     """
-    item_means = model.fallback.item_means
-    candidates = correlated_neighbors(pairs, model.matrix).where(f"neighbor_id != item_id AND n >= {min_co_raters}")
+    item_means = matrix.fallback.item_means
+    candidates = correlated_neighbors(pairs, matrix).where(f"neighbor_id != item_id AND n >= {min_co_raters}")
     nearest = top_k(candidates.where(is_positive()), PAIR, most_similar_first(), max(sizes))
     per_size = [
         f"""struct(
@@ -41,7 +42,7 @@ def knn_predictions(
         .agg(F.expr(f"array({', '.join(per_size)}) AS by_size"))
     )
     known = lookup(shifts, item_means, "item_id")
-    rows = lookup(model.fallback.predict(pairs), known, PAIR)
+    rows = lookup(matrix.fallback.predict(pairs), known, PAIR)
     on_scale = f"least(greatest(item_mean + by_size[size_no].shift, {MIN_STARS}D), {MAX_STARS}D)"
     return rows.select("*", F.posexplode(F.lit(list(sizes))).alias("size_no", "k")).selectExpr(
         *pairs.columns,
@@ -51,7 +52,7 @@ def knn_predictions(
     )
 
 
-def compare_sizes(test: DataFrame, model: ItemModel, sizes: Sequence[int] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
+def compare_sizes(test: DataFrame, matrix: RatingMatrix, sizes: Sequence[int] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
     """For each size ``k``: ``n`` test rows, ``n_full`` of them with ``k`` neighbours, and their ``rmse``."""
     report = (
         knn_predictions(test, model, sizes)
@@ -65,19 +66,29 @@ def compare_sizes(test: DataFrame, model: ItemModel, sizes: Sequence[int] = (1,
     return with_empty_groups(report, listed(test, "k", sizes))
 
 
-def recommend_from_neighbors(cells: DataFrame, neighbors: DataFrame, k: int = 10) -> DataFrame:
+def recommend_from_neighbors(matrix: RatingMatrix, neighbors: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best unrated items among the ``top_neighbors`` of the items they rated.
 
     An item's ``score`` adds correlation times rating over the ``n_sources`` rated items that list it.
     """
-    votes = lookup(cells, neighbors.select("item_id", "neighbor_id", "pearson"), "item_id", "inner")
-    votes = votes.selectExpr("user_id", "neighbor_id AS item_id", "pearson * rating AS vote")
-    # A rated item enters with a null vote, which rules it out within the same shuffle.
-    ballots = votes.union(cells.selectExpr(*PAIR, "double(NULL) AS vote"))
-    candidates = (
-        ballots.groupBy(*PAIR)
-        .agg(F.expr("sum(vote) AS score"), F.expr("count(vote) AS n_sources"), F.expr("any(vote IS NULL) AS rated"))
-        .where("NOT rated")
-    )
+    lists = neighbors.groupBy("item_id").agg(F.expr("collect_list(struct(neighbor_id, pearson)) AS listed"))
+    lists = materialize(lists)
+    light, heavy = matrix.light_and_heavy
+    # An ordinary user's lists meet in one task, still packed. Only a heavy user's votes are shuffled singly.
+    candidates = _count_votes(lookup(light.cells, lists, "item_id").repartition("user_id"))
+    if heavy is not None:
+        candidates = candidates.union(_count_votes(lookup(heavy, lists, "item_id")))
     best = top_k(candidates, ["user_id"], [at_nine_decimals("score").desc(), "item_id"], k)
     return best.select("user_id", "place", "item_id", "score", "n_sources")
+
+
+def _count_votes(cells: DataFrame) -> DataFrame:
+    """Score the items that a user's cells list. A cell also rules out its own item, by a null vote."""
+    own_item = "struct(item_id AS neighbor_id, double(NULL) AS pearson)"
+    votes = cells.selectExpr("user_id", "rating", f"inline(array_append(coalesce(listed, array()), {own_item}))")
+    totals = votes.groupBy("user_id", F.expr("neighbor_id AS item_id")).agg(
+        F.expr("sum(pearson * rating) AS score"),
+        F.expr("count(*) AS n_sources"),
+        F.expr("any(pearson IS NULL) AS is_rated"),
+    )
+    return totals.where("NOT is_rated")

@@ -4,18 +4,21 @@ A neighbour row has the pair's ``user_id`` and ``item_id``, a ``neighbor_id``, t
 ``neighbor_rating`` of it and ``n_rows``, how often the user rated it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import centred_sums
-from starcast.operators.rating_matrix import (
+from starcast.operators.pairing import (
     ITEM_PAIR,
-    RatingMatrix,
+    Histories,
     both_directions,
     common_raters,
     in_id_order,
     lookup_item_pair,
 )
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import add_raters, correlations, sum_co_ratings
 from starcast.operators.skew import lookup, tiled_join
@@ -23,26 +26,29 @@ from starcast.sources.workspace import materialize
 
 
 def _targets(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    """The distinct pairs whose item has been rated."""
-    rated_items = matrix.cells.select("item_id").distinct()
-    return materialize(lookup(pairs.select(*PAIR).distinct(), rated_items, "item_id", "left_semi"))
+    """The distinct pairs whose ids are both known, with their ``user_mean``."""
+    known_items = lookup(pairs.select(*PAIR).distinct(), matrix.fallback.item_means, "item_id", "left_semi")
+    return lookup(known_items, matrix.fallback.user_means, "user_id", "inner")
 
 
 def _as_neighbors(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("user_id", "item_id AS neighbor_id", "rating AS neighbor_rating", "n_rows")
 
 
-def _expand(targets: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
-    return tiled_join(targets, _as_neighbors(cells), "user_id", tile_rows)
+def _expand(targets: DataFrame, matrix: Histories) -> DataFrame:
+    if matrix.longest_history <= matrix.tile_rows:
+        # The output is many times the targets, so it is not left to the few tasks that read them.
+        return lookup(targets, _as_neighbors(matrix.cells).hint("merge"), "user_id", "inner")
+    return tiled_join(targets, _as_neighbors(matrix.cells), "user_id", matrix.tile_rows)
 
 
 def expand_neighbors(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """A neighbour row for each distinct pair with known ids and each item its user rated, its own too."""
-    return _expand(_targets(pairs, matrix), matrix.cells, matrix.tile_rows)
+    return _expand(_targets(pairs, matrix).drop("user_mean"), matrix)
 
 
 def _wanted_item_pairs(targets: DataFrame, matrix: RatingMatrix) -> DataFrame:
-    neighbors = _expand(targets, matrix.cells, matrix.tile_rows)
+    neighbors = _expand(targets, matrix)
     return neighbors.where("item_id != neighbor_id").select(*ITEM_PAIR).distinct()
 
 
@@ -56,7 +62,7 @@ def co_ratings(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
         "greatest(item_id, neighbor_id) AS neighbor_id",
         "item_id < neighbor_id AS forward",
     )
-    found = lookup(light.focused_on(targets).co_ratings(), directions, ITEM_PAIR, "inner").selectExpr(
+    found = lookup(light.focused_on(pairs).co_ratings(), directions, ITEM_PAIR, "inner").selectExpr(
         *_facing("forward", "item_id", "neighbor_id"), "user_id", *_facing("forward", "x", "y")
     )
     return found if heavy is None else found.unionByName(common_raters(wanted, heavy))
@@ -67,7 +73,7 @@ def co_rating_stats(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
     targets = _targets(pairs, matrix)
     wanted = _wanted_item_pairs(targets, matrix)
     light, heavy = matrix.light_and_heavy
-    sums = sum_co_ratings(light.focused_on(targets).co_ratings())
+    sums = sum_co_ratings(light.focused_on(pairs).co_ratings())
     if heavy is not None:
         wanted = materialize(wanted)
         sums = add_raters(sums, in_id_order(wanted), heavy)
@@ -85,7 +91,7 @@ def _facing(forward: str, first: str, second: str) -> list[str]:
 
 
 def correlated_neighbors(pairs: DataFrame, matrix: RatingMatrix, pooled: bool = True) -> DataFrame:
-    """Neighbour rows with ``n``, the users who rated both items, and ``pearson``, their correlation.
+    """Neighbour rows with ``user_mean``, the ``n`` users who rated both items, and their ``pearson``.
 
     Nearly all of a heavy user's neighbours share no other rater with the target, and differ only in
     their rating. If ``pooled``, these come as one row per rating, under the smallest item id that the
@@ -94,19 +100,32 @@ def correlated_neighbors(pairs: DataFrame, matrix: RatingMatrix, pooled: bool =
     """
     targets = _targets(pairs, matrix)
     light, heavy = matrix.light_and_heavy
-    sums = sum_co_ratings(light.focused_on(targets).co_ratings(with_self=True))
+    sums = matrix.stored_sums or sum_co_ratings(light.focused_on(pairs).co_ratings(with_self=True))
     if heavy is None or not pooled:
-        return _correlate(_expand(targets, matrix.cells, matrix.tile_rows), sums, heavy)
+        return _correlate(_expand(targets, matrix), sums, matrix)
 
-    sums = materialize(sums)
+    targets, sums = materialize(targets), matrix.stored_sums or materialize(sums)
     heavy_targets = lookup(targets, heavy.select("user_id").distinct(), "user_id", "left_semi")
     linked = materialize(_linked_neighbors(heavy_targets, heavy, sums, matrix.tile_rows))
-    listed = _expand(targets, light.cells, matrix.tile_rows).unionByName(linked)
-    return _correlate(listed, sums, heavy).unionByName(_pooled_neighbors(heavy_targets, heavy, linked))
+    listed = _expand(targets, light).unionByName(linked)
+    return _correlate(listed, sums, matrix).unionByName(_pooled_neighbors(heavy_targets, heavy, linked))
+
 
+def prepare_for_serving(matrix: RatingMatrix) -> RatingMatrix:
+    """Add up all co-ratings once, so that each of many small batches of pairs only has to look them up."""
+    light, _ = matrix.light_and_heavy
+    return replace(matrix, stored_sums=materialize(sum_co_ratings(light.co_ratings(with_self=True))))
 
-def _correlate(neighbors: DataFrame, light_sums: DataFrame, heavy: DataFrame | None) -> DataFrame:
-    sums = light_sums if heavy is None else add_raters(light_sums, in_id_order(neighbors), heavy)
+
+def _correlate(neighbors: DataFrame, sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Add ``n`` and ``pearson``, given the sums over all but the heavy users."""
+    _, heavy = matrix.light_and_heavy
+    if matrix.stored_sums is not None:
+        # Once Spark can see that a batch is small, it filters the stored table instead of shuffling it.
+        neighbors = materialize(neighbors)
+        sums = sums.join(in_id_order(neighbors), list(ITEM_PAIR), "left_semi")
+    if heavy is not None:
+        sums = add_raters(sums, in_id_order(neighbors), heavy)
     return lookup_item_pair(neighbors, correlations(sums)).selectExpr(
         *neighbors.columns, "1L AS n_neighbors", "coalesce(n, 0) AS n", "pearson"
     )
@@ -123,7 +142,7 @@ def _linked_neighbors(targets: DataFrame, heavy: DataFrame, light_sums: DataFram
         others = lookup(rows, raters, "item_id", "inner").where("user_id != first OR user_id != last")
         return others.select(rows.columns)
 
-    by_heavy_user = _expand(shared(targets), shared(heavy), tile_rows)
+    by_heavy_user = tiled_join(shared(targets), _as_neighbors(shared(heavy)), "user_id", tile_rows)
     return by_light_user.unionByName(by_heavy_user).distinct()
 
 
@@ -147,6 +166,7 @@ def _pooled_neighbors(targets: DataFrame, heavy: DataFrame, linked: DataFrame) -
         lookup(tiled_join(own, histories, "user_id"), taken, [*PAIR, "neighbor_rating"])
         .selectExpr(
             *PAIR,
+            "user_mean",
             "neighbor_id",
             "neighbor_rating",
             "all_rows - coalesce(taken_rows, 0) AS n_rows",

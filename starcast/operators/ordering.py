@@ -30,7 +30,7 @@ def number_runs(df: DataFrame, by: Sequence[str], run: Sequence[str], name: str)
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
     shifts = runs.select(*by, *run, (rows_so_far - F.expr("_last + 1")).alias("_shift"))
     kept = [column for column in df.columns if column not in run]
-    return rows.join(shifts, [*by, *run]).selectExpr(*kept, f"_position + _shift AS {name}")
+    return rows.join(materialize(shifts), [*by, *run]).selectExpr(*kept, f"_position + _shift AS {name}")
 
 
 def running_totals(

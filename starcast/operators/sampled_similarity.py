@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import hashed_fraction
-from starcast.operators.rating_matrix import ITEM_PAIR, RatingMatrix, common_raters
+from starcast.operators.pairing import ITEM_PAIR, common_raters
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.skew import lookup
 from starcast.sources.workspace import materialize
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import co_rating_sums, merged_sums, pearson
 from starcast.functions.scalars import at_nine_decimals
-from starcast.operators.rating_matrix import ITEM_PAIR, RatingMatrix, both_directions, common_raters
+from starcast.operators.pairing import ITEM_PAIR, both_directions, common_raters
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.skew import lookup, top_k
 from starcast.sources.workspace import materialize
 

@@ -15,16 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if it finds it small, and otherwise splits a hot key's partition over
     many tasks. It only splits, however, a join that reads two shuffles directly and whose
     partitioning nothing later relies on. A table just aggregated by the key, the usual case here,
-    breaks that condition silently. This join always meets it.
+    breaks that condition silently. Joining on the key's hash as well always meets it, since no other
+    operator is partitioned by that column, and it lets a sort compare numbers instead of long ids.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    joined = _forget_partitioning(rows, keys[0]).join(_forget_partitioning(table, keys[0]), keys, how)
-    return _forget_partitioning(joined, keys[0])
-
-
-def _forget_partitioning(df: DataFrame, key: str) -> DataFrame:
-    """Replace a key by an equal value that the optimizer does not recognize as the same column."""
-    return df.withColumn(key, F.expr(f"element_at(array({key}), 1)"))
+    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
+    return rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["_hash", *keys], how).drop("_hash")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

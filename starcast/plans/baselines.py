@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import baselines
-from starcast.operators.ratings import both_sides, is_complete, latest_ratings
+from starcast.operators.ratings import is_complete, latest_ratings
 from starcast.plans.inputs import held_out_ratings, training_ratings
 from starcast.plans.sql_fragments import CELLS, FALLBACK, FALLBACK_SOURCE, JOIN_MEANS, MEANS, SIDES, TEST, TRAIN
 from starcast.sources.tables import read_table
@@ -11,9 +11,7 @@ from starcast.sources.tables import read_table
 
 def mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean training rating of every user and every item."""
-    train = training_ratings(spark, data_dir)
-    users, items = (baselines.mean_ratings(train, by) for by in ("user_id", "item_id"))
-    return both_sides(users, items, "n", "mean_rating")
+    return baselines.side_means(training_ratings(spark, data_dir))
 
 
 MEAN_RATINGS_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.jobs.holdout import Predictor, run_holdout
 from starcast.operators.evaluation import align_predictions
 from starcast.operators.factors import FactorModel
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, RATING_LINE, is_complete
 from starcast.session import map_concurrently
 from starcast.sources.csv_files import write_ratings_csv
@@ -25,6 +26,11 @@ def held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_ratings").where(is_complete()).select(*RATING_LINE)
 
 
+def training_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """The training ratings prepared for neighbourhood methods."""
+    return RatingMatrix.of(training_ratings(spark, data_dir))
+
+
 def factor_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored user and item vectors, usable or not."""
     return read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors")

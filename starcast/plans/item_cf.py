@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import item_cf, item_knn, neighborhoods
 from starcast.operators.evaluation import evaluation_report
-from starcast.operators.item_cf import WEIGHTINGS, ItemModel
+from starcast.operators.item_cf import WEIGHTINGS
+from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.similarity import top_neighbors
-from starcast.plans.inputs import held_out_ratings, run_csv_job, training_ratings
+from starcast.plans.inputs import held_out_ratings, run_csv_job, training_matrix
 from starcast.plans.sql_fragments import BAND_COUNTS, FALLBACK, FALLBACK_SOURCE, JOIN_MEANS, NEIGHBORS, TOP_NEIGHBORS
 
 _SCORES = f"""{NEIGHBORS},
@@ -47,8 +48,8 @@ knn AS (
     GROUP BY k, line_no, t.user_id, t.item_id, rating, user_mean, item_mean)"""
 
 
-def _model(spark: SparkSession, data_dir: str) -> ItemModel:
-    return ItemModel.of(training_ratings(spark, data_dir))
+def _test_and_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RatingMatrix]:
+    return held_out_ratings(spark, data_dir), training_matrix(spark, data_dir)
 
 
 def _predictions_sql(weighting: str) -> str:
@@ -94,7 +95,7 @@ LEFT JOIN (SELECT * FROM scores WHERE weighting = 'pearson') USING (user_id, ite
 
 def item_based_cf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bands and RMSE of the item neighbourhood with overlap-only weights."""
-    return evaluation_report(_model(spark, data_dir).predict(held_out_ratings(spark, data_dir), "as_written"))
+    return evaluation_report(item_cf.predict_from_neighbors(*_test_and_matrix(spark, data_dir), "as_written"))
 
 
 ITEM_BASED_CF_REPORT_SQL = f"""
@@ -104,7 +105,7 @@ FROM (SELECT abs(rating - prediction) AS abs_error FROM ({ITEM_BASED_CF_AS_WRITT
 
 def expand_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test pair with known ids, every item that its user rated."""
-    return neighborhoods.expand_neighbors(held_out_ratings(spark, data_dir), _model(spark, data_dir).matrix)
+    return neighborhoods.expand_neighbors(*_test_and_matrix(spark, data_dir))
 
 
 EXPAND_NEIGHBORS_SQL = f"WITH {NEIGHBORS} SELECT * EXCLUDE (n, pearson) FROM neighbors"
@@ -112,8 +113,8 @@ EXPAND_NEIGHBORS_SQL = f"WITH {NEIGHBORS} SELECT * EXCLUDE (n, pearson) FROM nei
 
 def neighbor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's neighbours, with the weight that each of the three weightings gives them."""
-    weights = _model(spark, data_dir).weights(
-        held_out_ratings(spark, data_dir),
+    weights = item_cf.neighbor_weights(
+        *_test_and_matrix(spark, data_dir),
         pooled=False,
         w_as_written=WEIGHTINGS["as_written"],
         w_rounded=WEIGHTINGS["pearson_rounded"],
@@ -127,7 +128,7 @@ NEIGHBOR_WEIGHTS_SQL = f"WITH {_SCORES} SELECT * EXCLUDE (n_rows) FROM weights"
 
 def weighted_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's weighted sums and raw score under rounded correlations, before any bounding."""
-    weights = _model(spark, data_dir).weights(held_out_ratings(spark, data_dir), weight=WEIGHTINGS["pearson_rounded"])
+    weights = item_cf.neighbor_weights(*_test_and_matrix(spark, data_dir), weight=WEIGHTINGS["pearson_rounded"])
     return item_cf.weighted_prediction(weights)
 
 
@@ -138,7 +139,7 @@ SELECT user_id, item_id, num, den, raw_prediction FROM scores WHERE weighting =
 
 def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out RMSE of the three weightings and of plain means."""
-    return item_cf.compare_weightings(held_out_ratings(spark, data_dir), _model(spark, data_dir))
+    return item_cf.compare_weightings(*_test_and_matrix(spark, data_dir))
 
 
 WEIGHTING_COMPARISON_SQL = f"""
@@ -152,7 +153,7 @@ GROUP BY weighting"""
 
 def most_similar_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair explained by the most similar other item that its user has rated."""
-    return item_cf.most_similar_neighbor(held_out_ratings(spark, data_dir), _model(spark, data_dir).matrix)
+    return item_cf.most_similar_neighbor(*_test_and_matrix(spark, data_dir))
 
 
 MOST_SIMILAR_NEIGHBOR_SQL = f"""
@@ -163,7 +164,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY round(pearson,
 
 def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a neighbour has a usable correlation, by the popularity of the item to be scored."""
-    return item_cf.neighborhood_coverage(held_out_ratings(spark, data_dir), _model(spark, data_dir).matrix)
+    return item_cf.neighborhood_coverage(*_test_and_matrix(spark, data_dir))
 
 
 NEIGHBORHOOD_COVERAGE_SQL = f"""
@@ -179,7 +180,7 @@ FROM neighbors JOIN tiers USING (item_id) GROUP BY item_tier"""
 
 def item_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ratings predicted from the 20 best correlated neighbours, centred on item means."""
-    return item_knn.knn_predictions(held_out_ratings(spark, data_dir), _model(spark, data_dir)).drop("k")
+    return item_knn.knn_predictions(*_test_and_matrix(spark, data_dir)).drop("k")
 
 
 ITEM_KNN_PREDICTIONS_SQL = f"WITH {_KNN_PREDICTIONS} SELECT * EXCLUDE (k) FROM knn WHERE k = 20"
@@ -187,7 +188,7 @@ ITEM_KNN_PREDICTIONS_SQL = f"WITH {_KNN_PREDICTIONS} SELECT * EXCLUDE (k) FROM k
 
 def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out RMSE of six neighbourhood sizes, for choosing how many neighbours to keep."""
-    return item_knn.compare_sizes(held_out_ratings(spark, data_dir), _model(spark, data_dir))
+    return item_knn.compare_sizes(*_test_and_matrix(spark, data_dir))
 
 
 NEIGHBORHOOD_SIZE_SWEEP_SQL = f"""
@@ -199,8 +200,8 @@ FROM (SELECT unnest([1, 2, 5, 10, 20, 50]) AS k) LEFT JOIN knn USING (k) GROUP B
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every user, from the neighbours of the items they rated."""
-    matrix = _model(spark, data_dir).matrix
-    return item_knn.recommend_from_neighbors(matrix.cells, top_neighbors(matrix))
+    matrix = training_matrix(spark, data_dir)
+    return item_knn.recommend_from_neighbors(matrix, top_neighbors(matrix))
 
 
 ITEM_CF_RECOMMENDATIONS_SQL = f"""

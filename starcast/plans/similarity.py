@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import neighborhoods, sampled_similarity, similarity
-from starcast.operators.rating_matrix import RatingMatrix
-from starcast.plans.inputs import held_out_ratings, training_ratings
+from starcast.plans.inputs import held_out_ratings, training_matrix
 from starcast.plans.sql_fragments import CELLS, CORRELATIONS, TEST, TOP_NEIGHBORS, TRAIN
 from starcast.sources.versions import publish_table
 from starcast.sources.workspace import new_folder
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
-    return RatingMatrix.of(training_ratings(spark, data_dir))
-
-
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the item pairs that scoring the test set compares, each user who rated both, with both ratings."""
-    return neighborhoods.co_ratings(held_out_ratings(spark, data_dir), _matrix(spark, data_dir))
+    return neighborhoods.co_ratings(held_out_ratings(spark, data_dir), training_matrix(spark, data_dir))
 
 
 CO_RATINGS_SQL = f"""
@@ -32,7 +27,7 @@ SEMI JOIN wanted USING (item_id, neighbor_id)"""
 
 def co_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means and centred sums over the co-raters of the item pairs that scoring the test set compares."""
-    return neighborhoods.co_rating_stats(held_out_ratings(spark, data_dir), _matrix(spark, data_dir))
+    return neighborhoods.co_rating_stats(held_out_ratings(spark, data_dir), training_matrix(spark, data_dir))
 
 
 CO_RATING_STATS_SQL = f"""
@@ -46,7 +41,7 @@ GROUP BY item_id, neighbor_id"""
 
 def item_pearson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the Pearson correlation of every two items that share a rater."""
-    table = similarity.item_pearson(_matrix(spark, data_dir))
+    table = similarity.item_pearson(training_matrix(spark, data_dir))
     return publish_table(table, output or new_folder(spark, "correlations"))
 
 
@@ -55,7 +50,7 @@ ITEM_PEARSON_SQL = f"WITH {CORRELATIONS} SELECT * FROM correlations WHERE item_i
 
 def item_top_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each item's 20 most similar items, a neighbourhood model small enough to serve."""
-    table = similarity.top_neighbors(_matrix(spark, data_dir))
+    table = similarity.top_neighbors(training_matrix(spark, data_dir))
     return publish_table(table, output or new_folder(spark, "neighbors"))
 
 
@@ -64,7 +59,7 @@ ITEM_TOP_NEIGHBORS_SQL = f"WITH {TOP_NEIGHBORS} SELECT * FROM top_neighbors"
 
 def item_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item similarity after discounting how generous or harsh each rater is."""
-    return similarity.adjusted_cosine(_matrix(spark, data_dir))
+    return similarity.adjusted_cosine(training_matrix(spark, data_dir))
 
 
 ITEM_ADJUSTED_COSINE_SQL = f"""
@@ -78,9 +73,9 @@ GROUP BY a.item_id, b.item_id HAVING n >= 5"""
 
 def approx_rater_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs that share at least a quarter of their raters, found from sketches; a few may be missed."""
-    return sampled_similarity.overlapping_items(_matrix(spark, data_dir))
+    return sampled_similarity.overlapping_items(training_matrix(spark, data_dir))
 
 
 def approx_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs whose rating columns have a cosine of 0.3 or more, found from sketches; a few may be missed."""
-    return sampled_similarity.strong_cosines(_matrix(spark, data_dir))
+    return sampled_similarity.strong_cosines(training_matrix(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,7 +44,10 @@ def map_concurrently(
 ) -> list[R]:
     """Submit independent Spark actions side by side, so that one's short stages fill another's gaps."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), value) for value in values]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), value)
+            for value in values
+        ]
         return [future.result() for future in running]
 
 

@@ -1,6 +1,9 @@
 """Small file operations on whichever file system Spark itself reads and writes a path with."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +29,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` for the length of a block, and remove only that folder after it."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     system, location = _locate(spark, folder)

@@ -6,34 +6,57 @@ so a job survives the loss of any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import is_local
+from starcast.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """This application's folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
-    return configured or context.getCheckpointDir()
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/starcast-{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block at its end. DataFrames built on them go with them."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, now, and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once, now, and cut its lineage, optionally moving it to another session.
+
+    A Parquet table serves better than ``checkpoint()``: readers skip the columns they do not need,
+    and Spark decides on broadcasts by its measured size rather than by an estimate.
+    """
+    spark = spark or df.sparkSession
+    path = new_folder(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """A streaming query together with the stored table that it keeps up to date."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.session import is_local
 from starcast.sources.batch_store import BatchStore, Table
-from starcast.sources.workspace import materialize
+from starcast.sources.workspace import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +36,10 @@ class StreamJob:
             spark.conf.set(_STATE_STORE, _ROCKSDB)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(_in_session(spark, batch), batch_id + 1)
+            # Spark commits a batch's state only once the batch has been read to its end. The stream's own
+            # session runs without adaptive execution, so the batch moves to one that splits hot keys.
+            with scratch_scope(spark):
+                self.apply_batch(materialize(batch, spark), batch_id + 1)
 
         writer = self.rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -48,20 +50,6 @@ class StreamJob:
         return self.result()
 
 
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Compute a micro-batch once, and hand it to the session that started the stream.
-
-    Spark commits a batch's state only when the batch is read to its end, even if the sink already
-    has it. And the stream's own session runs without adaptive execution, so it would not split hot keys.
-    """
-    view = f"starcast_batch_{uuid.uuid4().hex}"
-    materialize(batch).createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def stream_into_table(
     rows: DataFrame,
     folder: str,

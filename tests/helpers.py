@@ -8,7 +8,10 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcast.sources.tables import SCHEMAS
 
@@ -66,10 +69,17 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_rows(df, rows)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows, built through Arrow so that reading it needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def rating_lines(spark: SparkSession, triples: Iterable[tuple], rating_type: str = "int") -> DataFrame:
     """(user, item, rating) triples as ratings, numbered in the given order."""
     rows = [(line_no, *triple) for line_no, triple in enumerate(triples, start=1)]
-    return spark.createDataFrame(rows, f"line_no bigint, user_id string, item_id string, rating {rating_type}")
+    return frame(spark, rows, f"line_no bigint, user_id string, item_id string, rating {rating_type}")
 
 
 @contextmanager
@@ -88,7 +98,6 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-def executed_plan(df: DataFrame) -> str:
-    """The physical plan as text, after running it so that adaptive choices show."""
-    df.collect()
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text. After ``collect`` it shows the choices made at run time."""
     return df._jdf.queryExecution().executedPlan().toString()
