@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import PAIR, both_sides
-from starcast.operators.skew import lookup
+from starcast.operators.ratings import both_sides
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.sources.workspace import materialize
 
 
@@ -14,20 +14,20 @@ def rating_components(train: DataFrame) -> DataFrame:
     Users leave the graph at once: each is merged into the most rated of their items, their anchor.
     That keeps one edge per rating at most, and lets a very popular item absorb most of the graph.
     """
-    links = train.select(*PAIR)
+    links = mark_hot_keys(train)
     items = materialize(links.groupBy("item_id").agg(F.expr("count(*) AS n")))
     anchor = F.expr("max(struct(n, item_id)).item_id AS node")
     anchors = materialize(lookup(links, items, "item_id").groupBy("user_id").agg(anchor))
     labels = _component_labels(lookup(links, anchors, "user_id").selectExpr("node", "item_id AS other"))
 
     nodes = both_sides(anchors, items.selectExpr("item_id", "item_id AS node"), "node")
-    members = materialize(_moved(nodes, "node", labels))
+    members = mark_hot_keys(materialize(_moved(nodes, "node", labels)), ["node"])
     components = members.groupBy("node").agg(
         F.expr("min(id) FILTER (WHERE side = 'item') AS component"),
         F.expr("count_if(side = 'user') AS n_users"),
         F.expr("count_if(side = 'item') AS n_items"),
     )
-    return lookup(members, components, "node").select("side", "id", "component", "n_users", "n_items")
+    return lookup(members, materialize(components), "node").select("side", "id", "component", "n_users", "n_items")
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop() if steps else edges.toDF("node", "target")
     while steps:
-        labels = materialize(_moved(steps.pop(), "target", labels))
+        labels = materialize(_moved(mark_hot_keys(steps.pop(), ["target"]), "target", labels))
     return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """The edges without loops or repeats, each stored in both directions."""
     both_ways = edges.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    return materialize(both_ways.distinct())
+    return mark_hot_keys(materialize(both_ways.distinct()), ["node", "other"])
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

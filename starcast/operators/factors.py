@@ -10,7 +10,7 @@ from starcast.operators.baselines import Fallback
 from starcast.operators.least_squares import solve_vectors
 from starcast.operators.ratings import both_sides
 from starcast.operators.retrieval import Search, top_matches
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.sources.workspace import materialize
 
@@ -76,9 +76,10 @@ class FactorModel:
 
     def fold_in_users(self, train: DataFrame, reg_param: float = 0.3) -> DataFrame:
         """``n`` and ``features`` for users the model lacks, fitted to their ratings of items it has."""
-        unknown = lookup(train, self.users.select("user_id"), "user_id", "left_anti")
+        unknown = lookup(mark_hot_keys(train), self.users.select("user_id"), "user_id", "left_anti")
         rows = lookup(unknown, self.items.selectExpr("item_id", "features AS vector"), "item_id", "inner")
-        return solve_vectors(rows.withColumnRenamed("rating", "target"), "user_id", self.rank, reg_param)
+        rows = rows.withColumnRenamed("rating", "target")
+        return solve_vectors(rows, "user_id", self.rank, reg_param, scattered=True)
 
 
 def audit_vectors(users: DataFrame, items: DataFrame, rank: int) -> DataFrame:

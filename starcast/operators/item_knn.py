@@ -55,7 +55,7 @@ def knn_predictions(
 def compare_sizes(test: DataFrame, matrix: RatingMatrix, sizes: Sequence[int] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
     """For each size ``k``: ``n`` test rows, ``n_full`` of them with ``k`` neighbours, and their ``rmse``."""
     report = (
-        knn_predictions(test, model, sizes)
+        knn_predictions(test, matrix, sizes)
         .groupBy("k")
         .agg(
             F.expr("count(*) AS n"),

@@ -8,31 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import solve_symmetric, to_matrix
+from starcast.operators.skew import hot_values, salt
+
+# Up to this width, the sums of a single row are hardly larger than the row.
+_NARROW = 3
 
 
 def solve_vectors(
-    rows: DataFrame, key: str, width: int, reg_param: float, penalty: np.ndarray | None = None
+    rows: DataFrame,
+    key: str,
+    width: int,
+    reg_param: float,
+    penalty: np.ndarray | None = None,
+    scattered: bool = False,
 ) -> DataFrame:
     """Fit one ridge regression per key to rows of ``vector`` and ``target``; gives ``n`` and ``features``.
 
     The solution x minimizes the sum of ``(target - x . vector)^2`` over the key's n rows, plus
-    ``reg_param * n * |x|^2``, plus ``x' penalty x``. Every task adds up its own share of a key's
-    normal equations, so a key with most of the rows costs no task more than any other.
+    ``reg_param * n * |x|^2``, plus ``x' penalty x``. A hot key's normal equations are always added up
+    in parts by many tasks. Pass ``scattered`` if a key's rows rarely share a partition.
     """
-    products = [
-        f"sum(v{i} * v{j})" + (f" + {reg_param}D * count(*)" if i == j else "")
-        for i in range(width)
-        for j in range(i, width)
-    ]
-    right_side = [f"sum(target * v{i})" for i in range(width)]
-    equations = (
-        rows.selectExpr(key, "target", *(f"double(vector[{i}]) AS v{i}" for i in range(width)))
-        .groupBy(key)
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(products)}) AS upper"),
-            F.expr(f"array({', '.join(right_side)}) AS right_side"),
-        )
+    triangle = [(i, j) for i in range(width) for j in range(i, width)]
+    terms = {
+        "n": "1",
+        **{f"a{i}_{j}": f"v{i} * v{j}" for i, j in triangle},
+        **{f"b{i}": f"target * v{i}" for i in range(width)},
+    }
+    inputs = [key, "target", *(f"double(vector[{i}]) AS v{i}" for i in range(width))]
+    if scattered and width > _NARROW and hot_values(rows, key) is not None:
+        # Sums of single rows would be far wider than the rows, so the rows are brought together first.
+        parts = rows.withColumn("part", salt(rows, [key])).selectExpr("part", *inputs).repartition(key, "part")
+        totals = F.expr(f"struct({', '.join(f'sum({term}) AS {name}' for name, term in terms.items())}) AS totals")
+        rows = parts.groupBy(key, "part").agg(totals).select(key, "totals.*")
+        terms = {name: name for name in terms}
+    else:
+        rows = rows.selectExpr(*inputs)
+
+    sums = {name: f"sum({term})" for name, term in terms.items()}
+    upper = [sums[f"a{i}_{j}"] + (f" + {reg_param}D * {sums['n']}" if i == j else "") for i, j in triangle]
+    equations = rows.groupBy(key).agg(
+        F.expr(f"{sums['n']} AS n"),
+        F.expr(f"array({', '.join(upper)}) AS upper"),
+        F.expr(f"array({', '.join(sums[f'b{i}'] for i in range(width))}) AS right_side"),
     )
     shared = np.zeros((width, width)) if penalty is None else penalty
     return equations.select(key, "n", solve_symmetric("upper", "right_side", shared).alias("features"))

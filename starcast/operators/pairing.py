@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import TILE_ROWS, lookup, tiled_join
+from starcast.operators.skew import TILE_ROWS, hot_values, lookup, mark_hot_keys, tiled_join, with_hot_values
 from starcast.sources.workspace import materialize
 
 ITEM_PAIR = ("item_id", "neighbor_id")
@@ -33,7 +33,7 @@ class Histories:
     @classmethod
     def of_cells(cls, cells: DataFrame, tile_rows: int = TILE_ROWS) -> "Histories":
         """Store and measure rows that are unique by user and item."""
-        cells = materialize(cells)
+        cells = mark_hot_keys(materialize(cells))
         n_cells, longest = _history_lengths(cells).selectExpr("sum(n_items)", "max(n_items)").first()
         return Histories(cells, n_cells or 0, longest or 0, tile_rows)
 
@@ -154,5 +154,7 @@ def both_directions(item_pairs: DataFrame) -> DataFrame:
 def lookup_item_pair(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
     """Join rows with an item pair in either direction to a table whose pairs are in id order."""
     keyed = rows.withColumns({"_low": F.least(*ITEM_PAIR), "_high": F.greatest(*ITEM_PAIR)})
+    if popular := [value for key in ITEM_PAIR for value in hot_values(rows, key) or []]:
+        keyed = with_hot_values(with_hot_values(keyed, "_low", popular), "_high", popular)
     table = table.withColumnsRenamed({"item_id": "_low", "neighbor_id": "_high"})
     return lookup(keyed, table, ["_low", "_high"], how).drop("_low", "_high")

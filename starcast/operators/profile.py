@@ -14,7 +14,8 @@ def matrix_profile(train: DataFrame) -> DataFrame:
     to add up, and ``max_degree`` shows whether one history dominates them.
     """
     pairs = train.groupBy(*PAIR).agg(F.expr("count(*) AS n_rows"))
-    ids = by_side(pairs, "n_rows").groupBy("side", "id").agg(F.expr("count(*) AS degree"), F.expr("sum(n_rows) AS n_rows"))
+    sides = by_side(pairs, "n_rows")
+    ids = sides.groupBy("side", "id").agg(F.expr("count(*) AS degree"), F.expr("sum(n_rows) AS n_rows"))
     tiers = ids.groupBy("side", power_of_two_tier("degree").alias("tier")).agg(
         F.expr("count(*) AS n_ids"),
         F.expr("sum(degree) AS n_pairs"),

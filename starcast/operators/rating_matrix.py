@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starcast.operators.baselines import Fallback, side_means
 from starcast.operators.pairing import Histories
 from starcast.operators.ratings import PAIR, latest_ratings
-from starcast.operators.skew import TILE_ROWS
+from starcast.operators.skew import TILE_ROWS, mark_hot_keys
 from starcast.session import run_concurrently
 from starcast.sources.workspace import materialize
 
@@ -35,4 +35,4 @@ class RatingMatrix(Histories):
         cells, (means, n_rows, most_rows) = run_concurrently(
             train.sparkSession, lambda: materialize(latest.select(*PAIR, "rating", "n_rows")), measure
         )
-        return cls(cells, n_rows, most_rows, tile_rows, Fallback.from_means(means))
+        return cls(mark_hot_keys(cells), n_rows, most_rows, tile_rows, Fallback.from_means(means))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scalars import is_finite
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.sources.workspace import materialize
 
@@ -80,9 +80,10 @@ def clustered_both_ways(ratings: DataFrame) -> dict[str, DataFrame]:
     Each is sorted by its key. An id's rows therefore combine before a shuffle, while a hot id still
     spans many partitions.
     """
+    ratings = mark_hot_keys(ratings)
 
     def stored_copy(key: str) -> DataFrame:
-        return materialize(ratings.orderBy(key, F.xxhash64(*ratings.columns)).drop("line_no"))
+        return materialize(ratings.orderBy(key, F.xxhash64(*ratings.columns)))
 
     return dict(zip(PAIR, map_concurrently(ratings.sparkSession, stored_copy, PAIR)))
 
@@ -115,7 +116,7 @@ def with_support(pairs: DataFrame, train: DataFrame) -> DataFrame:
 
 def classify_pairs(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_known``, ``item_known`` and the ``pair_class`` that decides how a pair can be scored."""
-    return with_support(pairs, train).selectExpr(
+    return with_support(mark_hot_keys(pairs), train).selectExpr(
         *pairs.columns,
         "user_rows IS NOT NULL AS user_known",
         "item_rows IS NOT NULL AS item_known",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ball_search import Balls, best_items, group_into_balls, score_bounds, split_evenly
 from starcast.functions.matrices import to_matrix
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup, top_k
+from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_values
 from starcast.session import compute_partitions
 from starcast.sources.workspace import materialize
 
@@ -61,9 +61,10 @@ def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
     if id_bytes + n_items * 8 * (search.rank + 2) <= search.broadcast_bytes:
         return _search_broadcast(queries, catalog, barred, search)
 
-    barred = materialize(barred.distinct())
+    barred = mark_hot_keys(materialize(barred.distinct()))
     is_zero = F.expr("forall(vector, x -> x = 0)")
-    found = _search_regions(queries.where(~is_zero), _drop_surplus_twins(catalog, barred, search), barred, n_items, search)
+    reachable = _drop_surplus_twins(catalog, barred, search)
+    found = _search_regions(queries.where(~is_zero), reachable, barred, n_items, search)
     return _best(found.unionByName(_first_by_id(queries.where(is_zero), catalog, barred, search)), search)
 
 
@@ -135,6 +136,7 @@ def _first_by_id(queries: DataFrame, catalog: DataFrame, barred: DataFrame, sear
         "query_id", f"explode(sequence(0L, coalesce(n_barred, 0) + {search.k - 1})) AS position"
     )
     positions = number_rows(catalog.select("item_id"), [], ["item_id"], "position")
+    needed = with_hot_values(needed, "position", range(search.k))
     candidates = lookup(needed, positions, "position", "inner").join(barred, ["query_id", "item_id"], "left_anti")
     return candidates.selectExpr("query_id", "item_id", "0D AS score")
 

@@ -1,26 +1,96 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Joins and rankings that stay balanced when one key holds a large share of the rows.
+
+``mark_hot_keys`` finds such keys once, near the source, and notes them in the column's metadata. Spark
+carries the note through filters, renames, joins and groupings, and ``lookup`` salts the keys it names.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.session import compute_partitions, input_bytes, is_small
+
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 512
 
+# The most values of one column that are salted. Milder skew is left to Spark's adaptive execution.
+MAX_HOT_VALUES = 256
+
+_HOT_VALUES = "hot_values"
+_SAMPLE_BYTES = 256 << 20
+
+
+def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
+    """Note on each key column the values that would fill over half a shuffle partition by themselves.
+
+    This runs one job over a sample, unless the columns are marked already or the input is small. The
+    sample affects only where rows are processed, never the result.
+    """
+    unmarked = [field.name for field in df.schema if field.name in keys and _HOT_VALUES not in field.metadata]
+    if not unmarked or is_small(df):
+        return df
+    sample = df.select(unmarked).sample(min(max(_SAMPLE_BYTES / (input_bytes(df) + 1), 0.01), 1.0), seed=0)
+    n_rows, *frequent = sample.selectExpr(
+        "count(*)", *(f"approx_top_k({key}, {MAX_HOT_VALUES})" for key in unmarked)
+    ).first()
+    limit = n_rows / compute_partitions(df.sparkSession) / 2
+    for key, counts in zip(unmarked, frequent):
+        df = with_hot_values(df, key, [value for value, count in counts if count > limit and value is not None])
+    return df
+
+
+def with_hot_values(df: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:
+    """Note values of a column that are known to be hot."""
+    return df.withMetadata(key, {_HOT_VALUES: list(values)})
+
+
+def hot_values(df: DataFrame, key: str) -> list[str | int] | None:
+    """The values noted as hot on a column, or None if it has not been examined."""
+    return df.schema[key].metadata.get(_HOT_VALUES)
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether every key column holds a value that is hot in ``rows``."""
+    return reduce(and_, (F.col(key).isin(hot_values(rows, key) or []) for key in keys))
+
+
+def salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that scatters the rows of a hot or null key, and is 0 for all others.
+
+    It is a hash of the whole row, so a task that is run again sends every row to the same place.
+    """
+    is_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(_n_salts(rows)))
+    return F.when(is_null | _is_hot(rows, keys), scattered).otherwise(0)
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return 4 * compute_partitions(rows.sparkSession)
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
 
-    Spark broadcasts the table if it finds it small, and otherwise splits a hot key's partition over
-    many tasks. It only splits, however, a join that reads two shuffles directly and whose
-    partitioning nothing later relies on. A table just aggregated by the key, the usual case here,
-    breaks that condition silently. Joining on the key's hash as well always meets it, since no other
-    operator is partitioned by that column, and it lets a sort compare numbers instead of long ids.
+    Spark broadcasts the table if it finds it small. Otherwise the rows of a marked hot key are scattered
+    over all partitions, and only that key's table rows are copied to meet them.
+
+    The join is also on a hash of the key. That lets a sort compare numbers instead of long ids. It also
+    keeps Spark's own splitting of unmarked skew working, which is silently skipped if a neighbouring
+    aggregate shares the join's partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
-    return rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["_hash", *keys], how).drop("_hash")
+    key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
+    if any(hot_values(rows, key) is None for key in keys):
+        left, right = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
+    else:
+        salts = F.sequence(F.lit(0), F.when(_is_hot(rows, keys), _n_salts(rows) - 1).otherwise(0))
+        salted_hash = F.xxhash64(key_hash, F.col("_salt").cast("bigint"))
+        left = rows.withColumn("_salt", salt(rows, keys)).withColumn("_hash", salted_hash)
+        right = table.withColumn("_salt", F.explode(salts)).withColumn("_hash", salted_hash)
+    return left.join(right, ["_hash", *keys], how).drop("_hash", "_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

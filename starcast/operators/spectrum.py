@@ -46,7 +46,9 @@ def singular_values(
     )
 
 
-def _largest_eigenvalues(cells: dict[str, DataFrame], count: int, tolerance: float, max_steps: int, seed: int) -> np.ndarray:
+def _largest_eigenvalues(
+    cells: dict[str, DataFrame], count: int, tolerance: float, max_steps: int, seed: int
+) -> np.ndarray:
     """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
     width = count + _SPARE_VECTORS
     # Leading singular vectors gather on long columns, so the start favours those.

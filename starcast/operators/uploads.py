@@ -57,4 +57,5 @@ def validate_rating_files(files: DataFrame, strict: bool = False) -> DataFrame:
     names = ["n_lines", "n_invalid", "n_off_scale", "n_repeats"]
     counts = pairs.groupBy("file_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
     verdict = "CASE WHEN n_lines = 0 THEN 'empty' WHEN n_invalid > 0 THEN 'rejected' ELSE 'accepted' END"
-    return files.select("file_id").join(counts, "file_id", "left").fillna(0, names).withColumn("verdict", F.expr(verdict))
+    every_file = files.select("file_id").join(counts, "file_id", "left")
+    return every_file.fillna(0, names).withColumn("verdict", F.expr(verdict))

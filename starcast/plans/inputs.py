@@ -7,6 +7,7 @@ from starcast.operators.evaluation import align_predictions
 from starcast.operators.factors import FactorModel
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, RATING_LINE, is_complete
+from starcast.operators.skew import mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.sources.csv_files import write_ratings_csv
 from starcast.sources.tables import read_table
@@ -23,7 +24,7 @@ def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows that have a user, an item and a rating."""
-    return read_table(spark, data_dir, "test_ratings").where(is_complete()).select(*RATING_LINE)
+    return mark_hot_keys(read_table(spark, data_dir, "test_ratings").where(is_complete()).select(*RATING_LINE))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
@@ -43,10 +44,13 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 def run_csv_job(spark: SparkSession, data_dir: str, predictor: Predictor, output: str | None) -> DataFrame:
     """Export both rating tables as CSV, run the hold-out job on them, and give each test row its prediction."""
-    export = new_folder(spark, "csv")
-    names = ["train_ratings", "test_ratings"]
-    map_concurrently(spark, lambda name: write_ratings_csv(read_table(spark, data_dir, name), f"{export}/{name}"), names)
-    output = output or new_folder(spark, "holdout")
-    run = run_holdout(spark, *(f"{export}/{name}" for name in names), output, predictor, verbatim=True)
+
+    def export(table: str) -> str:
+        folder = new_folder(spark, table)
+        write_ratings_csv(read_table(spark, data_dir, table), folder)
+        return folder
+
+    train_path, test_path = map_concurrently(spark, export, ["train_ratings", "test_ratings"])
+    run = run_holdout(spark, train_path, test_path, output or new_folder(spark, "holdout"), predictor, verbatim=True)
     predictions = run.scored.select(*PAIR, "prediction", "source").distinct()
     return align_predictions(held_out_ratings(spark, data_dir), predictions)

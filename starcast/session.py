@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise records only average block sizes, which hides skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +36,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that a DataFrame reads, as Spark knows it without running a job."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether all that a DataFrame reads is within the size up to which the session broadcasts a table."""
+    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which Spark cannot tell from its input size."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

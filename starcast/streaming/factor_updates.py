@@ -62,7 +62,7 @@ def _step(ratings: DataFrame, model: FactorModel, side: str, inertia: float) ->
     key = f"{side}_id"
     moving, fixed = (model.users, "item_vector") if side == "user" else (model.items, "user_vector")
     residual = F.col("rating") - dot("user_vector", "item_vector", model.rank)
-    rows = model.with_vectors(ratings).select(key, F.col(fixed).alias("vector"), residual.alias("target"))
-    steps = solve_vectors(rows, key, model.rank, 0.0, inertia * np.eye(model.rank)).toDF(key, "n", "step")
+    rows = model.with_vectors(ratings).withColumns({"vector": F.col(fixed), "target": residual})
+    steps = solve_vectors(rows, key, model.rank, 0.0, inertia * np.eye(model.rank), scattered=True)
     moved = vector_of("features[{i}] + step[{i}]", model.rank).alias("features")
-    return moving.join(steps, key).select(key, F.expr("n_ratings + n AS n_ratings"), moved)
+    return moving.join(steps.toDF(key, "n", "step"), key).select(key, F.expr("n_ratings + n AS n_ratings"), moved)

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.operators.skew import mark_hot_keys
 from starcast.session import is_local
 from starcast.sources.batch_store import BatchStore, Table
 from starcast.sources.workspace import materialize, scratch_scope
@@ -39,7 +40,7 @@ class StreamJob:
             # Spark commits a batch's state only once the batch has been read to its end. The stream's own
             # session runs without adaptive execution, so the batch moves to one that splits hot keys.
             with scratch_scope(spark):
-                self.apply_batch(materialize(batch, spark), batch_id + 1)
+                self.apply_batch(mark_hot_keys(materialize(batch, spark)), batch_id + 1)
 
         writer = self.rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -92,5 +92,5 @@ def item_rating_windows(events: DataFrame, folder: str, days: int = 7, horizon:
 
 def item_correlations(events: DataFrame, folder: str, min_co_raters: int = 2) -> StreamJob:
     """Keep the Pearson correlations of the current ratings. A copy of an event changes nothing by itself."""
-    store = SimilarityStore(events.sparkSession, folder)
-    return StreamJob(events, folder, lambda batch, _: store.merge(batch), lambda: store.correlations(min_co_raters))
+    store = SimilarityStore(events.sparkSession, folder, min_co_raters)
+    return StreamJob(events, folder, lambda batch, _: store.merge(batch), store.correlations)

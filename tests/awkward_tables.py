@@ -120,8 +120,8 @@ def _prediction_log(rng: random.Random, test: list[dict]) -> list[dict]:
         for row in rng.choices(test, k=330):
             entries.append((model, row, rng.choice(special) if rng.random() < 0.3 else rng.uniform(0, 6)))
     return [
-        {"log_id": number, "model_name": model, "user_id": row["user_id"], "item_id": row["item_id"], "prediction": value}
-        for number, (model, row, value) in enumerate(entries)
+        {"log_id": n, "model_name": model, "user_id": row["user_id"], "item_id": row["item_id"], "prediction": value}
+        for n, (model, row, value) in enumerate(entries)
     ]
 
 

@@ -147,7 +147,7 @@ def test_cross_validation_holds_each_fold_out(spark, sample):
         assert row.rmse < row.baseline_rmse == pytest.approx(baseline)
 
 
-def test_warm_start_equals_five_plain_iterations(spark, awkward_dir):
+def test_warm_start_equals_five_plain_iterations(spark, spread_out, awkward_dir):
     rows = complete_rows(awkward_dir, "train_ratings")
     items = defaultdict(lambda: np.full(10, 0.5), usable_vectors(awkward_dir, "item_factors"))
     for _ in range(5):

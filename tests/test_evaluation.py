@@ -73,7 +73,8 @@ def test_the_blend_is_the_ridge_solution_on_even_lines(spark, scored_by_model):
             lines[line_no, rating].append(prediction)
     table = np.array([[*key, *values, 1] for key, values in lines.items() if len(values) == len(models)])
     fit, check = table[table[:, 0] % 2 == 0], table[table[:, 0] % 2 == 1]
-    *weights, intercept = solution = np.linalg.solve(fit[:, 2:].T @ fit[:, 2:] + np.eye(4), fit[:, 2:].T @ fit[:, 1]).tolist()
+    solution = np.linalg.solve(fit[:, 2:].T @ fit[:, 2:] + np.eye(4), fit[:, 2:].T @ fit[:, 1])
+    *weights, intercept = solution.tolist()
     blend_rmse = rmse(check[:, 1], check[:, 2:] @ solution)
     expected = [
         (model, weight, intercept, len(fit), len(check), rmse(check[:, 1], predictions), blend_rmse)

@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 
 from starcast.cli import main
@@ -16,7 +18,9 @@ from starcast.plans.ids import EXTEND_ID_DICTIONARY_SQL
 from starcast.plans.inputs import held_out_ratings, stored_model, training_ratings
 from starcast.sources.tables import read_table
 from starcast.sources.versions import read_published_table
-from tests.helpers import assert_matches_sql, assert_rows, data_dir, frame, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, data_dir, frame, rating_lines, run_sql
+
+RATINGS = "user_id string, item_id string, rating int"
 
 
 def overlapping_batches(table, column):
@@ -63,11 +67,26 @@ def test_refreshed_correlations_equal_a_full_rebuild(spark, awkward_dir, train,
         store.start_from(train)
         batch = store.merge(events)
     merged = [row[:3] for row in run_sql(maintenance.MERGE_RATING_FEED_SQL, awkward_dir)[1]]
-    rebuilt = item_pearson(RatingMatrix.of(frame(spark, merged, "user_id string, item_id string, rating int")))
+    rebuilt = item_pearson(RatingMatrix.of(frame(spark, merged, RATINGS)))
     assert_rows(store.correlations(), rebuilt, tolerance=0)
     assert store.changed_pairs(batch).count() == 0
 
 
+def test_a_user_who_turns_heavy_leaves_the_stored_sums_but_still_counts(spark, tmp_path):
+    few = [(user, f"i{n}", 1 + (n * len(user)) % 5) for user in ("u", "vv", "bot") for n in range(len(user), 7)]
+    flood = [("bot", f"i{n}", 1 + n % 4) for n in range(400)]
+    afterwards = [("bot", "i2", 5), ("bot", "i400", 1), ("u", "i399", 2)]
+    store, event_ids = SimilarityStore(spark, str(tmp_path), min_co_raters=2, tile_rows=8), itertools.count()
+    for batch in (few, flood, afterwards):
+        events = frame(spark, [(next(event_ids), *row) for row in batch], "event_id bigint, " + RATINGS)
+        store.merge(events.selectExpr("*", "'rate' AS kind", "timestamp_seconds(event_id) AS event_time"))
+    rebuilt = item_pearson(RatingMatrix.of(rating_lines(spark, few + flood + afterwards)), min_co_raters=2)
+    assert_rows(store.correlations(), rebuilt)
+    assert spark.read.parquet(*map(str, tmp_path.glob("batches/*/sums"))).count() < 50
+    with pytest.raises(ValueError, match="more than 1 co-raters"):
+        SimilarityStore(spark, str(tmp_path)).correlations()
+
+
 def test_extending_a_dictionary_twice_adds_nothing(spark, awkward_dir, train, feed, tmp_path):
     store = DictionaryStore(spark, str(tmp_path))
     store.start_from(train)

@@ -15,6 +15,6 @@ def test_on_the_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, name):
+def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, spread_out, awkward_dir, name):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert_matches_sql(QUERIES[name].run(spark, awkward_dir), QUERIES[name].sql, awkward_dir)

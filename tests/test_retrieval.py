@@ -16,7 +16,8 @@ def test_ball_search_equals_a_full_scan_amid_many_ties(seed, n_items, rank, k):
     items, queries = (rng.integers(-3, 4, (count, rank)).astype(float) for count in (n_items, 15))
     barred = np.nonzero(rng.random((len(queries), n_items)) < 0.3)
     rows, scores = best_items(queries, items, group_into_balls(items), k, barred, np.full(len(queries), -np.inf))
-    found = [(query, place + 1, rows[query, place], scores[query, place]) for query, place in np.argwhere(scores > -np.inf)]
+    filled = np.argwhere(scores > -np.inf)
+    found = [(query, slot + 1, rows[query, slot], scores[query, slot]) for query, slot in filled]
     assert found == best_matches(dict(enumerate(queries)), dict(enumerate(items)), set(zip(*barred)), k)
 
 
@@ -44,7 +45,8 @@ def search_for(spark, queries, catalog, barred, search):
 def test_broadcast_and_partitioned_search_are_exact(spark, problem, broadcast_bytes, with_completists):
     queries, catalog, barred = problem
     if with_completists:
-        barred = barred | {(query, f"i{n}") for query, left in (("q1", 0), ("q2", 3), ("q10", 4)) for n in range(left, 600)}
+        items_left = {"q1": 0, "q2": 3, "q10": 4}
+        barred = barred | {(query, f"i{n}") for query, left in items_left.items() for n in range(left, 600)}
     search = Search(rank=3, broadcast_bytes=broadcast_bytes, block_rows=40)
     assert_rows(search_for(spark, queries, catalog, barred, search), best_matches(queries, catalog, barred, 10))
 

@@ -36,7 +36,9 @@ def assert_nearly_all_found(result, truth):
     assert found == pytest.approx({pair: truth[pair] for pair in found})
 
 
-@pytest.mark.parametrize(("query", "truth"), [(approx_item_cosine, true_cosines), (approx_rater_overlap, true_overlaps)])
+@pytest.mark.parametrize(
+    ("query", "truth"), [(approx_item_cosine, true_cosines), (approx_rater_overlap, true_overlaps)]
+)
 def test_nearly_all_strong_pairs_are_found_with_exact_values(spark, awkward_dir, query, truth):
     for folder in (data_dir("sf0.01"), awkward_dir):
         assert_nearly_all_found(query(spark, folder), truth(complete_rows(folder, "train_ratings")))

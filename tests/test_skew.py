@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starcast.operators.ordering import number_rows, running_totals
-from starcast.operators.skew import lookup, tiled_join, top_k
+from starcast.operators.skew import hot_values, lookup, mark_hot_keys, tiled_join, top_k
+from starcast.sources.workspace import materialize
 from tests.helpers import assert_rows, frame, physical_plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -26,7 +27,20 @@ def largest_partition(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
+def test_lookup_scatters_marked_hot_keys_and_nulls(spark):
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
+    rows = mark_hot_keys(materialize(spark.range(9000).selectExpr("id", key)), ["key"])
+    derived = materialize(rows.where("id >= 0").selectExpr("id", "key AS renamed").distinct())
+    assert hot_values(derived, "renamed") == ["hot"]
+
+    counts = derived.groupBy("renamed").count()
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        joined = lookup(derived, counts, "renamed", how)
+        assert_rows(joined, derived.join(counts, "renamed", how))
+        assert largest_partition(joined) < 2000
+
+
+def test_unmarked_skew_is_split_by_spark_in_a_lookup_but_not_in_a_plain_join(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "uuid() AS text")
     counts = rows.groupBy("key").count()
     thresholds = {

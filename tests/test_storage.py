@@ -58,8 +58,9 @@ def test_a_batch_is_applied_once_and_to_all_tables_or_none(spark, tmp_path):
     assert store.read("totals").count() == 0
     for _ in range(2):
         store.commit(0, totals=counts(spark, "a", "b"), log=counts(spark, "a", "b"))
+    failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS key")
     with pytest.raises(PySparkException, match="disk full"):
-        store.commit(1, totals=counts(spark, "a"), log=spark.range(1).selectExpr("string(raise_error('disk full')) key"))
+        store.commit(1, totals=counts(spark, "a"), log=failing)
     assert_rows(store.read("totals"), [("a", 1), ("b", 1)])
 
     store.commit(1, totals=counts(spark, "a"))
@@ -75,4 +76,5 @@ def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
     assert_rows(store.read("totals"), [("a", 5)])
     assert_rows(store.read("totals", as_of=1), [("a", 2)])
     assert store.read("log").count() == 5
-    assert sorted({file.parts[-4] + file.parts[-3][8] for file in files_of(store.read("totals"))}) == ["batches4", "snapshots3"]
+    folders = {file.parent.parent for file in files_of(store.read("totals"))}
+    assert {(folder.parent.name, int(folder.name[:9])) for folder in folders} == {("snapshots", 3), ("batches", 4)}
