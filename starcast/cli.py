@@ -16,6 +16,7 @@ from starcast.plans.catalog import QUERIES
 from starcast.session import build_session
 from starcast.sources.upload_folders import read_uploads
 from starcast.sources.versions import publish_table
+from starcast.sources.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,7 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:32}{query.summary}")
     else:
-        args.run(build_session(args.master), args)
+        spark = build_session(args.master)
+        with scratch_scope(spark):
+            args.run(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:

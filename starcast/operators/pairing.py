@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import TILE_ROWS, hot_values, lookup, mark_hot_keys, tiled_join, with_hot_values
+from starcast.session import compute_partitions
 from starcast.sources.workspace import materialize
 
 ITEM_PAIR = ("item_id", "neighbor_id")
@@ -105,6 +106,8 @@ class Histories:
                 f"explode(sequence(0L, {n_strips} - 1)) AS other_strip",
             )
             .selectExpr("*", "least(strip, other_strip) AS low_strip", "greatest(strip, other_strip) AS high_strip")
+            # A fixed number keeps Spark from merging partitions whose input is small but whose output is not.
+            .repartition(compute_partitions(self.cells.sparkSession), "user_id", "low_strip", "high_strip")
         )
 
 

@@ -109,17 +109,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
         )
         .where("_left_strips * _right_strips > 1")
     )
+    tile = [key, "_left", "_right"]
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, crowded, key).selectExpr(
+        copies = lookup(side, crowded, key).selectExpr(
             *side.columns,
             f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}_strips, 1)) AS {own}",
             f"explode(sequence(0L, coalesce({other}_strips, 1) - 1)) AS {other}",
         )
+        return copies.repartition(compute_partitions(side.sparkSession), *tile)
 
-    # A broadcast would leave the work where the other side's rows lie instead of spreading the tiles.
-    right_tiles = tiles(right, "_right", "_left").hint("merge")
-    return tiles(left, "_left", "_right").join(right_tiles, [key, "_left", "_right"]).drop("_left", "_right")
+    return tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), tile).drop("_left", "_right")
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
