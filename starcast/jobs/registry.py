@@ -86,7 +86,7 @@ def retrain_and_publish(
     if (incumbent := registry.serving()) is not None:
         numbers["incumbent"] = incumbent
 
-    held_out = materialize(with_baseline(test, Fallback.of(train)))
+    held_out = materialize(with_baseline(test, Fallback.from_means(training.dictionary)))
 
     def measure(role: str) -> DataFrame:
         accuracy = materialize(holdout_accuracy(registry.load(numbers[role]).factors, held_out))

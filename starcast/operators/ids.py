@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.scalars import id_hash
+from starcast.operators.baselines import side_means
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import by_side, one_side
 from starcast.operators.skew import lookup
@@ -16,9 +17,8 @@ SIDES = ("user", "item")
 
 
 def id_dictionary(ratings: DataFrame) -> DataFrame:
-    """Number each side's distinct ids from 0 in code point order, and count each id's rows as ``n``."""
-    ids = by_side(ratings).groupBy("side", "id").agg(F.expr("count(*) AS n"))
-    return number_rows(ids, ["side"], ["id"], "idx")
+    """Number each side's distinct ids from 0 in code point order, beside their ``n`` and ``mean_rating``."""
+    return number_rows(side_means(ratings), ["side"], ["id"], "idx")
 
 
 def hash_dictionary(ratings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ TILE_ROWS = 512
 MAX_HOT_VALUES = 256
 
 _HOT_VALUES = "hot_values"
-_SAMPLE_BYTES = 256 << 20
+_SAMPLE_BYTES = 4 << 20
 
 
 def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
@@ -32,7 +32,7 @@ def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -
     unmarked = [field.name for field in df.schema if field.name in keys and _HOT_VALUES not in field.metadata]
     if not unmarked or is_small(df):
         return df
-    sample = df.select(unmarked).sample(min(max(_SAMPLE_BYTES / (input_bytes(df) + 1), 0.01), 1.0), seed=0)
+    sample = df.select(unmarked).sample(min(max(_SAMPLE_BYTES / (input_bytes(df) + 1), 1e-4), 1.0), seed=0)
     n_rows, *frequent = sample.selectExpr(
         "count(*)", *(f"approx_top_k({key}, {MAX_HOT_VALUES})" for key in unmarked)
     ).first()

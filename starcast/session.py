@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark otherwise records only average block sizes, which hides skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One job can generate more classes than the default 100, and would recompile them in every iteration.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,13 +41,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def input_bytes(df: DataFrame) -> int:
-    """The stored size of everything that a DataFrame reads, as Spark knows it without running a job."""
+    """The stored size of the largest table that a DataFrame reads, as Spark knows it without running a job."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
+    return max(int(sources.apply(position).stats().sizeInBytes()) for position in range(sources.size()))
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is within the size up to which the session broadcasts a table."""
+    """Whether each table that a DataFrame reads is within the size up to which the session broadcasts."""
     return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
