@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.als import AlsSettings, refit_side
+from starcast.operators.alternating import sided
 from starcast.operators.factors import FactorModel
-from starcast.operators.ratings import clustered_both_ways
 from starcast.sources.versions import Version, VersionedFolder
 from starcast.sources.workspace import write_table
 
@@ -25,22 +25,19 @@ def continue_training(
         raise ValueError("iterations must be at least 1")
     spark = train.sparkSession
     settings = AlsSettings(stored.rank, iterations, reg_param)
-    ratings = clustered_both_ways(train)
     saved = VersionedFolder(spark, folder)
 
     def read(version: Version, side: str) -> DataFrame:
         schema = f"{side}_id string, n bigint, features array<double>"
         return spark.read.schema(schema).parquet(f"{version.path}/{side}s")
 
-    def refit(version: Version, side: str, others: DataFrame) -> DataFrame:
-        key = f"{side}_id"
-        return write_table(refit_side(ratings[key], key, others, settings), f"{version.path}/{side}s")
-
     finished = saved.versions()
     items = read(finished[-1], "item") if finished else _starting_items(train, stored)
-    for number in range(len(finished), iterations):
-        with saved.publish(number) as version:
-            items = refit(version, "item", refit(version, "user", items))
+    with sided(train) as ratings:
+        for number in range(len(finished), iterations):
+            with saved.publish(number) as version:
+                users = write_table(refit_side(ratings, "user_id", items, settings), f"{version.path}/users")
+                items = write_table(refit_side(ratings, "item_id", users, settings), f"{version.path}/items")
     last = saved.versions()[iterations - 1]
     return FactorModel(read(last, "user"), read(last, "item"), stored.rank)
 

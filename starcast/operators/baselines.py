@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.alternating import sided
 from starcast.operators.ordering import running_totals
-from starcast.operators.ratings import both_sides, by_side, clustered_both_ways, one_side
+from starcast.operators.ratings import both_sides, by_side, one_side
 from starcast.operators.skew import lookup
 from starcast.sources.workspace import materialize
 
@@ -114,19 +115,18 @@ def fit_biases(train: DataFrame, damping: float = 5.0, iterations: int = 10) ->
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    ratings = clustered_both_ways(train)
     global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     bias = F.expr(f"sum(rating - ({global_mean!r}D) - bias) / (count(*) + {damping}D) AS bias")
 
     def refit(key: str, rows: DataFrame) -> DataFrame:
         return materialize(rows.groupBy(key).agg(F.expr("count(*) AS n"), bias))
 
-    users = None
-    for _ in range(iterations):
-        by_item = ratings["item_id"]
-        rows = by_item.withColumn("bias", F.lit(0.0)) if users is None else lookup(by_item, users, "user_id")
-        items = refit("item_id", rows)
-        users = refit("user_id", lookup(ratings["user_id"], items, "item_id"))
+    with sided(train) as ratings:
+        with_user_bias = ratings.by["item_id"].withColumn("bias", F.lit(0.0))
+        for _ in range(iterations):
+            items = refit("item_id", with_user_bias)
+            users = refit("user_id", ratings.with_other_side("user_id", items))
+            with_user_bias = ratings.with_other_side("item_id", users)
     return both_sides(users, items, "n", "bias").withColumn("global_mean", F.lit(global_mean))
 
 

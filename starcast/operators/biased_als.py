@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import dot, random_vector
+from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.factors import FactorModel
 from starcast.operators.least_squares import solve_vectors
-from starcast.operators.ratings import OTHER_KEY, clustered_both_ways
-from starcast.operators.skew import lookup
 from starcast.sources.workspace import materialize
 
 
@@ -51,12 +50,11 @@ def fit_biased_als(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    ratings = clustered_both_ways(train)
     global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     penalty = np.diag([factor_penalty] * rank + [bias_penalty])
 
-    def refit(key: str, others: DataFrame) -> DataFrame:
-        rows = lookup(ratings[key], others, OTHER_KEY[key]).selectExpr(
+    def refit(ratings: SidedRatings, key: str, others: DataFrame) -> DataFrame:
+        rows = ratings.with_other_side(key, others).selectExpr(
             key,
             f"array_append(slice(features, 1, {rank}), 1D) AS vector",
             f"rating - ({global_mean!r}D) - features[{rank}] AS target",
@@ -65,7 +63,8 @@ def fit_biased_als(
 
     start = F.array_append(random_vector("user_id", rank, seed), 0.0).alias("features")
     users = train.select("user_id").distinct().select("user_id", start)
-    for _ in range(iterations):
-        items = refit("item_id", users)
-        users = refit("user_id", items)
+    with sided(train) as ratings:
+        for _ in range(iterations):
+            items = refit(ratings, "item_id", users)
+            users = refit(ratings, "user_id", items)
     return BiasedModel(global_mean, FactorModel(users, items, rank))

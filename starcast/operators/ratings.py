@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from starcast.functions.scalars import is_finite
 from starcast.operators.ordering import number_rows
 from starcast.operators.skew import lookup, mark_hot_keys
-from starcast.session import map_concurrently
-from starcast.sources.workspace import materialize
 
 PAIR = ("user_id", "item_id")
 RATING_LINE = ("line_no", "user_id", "item_id", "rating")
@@ -74,20 +72,6 @@ def both_sides(users: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def clustered_both_ways(ratings: DataFrame) -> dict[str, DataFrame]:
-    """Two stored copies, keyed by 'user_id' and 'item_id', for jobs that aggregate by each side in turn.
-
-    Each is sorted by its key. An id's rows therefore combine before a shuffle, while a hot id still
-    spans many partitions.
-    """
-    ratings = mark_hot_keys(ratings)
-
-    def stored_copy(key: str) -> DataFrame:
-        return materialize(ratings.orderBy(key, F.xxhash64(*ratings.columns)))
-
-    return dict(zip(PAIR, map_concurrently(ratings.sparkSession, stored_copy, PAIR)))
-
-
 def latest_ratings(train: DataFrame, order_col: str | None = "line_no") -> DataFrame:
     """One row per pair: its last rating by ``order_col``, and ``n_rows``, how often it was rated.
 

@@ -82,15 +82,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     aggregate shares the join's partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
-    if any(hot_values(rows, key) is None for key in keys):
-        left, right = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
-    else:
+    name = _hash_column(keys)
+    left = rows if name in rows.columns else _with_hash(rows, keys)
+    if all(hot_values(rows, key) for key in keys):
         salts = F.sequence(F.lit(0), F.when(_is_hot(rows, keys), _n_salts(rows) - 1).otherwise(0))
-        salted_hash = F.xxhash64(key_hash, F.col("_salt").cast("bigint"))
-        left = rows.withColumn("_salt", salt(rows, keys)).withColumn("_hash", salted_hash)
-        right = table.withColumn("_salt", F.explode(salts)).withColumn("_hash", salted_hash)
-    return left.join(right, ["_hash", *keys], how).drop("_hash", "_salt")
+        right = table.withColumn(name, F.explode(salts)).withColumn(name, _hash(keys, F.col(name)))
+    else:
+        right = table.withColumn(name, _hash(keys))
+    return left.join(right, [name, *keys], how).drop(name)
+
+
+def partitioned_for_lookups(rows: DataFrame, key: str) -> DataFrame:
+    """Rows partitioned and sorted as ``lookup`` by this key needs them. Once cached, they stay in place."""
+    columns = [_hash_column([key]), key]
+    partitioned = _with_hash(rows, [key]).repartition(compute_partitions(rows.sparkSession), *columns)
+    return partitioned.sortWithinPartitions(*columns)
+
+
+def _hash_column(keys: Sequence[str]) -> str:
+    return "_".join(["_hash", *keys])
+
+
+def _hash(keys: Sequence[str], salted_by: Column | None = None) -> Column:
+    """A hash of the keys as text, so that integers of different widths agree. A salt of 0 leaves it as it is."""
+    plain = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
+    return plain if salted_by is None else plain.bitwiseXOR(salted_by)
+
+
+def _with_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    examined = all(hot_values(rows, key) is not None for key in keys)
+    return rows.withColumn(_hash_column(keys), _hash(keys, salt(rows, keys) if examined else None))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

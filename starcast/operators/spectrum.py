@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.matrices import times_matrix
 from starcast.functions.vectors import random_vector, vector_of
+from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.least_squares import gram_matrix
-from starcast.operators.ratings import OTHER_KEY, PAIR, clustered_both_ways
-from starcast.operators.skew import lookup
+from starcast.operators.ratings import PAIR
 from starcast.sources.workspace import materialize
 
 # Vectors beyond the wanted number, which speed up the convergence of the last wanted ones.
@@ -35,8 +35,8 @@ def singular_values(
     ).first()
     values = np.zeros(min(count, smaller_side))
     if norm > 0:
-        cells = clustered_both_ways(ratings.selectExpr(*PAIR, f"rating - ({mean!r}D) AS value"))
-        found = np.sqrt(_largest_eigenvalues(cells, len(values), tolerance, max_steps, seed))
+        with sided(ratings.selectExpr(*PAIR, f"rating - ({mean!r}D) AS value")) as cells:
+            found = np.sqrt(_largest_eigenvalues(cells, len(values), tolerance, max_steps, seed))
         values[: len(found)] = found
     rows = F.posexplode(F.lit(values.tolist()).cast("array<double>"))
     return (
@@ -46,13 +46,11 @@ def singular_values(
     )
 
 
-def _largest_eigenvalues(
-    cells: dict[str, DataFrame], count: int, tolerance: float, max_steps: int, seed: int
-) -> np.ndarray:
+def _largest_eigenvalues(cells: SidedRatings, count: int, tolerance: float, max_steps: int, seed: int) -> np.ndarray:
     """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
     width = count + _SPARE_VECTORS
     # Leading singular vectors gather on long columns, so the start favours those.
-    columns = cells["item_id"].groupBy("item_id").agg(F.expr("sum(value * value) AS energy"))
+    columns = cells.by["item_id"].groupBy("item_id").agg(F.expr("sum(value * value) AS energy"))
     start = columns.withColumn("noise", random_vector("item_id", width, seed))
     basis = materialize(start.select("item_id", vector_of("energy * noise[{i}]", width).alias("vector")))
     basis, _, coupling = _orthonormalize_tail(basis, 0, width)
@@ -60,7 +58,7 @@ def _largest_eigenvalues(
     for _ in range(max_steps):
         done, width = len(projected), len(coupling)
         newest = basis.selectExpr("item_id", f"slice(vector, {done + 1}, {width}) AS vector")
-        image = _multiply(cells, materialize(_multiply(cells, newest, "item_id", width)), "user_id", width)
+        image = _multiply(cells, materialize(_multiply(cells, newest, "user_id", width)), "item_id", width)
         extended = basis.join(image.toDF("item_id", "image"), "item_id")
         extended = materialize(extended.selectExpr("item_id", "concat(vector, image) AS vector"))
         basis, overlaps, coupling = _orthonormalize_tail(extended, done + width, width)
@@ -75,10 +73,10 @@ def _largest_eigenvalues(
     raise RuntimeError(f"singular values did not converge in {max_steps} steps")
 
 
-def _multiply(cells: dict[str, DataFrame], vectors: DataFrame, key: str, width: int) -> DataFrame:
-    """The matrix, or its transpose, times a block of vectors that has one row per ``key``."""
+def _multiply(cells: SidedRatings, vectors: DataFrame, key: str, width: int) -> DataFrame:
+    """The matrix, or its transpose, times a block of vectors. The product has one row per ``key``."""
     products = vector_of("sum(value * vector[{i}])", width).alias("vector")
-    return lookup(cells[OTHER_KEY[key]], vectors, key).groupBy(OTHER_KEY[key]).agg(products)
+    return cells.with_other_side(key, vectors).groupBy(key).agg(products)
 
 
 def _orthonormalize_tail(table: DataFrame, head: int, tail: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starcast.operators.alternating import sided
 from starcast.operators.ordering import number_rows, running_totals
 from starcast.operators.skew import hot_values, lookup, mark_hot_keys, tiled_join, top_k
 from starcast.sources.workspace import materialize
@@ -59,6 +60,17 @@ def test_unmarked_skew_is_split_by_spark_in_a_lookup_but_not_in_a_plain_join(spa
         assert not is_split(rows.join(counts, "key", "left"))
 
 
+def test_sided_ratings_are_not_shuffled_again_and_are_released(spark):
+    ratings = spark.range(9000).selectExpr("string(id) AS user_id", "string(if(id % 3 = 0, 0, id % 500)) AS item_id")
+    items = materialize(ratings.groupBy("item_id").count())
+    with sided(materialize(ratings)) as copies:
+        joined = copies.with_other_side("user_id", items)
+        assert len(joined.collect()) == 9000 and largest_partition(joined) < 2000
+        join_to_cache = physical_plan(joined).partition("Join")[2].partition("InMemoryTableScan")[0]
+        assert "Exchange" not in join_to_cache and "Sort" not in join_to_cache
+    assert not any(copy.is_cached for copy in copies.by.values())
+
+
 def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark):
     rows = frame(spark, [(1,), (2,), (None,)], "key int")
     table = frame(spark, [(1, "one"), (None, "none")], "key bigint, name string")
