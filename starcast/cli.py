@@ -16,7 +16,7 @@ from starcast.plans.catalog import QUERIES
 from starcast.session import build_session
 from starcast.sources.upload_folders import read_uploads
 from starcast.sources.versions import publish_table
-from starcast.sources.workspace import scratch_scope
+from starcast.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -31,7 +31,8 @@ def power_of_two_tier(count: str) -> Column:
 
 def utc_date(instant: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_micros({instant}) / {MICROS_PER_DAY})))")
+    midnight = f"unix_micros({instant}) - pmod(unix_micros({instant}), {MICROS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int(({midnight}) DIV {MICROS_PER_DAY}))")
 
 
 def id_hash(column: str) -> Column:

@@ -8,14 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.files import write_json
 from starcast.functions.errors import BAND_COLUMNS, BAND_LABELS
 from starcast.operators.evaluation import evaluation_report
 from starcast.operators.ratings import PAIR, is_complete
 from starcast.session import map_concurrently, run_concurrently
 from starcast.sources.csv_files import read_ratings_csv, write_predictions
-from starcast.sources.files import write_json
 from starcast.sources.versions import VersionedFolder
-from starcast.sources.workspace import materialize, write_table
+from starcast.workspace import materialize, write_table
 
 # Takes training ratings and test rows, and adds ``prediction`` and ``source`` to every test row.
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]

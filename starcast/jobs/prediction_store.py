@@ -7,7 +7,7 @@ from starcast.functions.scalars import is_finite
 from starcast.operators.ratings import PAIR
 from starcast.sources.batch_store import BatchStore, Table
 from starcast.sources.tables import SCHEMAS
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 def _newest(entries: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.files import read_json, write_json
 from starcast.operators.als import AlsSettings, TrainingSet, fit_als
 from starcast.operators.baselines import Fallback
 from starcast.operators.model_selection import holdout_accuracy, with_baseline
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import lookup
 from starcast.session import map_concurrently
-from starcast.sources.files import read_json, write_json
 from starcast.sources.models import SavedModel, load_model, save_model
 from starcast.sources.versions import VersionedFolder
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 class ModelRegistry:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.uploads import parse_rating_lines
 from starcast.sources.batch_store import BatchStore, Table
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 _TABLES = {
     "files": Table("file string, digest string"),

@@ -7,7 +7,7 @@ from starcast.operators.als import AlsSettings, refit_side
 from starcast.operators.alternating import sided
 from starcast.operators.factors import FactorModel
 from starcast.sources.versions import Version, VersionedFolder
-from starcast.sources.workspace import write_table
+from starcast.workspace import write_table
 
 # Every element of the starting vector of an item that the stored model lacks.
 NEW_ITEM_ELEMENT = 0.5

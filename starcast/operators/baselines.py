@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.alternating import sided
 from starcast.operators.ordering import running_totals
-from starcast.operators.ratings import both_sides, by_side, one_side
+from starcast.operators.ratings import SIDES, both_sides, by_side, one_side
 from starcast.operators.skew import lookup
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # The prediction for a pair whose user and item are both new.
 DEFAULT_RATING = 2.5
@@ -51,7 +51,7 @@ class Fallback:
     @classmethod
     def from_means(cls, means: DataFrame, default: float = DEFAULT_RATING) -> "Fallback":
         """The rule with a stored table of ``side_means``."""
-        users, items = (one_side(means, side, f"mean_rating AS {side}_mean") for side in ("user", "item"))
+        users, items = (one_side(means, side, f"mean_rating AS {side}_mean") for side in SIDES)
         return cls(users, items, default)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

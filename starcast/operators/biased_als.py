@@ -13,7 +13,7 @@ from starcast.functions.vectors import dot, random_vector
 from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.factors import FactorModel
 from starcast.operators.least_squares import solve_vectors
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class BiasedModel:
             "interaction": F.coalesce(dot("user_vector", "item_vector", rank), F.lit(0.0)),
         }
         rows = self.factors.with_vectors(pairs).withColumns(terms)
-        return rows.selectExpr(*pairs.columns, *terms, f"{' + '.join(terms)} AS prediction")
+        return rows.select(*pairs.columns, *terms, F.expr(" + ".join(terms)).alias("prediction"))
 
 
 def fit_biased_als(

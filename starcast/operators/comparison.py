@@ -9,7 +9,7 @@ from starcast.functions.vectors import dot, vector_of
 from starcast.operators.evaluation import align_predictions
 from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ratings import PAIR
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # A blend solves one dense system with an unknown per model.
 MAX_BLENDED_MODELS = 200

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import both_sides
 from starcast.operators.skew import lookup, mark_hot_keys
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 def rating_components(train: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ from starcast.functions.errors import (
 )
 from starcast.functions.scalars import at_nine_decimals, power_of_ten_tier
 from starcast.operators.ordering import number_rows
-from starcast.operators.ratings import PAIR, with_support
+from starcast.operators.ratings import PAIR, SIDES, with_support
 from starcast.operators.skew import lookup, top_k
+from starcast.workspace import materialize
 
 # A rating of at least this many stars counts as liking the item.
 LIKED_STARS = 4
@@ -85,7 +86,7 @@ def error_histogram(report: DataFrame, close_gap: bool = False) -> DataFrame:
 
 def error_by_support(scored: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy by the order of magnitude of the user's and the item's training history."""
-    tiers = [power_of_ten_tier(f"{side}_rows").alias(f"{side}_tier") for side in ("user", "item")]
+    tiers = [power_of_ten_tier(f"{side}_rows").alias(f"{side}_tier") for side in SIDES]
     return (
         with_support(scored, train)
         .groupBy(*by, *tiers)
@@ -111,14 +112,12 @@ def calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def worst_items(scored: DataFrame, k: int = 20, min_rows: int = 10) -> DataFrame:
     """Each model's ``k`` items of highest RMSE, with their ``error_share`` of all its squared error."""
-    totals = scored.groupBy("model_name").agg(F.sum(squared_error()).alias("total"))
-    items = (
-        scored.groupBy("model_name", "item_id")
-        .agg(F.expr("count(*) AS n"), F.sum(squared_error()).alias("squared"))
-        .where(f"n >= {min_rows}")
-        .withColumn("rmse", F.expr("sqrt(squared / n)"))
+    items = materialize(
+        scored.groupBy("model_name", "item_id").agg(F.expr("count(*) AS n"), F.sum(squared_error()).alias("squared"))
     )
-    worst = top_k(items, ["model_name"], [at_nine_decimals("rmse").desc(), "item_id"], k)
+    totals = items.groupBy("model_name").agg(F.expr("sum(squared) AS total"))
+    supported = items.where(f"n >= {min_rows}").withColumn("rmse", F.expr("sqrt(squared / n)"))
+    worst = top_k(supported, ["model_name"], [at_nine_decimals("rmse").desc(), "item_id"], k)
     return worst.join(totals, "model_name").selectExpr(
         "model_name", "place", "item_id", "n", "rmse", "try_divide(squared, total) AS error_share"
     )
@@ -191,4 +190,4 @@ def mark_hits(recommendations: DataFrame, test: DataFrame) -> DataFrame:
     """Add ``hit``: whether the user went on to rate the recommended item in the test set."""
     visited = test.selectExpr(*PAIR, "true AS visited").distinct()
     marked = recommendations.join(visited, list(PAIR), "left")
-    return marked.selectExpr(*recommendations.columns, "visited IS NOT NULL AS hit")
+    return marked.select(*recommendations.columns, F.expr("visited IS NOT NULL AS hit"))

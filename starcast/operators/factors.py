@@ -12,7 +12,7 @@ from starcast.operators.ratings import both_sides
 from starcast.operators.retrieval import Search, top_matches
 from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import map_concurrently
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # A search reach at which about 99% of the true top ten are found for vectors of rank 10.
 APPROXIMATE_REACH = 0.7

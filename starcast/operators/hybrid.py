@@ -1,9 +1,12 @@
 """The factor model and the item neighbourhood combined. They err differently, so their mean errs less."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.operators.als import AlsSettings, TrainingSet, fit_als
 from starcast.operators.item_cf import Weighting, item_based_cf
+from starcast.session import run_concurrently
+from starcast.workspace import materialize
 
 
 def hybrid_cf(
@@ -14,12 +17,12 @@ def hybrid_cf(
     als_share: float = 0.5,
 ) -> DataFrame:
     """Add ``als_score``, ``item_score`` and their weighted mean, ``prediction``, to every row."""
-    by_items = item_based_cf(train, pairs, weighting).selectExpr(*pairs.columns, "prediction AS item_score")
-    # Both models know the same ids, so where the factors are missing the item score is the fallback.
-    both = fit_als(TrainingSet.of(train), settings).score(by_items, keep_cold=True)
-    return both.selectExpr(
-        *pairs.columns,
-        "coalesce(prediction, item_score) AS als_score",
-        "item_score",
-        f"{als_share}D * als_score + {1 - als_share}D * item_score AS prediction",
+    by_items, model = run_concurrently(
+        train.sparkSession,
+        lambda: materialize(item_based_cf(train, pairs, weighting)),
+        lambda: fit_als(TrainingSet.of(train), settings),
     )
+    both = model.score(by_items.withColumnRenamed("prediction", "item_score"), keep_cold=True)
+    # Both models know the same ids, so where the factors are missing the item score is the fallback.
+    scores = both.select(*pairs.columns, F.expr("coalesce(prediction, item_score) AS als_score"), "item_score")
+    return scores.withColumn("prediction", als_share * F.col("als_score") + (1 - als_share) * F.col("item_score"))

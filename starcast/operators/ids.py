@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from starcast.functions.scalars import id_hash
 from starcast.operators.baselines import side_means
 from starcast.operators.ordering import number_rows
-from starcast.operators.ratings import by_side, one_side
+from starcast.operators.ratings import SIDES, by_side, one_side
 from starcast.operators.skew import lookup
-from starcast.sources.workspace import materialize
-
-SIDES = ("user", "item")
+from starcast.workspace import materialize
 
 
 def id_dictionary(ratings: DataFrame) -> DataFrame:

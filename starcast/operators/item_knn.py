@@ -14,7 +14,7 @@ from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import MIN_CO_RATERS, is_positive, most_similar_first
 from starcast.operators.skew import lookup, top_k
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 def knn_predictions(
@@ -44,11 +44,11 @@ def knn_predictions(
     known = lookup(shifts, item_means, "item_id")
     rows = lookup(matrix.fallback.predict(pairs), known, PAIR)
     on_scale = f"least(greatest(item_mean + by_size[size_no].shift, {MIN_STARS}D), {MAX_STARS}D)"
-    return rows.select("*", F.posexplode(F.lit(list(sizes))).alias("size_no", "k")).selectExpr(
+    return rows.select("*", F.posexplode(F.lit(list(sizes))).alias("size_no", "k")).select(
         *pairs.columns,
         "k",
-        "coalesce(by_size[size_no].n_neighbors, 0) AS n_neighbors",
-        f"if(by_size IS NULL, prediction, {on_scale}) AS prediction",
+        F.expr("coalesce(by_size[size_no].n_neighbors, 0) AS n_neighbors"),
+        F.expr(f"if(by_size IS NULL, prediction, {on_scale}) AS prediction"),
     )
 
 

@@ -22,7 +22,7 @@ from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import add_raters, correlations, sum_co_ratings
 from starcast.operators.skew import lookup, tiled_join
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 def _targets(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:

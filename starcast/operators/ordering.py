@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.session import is_small
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -34,7 +34,7 @@ def number_runs(df: DataFrame, by: Sequence[str], run: Sequence[str], name: str)
         # Seeing how small the shifts are, Spark broadcasts them instead of first shuffling the rows.
         shifts = materialize(shifts)
     kept = [column for column in df.columns if column not in run]
-    return rows.join(shifts, [*by, *run], "left").selectExpr(*kept, f"_position + _shift AS {name}")
+    return rows.join(shifts, [*by, *run], "left").select(*kept, F.expr("_position + _shift").alias(name))
 
 
 def running_totals(

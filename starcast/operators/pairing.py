@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.skew import TILE_ROWS, hot_values, lookup, mark_hot_keys, tiled_join, with_hot_values
 from starcast.session import compute_partitions
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 ITEM_PAIR = ("item_id", "neighbor_id")
 

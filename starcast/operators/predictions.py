@@ -81,7 +81,7 @@ def unscored_pairs(pairs: DataFrame, predictions: DataFrame) -> DataFrame:
     return (
         lookup(pairs, outcomes, keys)
         .where("usable IS NOT TRUE")
-        .selectExpr(*pairs.columns, "if(usable IS NULL, 'absent', 'not_finite') AS reason")
+        .select(*pairs.columns, F.expr("if(usable IS NULL, 'absent', 'not_finite') AS reason"))
     )
 
 

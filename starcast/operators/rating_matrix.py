@@ -9,7 +9,7 @@ from starcast.operators.pairing import Histories
 from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.operators.skew import TILE_ROWS, mark_hot_keys
 from starcast.session import run_concurrently
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 
 @dataclass(frozen=True)

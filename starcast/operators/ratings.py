@@ -13,6 +13,7 @@ from starcast.functions.scalars import is_finite
 from starcast.operators.ordering import number_rows
 from starcast.operators.skew import lookup, mark_hot_keys
 
+SIDES = ("user", "item")
 PAIR = ("user_id", "item_id")
 RATING_LINE = ("line_no", "user_id", "item_id", "rating")
 OTHER_KEY = {"user_id": "item_id", "item_id": "user_id"}
@@ -87,12 +88,12 @@ def latest_ratings(train: DataFrame, order_col: str | None = "line_no") -> DataF
 def observed_ratings(pairs: DataFrame, latest: DataFrame) -> DataFrame:
     """Add from ``latest_ratings`` how often each pair was rated (``n_train``) and how (``observed``)."""
     known = latest.selectExpr(*PAIR, "n_rows AS n_train", "rating AS observed")
-    return lookup(pairs, known, PAIR).selectExpr(*pairs.columns, "coalesce(n_train, 0) AS n_train", "observed")
+    return lookup(pairs, known, PAIR).select(*pairs.columns, F.expr("coalesce(n_train, 0) AS n_train"), "observed")
 
 
 def with_support(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_rows`` and ``item_rows``: the id's number of training rows, or null if it has none."""
-    for side in ("user", "item"):
+    for side in SIDES:
         counts = train.groupBy(f"{side}_id").agg(F.expr(f"count(*) AS {side}_rows"))
         pairs = lookup(pairs, counts, f"{side}_id")
     return pairs
@@ -100,15 +101,13 @@ def with_support(pairs: DataFrame, train: DataFrame) -> DataFrame:
 
 def classify_pairs(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_known``, ``item_known`` and the ``pair_class`` that decides how a pair can be scored."""
-    return with_support(mark_hot_keys(pairs), train).selectExpr(
-        *pairs.columns,
-        "user_rows IS NOT NULL AS user_known",
-        "item_rows IS NOT NULL AS item_known",
-        """CASE WHEN user_known AND item_known THEN 'warm'
-                WHEN user_known THEN 'new_item'
-                WHEN item_known THEN 'new_user'
-                ELSE 'both_new' END AS pair_class""",
-    )
+    pair_class = """CASE WHEN user_known AND item_known THEN 'warm'
+                         WHEN user_known THEN 'new_item'
+                         WHEN item_known THEN 'new_user'
+                         ELSE 'both_new' END"""
+    known = [F.expr(f"{side}_rows IS NOT NULL AS {side}_known") for side in SIDES]
+    flagged = with_support(mark_hot_keys(pairs), train).select(*pairs.columns, *known)
+    return flagged.withColumn("pair_class", F.expr(pair_class))
 
 
 def _in_line_order(by: str) -> Column:

@@ -21,13 +21,13 @@ from starcast.functions.matrices import to_matrix
 from starcast.operators.ordering import number_rows
 from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_values
 from starcast.session import compute_partitions
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # The most regions a catalog is split into. This bounds every per-region table that is broadcast.
 MAX_REGIONS = 16_384
 
 _SAMPLE_PER_REGION = 32
-_ROUTED_AT_ONCE = 512
+_ROUTES_AT_ONCE = 1 << 20
 _MATCHES = "query_id string, place int, item_id string, score double"
 
 
@@ -169,7 +169,7 @@ def _split_catalog(catalog: DataFrame, n_items: int, search: Search) -> tuple[Da
     centres = np.array([sampled[rows].mean(axis=0) for rows in split_evenly(sampled, _SAMPLE_PER_REGION)])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_chunks(batches):
+        for batch in _in_chunks(batches, len(centres)):
             vectors = to_matrix(batch["vector"], search.rank)
             nearest = (2 * vectors @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
             measures = {
@@ -196,10 +196,11 @@ def _split_catalog(catalog: DataFrame, n_items: int, search: Search) -> tuple[Da
     return items, regions, balls
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_chunks(batches: Iterator[pa.RecordBatch], n_regions: int) -> Iterator[pa.RecordBatch]:
     """Cut batches short enough for a matrix of rows by regions to stay small."""
+    length = max(_ROUTES_AT_ONCE // n_regions, 1)
     for batch in batches:
-        yield from (batch.slice(start, _ROUTED_AT_ONCE) for start in range(0, len(batch), _ROUTED_AT_ONCE))
+        yield from (batch.slice(start, length) for start in range(0, len(batch), length))
 
 
 def _route(queries: DataFrame, regions: pa.Table, balls: Balls, search: Search, home: bool) -> DataFrame:
@@ -207,7 +208,7 @@ def _route(queries: DataFrame, regions: pa.Table, balls: Balls, search: Search,
     numbers, n_blocks = regions["region"].to_numpy(), regions["n_blocks"].to_numpy()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_chunks(batches):
+        for batch in _in_chunks(batches, len(numbers)):
             vectors = to_matrix(batch["vector"], search.rank)
             chosen = (vectors @ balls.centres.T).argmax(axis=1)[:, None] == np.arange(len(numbers))
             if not home:

@@ -16,7 +16,7 @@ from starcast.functions.vectors import hashed_fraction
 from starcast.operators.pairing import ITEM_PAIR, common_raters
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.skew import lookup
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 MIN_RATERS = 5
 SKETCH_SIZE = 96

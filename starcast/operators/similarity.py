@@ -10,7 +10,7 @@ from starcast.functions.scalars import at_nine_decimals
 from starcast.operators.pairing import ITEM_PAIR, both_directions, common_raters
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.skew import lookup, top_k
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # Fewer co-raters than this say too little about how two items relate.
 MIN_CO_RATERS = 5
@@ -70,8 +70,8 @@ def most_similar_first() -> list[Column]:
     return [at_nine_decimals("pearson").desc(), F.asc("neighbor_id")]
 
 
-def top_neighbors(matrix: RatingMatrix, k: int = 20, min_co_raters: int = MIN_CO_RATERS) -> DataFrame:
-    """Each item's ``k`` most positively correlated items, by ``place``."""
-    candidates = both_directions(item_pearson(matrix, min_co_raters).where(is_positive()))
+def top_neighbors(table: DataFrame, k: int = 20, min_co_raters: int = MIN_CO_RATERS) -> DataFrame:
+    """Each item's ``k`` most positively correlated items, by ``place``, from an ``item_pearson`` table."""
+    candidates = both_directions(table.where(f"n >= {min_co_raters}").where(is_positive()))
     best = top_k(candidates, ["item_id"], most_similar_first(), k)
     return best.select("item_id", "place", "neighbor_id", "n", "pearson")

@@ -63,7 +63,8 @@ def salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     It is a hash of the whole row, so a task that is run again sends every row to the same place.
     """
     is_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(_n_salts(rows)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    scattered = F.pmod(F.xxhash64(*hashable), F.lit(_n_salts(rows)))
     return F.when(is_null | _is_hot(rows, keys), scattered).otherwise(0)
 
 

@@ -13,10 +13,10 @@ from starcast.functions.vectors import random_vector, vector_of
 from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ratings import PAIR
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 
 # Vectors beyond the wanted number, which speed up the convergence of the last wanted ones.
-_SPARE_VECTORS = 10
+_SPARE_VECTORS = 14
 
 
 def singular_values(
@@ -49,14 +49,14 @@ def singular_values(
 def _largest_eigenvalues(cells: SidedRatings, count: int, tolerance: float, max_steps: int, seed: int) -> np.ndarray:
     """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
     width = count + _SPARE_VECTORS
-    # Leading singular vectors gather on long columns, so the start favours those.
-    columns = cells.by["item_id"].groupBy("item_id").agg(F.expr("sum(value * value) AS energy"))
+    # Leading singular vectors gather on long columns, so the start grows with each column's length.
+    columns = cells.by["item_id"].groupBy("item_id").agg(F.expr("sqrt(sum(value * value)) AS length"))
     start = columns.withColumn("noise", random_vector("item_id", width, seed))
-    basis = materialize(start.select("item_id", vector_of("energy * noise[{i}]", width).alias("vector")))
+    basis = materialize(start.select("item_id", vector_of("length * noise[{i}]", width).alias("vector")))
     basis, _, coupling = _orthonormalize_tail(basis, 0, width)
     projected = np.zeros((0, 0))
     for _ in range(max_steps):
-        done, width = len(projected), len(coupling)
+        basis, done, width = materialize(basis), len(projected), len(coupling)
         newest = basis.selectExpr("item_id", f"slice(vector, {done + 1}, {width}) AS vector")
         image = _multiply(cells, materialize(_multiply(cells, newest, "user_id", width)), "item_id", width)
         extended = basis.join(image.toDF("item_id", "image"), "item_id")
@@ -101,4 +101,4 @@ def _orthonormalize_tail(table: DataFrame, head: int, tail: int) -> tuple[DataFr
         overlaps, coupling = overlaps + along @ coupling, (axes * lengths).T @ coupling
         if resolved:
             break
-    return materialize(table), overlaps, coupling
+    return table, overlaps, coupling

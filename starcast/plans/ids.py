@@ -7,7 +7,7 @@ from starcast.operators import ids
 from starcast.plans.inputs import held_out_ratings, training_ratings
 from starcast.plans.sql_fragments import SIDES, TEST, TRAIN
 from starcast.sources.tables import read_table
-from starcast.sources.workspace import new_folder
+from starcast.workspace import new_folder
 
 # Every id of the two rating tables with its hash; a code point above U+FFFF counts as two UTF-16 units.
 _HASHES = """lines AS (SELECT * FROM train_ratings UNION ALL SELECT * FROM test_ratings),

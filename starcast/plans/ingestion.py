@@ -9,7 +9,7 @@ from starcast.plans.sql_fragments import parsed_lines_of
 from starcast.sources import csv_files
 from starcast.sources.tables import read_table
 from starcast.sources.upload_folders import archived_file_id, read_uploads, unpack_uploads
-from starcast.sources.workspace import new_folder
+from starcast.workspace import new_folder
 
 
 def read_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from starcast.operators.skew import mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.sources.csv_files import write_ratings_csv
 from starcast.sources.tables import read_table
-from starcast.sources.workspace import new_folder
+from starcast.workspace import new_folder
 
 # The length of the vectors in the stored factor tables.
 STORED_RANK = 10

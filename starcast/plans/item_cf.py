@@ -8,7 +8,7 @@ from starcast.operators import item_cf, item_knn, neighborhoods
 from starcast.operators.evaluation import evaluation_report
 from starcast.operators.item_cf import WEIGHTINGS
 from starcast.operators.rating_matrix import RatingMatrix
-from starcast.operators.similarity import top_neighbors
+from starcast.operators.similarity import MIN_CO_RATERS, item_pearson, top_neighbors
 from starcast.plans.inputs import held_out_ratings, run_csv_job, training_matrix
 from starcast.plans.sql_fragments import BAND_COUNTS, FALLBACK, FALLBACK_SOURCE, JOIN_MEANS, NEIGHBORS, TOP_NEIGHBORS
 
@@ -201,7 +201,7 @@ FROM (SELECT unnest([1, 2, 5, 10, 20, 50]) AS k) LEFT JOIN knn USING (k) GROUP B
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every user, from the neighbours of the items they rated."""
     matrix = training_matrix(spark, data_dir)
-    return item_knn.recommend_from_neighbors(matrix, top_neighbors(matrix))
+    return item_knn.recommend_from_neighbors(matrix, top_neighbors(item_pearson(matrix, MIN_CO_RATERS)))
 
 
 ITEM_CF_RECOMMENDATIONS_SQL = f"""

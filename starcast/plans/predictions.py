@@ -11,7 +11,7 @@ from starcast.plans.sql_fragments import FALLBACK, FALLBACK_SOURCE, JOIN_MEANS,
 from starcast.sources import csv_files
 from starcast.sources.tables import read_table
 from starcast.sources.versions import VersionedFolder
-from starcast.sources.workspace import new_folder
+from starcast.workspace import new_folder
 
 
 def _log_and_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

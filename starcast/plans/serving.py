@@ -10,7 +10,7 @@ from starcast.plans.inputs import STORED_RANK, factor_tables, held_out_ratings,
 from starcast.plans.sql_fragments import TEST, TRAIN, VECTORS, dot_product
 from starcast.sources.tables import read_table
 from starcast.sources.versions import publish_table
-from starcast.sources.workspace import materialize, new_folder
+from starcast.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 

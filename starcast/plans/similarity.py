@@ -6,7 +6,7 @@ from starcast.operators import neighborhoods, sampled_similarity, similarity
 from starcast.plans.inputs import held_out_ratings, training_matrix
 from starcast.plans.sql_fragments import CELLS, CORRELATIONS, TEST, TOP_NEIGHBORS, TRAIN
 from starcast.sources.versions import publish_table
-from starcast.sources.workspace import new_folder
+from starcast.workspace import new_folder
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ ITEM_PEARSON_SQL = f"WITH {CORRELATIONS} SELECT * FROM correlations WHERE item_i
 
 def item_top_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each item's 20 most similar items, a neighbourhood model small enough to serve."""
-    table = similarity.top_neighbors(training_matrix(spark, data_dir))
-    return publish_table(table, output or new_folder(spark, "neighbors"))
+    table = similarity.item_pearson(training_matrix(spark, data_dir), similarity.MIN_CO_RATERS)
+    return publish_table(similarity.top_neighbors(table), output or new_folder(spark, "neighbors"))
 
 
 ITEM_TOP_NEIGHBORS_SQL = f"WITH {TOP_NEIGHBORS} SELECT * FROM top_neighbors"

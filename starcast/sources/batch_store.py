@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.files import folder_bytes, make_folder
+from starcast.operators.skew import lookup
 from starcast.session import map_concurrently
-from starcast.sources.files import folder_bytes, make_folder
 from starcast.sources.versions import Version, VersionedFolder
 
 
@@ -77,7 +78,7 @@ class BatchStore:
         snapshot, batches = self._sources(use_snapshot=merge is not None, as_of=as_of)
         rows = self._scan(name, snapshot + batches)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
         return merge(rows) if merge and batches else rows
 
     def changes(self, name: str, batch: int) -> DataFrame:

@@ -4,10 +4,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.files import read_json, write_json
 from starcast.operators.als import AlsSettings
+from starcast.operators.baselines import Fallback
 from starcast.operators.factors import FactorModel
+from starcast.operators.skew import mark_hot_keys
 from starcast.session import map_concurrently
-from starcast.sources.files import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,12 @@ class SavedModel:
     settings: AlsSettings | None = None
     dictionary: DataFrame | None = None
 
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``source`` to every row, with the dictionary's means for cold pairs."""
+        if self.dictionary is None:
+            raise ValueError("a model without a dictionary has no means; give its factors a Fallback instead")
+        return self.factors.predict(mark_hot_keys(pairs), Fallback.from_means(self.dictionary))
+
 
 def save_model(model: SavedModel, path: str) -> None:
     """Write a model to a new folder."""

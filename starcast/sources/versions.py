@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import list_names, make_folder
-from starcast.sources.workspace import write_table
+from starcast.files import list_names, make_folder
+from starcast.workspace import write_table
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,11 @@ from starcast.functions.vectors import dot, vector_of
 from starcast.operators.factors import FactorModel
 from starcast.operators.feed import new_ratings
 from starcast.operators.least_squares import solve_vectors
-from starcast.operators.ratings import PAIR, both_sides, by_side, one_side
+from starcast.operators.ratings import PAIR, SIDES, both_sides, by_side, one_side
 from starcast.sources.batch_store import BatchStore, Table
-from starcast.sources.workspace import materialize
 from starcast.streaming.job import StreamJob
 from starcast.streaming.ratings import distinct_events
+from starcast.workspace import materialize
 
 
 def _most_updated(vectors: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def factor_updates(
                 {"n_ratings": F.expr("coalesce(n_ratings, 0)"), "features": F.coalesce("features", start)}
             )
         )
-        users, items = (one_side(vectors, side, "n_ratings", "features") for side in ("user", "item"))
+        users, items = (one_side(vectors, side, "n_ratings", "features") for side in SIDES)
         users = materialize(_step(ratings, FactorModel(users, items, model.rank), "user", inertia))
         items = _step(ratings, FactorModel(users, items, model.rank), "item", inertia)
         store.commit(number, vectors=both_sides(users, items, "n_ratings", "features"))

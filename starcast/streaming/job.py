@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.operators.skew import mark_hot_keys
 from starcast.session import is_local
 from starcast.sources.batch_store import BatchStore, Table
-from starcast.sources.workspace import materialize, scratch_scope
+from starcast.workspace import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,8 +12,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.files import temporary_folder
 from starcast.session import is_local
-from starcast.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,12 +23,15 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_local(spark):
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="starcast-")
+    if context.getCheckpointDir() is None:
+        # Spark ML cuts the lineage of its own iterations there.
+        context.setCheckpointDir(root)
+    return f"{root}/starcast-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,7 +1,7 @@
 import pytest
 
 from starcast.session import build_session
-from starcast.sources.workspace import scratch_scope
+from starcast.workspace import scratch_scope
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import session_settings
 

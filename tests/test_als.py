@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starcast.operators.als import AlsSettings, TrainingSet, fit_als, model_based_cf
+from starcast.operators.baselines import Fallback
 from starcast.operators.biased_als import fit_biased_als
 from starcast.plans import factorization
 from starcast.plans.inputs import held_out_ratings, training_ratings
@@ -64,14 +65,15 @@ def test_saved_user_vectors_minimize_the_loss_given_the_items(spark, awkward_dir
 
 
 def test_a_reloaded_model_predicts_the_same(spark, awkward_dir, tmp_path):
-    training, settings = TrainingSet.of(training_ratings(spark, awkward_dir)), AlsSettings(rank=3, max_iter=2)
+    train = training_ratings(spark, awkward_dir)
+    training, settings = TrainingSet.of(train), AlsSettings(rank=3, max_iter=2)
     fitted = fit_als(training, settings)
     save_model(SavedModel(fitted, settings, training.dictionary), f"{tmp_path}/model")
     loaded = load_model(spark, f"{tmp_path}/model")
     test = held_out_ratings(spark, awkward_dir)
     assert loaded.settings == settings
     assert_rows(loaded.dictionary, training.dictionary)
-    assert_rows(loaded.factors.score(test), fitted.score(test), tolerance=0)
+    assert_rows(loaded.predict(test), fitted.predict(test, Fallback.of(train)), tolerance=0)
 
 
 def test_splitting_hot_ids_fits_as_well_as_not_splitting(spark, sample, train):

@@ -6,7 +6,7 @@ import pytest
 
 from starcast.operators import item_cf, item_knn, neighborhoods, similarity
 from starcast.operators.rating_matrix import RatingMatrix
-from starcast.sources.workspace import materialize
+from starcast.workspace import materialize
 from tests.helpers import assert_rows, rating_lines
 
 OPERATIONS = {
@@ -25,7 +25,7 @@ OPERATIONS = {
     "coverage": item_cf.neighborhood_coverage,
     "knn_predictions": lambda test, matrix: item_knn.knn_predictions(test, matrix, [2, 20], min_co_raters=3),
     "recommendations": lambda test, matrix: item_knn.recommend_from_neighbors(
-        matrix, similarity.top_neighbors(matrix, min_co_raters=3)
+        matrix, similarity.top_neighbors(similarity.item_pearson(matrix, 3), min_co_raters=3)
     ),
 }
 

@@ -74,6 +74,12 @@ def test_a_custom_weighting_can_shrink_by_support(spark, matrix):
     assert scored.first().prediction == pytest.approx(2 * 0.75 + 5 * 0.25)
 
 
+def test_other_columns_of_the_pairs_pass_through(spark, spread_out):
+    pairs = rating_lines(spark, [("u4", "A", 4)]).selectExpr("user_id", "item_id", "map('k', 1) AS `page context`")
+    scored = item_based_cf(rating_lines(spark, TRAIN), pairs)
+    assert scored.collect() == [("u4", "A", {"k": 1}, 1.5, "neighbors")]
+
+
 def test_a_repeated_pair_counts_each_time_with_its_last_rating(spark):
     train = rating_lines(spark, [("u", "A", 5.0), ("u", "A", 1.5), ("u", "B", 3.0), ("v", "C", 2.0)], "double")
     scored = item_based_cf(train, rating_lines(spark, [("u", "C", 1), ("u", "C", 2)]))

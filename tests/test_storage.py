@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from starcast.session import run_concurrently
 from starcast.sources.batch_store import BatchStore, Table, summed_by
 from starcast.sources.versions import VersionedFolder, publish_table, read_published_table
-from starcast.sources.workspace import materialize, scratch_scope, shared_folder
+from starcast.workspace import materialize, scratch_scope, shared_folder
 from tests.helpers import assert_rows, frame
 
 TABLES = {"totals": Table("key string, n bigint", summed_by("key")), "log": Table("key string")}

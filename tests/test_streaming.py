@@ -16,6 +16,7 @@ from starcast.operators.item_cf import predict_from_neighbors
 from starcast.plans import streams
 from starcast.plans.catalog import QUERIES
 from starcast.plans.inputs import stored_model, training_matrix, training_ratings
+from starcast.sources.batch_store import BatchStore
 from starcast.sources.tables import SCHEMAS
 from starcast.sources.upload_folders import watch_uploads
 from starcast.streaming import ratings, scoring
@@ -111,6 +112,23 @@ def test_files_are_loaded_once_across_batches_and_a_restart(spark, awkward_dir,
     assert UploadStore(spark, out).quarantine().count() == 13
 
 
+def test_a_stopped_replay_carries_on_in_the_same_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    commit, committed = BatchStore.commit, []
+
+    def stopping_once(store, batch, **changes):
+        committed.append(batch)
+        if committed == [1, 2]:
+            raise InterruptedError
+        commit(store, batch, **changes)
+
+    monkeypatch.setattr(BatchStore, "commit", stopping_once)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_current_ratings(spark, awkward_dir, output=str(tmp_path))
+    result = streams.stream_current_ratings(spark, awkward_dir, output=str(tmp_path))
+    assert committed == [1, 2, 2, 3]
+    assert_matches_sql(result, streams.STREAM_CURRENT_RATINGS_SQL, awkward_dir)
+
+
 def test_a_horizon_drops_copies_within_it_and_rows_beyond_it(spark, tmp_path):
     inbox = tmp_path / "feed"
 
