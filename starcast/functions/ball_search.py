@@ -56,12 +56,24 @@ def score_bounds(queries: np.ndarray, balls: Balls, reach: float = 1.0) -> np.nd
     return norms * (np.minimum(along + radii, lengths - gap**2 / (2 * lengths)) + _MARGIN * balls.lengths)
 
 
-def ordered_products(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """All inner products, each summed from first element to last, so that equal vectors always tie."""
-    products = np.zeros((len(queries), len(items)))
-    for query_column, item_column in zip(queries.T, items.T):
-        products += query_column[:, None] * item_column
-    return products
+class _Leaders:
+    """Each query's ``k`` best item rows so far and their scores, best first, padded with a score of -inf."""
+
+    def __init__(self, n_queries: int, k: int, scale: float | None):
+        self.rows = np.zeros((n_queries, k), dtype=int)
+        self.scores = np.full((n_queries, k), -np.inf)
+        self._k, self._scale = k, scale
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Merge candidates, given as three parallel arrays, into their queries' lists."""
+        touched, n_offered = np.unique(queries, return_counts=True)
+        queries = np.concatenate([queries, np.repeat(touched, self._k)])
+        rows = np.concatenate([rows, self.rows[touched].ravel()])
+        scores = np.concatenate([scores, self.scores[touched].ravel()])
+        compared = scores if self._scale is None else np.rint(scores * self._scale)
+        lengths = n_offered + self._k
+        kept = np.lexsort((rows, -compared, queries))[(np.cumsum(lengths) - lengths)[:, None] + np.arange(self._k)]
+        self.rows[touched], self.scores[touched] = rows[kept], scores[kept]
 
 
 def best_items(
@@ -80,38 +92,34 @@ def best_items(
     its floor. With ``scale``, scores are compared as whole multiples of its inverse. Ties go to the
     lowest item row.
     """
-
-    def comparable(scores: np.ndarray) -> np.ndarray:
-        return scores if scale is None else np.rint(scores * scale)
-
     groups, balls = index
     ball_of, slot_of = np.empty((2, len(items)), dtype=int)
     for ball, members in enumerate(groups):
         ball_of[members], slot_of[members] = ball, np.arange(len(members))
     barred_queries, barred_balls, barred_slots = barred[0], ball_of[barred[1]], slot_of[barred[1]]
-    best_rows = np.zeros((len(queries), k), dtype=int)
-    best_scores = np.full((len(queries), k), -np.inf)
+    leaders = _Leaders(len(queries), k, scale)
+    slack = _MARGIN * np.linalg.norm(queries, axis=1) * balls.lengths.max() + (1 / scale if scale else 0)
 
-    def scan(ball: int, asking: np.ndarray) -> None:
+    def scan(ball: int, asking: np.ndarray, needed: np.ndarray) -> None:
         members, rows = groups[ball], np.flatnonzero(asking)
-        scores = ordered_products(queries[rows], items[members])
+        rough, needed = queries[rows] @ items[members].T, needed[rows]
         here = (barred_balls == ball) & asking[barred_queries]
-        scores[np.searchsorted(rows, barred_queries[here]), barred_slots[here]] = -np.inf
-        improving = comparable(scores.max(axis=1)) >= comparable(best_scores[rows, -1])
-        rows, scores = rows[improving], scores[improving]
-        leaders = np.argsort(-comparable(scores), axis=1, kind="stable")[:, :k]
-        merged_rows = np.hstack([best_rows[rows], members[leaders]])
-        merged_scores = np.hstack([best_scores[rows], np.take_along_axis(scores, leaders, axis=1)])
-        order = np.lexsort((merged_rows, -comparable(merged_scores)))[:, :k]
-        best_rows[rows] = np.take_along_axis(merged_rows, order, axis=1)
-        best_scores[rows] = np.take_along_axis(merged_scores, order, axis=1)
+        rough[np.searchsorted(rows, barred_queries[here]), barred_slots[here]] = -np.inf
+        if len(members) > k:
+            unfilled = np.isneginf(needed)
+            needed[unfilled] = np.partition(rough[unfilled], -k)[:, -k] - slack[rows[unfilled]]
+        row, slot = np.nonzero(rough >= np.nan_to_num(needed)[:, None])
+        # A matrix product may round equal vectors differently. Summing in a fixed order lets them tie.
+        scores = sum((queries[rows[row]] * items[members[slot]]).T)
+        leaders.offer(rows[row], members[slot], scores)
 
     bounds = score_bounds(queries, balls, reach)
     home = (queries @ balls.centres.T).argmax(axis=1)
     for ball in np.unique(home):
-        scan(ball, home == ball)
+        scan(ball, home == ball, floors - slack)
     for ball in np.argsort(-bounds.sum(axis=0)):
-        asking = (home != ball) & (bounds[:, ball] >= np.maximum(best_scores[:, -1], floors))
+        needed = np.maximum(leaders.scores[:, -1], floors) - slack
+        asking = (home != ball) & (bounds[:, ball] >= needed)
         if asking.any():
-            scan(ball, asking)
-    return best_rows, np.where(comparable(best_scores) >= comparable(floors)[:, None], best_scores, -np.inf)
+            scan(ball, asking, needed)
+    return leaders.rows, leaders.scores

@@ -10,7 +10,7 @@ from starcast.functions.scalars import id_hash
 from starcast.operators.baselines import side_means
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import SIDES, by_side, one_side
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.workspace import materialize
 
 
@@ -45,7 +45,7 @@ def encode_ids(ratings: DataFrame, dictionary: DataFrame | None = None) -> DataF
     """
     if dictionary is None:
         return ratings.withColumns({f"{side}_idx": id_hash(f"{side}_id") for side in SIDES})
-    encoded = ratings
+    encoded = mark_hot_keys(ratings)
     for side in SIDES:
         encoded = lookup(encoded, one_side(dictionary, side, f"idx AS {side}_idx"), f"{side}_id")
     return encoded.select(*ratings.columns, "user_idx", "item_idx")
@@ -53,7 +53,7 @@ def encode_ids(ratings: DataFrame, dictionary: DataFrame | None = None) -> DataF
 
 def decode_ids(encoded: DataFrame, dictionary: DataFrame, prefix: str = "") -> DataFrame:
     """Add the ids behind ``user_idx`` and ``item_idx`` as ``<prefix>user_id`` and ``<prefix>item_id``."""
-    decoded = encoded
+    decoded = mark_hot_keys(encoded, ["user_idx", "item_idx"])
     for side in SIDES:
         ids = one_side(dictionary, side, "idx").toDF(f"{prefix}{side}_id", f"{side}_idx")
         decoded = lookup(decoded, ids, f"{side}_idx")

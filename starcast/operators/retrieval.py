@@ -156,7 +156,8 @@ def _search_regions(
         return _search_blocks(routed, items, barred_lists, search).drop("place")
 
     at_home = materialize(_best(visit(queries.withColumn("floor", F.lit(-math.inf)), home=True), search))
-    floors = at_home.where(f"place = {search.k}").selectExpr("query_id", "score AS floor")
+    tie_width = 1 / search.scale if search.scale else 0.0
+    floors = at_home.where(f"place = {search.k}").selectExpr("query_id", f"score - {tie_width}D AS floor")
     with_floors = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     return at_home.drop("place").unionByName(visit(with_floors, home=False))
 

@@ -8,7 +8,7 @@ from starcast.functions.vectors import dot, vector_of
 from starcast.operators.factors import FactorModel
 from starcast.operators.feed import new_ratings
 from starcast.operators.least_squares import solve_vectors
-from starcast.operators.ratings import PAIR, SIDES, both_sides, by_side, one_side
+from starcast.operators.ratings import SIDES, both_sides, by_side, one_side
 from starcast.sources.batch_store import BatchStore, Table
 from starcast.streaming.job import StreamJob
 from starcast.streaming.ratings import distinct_events
@@ -53,8 +53,7 @@ def factor_updates(
         items = _step(ratings, FactorModel(users, items, model.rank), "item", inertia)
         store.commit(number, vectors=both_sides(users, items, "n_ratings", "features"))
 
-    rows = new_ratings(distinct_events(events, horizon)).select(*PAIR, "rating")
-    return StreamJob(rows, folder, apply_batch, lambda: store.read("vectors"))
+    return StreamJob(new_ratings(distinct_events(events, horizon)), folder, apply_batch, lambda: store.read("vectors"))
 
 
 def _step(ratings: DataFrame, model: FactorModel, side: str, inertia: float) -> DataFrame:
