@@ -109,7 +109,7 @@ def best_items(
             unfilled = np.isneginf(needed)
             needed[unfilled] = np.partition(rough[unfilled], -k)[:, -k] - slack[rows[unfilled]]
         row, slot = np.nonzero(rough >= np.nan_to_num(needed)[:, None])
-        # A matrix product may round equal vectors differently. Summing in a fixed order lets them tie.
+        # A matrix product may score equal vectors a bit apart. Summing in a fixed order lets them tie.
         scores = sum((queries[rows[row]] * items[members[slot]]).T)
         leaders.offer(rows[row], members[slot], scores)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.matrices import solve_symmetric, to_matrix
-from starcast.operators.skew import hot_values, salt
+from starcast.operators.skew import hot_shares, salt
 
 # Up to this width, the sums of a single row are hardly larger than the row.
 _NARROW = 3
@@ -35,7 +35,7 @@ def solve_vectors(
         **{f"b{i}": f"target * v{i}" for i in range(width)},
     }
     inputs = [key, "target", *(f"double(vector[{i}]) AS v{i}" for i in range(width))]
-    if scattered and width > _NARROW and hot_values(rows, key) is not None:
+    if scattered and width > _NARROW and hot_shares(rows, key) is not None:
         # Sums of single rows would be far wider than the rows, so the rows are brought together first.
         parts = rows.withColumn("part", salt(rows, [key])).selectExpr("part", *inputs).repartition(key, "part")
         totals = F.expr(f"struct({', '.join(f'sum({term}) AS {name}' for name, term in terms.items())}) AS totals")

@@ -100,11 +100,14 @@ def correlated_neighbors(pairs: DataFrame, matrix: RatingMatrix, pooled: bool =
     """
     targets = _targets(pairs, matrix)
     light, heavy = matrix.light_and_heavy
-    sums = matrix.stored_sums or sum_co_ratings(light.focused_on(pairs).co_ratings(with_self=True))
+    sums = matrix.stored_sums
+    if sums is None:
+        sums = sum_co_ratings(light.focused_on(pairs).co_ratings(with_self=True))
+        sums = sums if heavy is None else materialize(sums)
     if heavy is None or not pooled:
         return _correlate(_expand(targets, matrix), sums, matrix)
 
-    targets, sums = materialize(targets), matrix.stored_sums or materialize(sums)
+    targets = materialize(targets)
     heavy_targets = lookup(targets, heavy.select("user_id").distinct(), "user_id", "left_semi")
     linked = materialize(_linked_neighbors(heavy_targets, heavy, sums, matrix.tile_rows))
     listed = _expand(targets, light).unionByName(linked)

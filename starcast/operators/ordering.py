@@ -10,8 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.session import is_small
-from starcast.workspace import materialize
+from starcast.workspace import materialize, measured
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -30,11 +29,8 @@ def number_runs(df: DataFrame, by: Sequence[str], run: Sequence[str], name: str)
     runs = rows.groupBy(*by, *run).agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
     shifts = runs.select(*by, *run, (rows_so_far - F.expr("_last + 1")).alias("_shift"))
-    if not is_small(rows):
-        # Seeing how small the shifts are, Spark broadcasts them instead of first shuffling the rows.
-        shifts = materialize(shifts)
     kept = [column for column in df.columns if column not in run]
-    return rows.join(shifts, [*by, *run], "left").select(*kept, F.expr("_position + _shift").alias(name))
+    return rows.join(measured(shifts), [*by, *run], "left").select(*kept, F.expr("_position + _shift").alias(name))
 
 
 def running_totals(

@@ -15,9 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import TILE_ROWS, hot_values, lookup, mark_hot_keys, tiled_join, with_hot_values
+from starcast.operators.skew import TILE_ROWS, hot_shares, lookup, mark_hot_keys, tiled_join, with_hot_shares
 from starcast.session import compute_partitions
-from starcast.workspace import materialize
+from starcast.workspace import materialize, measured
 
 ITEM_PAIR = ("item_id", "neighbor_id")
 
@@ -63,7 +63,7 @@ class Histories:
 
     def focused_on(self, items: DataFrame) -> "Histories":
         """The histories with a ``focus`` column that marks the cells of the given items."""
-        marked = lookup(self.cells, items.selectExpr("item_id", "true AS focus").distinct(), "item_id")
+        marked = lookup(self.cells, measured(items.selectExpr("item_id", "true AS focus").distinct()), "item_id")
         return replace(self, cells=marked.withColumn("focus", F.expr("focus IS NOT NULL")))
 
     def co_ratings(self, with_self: bool = False) -> DataFrame:
@@ -84,19 +84,20 @@ class Histories:
             .where("one_strip OR a.strip != b.strip")
         )
         in_order = "NOT b.passive OR a.item_id < b.item_id"
-        return pairs.selectExpr(
+        co_ratings = pairs.selectExpr(
             f"if({in_order}, a.item_id, b.item_id) AS item_id",
             f"if({in_order}, b.item_id, a.item_id) AS neighbor_id",
             "user_id",
             f"if({in_order}, a.rating, b.rating) AS x",
             f"if({in_order}, b.rating, a.rating) AS y",
         )
+        return _with_popular_items(co_ratings, ITEM_PAIR, hot_shares(self.cells, "item_id"))
 
     def _tiled_cells(self) -> DataFrame:
         """Hash each long history into strips, and copy each cell to one tile per strip it has to meet."""
         if self.longest_history <= self.tile_rows:
             return self.cells.selectExpr("*", "0 AS strip", "0 AS low_strip", "0 AS high_strip")
-        long_histories = _history_lengths(self.cells).where(f"n_items > {self.tile_rows}")
+        long_histories = measured(_history_lengths(self.cells).where(f"n_items > {self.tile_rows}"))
         n_strips = f"coalesce(ceil(n_items / {self.tile_rows}), 1)"
         return (
             lookup(self.cells, long_histories, "user_id")
@@ -115,6 +116,11 @@ def _history_lengths(cells: DataFrame) -> DataFrame:
     return cells.groupBy("user_id").agg(F.expr("count(*) AS n_items"))
 
 
+def _with_popular_items(rows: DataFrame, columns: tuple[str, str], shares: dict[str, float] | None) -> DataFrame:
+    """Mark hot items on both columns of a computed item pair, since a pair of two of them is hot too."""
+    return with_hot_shares(with_hot_shares(rows, columns[0], shares), columns[1], shares) if shares else rows
+
+
 def common_raters(item_pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """Co-rating rows for the given distinct item pairs, and for no others.
 
@@ -157,7 +163,7 @@ def both_directions(item_pairs: DataFrame) -> DataFrame:
 def lookup_item_pair(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
     """Join rows with an item pair in either direction to a table whose pairs are in id order."""
     keyed = rows.withColumns({"_low": F.least(*ITEM_PAIR), "_high": F.greatest(*ITEM_PAIR)})
-    if popular := [value for key in ITEM_PAIR for value in hot_values(rows, key) or []]:
-        keyed = with_hot_values(with_hot_values(keyed, "_low", popular), "_high", popular)
+    popular = (hot_shares(rows, "item_id") or {}) | (hot_shares(rows, "neighbor_id") or {})
+    keyed = _with_popular_items(keyed, ("_low", "_high"), popular)
     table = table.withColumnsRenamed({"item_id": "_low", "neighbor_id": "_high"})
     return lookup(keyed, table, ["_low", "_high"], how).drop("_low", "_high")

@@ -13,7 +13,7 @@ from starcast.functions.scalars import is_finite
 from starcast.operators.baselines import Fallback
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup, with_hot_values
+from starcast.operators.skew import lookup, with_hot_shares
 
 # The ends of the star scale.
 MIN_STARS = 1.0
@@ -61,7 +61,7 @@ def for_each_model(rows: DataFrame, models: DataFrame, max_listed: int = MAX_LIS
     names = [row.model_name for row in models.take(max_listed + 1)]
     if len(names) <= max_listed:
         copies = rows.select(F.explode(F.lit(names).cast("array<string>")).alias("model_name"), *rows.columns)
-        return with_hot_values(copies, "model_name", names)
+        return with_hot_shares(copies, "model_name", {name: 1 / len(names) for name in names})
     numbered = number_rows(models, [], ["model_name"], "model_no")
     copies = rows.withColumn("model_no", F.expr(f"explode(sequence(0L, {numbered.count() - 1}))"))
     return lookup(copies, numbered, "model_no").select("model_name", *rows.columns)

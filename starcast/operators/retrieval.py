@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ball_search import Balls, best_items, group_into_balls, score_bounds, split_evenly
 from starcast.functions.matrices import to_matrix
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_values
+from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_shares
 from starcast.session import compute_partitions
 from starcast.workspace import materialize
 
@@ -136,7 +136,7 @@ def _first_by_id(queries: DataFrame, catalog: DataFrame, barred: DataFrame, sear
         "query_id", f"explode(sequence(0L, coalesce(n_barred, 0) + {search.k - 1})) AS position"
     )
     positions = number_rows(catalog.select("item_id"), [], ["item_id"], "position")
-    needed = with_hot_values(needed, "position", range(search.k))
+    needed = with_hot_shares(needed, "position", {str(position): 1 / search.k for position in range(search.k)})
     candidates = lookup(needed, positions, "position", "inner").join(barred, ["query_id", "item_id"], "left_anti")
     return candidates.selectExpr("query_id", "item_id", "0D AS score")
 

@@ -4,14 +4,15 @@
 carries the note through filters, renames, joins and groupings, and ``lookup`` salts the keys it names.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+import json
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.session import compute_partitions, input_bytes, is_small
+from starcast.workspace import measured
 
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 512
@@ -19,7 +20,8 @@ TILE_ROWS = 512
 # The most values of one column that are salted. Milder skew is left to Spark's adaptive execution.
 MAX_HOT_VALUES = 256
 
-_HOT_VALUES = "hot_values"
+_HOT_SHARES = "hot_shares"
+_SALTS_PER_PARTITION = 16
 _SAMPLE_BYTES = 4 << 20
 
 
@@ -29,32 +31,27 @@ def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -
     This runs one job over a sample, unless the columns are marked already or the input is small. The
     sample affects only where rows are processed, never the result.
     """
-    unmarked = [field.name for field in df.schema if field.name in keys and _HOT_VALUES not in field.metadata]
+    unmarked = [key for key in keys if key in df.columns and hot_shares(df, key) is None]
     if not unmarked or is_small(df):
         return df
     sample = df.select(unmarked).sample(min(max(_SAMPLE_BYTES / (input_bytes(df) + 1), 1e-4), 1.0), seed=0)
     n_rows, *frequent = sample.selectExpr(
-        "count(*)", *(f"approx_top_k({key}, {MAX_HOT_VALUES})" for key in unmarked)
+        "count(*)", *(f"approx_top_k(string({key}), {MAX_HOT_VALUES})" for key in unmarked)
     ).first()
     limit = n_rows / compute_partitions(df.sparkSession) / 2
     for key, counts in zip(unmarked, frequent):
-        df = with_hot_values(df, key, [value for value, count in counts if count > limit and value is not None])
+        df = with_hot_shares(df, key, {value: n / n_rows for value, n in counts if n > limit and value is not None})
     return df
 
 
-def with_hot_values(df: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:
-    """Note values of a column that are known to be hot."""
-    return df.withMetadata(key, {_HOT_VALUES: list(values)})
+def with_hot_shares(df: DataFrame, key: str, shares: Mapping[str, float]) -> DataFrame:
+    """Note a column's hot values, as text, each with its share of the rows."""
+    return df.withMetadata(key, {_HOT_SHARES: json.dumps(shares)})
 
 
-def hot_values(df: DataFrame, key: str) -> list[str | int] | None:
-    """The values noted as hot on a column, or None if it has not been examined."""
-    return df.schema[key].metadata.get(_HOT_VALUES)
-
-
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether every key column holds a value that is hot in ``rows``."""
-    return reduce(and_, (F.col(key).isin(hot_values(rows, key) or []) for key in keys))
+def hot_shares(df: DataFrame, key: str) -> dict[str, float] | None:
+    """The hot values noted on a column with their shares, or None if it has not been examined."""
+    return json.loads(df.schema[key].metadata.get(_HOT_SHARES, "null"))
 
 
 def salt(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -63,20 +60,28 @@ def salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     It is a hash of the whole row, so a task that is run again sends every row to the same place.
     """
     is_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    n_salts = F.when(is_null, compute_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    scattered = F.pmod(F.xxhash64(*hashable), F.lit(_n_salts(rows)))
-    return F.when(is_null | _is_hot(rows, keys), scattered).otherwise(0)
+    return F.pmod(F.xxhash64(*hashable), n_salts.otherwise(_n_salts(rows, keys)))
+
+
+def _n_salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """How many salts a key has: in proportion to the share of its rarest part in ``rows``, and at least 1."""
+    all_salts = compute_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
 
+    def of_column(key: str) -> Column:
+        counts = {value: math.ceil(share * all_salts) for value, share in (hot_shares(rows, key) or {}).items()}
+        text = F.col(key).cast("string")
+        return F.when(text.isin(*counts), F.from_json(F.lit(json.dumps(counts)), "map<string, int>")[text]).otherwise(1)
 
-def _n_salts(rows: DataFrame) -> int:
-    return 4 * compute_partitions(rows.sparkSession)
+    return F.least(F.lit(all_salts), *map(of_column, keys))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key.
 
     Spark broadcasts the table if it finds it small. Otherwise the rows of a marked hot key are scattered
-    over all partitions, and only that key's table rows are copied to meet them.
+    over many partitions, and only that key's table rows are copied to meet them.
 
     The join is also on a hash of the key. That lets a sort compare numbers instead of long ids. It also
     keeps Spark's own splitting of unmarked skew working, which is silently skipped if a neighbouring
@@ -85,11 +90,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     name = _hash_column(keys)
     left = rows if name in rows.columns else _with_hash(rows, keys)
-    if all(hot_values(rows, key) for key in keys):
-        salts = F.sequence(F.lit(0), F.when(_is_hot(rows, keys), _n_salts(rows) - 1).otherwise(0))
-        right = table.withColumn(name, F.explode(salts)).withColumn(name, _hash(keys, F.col(name)))
+    if all(hot_shares(rows, key) for key in keys):
+        copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), _n_salts(rows, keys) - 1)))
+        right = copies.withColumn(name, _key_hash(keys).bitwiseXOR(F.col(name)))
     else:
-        right = table.withColumn(name, _hash(keys))
+        right = table.withColumn(name, _key_hash(keys))
     return left.join(right, [name, *keys], how).drop(name)
 
 
@@ -104,15 +109,16 @@ def _hash_column(keys: Sequence[str]) -> str:
     return "_".join(["_hash", *keys])
 
 
-def _hash(keys: Sequence[str], salted_by: Column | None = None) -> Column:
-    """A hash of the keys as text, so that integers of different widths agree. A salt of 0 leaves it as it is."""
-    plain = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
-    return plain if salted_by is None else plain.bitwiseXOR(salted_by)
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the keys as text, so that integers of different widths agree."""
+    return F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
 
 
 def _with_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    examined = all(hot_values(rows, key) is not None for key in keys)
-    return rows.withColumn(_hash_column(keys), _hash(keys, salt(rows, keys) if examined else None))
+    hashed = _key_hash(keys)
+    if all(hot_shares(rows, key) is not None for key in keys):
+        hashed = hashed.bitwiseXOR(salt(rows, keys))
+    return rows.withColumn(_hash_column(keys), hashed)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -123,7 +129,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     join key of their own. Other keys are not copied.
     """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
-    crowded = (
+    crowded = measured(
         sides.groupBy(key)
         .agg(
             F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS _left_strips"),

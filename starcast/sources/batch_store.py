@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.files import folder_bytes, make_folder
-from starcast.operators.skew import hot_values, lookup, with_hot_values
+from starcast.operators.skew import hot_shares, lookup, with_hot_shares
 from starcast.session import map_concurrently
 from starcast.sources.versions import Version, VersionedFolder
 
@@ -79,7 +79,7 @@ class BatchStore:
         rows = self._scan(name, snapshot + batches)
         if keys is not None:
             for key in keys.columns:
-                rows = with_hot_values(rows, key, hot) if (hot := hot_values(keys, key)) else rows
+                rows = with_hot_shares(rows, key, hot) if (hot := hot_shares(keys, key)) else rows
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
         return merge(rows) if merge and batches else rows
 

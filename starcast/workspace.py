@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.files import temporary_folder
-from starcast.session import is_local
+from starcast.session import is_local, is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +62,14 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of large inputs, stored so that Spark knows its true size before planning a join to it.
+
+    Spark would otherwise estimate it to be as large as its inputs, and shuffle the other side for nothing.
+    """
+    return summary if is_small(summary) else materialize(summary)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame to a new Parquet folder and return it as read from there."""
     df.write.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.alternating import sided
 from starcast.operators.ordering import number_rows, running_totals
-from starcast.operators.skew import hot_values, lookup, mark_hot_keys, tiled_join, top_k
+from starcast.operators.skew import hot_shares, lookup, mark_hot_keys, tiled_join, top_k
 from starcast.workspace import materialize
 from tests.helpers import assert_rows, frame, physical_plan, session_settings
 
@@ -32,7 +32,7 @@ def test_lookup_scatters_marked_hot_keys_and_nulls(spark):
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
     rows = mark_hot_keys(materialize(spark.range(9000).selectExpr("id", key)), ["key"])
     derived = materialize(rows.where("id >= 0").selectExpr("id", "key AS renamed").distinct())
-    assert hot_values(derived, "renamed") == ["hot"]
+    assert hot_shares(derived, "renamed") == {"hot": pytest.approx(1 / 3)}
 
     counts = derived.groupBy("renamed").count()
     for how in ("left", "inner", "left_semi", "left_anti"):
