@@ -139,5 +139,6 @@ def top_items(
         F.expr("avg(rating) AS mean_rating"),
         F.expr(f"(sum(double(rating)) + {prior_count * prior}D) / (count(*) + {prior_count}) AS score"),
     )
-    place = F.expr("row_number() OVER (ORDER BY score DESC, n DESC, item_id) AS place")
-    return scored.orderBy(F.desc("score"), F.desc("n"), "item_id").limit(k).select(place, *scored.columns)
+    entries = scored.selectExpr("struct(-score, -n, struct(item_id, n, mean_rating, score) AS item) AS entry")
+    ranking = entries.orderBy("entry").limit(k).agg(F.expr("sort_array(collect_list(entry)).item AS items"))
+    return ranking.selectExpr("posexplode(items)").selectExpr("pos + 1 AS place", "col.*")

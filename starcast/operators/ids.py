@@ -3,6 +3,8 @@
 A dictionary has ``side`` ('user' or 'item'), ``id`` and ``idx``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from starcast.operators.baselines import side_means
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import SIDES, by_side, one_side
 from starcast.operators.skew import lookup, mark_hot_keys
+from starcast.session import is_small
 from starcast.workspace import materialize
 
+_PUT_ASIDE = {"user_id": "_user_text", "item_id": "_item_text"}
+
 
 def id_dictionary(ratings: DataFrame) -> DataFrame:
     """Number each side's distinct ids from 0 in code point order, beside their ``n`` and ``mean_rating``."""
@@ -60,6 +65,46 @@ def decode_ids(encoded: DataFrame, dictionary: DataFrame, prefix: str = "") -> D
     return decoded.select(*encoded.columns, f"{prefix}user_id", f"{prefix}item_id")
 
 
+@dataclass(frozen=True)
+class CompactIds:
+    """Training ratings with dictionary keys in place of their ids, unless they are too few to repay it.
+
+    Neighbourhood methods shuffle each id many times, and a key is a fraction of its size. Keys sort as
+    the ids do, so ties break the same way.
+    """
+
+    train: DataFrame
+    dictionary: DataFrame | None
+
+    @classmethod
+    def of(cls, train: DataFrame) -> "CompactIds":
+        """Number the ids of large training ratings."""
+        if is_small(train):
+            return cls(train, None)
+        dictionary = materialize(id_dictionary(train))
+        return cls(materialize(_keys_for_ids(train, dictionary).select(train.columns)), dictionary)
+
+    def encode(self, pairs: DataFrame) -> DataFrame:
+        """Pairs under the same keys, with their ids put aside. An id that training lacks becomes null."""
+        if self.dictionary is not None:
+            pairs = materialize(_keys_for_ids(pairs, self.dictionary).select(*pairs.columns, *_PUT_ASIDE.values()))
+        return mark_hot_keys(pairs)
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Give rows their true ids: those that ``encode`` put aside, or else the dictionary's."""
+        if self.dictionary is None:
+            return rows
+        if _PUT_ASIDE["user_id"] in rows.columns:
+            return rows.withColumns({key: F.col(aside) for key, aside in _PUT_ASIDE.items()}).drop(*_PUT_ASIDE.values())
+        keyed = rows.withColumnsRenamed({"user_id": "user_idx", "item_id": "item_idx"})
+        return decode_ids(materialize(keyed), self.dictionary).select(rows.columns)
+
+
+def _keys_for_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    encoded = encode_ids(rows, dictionary).withColumnsRenamed(_PUT_ASIDE)
+    return encoded.withColumnsRenamed({"user_idx": "user_id", "item_idx": "item_id"})
+
+
 def hash_collisions(rows: DataFrame) -> DataFrame:
     """The ids whose hash another id of their side has too: ``id_hash``, ``n_ids`` sharing it, ``n_rows``."""
     ids = by_side(rows).where("id IS NOT NULL").groupBy("side", "id").agg(F.expr("count(*) AS n_rows"))

@@ -14,6 +14,7 @@ from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import MIN_CO_RATERS, is_positive, most_similar_first
 from starcast.operators.skew import lookup, top_k
+from starcast.session import is_small
 from starcast.workspace import materialize
 
 
@@ -75,7 +76,10 @@ def recommend_from_neighbors(matrix: RatingMatrix, neighbors: DataFrame, k: int
     lists = materialize(lists)
     light, heavy = matrix.light_and_heavy
     # An ordinary user's lists meet in one task, still packed. Only a heavy user's votes are shuffled singly.
-    candidates = _count_votes(lookup(light.cells, lists, "item_id").repartition("user_id"))
+    if is_small(lists):
+        candidates = _count_votes(light.cells.repartition("user_id").join(F.broadcast(lists), "item_id", "left"))
+    else:
+        candidates = _count_votes(lookup(light.cells, lists, "item_id").repartition("user_id"))
     if heavy is not None:
         candidates = candidates.union(_count_votes(lookup(heavy, lists, "item_id")))
     best = top_k(candidates, ["user_id"], [at_nine_decimals("score").desc(), "item_id"], k)

@@ -7,6 +7,7 @@ Group columns must not be null.
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,15 @@ def number_runs(df: DataFrame, by: Sequence[str], run: Sequence[str], name: str)
     """
     rows = materialize(df.withColumn("_position", F.monotonically_increasing_id()))
     runs = rows.groupBy(*by, *run).agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
-    shifts = runs.select(*by, *run, (rows_so_far - F.expr("_last + 1")).alias("_shift"))
+    if by:
+        counted = measured(runs.withColumn("_so_far", F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))))
+    else:
+        # One row per partition or file split, which is no more than Spark itself keeps track of.
+        table = runs.toArrow().sort_by([(column, "ascending") for column in run])
+        counted = df.sparkSession.createDataFrame(table.append_column("_so_far", pc.cumulative_sum(table["_rows"])))
     kept = [column for column in df.columns if column not in run]
-    return rows.join(measured(shifts), [*by, *run], "left").select(*kept, F.expr("_position + _shift").alias(name))
+    number = F.expr("_so_far - 1 - (_last - _position)")
+    return rows.join(counted, [*by, *run], "left").select(*kept, number.alias(name))
 
 
 def running_totals(

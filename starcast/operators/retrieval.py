@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ball_search import Balls, best_items, group_into_balls, score_bounds, split_evenly
 from starcast.functions.matrices import to_matrix
+from starcast.functions.vectors import hashed_fraction
 from starcast.operators.ordering import number_rows
 from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_shares
 from starcast.session import compute_partitions
@@ -64,7 +65,7 @@ def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
     barred = mark_hot_keys(materialize(barred.distinct()))
     is_zero = F.expr("forall(vector, x -> x = 0)")
     reachable = _drop_surplus_twins(catalog, barred, search)
-    found = _search_regions(queries.where(~is_zero), reachable, barred, n_items, search)
+    found = _search_regions(queries.where(~is_zero), reachable, barred, search)
     return _best(found.unionByName(_first_by_id(queries.where(is_zero), catalog, barred, search)), search)
 
 
@@ -141,10 +142,8 @@ def _first_by_id(queries: DataFrame, catalog: DataFrame, barred: DataFrame, sear
     return candidates.selectExpr("query_id", "item_id", "0D AS score")
 
 
-def _search_regions(
-    queries: DataFrame, catalog: DataFrame, barred: DataFrame, n_items: int, search: Search
-) -> DataFrame:
-    items, regions, balls = _split_catalog(catalog, n_items, search)
+def _search_regions(queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
+    items, regions, balls = _split_catalog(catalog, search)
     barred_lists = materialize(
         lookup(barred, items.drop("vector"), "item_id", "inner")
         .groupBy("query_id", "region", "block")
@@ -162,10 +161,13 @@ def _search_regions(
     return at_home.drop("place").unionByName(visit(with_floors, home=False))
 
 
-def _split_catalog(catalog: DataFrame, n_items: int, search: Search) -> tuple[DataFrame, pa.Table, Balls]:
+def _split_catalog(catalog: DataFrame, search: Search) -> tuple[DataFrame, pa.Table, Balls]:
     """The items with their ``region`` and ``block``, and the occupied regions' sizes and balls."""
+    n_items = catalog.count()
     n_regions = min(math.ceil(n_items / search.block_rows), MAX_REGIONS)
-    sample = catalog.orderBy(F.xxhash64("item_id")).limit(n_regions * _SAMPLE_PER_REGION).select("vector").toArrow()
+    n_sampled = n_regions * _SAMPLE_PER_REGION
+    drawn = catalog.where(f"{hashed_fraction('item_id', 0)} < {2 * n_sampled / n_items}D")
+    sample = drawn.orderBy(F.xxhash64("item_id")).limit(n_sampled).select("vector").toArrow()
     sampled = to_matrix(sample["vector"], search.rank)
     centres = np.array([sampled[rows].mean(axis=0) for rows in split_evenly(sampled, _SAMPLE_PER_REGION)])
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import item_cf, item_knn, neighborhoods
 from starcast.operators.evaluation import evaluation_report
+from starcast.operators.ids import CompactIds
 from starcast.operators.item_cf import WEIGHTINGS
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.similarity import MIN_CO_RATERS, item_pearson, top_neighbors
-from starcast.plans.inputs import held_out_ratings, run_csv_job, training_matrix
+from starcast.plans.inputs import held_out_ratings, run_csv_job, training_matrix, training_ratings
 from starcast.plans.sql_fragments import BAND_COUNTS, FALLBACK, FALLBACK_SOURCE, JOIN_MEANS, NEIGHBORS, TOP_NEIGHBORS
 
 _SCORES = f"""{NEIGHBORS},
@@ -52,6 +53,12 @@ def _test_and_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Rat
     return held_out_ratings(spark, data_dir), training_matrix(spark, data_dir)
 
 
+def _compact_test_and_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RatingMatrix]:
+    """The same under ``CompactIds``, for reports that name no ids."""
+    ids = CompactIds.of(training_ratings(spark, data_dir))
+    return ids.encode(held_out_ratings(spark, data_dir)), RatingMatrix.of(ids.train)
+
+
 def _predictions_sql(weighting: str) -> str:
     return f"""
 WITH {_SCORES}
@@ -95,7 +102,8 @@ LEFT JOIN (SELECT * FROM scores WHERE weighting = 'pearson') USING (user_id, ite
 
 def item_based_cf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bands and RMSE of the item neighbourhood with overlap-only weights."""
-    return evaluation_report(item_cf.predict_from_neighbors(*_test_and_matrix(spark, data_dir), "as_written"))
+    train, test = training_ratings(spark, data_dir), held_out_ratings(spark, data_dir)
+    return evaluation_report(item_cf.item_based_cf(train, test, "as_written"))
 
 
 ITEM_BASED_CF_REPORT_SQL = f"""
@@ -139,7 +147,7 @@ SELECT user_id, item_id, num, den, raw_prediction FROM scores WHERE weighting =
 
 def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out RMSE of the three weightings and of plain means."""
-    return item_cf.compare_weightings(*_test_and_matrix(spark, data_dir))
+    return item_cf.compare_weightings(*_compact_test_and_matrix(spark, data_dir))
 
 
 WEIGHTING_COMPARISON_SQL = f"""
@@ -164,7 +172,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY round(pearson,
 
 def neighborhood_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a neighbour has a usable correlation, by the popularity of the item to be scored."""
-    return item_cf.neighborhood_coverage(*_test_and_matrix(spark, data_dir))
+    return item_cf.neighborhood_coverage(*_compact_test_and_matrix(spark, data_dir))
 
 
 NEIGHBORHOOD_COVERAGE_SQL = f"""
@@ -180,7 +188,9 @@ FROM neighbors JOIN tiers USING (item_id) GROUP BY item_tier"""
 
 def item_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ratings predicted from the 20 best correlated neighbours, centred on item means."""
-    return item_knn.knn_predictions(*_test_and_matrix(spark, data_dir)).drop("k")
+    ids = CompactIds.of(training_ratings(spark, data_dir))
+    scored = item_knn.knn_predictions(ids.encode(held_out_ratings(spark, data_dir)), RatingMatrix.of(ids.train))
+    return ids.restore(scored).drop("k")
 
 
 ITEM_KNN_PREDICTIONS_SQL = f"WITH {_KNN_PREDICTIONS} SELECT * EXCLUDE (k) FROM knn WHERE k = 20"
@@ -188,7 +198,7 @@ ITEM_KNN_PREDICTIONS_SQL = f"WITH {_KNN_PREDICTIONS} SELECT * EXCLUDE (k) FROM k
 
 def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out RMSE of six neighbourhood sizes, for choosing how many neighbours to keep."""
-    return item_knn.compare_sizes(*_test_and_matrix(spark, data_dir))
+    return item_knn.compare_sizes(*_compact_test_and_matrix(spark, data_dir))
 
 
 NEIGHBORHOOD_SIZE_SWEEP_SQL = f"""
@@ -200,8 +210,9 @@ FROM (SELECT unnest([1, 2, 5, 10, 20, 50]) AS k) LEFT JOIN knn USING (k) GROUP B
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every user, from the neighbours of the items they rated."""
-    matrix = training_matrix(spark, data_dir)
-    return item_knn.recommend_from_neighbors(matrix, top_neighbors(item_pearson(matrix, MIN_CO_RATERS)))
+    ids = CompactIds.of(training_ratings(spark, data_dir))
+    matrix = RatingMatrix.of(ids.train)
+    return ids.restore(item_knn.recommend_from_neighbors(matrix, top_neighbors(item_pearson(matrix, MIN_CO_RATERS))))
 
 
 ITEM_CF_RECOMMENDATIONS_SQL = f"""

@@ -1,7 +1,8 @@
 """Spark session defaults, and helpers that depend on how a session is set up."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# How many tasks list files. By default there is one per path, however little it holds.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,7 +38,10 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("starcast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -52,8 +61,26 @@ def is_small(df: DataFrame) -> bool:
 
 
 def compute_partitions(spark: SparkSession) -> int:
-    """Partitions for a stage whose cost is computation, which Spark cannot tell from its input size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for a stage whose number Spark cannot adapt. One machine has no use for many small ones."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return min(partitions, 2 * cores) if is_local(spark) else partitions
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def map_concurrently(

@@ -6,14 +6,15 @@ An upload is read whole, so it must fit in a task's memory. Large files belong t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.session import compute_partitions
+from starcast.session import LISTING_TASKS, compute_partitions, session_settings
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder."""
-    return _named(spark.read.text(folder, **_WHOLE_FILES))
+    with session_settings(spark, {LISTING_TASKS: compute_partitions(spark)}):
+        return _named(spark.read.text(folder, **_WHOLE_FILES))
 
 
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.skew import mark_hot_keys
-from starcast.session import is_local
+from starcast.session import LISTING_TASKS, SHUFFLE_PARTITIONS, compute_partitions, is_local, session_settings
 from starcast.sources.batch_store import BatchStore, Table
 from starcast.workspace import materialize, scratch_scope
 
@@ -32,9 +32,6 @@ class StreamJob:
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the query. The arguments are those of ``DataStreamWriter.trigger``."""
         spark = self.rows.sparkSession
-        if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-            # The ids that are remembered to recognize copies would outgrow the default store's heap.
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark commits a batch's state only once the batch has been read to its end. The stream's own
@@ -43,7 +40,8 @@ class StreamJob:
                 self.apply_batch(mark_hot_keys(materialize(batch, spark)), batch_id + 1)
 
         writer = self.rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(spark, _stream_settings(spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result so far."""
@@ -51,6 +49,15 @@ class StreamJob:
         return self.result()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Settings that a query copies when it starts."""
+    settings = dict.fromkeys([SHUFFLE_PARTITIONS, LISTING_TASKS], compute_partitions(spark))
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        # The ids that are remembered to recognize copies would outgrow the default store's heap.
+        return {**settings, _STATE_STORE: _ROCKSDB}
+    return settings
+
+
 def stream_into_table(
     rows: DataFrame,
     folder: str,

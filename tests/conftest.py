@@ -1,9 +1,8 @@
 import pytest
 
-from starcast.session import build_session
+from starcast.session import build_session, session_settings
 from starcast.workspace import scratch_scope
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import math
 import os
 from collections.abc import Iterable
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -82,22 +81,6 @@ def rating_lines(spark: SparkSession, triples: Iterable[tuple], rating_type: str
     return frame(spark, rows, f"line_no bigint, user_id string, item_id string, rating {rating_type}")
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Change SQL settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(df: DataFrame) -> str:
     """The physical plan as text. After ``collect`` it shows the choices made at run time."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -9,10 +9,11 @@ from starcast.cli import main
 from starcast.jobs.holdout import run_holdout
 from starcast.operators.baselines import cold_start_predictions
 from starcast.operators.uploads import InvalidRatingFile, parse_rating_lines, validate_rating_files
+from starcast.session import session_settings
 from starcast.sources.csv_files import read_predictions, read_ratings_csv, write_predictions
 from starcast.sources.versions import VersionedFolder
 from tests.awkward_tables import ODD_IDS
-from tests.helpers import assert_rows, frame, session_settings
+from tests.helpers import assert_rows, frame
 
 # Made-up files, with a repeated pair and deliberately incomplete lines.
 TRAIN_CSV = "who,what,stars,note\n2,a,5,x\n2,b,5,x\n10,a,4,x\n10,c,2,x\n2,b,1,x\n,a,3,x\n10,b,,x\n"

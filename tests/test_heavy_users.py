@@ -6,6 +6,7 @@ import pytest
 
 from starcast.operators import item_cf, item_knn, neighborhoods, similarity
 from starcast.operators.rating_matrix import RatingMatrix
+from starcast.session import session_settings
 from starcast.workspace import materialize
 from tests.helpers import assert_rows, rating_lines
 
@@ -65,6 +66,17 @@ def test_results_do_not_depend_on_the_route(inputs, name):
     assert_rows(OPERATIONS[name](test, tiled), expected)
 
 
+def test_heavy_users_under_integer_keys_and_salted_joins(spark, spread_out):
+    rng = random.Random(6)
+    ordinary = {f"u{number}": rng.randint(1, 30) for number in range(40)}
+    train = materialize(rating_lines(spark, ratings_by(rng, ordinary | {"bot": 1500})))
+    test = materialize(rating_lines(spark, ratings_by(rng, dict.fromkeys(ordinary, 2) | {"bot": 60, "new": 3})))
+    assert RatingMatrix.of(train).light_and_heavy[1] is not None
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        expected = item_cf.predict_from_neighbors(test, RatingMatrix.of(train, tile_rows=5000)).collect()
+    assert_rows(item_cf.item_based_cf(train, test), expected)
+
+
 def test_a_user_with_most_of_the_rows_costs_linear_work(spark):
     others = [(f"u{n}", f"i{n + step}", 1 + n % 5) for n in range(100) for step in (0, 1)]
     train = rating_lines(spark, [("bot", f"i{n}", 1 + n % 5) for n in range(20_000)] + others)

@@ -1,7 +1,8 @@
 import pytest
 
 from starcast.plans.catalog import QUERIES
-from tests.helpers import assert_matches_sql, data_dir, physical_plan, session_settings
+from starcast.session import session_settings
+from tests.helpers import assert_matches_sql, data_dir, physical_plan
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starcast.operators.alternating import sided
 from starcast.operators.ordering import number_rows, running_totals
 from starcast.operators.skew import hot_shares, lookup, mark_hot_keys, tiled_join, top_k
+from starcast.session import session_settings
 from starcast.workspace import materialize
-from tests.helpers import assert_rows, frame, physical_plan, session_settings
+from tests.helpers import assert_rows, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
