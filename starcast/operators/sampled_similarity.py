@@ -33,8 +33,8 @@ def strong_cosines(
     seed: int = 42,
 ) -> DataFrame:
     """Item pairs whose whole rating columns have a ``cosine`` of at least ``threshold``."""
-    measured = _measure_promising_pairs(matrix, "double(rating)", threshold, min_raters, sketch_size, seed)
-    cosines = measured.selectExpr(*ITEM_PAIR, "product / sqrt(item_energy * neighbor_energy) AS cosine")
+    exact = _measure_promising_pairs(matrix, "double(rating)", threshold, min_raters, sketch_size, seed)
+    cosines = exact.selectExpr(*ITEM_PAIR, "product / sqrt(item_energy * neighbor_energy) AS cosine")
     return cosines.where(f"cosine >= {threshold}D")
 
 
@@ -48,8 +48,8 @@ def overlapping_items(
     """Item pairs whose rater sets have a ``jaccard`` similarity of at least ``threshold``, with ``n`` shared."""
     # The least cosine that two 0/1 columns with this Jaccard similarity can have.
     cosine = 2 * threshold / (1 + threshold)
-    measured = _measure_promising_pairs(matrix, "1D", cosine, min_raters, sketch_size, seed)
-    overlaps = measured.selectExpr(*ITEM_PAIR, "n", "n / (item_energy + neighbor_energy - n) AS jaccard")
+    exact = _measure_promising_pairs(matrix, "1D", cosine, min_raters, sketch_size, seed)
+    overlaps = exact.selectExpr(*ITEM_PAIR, "n", "n / (item_energy + neighbor_energy - n) AS jaccard")
     return overlaps.where(f"jaccard >= {threshold}D")
 
 
@@ -78,25 +78,27 @@ def _measure_promising_pairs(
     if heavy is None:
         promising = estimated.where(f"estimate >= {_PROMISING * cosine}")
     else:
-        # Heavy users add at most the product of the lengths of their parts of the two columns. Only
-        # items whose part is long enough to make a pair all by itself pair up those users' cells.
+        # Heavy users add at most the product of the lengths of their parts of the two columns. Their
+        # cells are paired up only where that product could make a pair without any other user.
         parts = materialize(unit_cells(heavy).groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS part")))
         longest_part = parts.selectExpr("coalesce(max(part), 0)").first()[0]
-        decisive = parts.where(f"part * {longest_part!r}D >= {cosine * (1 - 1e-9)}")
+        needed = cosine * (1 - 1e-9)
+        decisive = parts.where(f"part * {longest_part!r}D >= {needed}")
+        decisive = decisive.selectExpr("item_id", f"part * part >= {needed} AS focus")
         with_help = _with_item_values(estimated, parts, "part").where(
             f"estimate >= {_PROMISING} * ({cosine} - coalesce(item_part * neighbor_part, 0))"
         )
-        unaided = estimates(lookup(unit_cells(heavy), decisive, "item_id", "left_semi"))
+        unaided = estimates(lookup(unit_cells(heavy), decisive, "item_id", "inner"))
         unaided = unaided.where(f"estimate >= {_PROMISING * cosine}")
         promising = with_help.select(*ITEM_PAIR).union(unaided.select(*ITEM_PAIR)).distinct()
 
     values = matrix.cells.selectExpr("user_id", "item_id", f"{value} AS rating")
-    measured = (
+    exact = (
         common_raters(promising, values)
         .groupBy(*ITEM_PAIR)
         .agg(F.expr("count(*) AS n"), F.expr("sum(x * y) AS product"))
     )
-    return _with_item_values(measured, energies, "energy")
+    return _with_item_values(exact, energies, "energy")
 
 
 def _with_item_values(item_pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.skew import mark_hot_keys
@@ -39,7 +40,8 @@ class StreamJob:
             with scratch_scope(spark):
                 self.apply_batch(mark_hot_keys(materialize(batch, spark)), batch_id + 1)
 
-        writer = self.rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         with session_settings(spark, _stream_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -53,7 +55,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str | int]:
     """Settings that a query copies when it starts."""
     settings = dict.fromkeys([SHUFFLE_PARTITIONS, LISTING_TASKS], compute_partitions(spark))
     if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-        # The ids that are remembered to recognize copies would outgrow the default store's heap.
+        # The rows that are remembered to recognize copies would outgrow the default store's heap.
         return {**settings, _STATE_STORE: _ROCKSDB}
     return settings
 
@@ -79,11 +81,15 @@ def stream_into_table(
 
 
 def without_copies(rows: DataFrame, id_column: str, arrival: str, horizon: str | None) -> DataFrame:
-    """Drop the rows of a stream whose id has been seen before.
+    """Pass on each row of a stream once. Rows with the same id are exact copies.
 
-    Without a ``horizon`` every id is remembered, so no row is ever too late. With one, such as
-    '7 days', the state stays bounded, but rows whose ``arrival`` time lags further behind are dropped.
+    Without a ``horizon`` every row is remembered, so none is ever too late. With one, such as '7 days',
+    the state stays bounded, but rows whose ``arrival`` time lags further behind are dropped.
     """
-    if horizon is None:
-        return rows.dropDuplicates([id_column])
-    return rows.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([id_column])
+    if horizon is not None:
+        return rows.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([id_column])
+    # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. The current time is
+    # that of the micro-batch, also when it is repeated, so the two times agree only in a row's first batch.
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").select(rows.columns)

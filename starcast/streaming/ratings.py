@@ -1,6 +1,6 @@
 """Tables that follow the rating feed: current ratings, means, weekly windows and correlations.
 
-A ``horizon`` bounds how long event ids are remembered; see ``without_copies``.
+A ``horizon`` bounds how long events are remembered; see ``without_copies``.
 """
 
 from pyspark.sql import DataFrame

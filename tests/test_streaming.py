@@ -129,6 +129,17 @@ def test_a_stopped_replay_carries_on_in_the_same_folder(spark, awkward_dir, tmp_
     assert_matches_sql(result, streams.STREAM_CURRENT_RATINGS_SQL, awkward_dir)
 
 
+def test_a_flood_of_copies_counts_once_and_is_merged_before_the_shuffle(spark, tmp_path, capsys):
+    for _ in range(2):
+        deliver(spark, tmp_path / "feed", *[(1, "u", "a", 5, 0)] * 1000, (2, "u", "a", 3, 1))
+    job = ratings.current_ratings(watch(spark, "rating_feed", tmp_path / "feed"), f"{tmp_path}/out")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert_rows(job.result().select("rating", "n_events"), [(3, 2)])
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_a_horizon_drops_copies_within_it_and_rows_beyond_it(spark, tmp_path):
     inbox = tmp_path / "feed"
 
