@@ -50,12 +50,14 @@ def factor_recommendations(spark: SparkSession, data_dir: str, output: str | Non
 
 
 FACTOR_RECOMMENDATIONS_SQL = f"""
-WITH {TRAIN}, {VECTORS}
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS place,
-       item_id, score
-FROM (SELECT user_id, item_id, {dot_product("u", "v")} AS score FROM user_vectors, item_vectors)
-ANTI JOIN train USING (user_id, item_id)
-QUALIFY place <= 10"""
+WITH {TRAIN}, {VECTORS},
+lists AS (
+    SELECT user_id, min(struct_pack(loss := -score, item_id), 10) AS best
+    FROM (SELECT user_id, item_id, {dot_product("u", "v")} AS score FROM user_vectors, item_vectors)
+    ANTI JOIN train USING (user_id, item_id)
+    GROUP BY user_id)
+SELECT user_id, place::INT AS place, best[place].item_id AS item_id, -best[place].loss AS score
+FROM (SELECT *, generate_subscripts(best, 1) AS place FROM lists)"""
 
 
 def approx_factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ parsed AS (
 
 def correlations_of(cells: str, name: str = "correlations") -> str:
     """``n`` and ``pearson`` for every ordered pair of items with a co-rater, an item and itself included."""
-    return f"""{name} AS (
+    return f"""{name} AS MATERIALIZED (
     SELECT item_id, neighbor_id, n,
            sign(cov) * sqrt((cov * cov)::DOUBLE / nullif(var_x * var_y, 0)::DOUBLE) AS pearson
     FROM (SELECT item_id, neighbor_id, count(*) AS n,
@@ -98,7 +98,7 @@ def correlations_of(cells: str, name: str = "correlations") -> str:
 CORRELATIONS = f"{TRAIN}, {CELLS}, {correlations_of('cells')}"
 
 NEIGHBORS = f"""{CORRELATIONS}, {TEST}, {MEANS},
-neighbors AS (
+neighbors AS MATERIALIZED (
     SELECT t.user_id, t.item_id, c.item_id AS neighbor_id, c.rating AS neighbor_rating, c.n_rows,
            coalesce(p.n, 0) AS n, p.pearson
     FROM (SELECT DISTINCT user_id, item_id FROM test SEMI JOIN train USING (item_id)) t
