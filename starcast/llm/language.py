@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import owners_of, row_blocks, text_blocks
+from starcast.llm.arrays import row_blocks, text_blocks
 from starcast.llm.lattice import Lattice, PieceAutomaton, PieceTrie
 from starcast.llm.pieces import PieceVocabulary
 from starcast.llm.tables import text_or_empty
@@ -25,7 +25,8 @@ from starcast.workspace import materialize, scratch_scope
 UNDETERMINED = "und"
 
 # A longer run of letters, as in a script without spaces, is read as several words of this length.
-_LONGEST_WORD = 256
+# That also keeps the probability of any word within the range of a double.
+_LONGEST_WORD = 32
 
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 1e-3
@@ -33,11 +34,11 @@ _SMOOTHING = 1e-3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs`` has a column per language, a row per piece, and a last row for any other character."""
+    """``probabilities`` has a column per language, a row per piece, and a last row for any other character."""
 
     languages: tuple[str, ...]
     pieces: PieceTrie
-    log_probs: np.ndarray
+    probabilities: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of each whole ``text``, and its posterior ``score``.
@@ -62,7 +63,7 @@ class LanguageModel:
         words = _letter_runs(texts)
         of_words = np.empty((len(words.vocabulary), len(self.languages)))
         for group, lattice in automaton.lattices(words.vocabulary):
-            of_words[group] = _log_likelihoods(lattice, self.log_probs)
+            of_words[group] = np.log(_likelihoods(lattice, self.probabilities))
         of_texts = np.column_stack([words.totals(column) for column in of_words.T])
         posterior = 1 / np.exp(of_texts - of_texts.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
@@ -84,7 +85,7 @@ def fit_language_model(docs: DataFrame, vocabulary: PieceVocabulary, iterations:
         totals = partial.groupBy("lang", "word").agg(F.sum("n").alias("n"))
         counts = materialize(totals.repartition(compute_partitions(spark), "word"))
         languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
-        uniform = np.full((len(pieces) + 1, len(languages)), -np.log(len(pieces) + 1))
+        uniform = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
         model = LanguageModel(languages, PieceTrie.of(pieces), uniform)
         for _ in range(iterations if languages else 0):
             model = _reestimated(model, counts)
@@ -104,26 +105,28 @@ def _letter_runs(texts: pa.Array) -> Words:
     return replace(words, vocabulary=pc.utf8_replace_slice(words.vocabulary, 0, 0, " "))
 
 
-def _log_likelihoods(lattice: Lattice, log_probs: np.ndarray) -> np.ndarray:
-    """The forward algorithm. Words by languages: the log of the summed probability of all segmentations."""
-    forward = lattice.zeros_at(lattice.origins, log_probs.shape[1])
+def _likelihoods(lattice: Lattice, probabilities: np.ndarray) -> np.ndarray:
+    """The forward algorithm. Words by languages: the summed probability of all segmentations."""
+    forward = np.zeros((len(lattice.longest), probabilities.shape[1]))
+    forward[lattice.origins] = 1.0
     for starts, ends, pieces in lattice.edges():
-        forward[ends] = np.logaddexp(forward[ends], forward[starts] + log_probs[pieces])
+        forward[ends] = forward.take(ends, 0) + forward.take(starts, 0) * probabilities.take(pieces, 0)
     return forward[lattice.finals]
 
 
-def _expected_uses(lattice: Lattice, log_probs: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _expected_uses(lattice: Lattice, probabilities: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The forward-backward algorithm. How often one language uses each piece, if word ``i`` occurs ``n[i]`` times."""
-    forward, backward = lattice.zeros_at(lattice.origins), lattice.zeros_at(lattice.finals)
-    steps = list(lattice.edges())
+    forward, backward = np.zeros((2, len(lattice.longest)))
+    forward[lattice.origins] = 1.0
+    steps, uses = list(lattice.edges()), np.zeros(len(probabilities))
     for starts, ends, pieces in steps:
-        forward[ends] = np.logaddexp(forward[ends], forward[starts] + log_probs[pieces])
+        forward[ends] += forward[starts] * probabilities[pieces]
+    backward[lattice.finals] = n / forward[lattice.finals]
     for starts, ends, pieces in reversed(steps):
-        backward[starts] = np.logaddexp(backward[starts], backward[ends] + log_probs[pieces])
-    starts, ends, pieces = map(np.concatenate, zip(*steps))
-    words = owners_of(lattice.offsets)[ends]
-    shares = np.exp(forward[starts] + log_probs[pieces] + backward[ends] - backward[lattice.origins[words]])
-    return np.bincount(pieces, shares * n[words], len(log_probs))
+        onward = probabilities[pieces] * backward[ends]
+        backward[starts] += onward
+        np.add.at(uses, pieces, forward[starts] * onward)
+    return uses
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,18 +141,17 @@ def _reestimated(model: LanguageModel, counts: DataFrame) -> LanguageModel:
     """One step of expectation maximization."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, expected = PieceAutomaton(model.pieces), np.zeros_like(model.log_probs)
+        automaton, expected = PieceAutomaton(model.pieces), np.zeros_like(model.probabilities)
         for batch in batches:
             for column, language in enumerate(model.languages):
                 own = batch.filter(pc.equal(batch["lang"], language))
-                log_probs, n = model.log_probs[:, column], own["n"].to_numpy()
+                probabilities, n = model.probabilities[:, column], own["n"].to_numpy()
                 for group, lattice in automaton.lattices(own["word"]):
-                    expected[:, column] += _expected_uses(lattice, log_probs, n[group])
+                    expected[:, column] += _expected_uses(lattice, probabilities, n[group])
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "uses": expected.ravel()[cells]})
 
     summed = counts.mapInArrow(expect, "cell bigint, uses double").groupBy("cell").sum("uses").toArrow()
-    uses = np.zeros_like(model.log_probs)
+    uses = np.zeros_like(model.probabilities)
     uses.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-    probabilities = (1 - _SMOOTHING) * uses / uses.sum(axis=0) + _SMOOTHING / len(uses)
-    return replace(model, log_probs=np.log(probabilities))
+    return replace(model, probabilities=(1 - _SMOOTHING) * uses / uses.sum(axis=0) + _SMOOTHING / len(uses))

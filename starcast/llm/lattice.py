@@ -113,12 +113,6 @@ class Lattice:
         """The last node of each word."""
         return self.offsets[1:] - 1
 
-    def zeros_at(self, nodes: np.ndarray, *columns: int) -> np.ndarray:
-        """Log scores with which a search starts: 0 at the given nodes, and minus infinity at all others."""
-        scores = np.full((len(self.longest), *columns), -np.inf)
-        scores[nodes] = 0.0
-        return scores
-
     def edges(self, words: np.ndarray | slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The pieces in some words, left to right, as (starts, ends, pieces) with at most one per word at a time."""
         nodes, finals = self.origins[words], self.finals[words]

@@ -78,7 +78,7 @@ def _diagonals(docs: DataFrame, grams: DataFrame) -> DataFrame:
     rolling = texts.selectExpr("*", "explode(sequence(0, size(words))) AS position")
     rolling = rolling.selectExpr("*", f"explode(sequence(2, {_GRAM_WORDS})) AS k")
     hits = rolling.join(grams, _gram_hash("words", "position", "k") == _gram_hash("gram", "0", "size(gram)"))
-    votes = hits.where("k = size(gram) AND slice(words, position + 1, k) = gram").selectExpr(
+    votes = hits.selectExpr(
         "*",
         "position - place AS diagonal",
         "greatest(diagonal - drift, 0) AS passage_start",
@@ -88,7 +88,7 @@ def _diagonals(docs: DataFrame, grams: DataFrame) -> DataFrame:
     return votes.groupBy("doc", "template", "drift", "diagonal", "passage_start", "passage").agg(
         F.expr("size(collect_set(place)) AS votes"),
         F.expr("min(position) AS first_word"),
-        F.expr("max(position + k) AS end_word"),
+        F.expr("max(position + size(gram)) AS end_word"),
     )
 
 

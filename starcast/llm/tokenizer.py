@@ -137,7 +137,8 @@ class _Encoder:
 
     def _best_last_pieces(self, lattice: Lattice) -> np.ndarray:
         """For each node, the last piece of the best path to it. Of two that tie, the longer wins."""
-        best, last = lattice.zeros_at(lattice.origins), np.full(len(lattice.longest), NO_PIECE)
+        best, last = np.full(len(lattice.longest), -np.inf), np.full(len(lattice.longest), NO_PIECE)
+        best[lattice.origins] = 0.0
         is_long = lattice.finals - lattice.origins > _LONGEST_IN_STEP
         for starts, ends, pieces in lattice.edges(~is_long):
             scores = best[starts] + self._scores[pieces]
