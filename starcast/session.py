@@ -45,8 +45,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether every task runs in this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def input_bytes(df: DataFrame) -> int:
