@@ -1,7 +1,8 @@
 """NumPy helpers for lists of varying length, held as one flat array with the offsets of its parts."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,18 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), pc.list_flatten(lists).to_numpy()
 
 
+def packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The parts as a binary column, which Spark moves without looking at the elements."""
+    byte_offsets = (np.asarray(offsets) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (byte_offsets, values))])
+
+
+def unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values of a ``packed`` column."""
+    values = np.frombuffer(b"".join(column.to_pylist()), dtype)
+    return offsets_of(pc.binary_length(column).to_numpy() // values.itemsize), values
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a column into blocks of whole texts."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -61,3 +74,15 @@ def text_blocks(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
 def row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches of a table with a ``text`` column, in blocks."""
     return (batch[block] for batch in batches for block in block_slices(batch["text"]))
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The groups of a partition that is sorted by integer ``keys``, one at a time."""
+
+    def keyed_runs() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, end in pairwise(run_offsets(*columns).tolist()):
+                yield [column[start] for column in columns], batch[start:end]
+
+    return (pa.concat_batches([run for _, run in runs]) for _, runs in groupby(keyed_runs(), itemgetter(0)))

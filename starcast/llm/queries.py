@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.decontamination import contamination_report
+from starcast.llm.embeddings import embedding_groups
+from starcast.llm.jaccard import jaccard_groups
 from starcast.llm.language import fit_language_model
 from starcast.llm.license_templates import FAMILY_NAMES
 from starcast.llm.licenses import scan_licenses
 from starcast.llm.pieces import PieceVocabulary
+from starcast.llm.pii import fit_pii_model
+from starcast.llm.pii_candidates import KINDS
+from starcast.llm.pii_examples import made_up_examples
+from starcast.llm.repeats import remove_repeats
 from starcast.llm.tables import read_table
 from starcast.llm.tokenizer import decode_pieces, encode_pieces
 from starcast.llm.toxicity import REJECT_AT, fit_toxicity_model
@@ -33,6 +39,17 @@ def document_languages(spark: SparkSession, data_dir: str, model_path: str | Non
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it lies in repeated passages of 400 bytes, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that a quarter of the labels is held out from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, 4).alias("held_out"))
@@ -59,3 +76,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{labels.format('spans')} AS labels",
         "coalesce(array_max(spans.similarity), 0D) AS score",
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its number of links at a cosine of 0.9 and its group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of near duplicates at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts and a digest of the personal data that a format check proves, and all spans."""
+
+    def listed(spans: str) -> str:
+        ordered = f"sort_array(transform({spans}, s -> struct(s.start, array_position(array{KINDS}, s.kind), s.kind, s.end)))"
+        return f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = fit_pii_model(made_up_examples(spark)).find(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("base", F.filter("pii", lambda span: span["certain"])).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone")),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('pii')} AS spans",
+    )

@@ -2,13 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from starcast.session import session_settings
+from starcast.llm.arrays import sorted_groups
+from starcast.session import compute_partitions, session_settings
 from starcast.workspace import new_folder, scratch_scope, write_table
 
 SCHEMAS = {
@@ -19,6 +21,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+Schema = StructType | str
+
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _STEP_SETTINGS = {
@@ -57,6 +61,22 @@ def digest(value: Column) -> Column:
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
 
 
+def map_groups(
+    df: DataFrame, keys: list[str], order: list[Column | str], action: Callable[[pa.RecordBatch], dict], schema: Schema
+) -> DataFrame:
+    """Turn each ordered group, which must be of bounded size, into the columns that ``action`` returns.
+
+    Unlike ``applyInArrow`` this has little overhead per group, and Spark does not merge partitions that hold few
+    bytes but much work.
+    """
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filter(len, (pa.record_batch(action(group)) for group in sorted_groups(batches, keys)))
+
+    spread = df.repartition(compute_partitions(df.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys, *order).mapInArrow(each_group, schema)
+
+
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the table that ``steps`` returns, and free the tables and shuffle files that it made on the way."""
     path = new_folder(spark, "result")
@@ -64,11 +84,14 @@ def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
         return write_table(steps(), path)
 
 
-def sorted_table(df: DataFrame, key: str, n_shards: int) -> DataFrame:
-    """Store rows in shards by a hash of ``key``, each sorted by it. Joins on the key leave them in place."""
+def sorted_table(df: DataFrame, key: str, n_shards: int, is_sharded: bool = False) -> DataFrame:
+    """Store rows in shards by a hash of ``key``, each sorted by it. Joins on the key leave them in place.
+
+    ``is_sharded`` skips the shuffle for rows that come from such tables.
+    """
     spark = df.sparkSession
     name = f"starcast_{uuid.uuid4().hex}"
-    writer = df.repartition(n_shards, key).write.bucketBy(n_shards, key).sortBy(key)
+    writer = (df if is_sharded else df.repartition(n_shards, key)).write.bucketBy(n_shards, key).sortBy(key)
     with session_settings(spark, _STEP_SETTINGS):
         writer.saveAsTable(name, format="parquet", path=new_folder(spark, "sorted"))
     table = spark.table(name)
