@@ -18,6 +18,7 @@ from starcast.llm.components import distinct_nodes, join_by_digest, with_compone
 from starcast.llm.shingles import elect_regions, shingle_sets
 from starcast.llm.tables import digest, doc_key, run_steps, text_or_empty
 from starcast.llm.voronoi import spanning_links
+from starcast.operators.bloom import probably_among
 from starcast.workspace import materialize
 
 
@@ -71,7 +72,8 @@ def _grouped(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         sized = texts.select("doc.doc_id", digest(F.col("text")), set_size("text")).toDF("id", "digest", "n_shingles")
         rows = materialize(sized)
         nodes = distinct_nodes(rows.where("n_shingles > 0"))
-        candidates = texts.join(materialize(elect_regions(texts, nodes, size, similarity)), "doc")
+        elected = materialize(elect_regions(texts, nodes, size, similarity))
+        candidates = probably_among(texts, elected.selectExpr("xxhash64(doc)"), "xxhash64(doc)").join(elected, "doc")
         sets = candidates.select("regions", "node", "centrality", packed_set("text").alias("shingles"))
         sets = materialize(sets.withColumn("n_shingles", F.expr("length(shingles) DIV 8")))
         links = spanning_links(sets.withColumn("region", F.explode("regions")), similarity, settings.task_shingles)
