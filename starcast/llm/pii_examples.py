@@ -34,6 +34,7 @@ _RECIPES = (
     (None, [*_CARDS, *_PHONES[1:], "###-##-####", "!!" + "#" * 14, "#" * 22], _NUMBER_CUES),
     (None, ["20##-0#-1#", "0#/1#/20##", "0#.0#.19##", "19##-20##", "1#:3#:4#", "20##-0#-2# 1#"], [*_PLAIN, "call on "]),
     (None, ["#####", "########", "1" + "#" * 9, "1" + "#" * 12, "# ### ###", "## ## ## ## ##"], [*_PLAIN, "total: "]),
+    (None, ["0### ###", "0# ###", "0## ##", "0#-##", "0#/##", "0#.## ##"], [*_PLAIN, "room "]),
     (None, ["#." + "#" * 16, "0.######", "978-#-###-#####-#", "#" * 30, "1" + "0" * 15], [*_PLAIN, "x = "]),
     (None, ["#.#.3###.##", "1#.#.1####.###"], [*_PLAIN, "version ", "build "]),
     (None, ["^" * 32, "^" * 40, "&" * 40, "^^^^^^^^-^^^^-4^^^-^^^^-^^^^^^^^^^^^"], [*_PLAIN, "commit ", "checksum: "]),

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import list_array, offsets_of, ranges, text_blocks
+from starcast.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, text_blocks
 from starcast.llm.lattice import NO_PIECE, Lattice, PieceAutomaton, PieceTrie
 from starcast.llm.pieces import PieceVocabulary
 
@@ -112,7 +112,13 @@ class _Encoder:
         lattices = self._automaton.lattices(words.dictionary)
         found = [self._word_ids(words.dictionary[group], lattice) for group, lattice in lattices]
         ids = pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-        return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)], ids.values)
+        offsets, ids = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)], ids.values.to_numpy()
+        if self._vocabulary.byte_ids:
+            return list_array(offsets, ids)
+        # Without byte fallback, a run of unknown characters is a single unknown piece.
+        stays = ids != self._ids[self._automaton.other]
+        stays[run_offsets(ids, owners_of(offsets))[:-1]] = True
+        return list_array(offsets_of(stays)[offsets], ids[stays])
 
     def _word_ids(self, words: pa.Array, lattice: Lattice) -> pa.Array:
         """Trace the best paths back, and spell their unknown characters as the model does."""
@@ -131,7 +137,6 @@ class _Encoder:
             ids = np.repeat(self._ids[last], n_ids)
             ids[np.repeat(is_unknown, n_ids)] = [self._vocabulary.byte_ids[byte] for byte in b"".join(spelled)]
         else:
-            n_ids[1:] -= is_unknown[1:] & is_unknown[:-1]
             ids = np.repeat(self._ids[last], n_ids)
         return list_array(offsets_of(n_ids)[lattice.offsets], ids)
 
