@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,16 +27,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder under ``parent`` for the length of a block, and remove only that folder after it."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    try:
-        yield folder
-    finally:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
+class ScratchFolder:
+    """A folder that is newly made under ``parent``. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        make_folder(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.mkdirs(target.getParent()) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -1,5 +1,7 @@
 """Dense linear algebra on Arrow batches of short vectors."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,11 +35,35 @@ def solve_symmetric(upper: str, right_side: str, shared: np.ndarray) -> Column:
     """Each row's solution x of ``(A + shared) x = right_side``, given A's upper triangle row by row."""
     width = len(shared)
     rows, columns = np.triu_indices(width)
+    if width == 2:
+        # Cramer's rule keeps the usual model out of Python.
+        a, b, d = (f"({upper}[{place}] + {value!r}D)" for place, value in enumerate(shared[rows, columns].tolist()))
+        x, y, determinant = f"{right_side}[0]", f"{right_side}[1]", f"({a} * {d} - {b} * {b})"
+        return F.expr(f"array(({d} * {x} - {b} * {y}) / {determinant}, ({a} * {y} - {b} * {x}) / {determinant})")
 
     @F.arrow_udf("array<double>")
     def solve(triangles: pa.Array, sides: pa.Array) -> pa.Array:
-        systems = np.empty((len(triangles), width, width))
-        systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(triangles, len(rows))
-        return to_vectors(np.linalg.solve(systems + shared, to_matrix(sides, width)[..., None])[..., 0])
+        return to_vectors(solve_triangles(to_matrix(triangles, len(rows)), to_matrix(sides, width), shared))
 
     return solve(upper, right_side)
+
+
+def solve_triangles(uppers: np.ndarray, right_sides: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """``solve_symmetric`` for arrays. ``added`` is one matrix for all rows, or one for each."""
+    width = right_sides.shape[1]
+    rows, columns = np.triu_indices(width)
+    systems = np.empty((len(uppers), width, width))
+    systems[:, rows, columns] = systems[:, columns, rows] = uppers
+    return np.linalg.solve(systems + added, right_sides[..., None])[..., 0]
+
+
+def normal_equations(keys: np.ndarray, vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A row for each key from 0: its count, the upper triangle of its ``X'X``, and its ``X'y``."""
+    inputs = np.ascontiguousarray(vectors.T)
+    factors = [*combinations_with_replacement(inputs, 2), *((targets, values) for values in inputs)]
+    return np.column_stack([np.bincount(keys), *(np.bincount(keys, left * right) for left, right in factors)])
+
+
+def n_equation_terms(width: int) -> int:
+    """The length of a row of ``normal_equations``."""
+    return (width + 1) * (width + 2) // 2

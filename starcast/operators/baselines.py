@@ -9,7 +9,7 @@ from starcast.operators.alternating import sided
 from starcast.operators.ordering import running_totals
 from starcast.operators.ratings import SIDES, both_sides, by_side, one_side
 from starcast.operators.skew import lookup
-from starcast.workspace import materialize
+from starcast.workspace import Relay, materialize
 
 # The prediction for a pair whose user and item are both new.
 DEFAULT_RATING = 2.5
@@ -117,9 +117,10 @@ def fit_biases(train: DataFrame, damping: float = 5.0, iterations: int = 10) ->
         raise ValueError("iterations must be at least 1")
     global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     bias = F.expr(f"sum(rating - ({global_mean!r}D) - bias) / (count(*) + {damping}D) AS bias")
+    stored = Relay(keep=2)
 
     def refit(key: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows.groupBy(key).agg(F.expr("count(*) AS n"), bias))
+        return stored(rows.groupBy(key).agg(F.expr("count(*) AS n"), bias))
 
     with sided(train) as ratings:
         with_user_bias = ratings.by["item_id"].withColumn("bias", F.lit(0.0))

@@ -13,7 +13,7 @@ from starcast.functions.vectors import dot, random_vector
 from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.factors import FactorModel
 from starcast.operators.least_squares import solve_vectors
-from starcast.workspace import materialize
+from starcast.workspace import Relay
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ def fit_biased_als(
         raise ValueError("iterations must be at least 1")
     global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     penalty = np.diag([factor_penalty] * rank + [bias_penalty])
+    stored = Relay(keep=2)
 
     def refit(ratings: SidedRatings, key: str, others: DataFrame) -> DataFrame:
         rows = ratings.with_other_side(key, others).selectExpr(
@@ -59,7 +60,7 @@ def fit_biased_als(
             f"array_append(slice(features, 1, {rank}), 1D) AS vector",
             f"rating - ({global_mean!r}D) - features[{rank}] AS target",
         )
-        return materialize(solve_vectors(rows, key, rank + 1, 0.0, penalty).drop("n"))
+        return stored(solve_vectors(rows, key, rank + 1, 0.0, penalty).drop("n"))
 
     start = F.array_append(random_vector("user_id", rank, seed), 0.0).alias("features")
     users = train.select("user_id").distinct().select("user_id", start)

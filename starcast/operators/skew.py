@@ -21,6 +21,7 @@ TILE_ROWS = 512
 MAX_HOT_VALUES = 256
 
 _HOT_SHARES = "hot_shares"
+_IS_EVEN = "is_even"
 _SALTS_PER_PARTITION = 16
 _SAMPLE_BYTES = 4 << 20
 
@@ -40,7 +41,9 @@ def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -
     ).first()
     limit = n_rows / compute_partitions(df.sparkSession) / 2
     for key, counts in zip(unmarked, frequent):
-        df = with_hot_shares(df, key, {value: n / n_rows for value, n in counts if n > limit and value is not None})
+        hot = {value: n / n_rows for value, n in counts if n > limit}
+        shares = {value: share for value, share in hot.items() if value is not None}
+        df = df.withMetadata(key, {_HOT_SHARES: json.dumps(shares), _IS_EVEN: not hot})
     return df
 
 
@@ -83,11 +86,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if it finds it small. Otherwise the rows of a marked hot key are scattered
     over many partitions, and only that key's table rows are copied to meet them.
 
-    The join is also on a hash of the key. That lets a sort compare numbers instead of long ids. It also
-    keeps Spark's own splitting of unmarked skew working, which is silently skipped if a neighbouring
-    aggregate shares the join's partitioning.
+    A key that is known to be even gets a plain join, which shares its partitioning with neighbouring
+    aggregates. Any other join is also on a hash of the key, because such sharing would silently switch
+    off Spark's own splitting of unmarked skew.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if _is_even(rows, keys):
+        return rows.join(table, keys, how)
     name = _hash_column(keys)
     left = rows if name in rows.columns else _with_hash(rows, keys)
     if all(hot_shares(rows, key) for key in keys):
@@ -100,9 +105,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def partitioned_for_lookups(rows: DataFrame, key: str) -> DataFrame:
     """Rows partitioned and sorted as ``lookup`` by this key needs them. Once cached, they stay in place."""
-    columns = [_hash_column([key]), key]
-    partitioned = _with_hash(rows, [key]).repartition(compute_partitions(rows.sparkSession), *columns)
-    return partitioned.sortWithinPartitions(*columns)
+    rows, columns = (rows, [key]) if _is_even(rows, [key]) else (_with_hash(rows, [key]), [_hash_column([key]), key])
+    return rows.repartition(compute_partitions(rows.sparkSession), *columns).sortWithinPartitions(*columns)
+
+
+def _is_even(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some part of the key was examined and has no hot value, not even null."""
+    return any(rows.schema[key].metadata.get(_IS_EVEN) for key in keys)
 
 
 def _hash_column(keys: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from starcast.functions.vectors import random_vector, vector_of
 from starcast.operators.alternating import SidedRatings, sided
 from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ratings import PAIR
-from starcast.workspace import materialize
+from starcast.workspace import Relay, materialize
 
 # Vectors beyond the wanted number, which speed up the convergence of the last wanted ones.
 _SPARE_VECTORS = 14
@@ -48,19 +48,19 @@ def singular_values(
 
 def _largest_eigenvalues(cells: SidedRatings, count: int, tolerance: float, max_steps: int, seed: int) -> np.ndarray:
     """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
-    width = count + _SPARE_VECTORS
+    width, stored = count + _SPARE_VECTORS, Relay(keep=2)
     # Leading singular vectors gather on long columns, so the start grows with each column's length.
     columns = cells.by["item_id"].groupBy("item_id").agg(F.expr("sqrt(sum(value * value)) AS length"))
     start = columns.withColumn("noise", random_vector("item_id", width, seed))
-    basis = materialize(start.select("item_id", vector_of("length * noise[{i}]", width).alias("vector")))
+    basis = stored(start.select("item_id", vector_of("length * noise[{i}]", width).alias("vector")))
     basis, _, coupling = _orthonormalize_tail(basis, 0, width)
     projected = np.zeros((0, 0))
     for _ in range(max_steps):
-        basis, done, width = materialize(basis), len(projected), len(coupling)
+        basis, done, width = stored(basis), len(projected), len(coupling)
         newest = basis.selectExpr("item_id", f"slice(vector, {done + 1}, {width}) AS vector")
-        image = _multiply(cells, materialize(_multiply(cells, newest, "user_id", width)), "item_id", width)
+        image = _multiply(cells, stored(_multiply(cells, newest, "user_id", width)), "item_id", width)
         extended = basis.join(image.toDF("item_id", "image"), "item_id")
-        extended = materialize(extended.selectExpr("item_id", "concat(vector, image) AS vector"))
+        extended = stored(extended.selectExpr("item_id", "concat(vector, image) AS vector"))
         basis, overlaps, coupling = _orthonormalize_tail(extended, done + width, width)
 
         projected = np.pad(projected, (0, width))

@@ -6,13 +6,14 @@ so a job survives the loss of any executor.
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.files import temporary_folder
+from starcast.files import ScratchFolder
 from starcast.session import is_local, is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,12 +43,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block at its end. DataFrames built on them go with them."""
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        outer = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(outer)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -62,6 +64,21 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Relay:
+    """``materialize`` for the tables of a loop, of which only the newest ``keep`` stay on disk."""
+
+    def __init__(self, keep: int):
+        self._keep = keep
+        self._folders: deque[ScratchFolder] = deque()
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self._folders.append(ScratchFolder(df.sparkSession, _scope.get() or shared_folder(df.sparkSession)))
+        table = write_table(df, f"{self._folders[-1].path}/step")
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return table
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of large inputs, stored so that Spark knows its true size before planning a join to it.
 

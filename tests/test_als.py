@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from starcast.operators import als
 from starcast.operators.als import AlsSettings, TrainingSet, fit_als, model_based_cf
 from starcast.operators.baselines import Fallback
 from starcast.operators.biased_als import fit_biased_als
@@ -52,11 +53,6 @@ def assert_vectors(actual, expected, tolerance):
     assert max(np.abs(actual[name] - expected[name]).max() for name in expected) < tolerance
 
 
-def loss(rows, model):
-    users, items = vectors(model.users), vectors(model.items)
-    return sum((r - users[u] @ items[i]) ** 2 + 0.25 * (users[u] @ users[u] + items[i] @ items[i]) for u, i, r in rows)
-
-
 def test_saved_user_vectors_minimize_the_loss_given_the_items(spark, awkward_dir):
     rows = complete_rows(awkward_dir, "train_ratings")
     saved = factorization.fit_als(spark, awkward_dir).collect()
@@ -76,18 +72,22 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_dir, tmp_path):
     assert_rows(loaded.predict(test), fitted.predict(test, Fallback.of(train)), tolerance=0)
 
 
-def test_splitting_hot_ids_fits_as_well_as_not_splitting(spark, sample, train):
-    training = TrainingSet.of(training_ratings(spark, sample))
-    whole, split = fit_als(training), fit_als(training, block_rows=training.most_rows_per_id // 2)
-    assert loss(train, split) < 1.002 * loss(train, whole)
-    assert_vectors(vectors(split.users), best_vectors(train, vectors(split.items), 0.25), 1e-3)
+@pytest.mark.parametrize("settings", [AlsSettings(), AlsSettings(rank=4, max_iter=2, implicit_alpha=4.0)])
+def test_every_plan_and_layout_gives_the_same_factors(spark, spread_out, monkeypatch, settings):
+    training = TrainingSet.of(training_ratings(spark, data_dir("sf0.001")))
+    in_one_block, by_joins = fit_als(training, settings), fit_als(training, settings, broadcast_bytes=0)
+    monkeypatch.setattr(als, "BLOCK_ROWS", 500)
+    monkeypatch.delattr(als, "_fit_with_joins")
+    for other in (by_joins, fit_als(training, settings)):
+        assert_rows(other.users, in_one_block.users, tolerance=1e-5)
+        assert_rows(other.items, in_one_block.items, tolerance=1e-5)
 
 
-@pytest.mark.parametrize("block_rows", [10, 10_000])
-def test_both_implicit_solvers_minimize_the_same_loss(spark, awkward_dir, block_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_both_implicit_solvers_minimize_the_same_loss(spark, awkward_dir, broadcast_bytes):
     visits = sorted({(user, item, 1) for user, item, _ in complete_rows(awkward_dir, "train_ratings")})
     settings = AlsSettings(rank=3, max_iter=2, reg_param=0.1, implicit_alpha=4.0)
-    model = fit_als(TrainingSet.of(rating_lines(spark, visits)), settings, block_rows)
+    model = fit_als(TrainingSet.of(rating_lines(spark, visits)), settings, broadcast_bytes)
     items = vectors(model.items)
     matrix = np.array(list(items.values()))
     for user, vector in vectors(model.users).items():

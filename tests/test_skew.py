@@ -105,3 +105,10 @@ def test_running_totals_equal_a_window(one_hot_group, aggregate):
     totals = running_totals(one_hot_group, ["key"], ["position"], {"value": aggregate})
     assert_rows(totals, one_hot_group.withColumn("value", expected))
     assert largest_partition(totals) < one_hot_group.where("key = 'hot'").count()
+
+
+def test_a_lookup_on_an_even_key_shuffles_no_more_than_a_plain_join(spark):
+    rows = mark_hot_keys(materialize(spark.range(9000).selectExpr("string(id % 900) AS key")), ["key"])
+    counts = rows.groupBy("key").count()
+    plain = physical_plan(rows.join(counts, "key", "left"))
+    assert physical_plan(lookup(rows, counts, "key")).count("Exchange") == plain.count("Exchange") == 2
