@@ -17,6 +17,7 @@ from starcast.operators.pairing import (
     common_raters,
     in_id_order,
     lookup_item_pair,
+    mostly_wanted,
 )
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
@@ -49,7 +50,7 @@ def expand_neighbors(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
 
 def _wanted_item_pairs(targets: DataFrame, matrix: RatingMatrix) -> DataFrame:
     neighbors = _expand(targets, matrix)
-    return neighbors.where("item_id != neighbor_id").select(*ITEM_PAIR).distinct()
+    return materialize(neighbors.where("item_id != neighbor_id").select(*ITEM_PAIR).distinct())
 
 
 def co_ratings(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
@@ -62,7 +63,8 @@ def co_ratings(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
         "greatest(item_id, neighbor_id) AS neighbor_id",
         "item_id < neighbor_id AS forward",
     )
-    found = lookup(light.focused_on(pairs).co_ratings(), directions, ITEM_PAIR, "inner").selectExpr(
+    candidates = mostly_wanted(light.focused_on(pairs).co_ratings(), wanted)
+    found = lookup(candidates, directions, ITEM_PAIR, "inner").selectExpr(
         *_facing("forward", "item_id", "neighbor_id"), "user_id", *_facing("forward", "x", "y")
     )
     return found if heavy is None else found.unionByName(common_raters(wanted, heavy))
@@ -73,9 +75,8 @@ def co_rating_stats(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
     targets = _targets(pairs, matrix)
     wanted = _wanted_item_pairs(targets, matrix)
     light, heavy = matrix.light_and_heavy
-    sums = sum_co_ratings(light.focused_on(pairs).co_ratings())
+    sums = sum_co_ratings(mostly_wanted(light.focused_on(pairs).co_ratings(), wanted))
     if heavy is not None:
-        wanted = materialize(wanted)
         sums = add_raters(sums, in_id_order(wanted), heavy)
     forward = "item_id < neighbor_id"
     return (
@@ -98,19 +99,21 @@ def correlated_neighbors(pairs: DataFrame, matrix: RatingMatrix, pooled: bool =
     user gave that rating. ``n_neighbors`` tells how many items a row stands for. Sums over a
     neighbourhood stay exact, and their cost is no longer targets times history.
     """
-    targets = _targets(pairs, matrix)
+    targets = materialize(_targets(pairs, matrix))
     light, heavy = matrix.light_and_heavy
-    sums = matrix.stored_sums
-    if sums is None:
-        sums = sum_co_ratings(light.focused_on(pairs).co_ratings(with_self=True))
-        sums = sums if heavy is None else materialize(sums)
+
+    def light_sums(item_pairs: DataFrame, items: DataFrame | None = None) -> DataFrame:
+        return sum_co_ratings(mostly_wanted(light.focused_on(targets).co_ratings(with_self=True), item_pairs, items))
+
     if heavy is None or not pooled:
-        return _correlate(_expand(targets, matrix), sums, matrix)
+        neighbors = _expand(targets, matrix)
+        return _correlate(neighbors, matrix.stored_sums or light_sums(neighbors), matrix)
 
-    targets = materialize(targets)
     heavy_targets = lookup(targets, heavy.select("user_id").distinct(), "user_id", "left_semi")
+    light_neighbors = _expand(targets, light)
+    sums = matrix.stored_sums or materialize(light_sums(light_neighbors, heavy_targets))
     linked = materialize(_linked_neighbors(heavy_targets, heavy, sums, matrix.tile_rows))
-    listed = _expand(targets, light).unionByName(linked)
+    listed = light_neighbors.unionByName(linked)
     return _correlate(listed, sums, matrix).unionByName(_pooled_neighbors(heavy_targets, heavy, linked))
 
 

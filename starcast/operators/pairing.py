@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.bloom import probably_among
 from starcast.operators.skew import TILE_ROWS, hot_shares, lookup, mark_hot_keys, tiled_join, with_hot_shares
 from starcast.session import compute_partitions
 from starcast.workspace import materialize, measured
@@ -148,6 +149,15 @@ def common_raters(item_pairs: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def mostly_wanted(rows: DataFrame, item_pairs: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Drop, without a shuffle, most rows whose item pair is neither in ``item_pairs`` nor has one of ``items``."""
+    pair = "xxhash64(least(item_id, neighbor_id), greatest(item_id, neighbor_id))"
+    if items is None:
+        return probably_among(rows, item_pairs.selectExpr(pair), pair)
+    wanted = item_pairs.selectExpr(pair).union(items.selectExpr("xxhash64(item_id)"))
+    return probably_among(rows, wanted, pair, "xxhash64(item_id)", "xxhash64(neighbor_id)")
+
+
 def in_id_order(item_pairs: DataFrame) -> DataFrame:
     """The distinct item pairs, each with the smaller id first."""
     return item_pairs.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).toDF(*ITEM_PAIR).distinct()
