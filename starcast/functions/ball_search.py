@@ -12,6 +12,9 @@ import numpy as np
 # Widens every bound, relative to the largest possible score, to cover rounding in bounds and scores.
 _MARGIN = 1e-6
 
+# In any one direction, the best member of a ball tends to lie this share of the radius from its centre.
+_LIKELY_REACH = 0.4
+
 
 class Balls(NamedTuple):
     """For each group of vectors: its centre, the greatest distance from it, and the greatest length."""
@@ -44,16 +47,20 @@ def group_into_balls(vectors: np.ndarray) -> tuple[list[np.ndarray], Balls]:
     return groups, Balls(centres, np.array(radii), np.array(lengths))
 
 
-def score_bounds(queries: np.ndarray, balls: Balls, reach: float = 1.0) -> np.ndarray:
-    """The most each query can score in each ball, counting ``reach`` of its radius."""
+def score_bounds(queries: np.ndarray, balls: Balls, probes: int | None = None) -> np.ndarray:
+    """The most each query can score in each ball. With ``probes``, -inf outside its so many most promising ones."""
     norms = np.linalg.norm(queries, axis=1, keepdims=True)
     along = (queries / np.where(norms > 0, norms, 1)) @ balls.centres.T
-    radii, lengths = reach * balls.radii, np.maximum(balls.lengths, np.finfo(float).tiny)
+    radii, lengths = balls.radii, np.maximum(balls.lengths, np.finfo(float).tiny)
     # No member is longer than the ball's greatest length, so it loses score with its distance from the
     # point of that length in the query's direction. For unit vectors this is the tighter bound.
     squared = lengths**2 - 2 * lengths * along + (balls.centres**2).sum(axis=1)
     gap = np.maximum(np.sqrt(np.maximum(squared, 0)) - radii, 0)
-    return norms * (np.minimum(along + radii, lengths - gap**2 / (2 * lengths)) + _MARGIN * balls.lengths)
+    bounds = norms * (np.minimum(along + radii, lengths - gap**2 / (2 * lengths)) + _MARGIN * balls.lengths)
+    if probes is not None and probes < len(radii):
+        passed_over = np.argpartition(along + _LIKELY_REACH * radii, -probes)[:, :-probes]
+        np.put_along_axis(bounds, passed_over, -np.inf, axis=1)
+    return bounds
 
 
 class _Leaders:
@@ -84,7 +91,7 @@ def best_items(
     barred: tuple[np.ndarray, np.ndarray],
     floors: np.ndarray,
     scale: float | None = None,
-    reach: float = 1.0,
+    probes: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best item rows and their scores, best first, padded with a score of -inf.
 
@@ -113,7 +120,7 @@ def best_items(
         scores = sum((queries[rows[row]] * items[members[slot]]).T)
         leaders.offer(rows[row], members[slot], scores)
 
-    bounds = score_bounds(queries, balls, reach)
+    bounds = score_bounds(queries, balls, probes)
     home = (queries @ balls.centres.T).argmax(axis=1)
     for ball in np.unique(home):
         scan(ball, home == ball, floors - slack)

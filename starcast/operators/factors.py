@@ -14,8 +14,8 @@ from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.workspace import materialize
 
-# A search reach at which about 99% of the true top ten are found for vectors of rank 10.
-APPROXIMATE_REACH = 0.7
+# With this many probes, over 90% of the true top ten are found for vectors of rank 10.
+APPROXIMATE_PROBES = 16
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,13 @@ class FactorModel:
         """Add ``prediction`` and ``source`` to every row: the model's ('als'), or else the fallback's."""
         return fallback.fill(self.score(pairs, keep_cold=True).withColumn("source", F.lit("als")))
 
-    def recommend(self, rated: DataFrame, k: int = 10, reach: float = 1.0) -> DataFrame:
-        """Each user's ``k`` best items outside their ``rated`` pairs; approximate if ``reach`` is below 1."""
+    def recommend(self, rated: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
+        """Each user's ``k`` best items outside their ``rated`` pairs; approximate with ``probes``."""
         matches = top_matches(
             self.users.selectExpr("user_id AS query_id", "features AS vector"),
             self.items.selectExpr("item_id", "features AS vector"),
             rated.selectExpr("user_id AS query_id", "item_id"),
-            Search(self.rank, k, reach),
+            Search(self.rank, k, probes),
         )
         return matches.withColumnRenamed("query_id", "user_id")
 

@@ -36,14 +36,14 @@ _MATCHES = "query_id string, place int, item_id string, score double"
 class Search:
     """How to search.
 
-    ``reach`` is the share of a group's radius that its score bound allows for: at 1 the result is exact,
-    and below 1 far fewer items are scored but a few are missed. With ``decimals``, scores that agree to
-    that many places tie. Ties go to the smallest item id.
+    Without ``probes`` the result is exact. With it the search is that of an inverted file: once a query's list
+    is full, it visits only its so many most promising regions, and groups within a block, and misses a few
+    items. With ``decimals``, scores that agree to that many places tie. Ties go to the smallest item id.
     """
 
     rank: int
     k: int = 10
-    reach: float = 1.0
+    probes: int | None = None
     decimals: int | None = None
     broadcast_bytes: int = 32 << 20
     block_rows: int = 20_000
@@ -90,7 +90,7 @@ def _match_block(queries: pa.RecordBatch, block: tuple, search: Search) -> pa.Re
         (barred_queries, barred_items),
         queries["floor"].to_numpy(),
         search.scale,
-        search.reach,
+        search.probes,
     )
     query, position = np.nonzero(scores > -np.inf)
     return pa.record_batch(
@@ -151,14 +151,13 @@ def _search_regions(queries: DataFrame, catalog: DataFrame, barred: DataFrame, s
     )
 
     def visit(asking: DataFrame, home: bool) -> DataFrame:
-        routed = materialize(_route(asking, regions, balls, search, home))
-        return _search_blocks(routed, items, barred_lists, search).drop("place")
+        return _search_blocks(_route(asking, regions, balls, search, home), items, barred_lists, search).drop("place")
 
     at_home = materialize(_best(visit(queries.withColumn("floor", F.lit(-math.inf)), home=True), search))
     tie_width = 1 / search.scale if search.scale else 0.0
     floors = at_home.where(f"place = {search.k}").selectExpr("query_id", f"score - {tie_width}D AS floor")
     with_floors = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-    return at_home.drop("place").unionByName(visit(with_floors, home=False))
+    return at_home.drop("place").unionByName(visit(materialize(with_floors), home=False))
 
 
 def _split_catalog(catalog: DataFrame, search: Search) -> tuple[DataFrame, pa.Table, Balls]:
@@ -215,7 +214,7 @@ def _route(queries: DataFrame, regions: pa.Table, balls: Balls, search: Search,
             vectors = to_matrix(batch["vector"], search.rank)
             chosen = (vectors @ balls.centres.T).argmax(axis=1)[:, None] == np.arange(len(numbers))
             if not home:
-                chosen = ~chosen & (score_bounds(vectors, balls, search.reach) >= batch["floor"].to_numpy()[:, None])
+                chosen = ~chosen & (score_bounds(vectors, balls, search.probes) >= batch["floor"].to_numpy()[:, None])
             query, region = np.nonzero(chosen)
             routed = batch.take(query).append_column("region", pa.array(numbers[region]))
             yield routed.append_column("n_blocks", pa.array(n_blocks[region]))
@@ -225,25 +224,29 @@ def _route(queries: DataFrame, regions: pa.Table, balls: Balls, search: Search,
 
 
 def _search_blocks(routed: DataFrame, items: DataFrame, barred_lists: DataFrame, search: Search) -> DataFrame:
-    """Match routed queries with their region's blocks, in lanes so that a popular region has many tasks."""
+    """Match routed queries with their region's blocks, in lanes so that a popular region has many tasks.
+
+    Routes far outnumber queries. They are worked out twice rather than stored, and shuffled only to their tile,
+    where they meet the barred lists.
+    """
     lanes = routed.groupBy("region").agg(F.expr(f"ceil(count(*) / {search.block_rows}) AS n_lanes"))
     lanes = F.broadcast(materialize(lanes))
+    own_lane = "pmod(xxhash64(query_id), n_lanes) AS lane"
     asking = routed.join(lanes, "region").selectExpr(
-        "query_id",
-        "vector",
-        "floor",
-        "region",
-        "pmod(xxhash64(query_id), n_lanes) AS lane",
-        "explode(sequence(0L, n_blocks - 1)) AS block",
+        "query_id", "vector", "floor", "region", own_lane, "explode(sequence(0L, n_blocks - 1)) AS block"
     )
-    asking = asking.join(barred_lists, ["query_id", "region", "block"], "left")
     offered = items.join(lanes, "region").selectExpr(*items.columns, "explode(sequence(0L, n_lanes - 1)) AS lane")
+    barred = barred_lists.join(lanes, "region").selectExpr(*barred_lists.columns, own_lane)
 
-    def match(queries: pa.Table, block_items: pa.Table) -> pa.Table:
+    def match(queries: pa.Table, contents: pa.Table) -> pa.Table:
+        block_items = contents.filter(contents["item_id"].is_valid())
         if not len(queries) or not len(block_items):
             return pa.table({})
         block = _index_block(block_items, search.rank)
-        return pa.Table.from_batches([_match_block(batch, block, search) for batch in queries.to_batches()])
+        lists = contents["barred"].take(pc.index_in(queries["query_id"], contents["query_id"].combine_chunks()))
+        batches = queries.append_column("barred", lists).combine_chunks().to_batches()
+        return pa.Table.from_batches([_match_block(batch, block, search) for batch in batches])
 
     tile = ("region", "block", "lane")
-    return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(match, _MATCHES)
+    contents = offered.unionByName(barred, allowMissingColumns=True)
+    return asking.groupBy(*tile).cogroup(contents.groupBy(*tile)).applyInArrow(match, _MATCHES)

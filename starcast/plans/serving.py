@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import segments
-from starcast.operators.factors import APPROXIMATE_REACH, audit_vectors, upsert_vectors
+from starcast.operators.factors import APPROXIMATE_PROBES, audit_vectors, upsert_vectors
 from starcast.plans.inputs import STORED_RANK, factor_tables, held_out_ratings, stored_model, training_ratings
 from starcast.plans.sql_fragments import TEST, TRAIN, VECTORS, dot_product
 from starcast.sources.tables import read_table
@@ -62,7 +62,7 @@ FROM (SELECT *, generate_subscripts(best, 1) AS place FROM lists)"""
 
 def approx_factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user from a search that scores only the promising part of the catalog."""
-    return stored_model(spark, data_dir).recommend(training_ratings(spark, data_dir), reach=APPROXIMATE_REACH)
+    return stored_model(spark, data_dir).recommend(training_ratings(spark, data_dir), probes=APPROXIMATE_PROBES)
 
 
 def factor_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.functions.ball_search import best_items, group_into_balls
+from starcast.functions.ball_search import best_items, group_into_balls, score_bounds
+from starcast.operators.factors import APPROXIMATE_PROBES
 from starcast.operators.retrieval import Search, top_matches
 from tests.brute_force import best_matches
 from tests.helpers import assert_rows, frame
@@ -61,3 +62,31 @@ def test_scores_that_agree_to_the_given_decimals_tie(spark, broadcast_bytes):
 
 def test_an_empty_catalog_gives_no_matches(spark):
     assert search_for(spark, {"q": [1.0]}, {}, [], Search(rank=1)).count() == 0
+
+
+def taste_vectors(count, seed):
+    """Vectors like those of a fitted model: a common direction, and tastes of falling strength around it."""
+    return 0.5 + np.random.default_rng(seed).normal(size=(count, 10)) * np.geomspace(0.5, 0.1, 10)
+
+
+def test_approximate_work_grows_far_more_slowly_than_the_catalog():
+    queries, nothing, most_scored = taste_vectors(100, 0), np.empty(0, int), []
+    for n_items in (4000, 256_000):
+        items = taste_vectors(n_items, 1)
+        groups, balls = group_into_balls(items)
+        is_probed = np.isfinite(score_bounds(queries, balls, APPROXIMATE_PROBES))
+        most_scored.append((is_probed @ [len(members) for members in groups]).max())
+        floors = np.full(len(queries), -np.inf)
+        _, scores = best_items(queries, items, (groups, balls), 10, (nothing, nothing), floors, probes=APPROXIMATE_PROBES)
+        assert np.mean(scores >= np.partition(queries @ items.T, -10)[:, [-10]] - 1e-9) >= 0.9
+    assert most_scored[1] <= 8 * most_scored[0]
+
+
+def test_approximate_recall_holds_when_the_catalog_is_split_into_regions(spark):
+    users, items = taste_vectors(200, 0), taste_vectors(64_000, 1)
+    queries, catalog = ({str(n): vector for n, vector in enumerate(side.tolist())} for side in (users, items))
+    search = Search(rank=10, probes=APPROXIMATE_PROBES, broadcast_bytes=0, block_rows=1000)
+    found = search_for(spark, queries, catalog, [], search).collect()
+    tenth_best = np.partition(users @ items.T, -10)[:, -10]
+    assert len(found) == 2000
+    assert np.mean([row.score >= tenth_best[int(row.query_id)] - 1e-5 for row in found]) >= 0.9
