@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from starcast.files import write_json
 from starcast.functions.errors import BAND_COLUMNS, BAND_LABELS
 from starcast.operators.evaluation import evaluation_report
-from starcast.operators.ratings import PAIR, is_complete
+from starcast.operators.ratings import PAIR
 from starcast.session import map_concurrently, run_concurrently
-from starcast.sources.csv_files import read_ratings_csv, write_predictions
-from starcast.sources.versions import VersionedFolder
+from starcast.sources.csv_files import split_ratings_csv, write_predictions
+from starcast.sources.outputs import CURRENT, replacing_current
 from starcast.workspace import materialize, write_table
 
 # Takes training ratings and test rows, and adds ``prediction`` and ``source`` to every test row.
@@ -49,41 +50,39 @@ def run_holdout(
     output: str,
     predictor: Predictor,
     single_file: bool = False,
-    **csv_options: bool,
+    infer_schema: bool = False,
 ) -> HoldoutRun:
     """Predict every rating of the test file from the training file.
 
-    The run becomes the current version of ``output``, in place of any earlier one. It holds
+    A run that succeeds takes the place of any earlier one in ``<output>/current``. It holds
     ``predictions``, the ``rejected`` rows that lack an id or a rating, and ``report.json``.
-    ``csv_options`` go to ``read_ratings_csv``.
     """
     started = time.monotonic()
-
-    def read(path: str) -> DataFrame:
-        return read_ratings_csv(spark, path, on_invalid="keep", line_numbers=True, **csv_options)
-
-    train, test = map_concurrently(spark, read, [train_path, test_path])
-    with VersionedFolder(spark, output).publish() as run:
+    read = partial(split_ratings_csv, spark, infer_schema=infer_schema)
+    (train, bad_train), (test, bad_test) = map_concurrently(spark, read, [train_path, test_path])
+    with replacing_current(spark, output) as folder:
         scored, rejected = run_concurrently(
             spark,
-            lambda: materialize(predictor(train.where(is_complete()), test.where(is_complete()))),
-            lambda: _set_aside(train, test, f"{run.path}/rejected"),
+            lambda: materialize(predictor(train, test.drop("line_no"))),
+            lambda: _set_aside(bad_train, bad_test, f"{folder}/rejected"),
         )
         accuracy, _ = run_concurrently(
             spark,
             lambda: evaluation_report(scored).first().asDict(),
-            lambda: write_predictions(
-                scored.select(*PAIR, "prediction", "line_no"), f"{run.path}/predictions", single_file
-            ),
+            lambda: write_predictions(_numbered(scored), f"{folder}/predictions", single_file),
         )
         report = {**accuracy, **rejected, "seconds": time.monotonic() - started}
-        write_json(spark, f"{run.path}/report.json", report)
-    return HoldoutRun(run.path, scored, report)
+        write_json(spark, f"{folder}/report.json", report)
+    return HoldoutRun(f"{output}/{CURRENT}", scored, report)
+
+
+def _numbered(scored: DataFrame) -> DataFrame:
+    """The predictions with a distinct number each, which lets a sort spread a much repeated pair over tasks."""
+    return scored.select(*PAIR, "prediction", F.monotonically_increasing_id().alias("row"))
 
 
 def _set_aside(train: DataFrame, test: DataFrame, path: str) -> dict[str, int]:
     """Write the incomplete rows of both inputs, and count them."""
     rows = train.withColumn("input", F.lit("train")).union(test.withColumn("input", F.lit("test")))
-    rejected = write_table(rows.where(~is_complete()), path)
     counts = [f"count_if(input = '{name}') AS n_rejected_{name}" for name in ("train", "test")]
-    return rejected.selectExpr(*counts).first().asDict()
+    return write_table(rows, path).selectExpr(*counts).first().asDict()

@@ -17,24 +17,28 @@ from starcast.workspace import materialize, measured
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that numbers each group's rows from 0, without gaps, in the given order."""
     sliced = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_runs(sliced.withColumn("_slice", F.spark_partition_id()), by, ["_slice"], name)
+    return number_positions(with_positions(sliced.withColumn("_slice", F.spark_partition_id())), by, ["_slice"], name)
 
 
-def number_runs(df: DataFrame, by: Sequence[str], run: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 0 in the order in which they already lie.
+def with_positions(df: DataFrame) -> DataFrame:
+    """Store rows with a ``_position`` that counts up within each partition."""
+    return materialize(df.withColumn("_position", F.monotonically_increasing_id()))
+
+
+def number_positions(rows: DataFrame, by: Sequence[str], run: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 0 in the order in which ``with_positions`` found them.
 
     The ``run`` columns, which are dropped, identify and order stretches of consecutive rows of one
     partition, such as the splits of a file.
     """
-    rows = materialize(df.withColumn("_position", F.monotonically_increasing_id()))
     runs = rows.groupBy(*by, *run).agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
     if by:
         counted = measured(runs.withColumn("_so_far", F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))))
     else:
         # One row per partition or file split, which is no more than Spark itself keeps track of.
         table = runs.toArrow().sort_by([(column, "ascending") for column in run])
-        counted = df.sparkSession.createDataFrame(table.append_column("_so_far", pc.cumulative_sum(table["_rows"])))
-    kept = [column for column in df.columns if column not in run]
+        counted = rows.sparkSession.createDataFrame(table.append_column("_so_far", pc.cumulative_sum(table["_rows"])))
+    kept = [column for column in rows.columns if column not in (*run, "_position")]
     number = F.expr("_so_far - 1 - (_last - _position)")
     return rows.join(counted, [*by, *run], "left").select(*kept, number.alias(name))
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.holdout import Predictor, run_holdout
-from starcast.operators.evaluation import align_predictions
 from starcast.operators.factors import FactorModel
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, RATING_LINE, is_complete
-from starcast.operators.skew import mark_hot_keys
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import map_concurrently
 from starcast.sources.csv_files import write_ratings_csv
 from starcast.sources.tables import read_table
@@ -51,6 +50,9 @@ def run_csv_job(spark: SparkSession, data_dir: str, predictor: Predictor, output
         return folder
 
     train_path, test_path = map_concurrently(spark, export, ["train_ratings", "test_ratings"])
-    run = run_holdout(spark, train_path, test_path, output or new_folder(spark, "holdout"), predictor, verbatim=True)
+    run = run_holdout(spark, train_path, test_path, output or new_folder(spark, "holdout"), predictor)
     predictions = run.scored.select(*PAIR, "prediction", "source").distinct()
-    return align_predictions(held_out_ratings(spark, data_dir), predictions)
+    lost = "raise_error(concat('the CSV job lost test line ', line_no))"
+    return lookup(held_out_ratings(spark, data_dir), predictions, PAIR).selectExpr(
+        *RATING_LINE, f"coalesce(prediction, {lost}) AS prediction", "source"
+    )

@@ -9,8 +9,8 @@ from starcast.operators.baselines import Fallback
 from starcast.plans.inputs import held_out_ratings, training_ratings
 from starcast.plans.sql_fragments import FALLBACK, FALLBACK_SOURCE, JOIN_MEANS, LOGGED, MEANS, TRAIN
 from starcast.sources import csv_files
+from starcast.sources.outputs import CURRENT, replacing_current
 from starcast.sources.tables import read_table
-from starcast.sources.versions import VersionedFolder
 from starcast.workspace import new_folder
 
 
@@ -85,9 +85,10 @@ def write_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export each model's usable scores as sorted, headerless CSV, and list the lines as they were written."""
-    with VersionedFolder(spark, output or new_folder(spark, "export")).publish() as export:
-        csv_files.write_predictions(_exportable(spark, data_dir), export.path, single_file)
-    lines = csv_files.read_predictions(spark, export.path, by_model=True)
+    output = output or new_folder(spark, "export")
+    with replacing_current(spark, output) as folder:
+        csv_files.write_predictions(_exportable(spark, data_dir), folder, single_file)
+    lines = csv_files.read_predictions(spark, f"{output}/{CURRENT}", by_model=True)
     return lines.select("model_name", "place", "user_id", "item_id", "prediction")
 
 

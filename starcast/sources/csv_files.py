@@ -1,19 +1,26 @@
-"""Ratings and predictions as CSV files."""
+"""Ratings and predictions as CSV files.
+
+A rating is one line, so that many tasks can share a large file. An id that a line cannot hold as it is, such as
+an empty one or one with a line break, is written as the noncharacter U+FFFF followed by the id in URL encoding.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.operators.ordering import number_runs
+from starcast.operators.ordering import number_positions, with_positions
 from starcast.operators.predictions import sort_predictions
-from starcast.operators.ratings import PAIR, OnInvalid, to_ratings
+from starcast.operators.ratings import PAIR, OnInvalid, is_complete, to_ratings
 
 # RFC 4180 quoting, and no trimming: outer spaces are part of an id.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Reads back whatever was written: line breaks inside quotes, and "" as distinct from a missing field.
-_VERBATIM = {"multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+_ENCODED = "\uffff"
+_BYTE_ORDER_MARK = "\ufeff"
 
+_SPLIT = ("_file", "_start")
 _PREDICTION_FIELDS = "user_id string, item_id string, prediction double"
 
 
@@ -23,27 +30,60 @@ def read_ratings_csv(
     on_invalid: OnInvalid = "error",
     line_numbers: bool = False,
     infer_schema: bool = False,
-    verbatim: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, whose first three columns after a header are a rating.
 
-    ``line_numbers`` adds ``line_no``, which counts data lines from 1 through the files in name order.
-    ``infer_schema`` reads all-numeric ids as numbers, so that '007' and '7' become one id. ``verbatim``
-    lets quoted ids be empty or hold line breaks, at the price of reading each file in a single task.
+    ``line_numbers`` adds ``line_no``, which counts the returned lines from 1 through the files in name order.
+    ``infer_schema`` reads all-numeric ids as numbers, so that '007' and '7' become one id.
+    """
+    lines = _rating_lines(spark, path, on_invalid, infer_schema)
+    return _number_lines(with_positions(lines), [], "line_no") if line_numbers else lines.drop(*_SPLIT)
+
+
+def split_ratings_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse the files once, and return their complete and their incomplete rows, both with a ``line_no``.
+
+    Only the incomplete rows get true line numbers. For the others it merely rises in file order, which
+    takes no counting, and costs nothing where it is not used.
     """
-    options = {**_DIALECT, **(_VERBATIM if verbatim else {})}
-    reader = spark.read.options(header=True, inferSchema=infer_schema, **options)
+    scan = _rating_lines(spark, path, "keep", infer_schema)
+    lines = with_positions(scan)
+    names = pa.array(sorted(scan.inputFiles()), pa.string())
+    files = spark.createDataFrame(pa.table({"_name": names, "_rank": pa.array(range(len(names)), pa.int64())}))
+    ranked = lines.where(is_complete()).join(files, _plain_uri("_file") == _plain_uri("_name"), "left")
+    rank = "decimal(coalesce(_rank, raise_error(concat('unlisted file ', _file))))"
+    # The low 33 bits of a position count the rows of one task.
+    order = f"({rank} * {10**15} + _start) * {10**10} + _position % {2**33} AS line_no"
+    return ranked.selectExpr(*PAIR, "rating", order), _number_lines(lines, [], "line_no").where(~is_complete())
+
+
+def _plain_uri(column: str) -> Column:
+    """Spark spells a URI without a host with one slash in some places and three in others."""
+    return F.replace(column, F.lit(":///"), F.lit(":/"))
+
+
+def _rating_lines(spark: SparkSession, path: str, on_invalid: OnInvalid, infer_schema: bool) -> DataFrame:
+    reader = spark.read.options(header=True, inferSchema=infer_schema, **_DIALECT)
     raw = reader.csv(path) if infer_schema else reader.schema("user string, item string, rating string").csv(path)
-    if not line_numbers:
-        return to_ratings(raw, on_invalid)
-    located = _with_file_splits(raw)
-    return _number_lines(to_ratings(located, on_invalid, keep=("_file", "_start")), [], "line_no")
+    return _with_decoded_ids(to_ratings(_with_file_splits(raw), on_invalid, keep=_SPLIT))
+
+
+def _with_encoded_ids(rows: DataFrame, unfit: str) -> DataFrame:
+    """Encode the ids in which the pattern ``unfit`` is found."""
+    encoded = {key: F.when(F.col(key).rlike(unfit), F.concat(F.lit(_ENCODED), F.url_encode(key))) for key in PAIR}
+    return rows.withColumns({key: encoded[key].otherwise(F.col(key).cast("string")) for key in PAIR})
+
+
+def _with_decoded_ids(rows: DataFrame) -> DataFrame:
+    decoded = {key: F.when(F.col(key).startswith(_ENCODED), F.try_url_decode(F.substr(key, F.lit(2)))) for key in PAIR}
+    return rows.withColumns({key: F.coalesce(decoded[key], key) for key in PAIR})
 
 
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Write ratings to a new folder of CSV files with headers, in the order of ``line_no`` if they have it."""
     ordered = ratings.orderBy("line_no") if "line_no" in ratings.columns else ratings
-    ordered.select(*PAIR, "rating").write.options(header=True, **_DIALECT).csv(path)
+    lines = _with_encoded_ids(ordered.select(*PAIR, "rating"), rf"\A\z|[\r\n\x00{_BYTE_ORDER_MARK}{_ENCODED}]")
+    lines.write.options(header=True, **_DIALECT).csv(path)
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
@@ -59,17 +99,26 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
         ordered = gathered.sortWithinPartitions(*columns)
     else:
         ordered = sort_predictions(predictions, per)
-    ordered.select(*columns).write.partitionBy(*per).options(**_DIALECT).csv(path)
+    # Readers drop a byte order mark at the start of a file, unless a quote stands before it.
+    needs_quotes = not predictions.where(F.col("user_id").startswith(_BYTE_ORDER_MARK)).isEmpty()
+    lines = _with_encoded_ids(ordered.select(*columns), _ENCODED)
+    lines.write.partitionBy(*per).options(quoteAll=needs_quotes, **_DIALECT).csv(path)
 
 
 def read_predictions(spark: SparkSession, path: str, by_model: bool = False) -> DataFrame:
-    """Read what ``write_predictions`` wrote, with each line's ``place`` from 1 in its folder."""
+    """Read what ``write_predictions`` wrote, with each line's ``place`` from 1 in its folder.
+
+    Predictions are for other programs, so their line breaks and empty ids are quoted in the standard way and not
+    encoded. Each file is therefore read by one task, as one task wrote it.
+    """
     schema = f"{_PREDICTION_FIELDS}, model_name string" if by_model else _PREDICTION_FIELDS
-    lines = _with_file_splits(spark.read.schema(schema).options(**_DIALECT, **_VERBATIM).csv(path))
+    # No written id is the bare mark, so none is taken for null.
+    reader = spark.read.schema(schema).options(multiLine=True, lineSep="\n", nullValue=_ENCODED, **_DIALECT)
+    lines = _with_decoded_ids(_with_file_splits(reader.csv(path)))
     if by_model:
         # Spark files an empty name under the folder for nulls.
-        return _number_lines(lines.fillna({"model_name": ""}), ["model_name"], "place")
-    return _number_lines(lines, [], "place")
+        return _number_lines(with_positions(lines.fillna({"model_name": ""})), ["model_name"], "place")
+    return _number_lines(with_positions(lines), [], "place")
 
 
 def _with_file_splits(scan: DataFrame) -> DataFrame:
@@ -77,5 +126,5 @@ def _with_file_splits(scan: DataFrame) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    numbered = number_runs(lines, by, ["_file", "_start"], name)
+    numbered = number_positions(lines, by, _SPLIT, name)
     return numbered.withColumn(name, numbered[name] + 1)

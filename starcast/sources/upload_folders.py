@@ -33,7 +33,9 @@ def unpack_uploads(archive: DataFrame, folder: str, keep_ids: bool = True) -> No
     """
     texts = archive.where("csv_text IS NOT NULL").repartition(compute_partitions(archive.sparkSession), "file_id")
     per = ["file_id"] if keep_ids else []
-    texts.select(*per, "csv_text").write.partitionBy(*per).option("maxRecordsPerFile", 1).text(folder)
+    # Spark ends each file with LF. After a final CR that would read as one CRLF, so such a text gets a whole CRLF.
+    ended = F.when(F.col("csv_text").endswith("\r"), F.concat("csv_text", F.lit("\r"))).otherwise(F.col("csv_text"))
+    texts.select(*per, ended.alias("csv_text")).write.partitionBy(*per).option("maxRecordsPerFile", 1).text(folder)
 
 
 def archived_file_id(file: str = "file") -> Column:

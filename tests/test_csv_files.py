@@ -9,9 +9,15 @@ from starcast.cli import main
 from starcast.jobs.holdout import run_holdout
 from starcast.operators.baselines import cold_start_predictions
 from starcast.operators.uploads import InvalidRatingFile, parse_rating_lines, validate_rating_files
+from starcast.plans import ingestion, streams
 from starcast.session import session_settings
-from starcast.sources.csv_files import read_predictions, read_ratings_csv, write_predictions
-from starcast.sources.versions import VersionedFolder
+from starcast.sources.csv_files import (
+    read_predictions,
+    read_ratings_csv,
+    split_ratings_csv,
+    write_predictions,
+    write_ratings_csv,
+)
 from tests.awkward_tables import ODD_IDS
 from tests.helpers import assert_rows, frame
 
@@ -19,6 +25,11 @@ from tests.helpers import assert_rows, frame
 TRAIN_CSV = "who,what,stars,note\n2,a,5,x\n2,b,5,x\n10,a,4,x\n10,c,2,x\n2,b,1,x\n,a,3,x\n10,b,,x\n"
 TEST_CSV = "u,i,r\r\n2,c,3\r\n10,z,4\r\nnew,z,5\r\n2,a,many\r\n"
 
+# Ids that a CSV reader could take for a byte order mark, a null or an encoded id.
+TREACHEROUS_IDS = ["\ufeff", "\ufeffa", "\0", "a\0b", "\uffff", "\uffff%41", "%41+", "a\r"]
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+
 
 def written(folder, name, text):
     (folder / name).write_text(text)
@@ -52,7 +63,7 @@ def test_an_incomplete_line_is_an_error_by_default(spark, tmp_path):
 def test_lines_are_numbered_across_files_and_their_splits(spark, tmp_path):
     for name, numbers in (("a.csv", range(1, 40)), ("b.csv", range(40, 900)), ("c.csv", range(900, 1000))):
         written(tmp_path, name, "u,i,r\n" + "".join(f"u,i,{number}\n" for number in numbers))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, SMALL_SPLITS):
         lines = read_ratings_csv(spark, str(tmp_path), line_numbers=True)
     assert_rows(lines.select("line_no", "rating"), [(number, float(number)) for number in range(1, 1000)])
 
@@ -104,7 +115,7 @@ def test_strict_validation_names_the_faulty_file(spark):
 
 def test_the_item_job_from_the_command_line(spark, job_paths, capsys):
     main(["item-based", *job_paths, "--weighting", "as_written", "--single-file"])
-    run = VersionedFolder(spark, job_paths[2]).current().path
+    run = f"{job_paths[2]}/current"
     # User 2 rated 'a', which shares a rater with 'c', and twice 'b', which does not and so weighs 4.
     assert lines_in(f"{run}/predictions") == [("10", "z", 3.0), ("2", "c", (5 + 2 * 4 * 1) / 9), ("new", "z", 2.5)]
     rejected = spark.read.parquet(f"{run}/rejected").select("input", "line_no")
@@ -117,13 +128,49 @@ def test_the_item_job_from_the_command_line(spark, job_paths, capsys):
 
 
 def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, job_paths):
-    output = VersionedFolder(spark, job_paths[2])
+    predictions = f"{job_paths[2]}/current/predictions"
     main(["model-based", *job_paths, "--max-iter", "2"])
-    first = output.current()
+    first = lines_in(predictions)
     with pytest.raises(ZeroDivisionError):
         run_holdout(spark, *job_paths, lambda train, test: 1 / 0)
-    assert output.current() == first
-
-    run = run_holdout(spark, *job_paths, lambda train, test: cold_start_predictions(test, train))
-    assert output.current().path == run.path
-    assert lines_in(f"{run.path}/predictions") == [("10", "z", 3.0), ("2", "c", 11 / 3), ("new", "z", 2.5)]
+    assert lines_in(predictions) == first and len(first) == 3
+
+    run_holdout(spark, *job_paths, lambda train, test: cold_start_predictions(test, train))
+    assert lines_in(predictions) == [("10", "z", 3.0), ("2", "c", 11 / 3), ("new", "z", 2.5)]
+    assert spark.read.csv(job_paths[2], recursiveFileLookup=True, pathGlobFilter="*.csv").count() == 3
+
+
+def test_any_id_survives_a_ratings_file_that_many_tasks_read(spark, tmp_path):
+    ids = ODD_IDS + TREACHEROUS_IDS
+    rows = [(user, item, 3.0) for user in ids for item in ids[::3]]
+    write_ratings_csv(frame(spark, rows, "user_id string, item_id string, rating double").coalesce(1), f"{tmp_path}/r")
+    with session_settings(spark, SMALL_SPLITS):
+        ratings = read_ratings_csv(spark, f"{tmp_path}/r")
+        assert len(ratings.inputFiles()) == 1 and ratings.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_rows(ratings, rows)
+
+
+@pytest.mark.parametrize("ids", [TREACHEROUS_IDS[:2], TREACHEROUS_IDS[2:], ODD_IDS + TREACHEROUS_IDS])
+def test_any_id_survives_a_predictions_file(spark, tmp_path, ids):
+    rows = [(name, name, 1.5) for name in ids]
+    write_predictions(frame(spark, rows, "user_id string, item_id string, prediction double"), f"{tmp_path}/out")
+    assert_rows(read_predictions(spark, f"{tmp_path}/out").drop("place"), rows)
+
+
+def test_complete_rows_keep_file_order_and_incomplete_ones_get_their_line_numbers(spark, tmp_path):
+    folder = tmp_path / "odd name é%"
+    folder.mkdir()
+    for name, numbers in (("a.csv", range(1, 40)), ("b 1.csv", range(40, 900)), ("c.csv", range(900, 1000))):
+        written(folder, name, "u,i,r\n" + "".join(f"{'u' * (n % 100 > 0)},i,{n}\n" for n in numbers))
+    with session_settings(spark, SMALL_SPLITS):
+        complete, incomplete = split_ratings_csv(spark, str(folder))
+    assert [row.rating for row in complete.orderBy("line_no").collect()] == [n for n in range(1000) if n % 100]
+    assert_rows(incomplete.select("line_no", "rating"), [(n, float(n)) for n in range(100, 1000, 100)])
+
+
+def test_a_final_lone_carriage_return_stays_part_of_an_upload(spark, tmp_path):
+    files = frame(spark, [(1, "h\r\nu,i,4\r\nu,j,5\r")], "file_id bigint, csv_text string")
+    files.write.parquet(f"{tmp_path}/rating_files.parquet")
+    lines = ingestion.ingest_rating_files(spark, str(tmp_path))
+    assert_rows(lines.select("item_id", "status"), [("i", "ok"), ("j", "bad_rating")])
+    assert_rows(streams.stream_rating_files(spark, str(tmp_path)), [("u", "i", 4, 1)])
