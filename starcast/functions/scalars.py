@@ -8,6 +8,9 @@ MICROS_PER_DAY = 86_400_000_000
 # The id hash starts from this value, then takes h * 31 + c for each UTF-16 code unit c.
 ID_HASH_START = 7
 
+# The longest id whose hash is written out term by term.
+_WRITTEN_OUT = 24
+
 
 def is_finite(column: str) -> Column:
     """True for an ordinary number; false for null, NaN and either infinity."""
@@ -38,8 +41,18 @@ def utc_date(instant: str) -> Column:
 def id_hash(column: str) -> Column:
     """The signed 32-bit polynomial hash of an id, or null for a null id.
 
-    The JVM's own string hash is the same polynomial started from 0, so one extra leading
-    character supplies the starting value, and the hash needs neither Python nor a shuffle.
+    Folding over the code units is slow, so the polynomial of a short ASCII id is written out. Dividing it by
+    31 to the power of the length gives each position a fixed factor, since 31 has an inverse modulo 2^32.
     """
-    seeded = f"concat(chr({ID_HASH_START}), {column})"
-    return F.expr(f"if({column} IS NULL, NULL, int(java_method('java.util.Objects', 'hashCode', {seeded})))")
+
+    def signed(number: str) -> str:
+        return f"(pmod({number} + {2**31}, {2**32}) - {2**31})"
+
+    places = range(1, _WRITTEN_OUT + 1)
+    terms = " + ".join(f"ascii(substr({column}, {place}, 1)) * {pow(31, -place, 2**32)}L" for place in places)
+    powers = ", ".join(signed(f"{pow(31, length, 2**32)}L") for length in (0, *places))
+    written_out = f"{signed(f'{ID_HASH_START} + {terms}')} * array({powers})[length({column})]"
+    units = f"regexp_extract_all(hex(encode({column}, 'UTF-16BE')), '....', 0)"
+    folded = f"aggregate({units}, {ID_HASH_START}L, (h, unit) -> (h * 31 + bigint(conv(unit, 16, 10))) % {2**32})"
+    is_short = f"octet_length({column}) = least(length({column}), {_WRITTEN_OUT})"
+    return F.expr(f"int({signed(f'if({is_short}, {written_out}, {folded})')})")

@@ -18,7 +18,7 @@ TO_RATINGS_SQL = f"WITH {TRAIN} SELECT user_id, item_id, rating::DOUBLE AS ratin
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs without their ratings, as they are handed to a scorer."""
-    return ratings.candidate_pairs(held_out_ratings(spark, data_dir))
+    return ratings.candidate_pairs(read_table(spark, data_dir, "test_ratings").where(ratings.is_complete()))
 
 
 CANDIDATE_PAIRS_SQL = f"WITH {TEST} SELECT user_id, item_id FROM test"
