@@ -1,19 +1,18 @@
 """Several models on the same test rows: which is better, and what they achieve together."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.errors import root_mean_squared_error
-from starcast.functions.vectors import dot, vector_of
+from starcast.functions.matrices import times_matrix
 from starcast.operators.evaluation import align_predictions
 from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ratings import PAIR
 from starcast.workspace import materialize
 
-# A blend solves one dense system with an unknown per model.
-MAX_BLENDED_MODELS = 200
-
 # Absolute errors this close together are a tie.
 TIE_MARGIN = 1e-9
 
@@ -55,9 +54,7 @@ def blend(test: DataFrame, predictions: DataFrame, models: DataFrame, ridge: flo
 
     Only test rows that all of ``models`` predict are used. The result has one row per model.
     """
-    names = sorted(row.model_name for row in models.take(MAX_BLENDED_MODELS + 1))
-    if len(names) > MAX_BLENDED_MODELS:
-        raise ValueError(f"cannot blend more than {MAX_BLENDED_MODELS} models; choose which to blend")
+    names = sorted(row.model_name for row in models.collect())
     width = len(names) + 1
     rows = materialize(
         _side_by_side(test.withColumn("is_fit", F.expr("line_no % 2 = 0")), predictions)
@@ -66,27 +63,26 @@ def blend(test: DataFrame, predictions: DataFrame, models: DataFrame, ridge: flo
     )
     fit_rows = rows.where("is_fit").selectExpr("array_append(inputs, double(rating)) AS inputs_and_rating")
     gram = gram_matrix(fit_rows, "inputs_and_rating", width + 1)
-    coefficients = np.linalg.solve(gram[:width, :width] + ridge * np.eye(width), gram[:width, width]).tolist()
-    # The intercept's input is always 1, so the sum of its squares counts the rows.
-    n_fit = int(gram[width - 1, width - 1])
+    coefficients = np.linalg.solve(gram[:width, :width] + ridge * np.eye(width), gram[:width, width])
 
-    checked = (
-        rows.where("NOT is_fit")
-        .withColumn("coefficients", F.lit(coefficients))
-        .withColumn("blend", dot("inputs", "coefficients", width))
-        .agg(
-            F.expr("count(*) AS n_check"),
-            vector_of("sqrt(avg(pow(rating - inputs[{i}], 2)))", width).alias("input_rmse"),
-            root_mean_squared_error("blend").alias("blend_rmse"),
-        )
-    )
-    each_model = F.posexplode(F.lit(names).cast("array<string>")).alias("position", "model_name")
-    return checked.select("*", each_model).select(
+    # The errors of the models and then of the blend, and a 1 whose squares count the rows.
+    blended = rows.where("NOT is_fit").withColumn("blend", times_matrix("inputs", coefficients[:, None]))
+    errors = f"array_append(transform(concat(slice(inputs, 1, {len(names)}), blend), value -> rating - value), 1D)"
+    squares = blended.selectExpr(f"posexplode({errors})").groupBy("pos").agg(F.expr("sum(col * col) AS total"))
+    *totals, n_check = [row.total for row in sorted(squares.collect())] or [0]
+    *model_rmse, blend_rmse = [math.sqrt(total / n_check) for total in totals] or [None] * width
+    each_model = {
+        "model_name": pa.array(names, pa.string()),
+        "weight": coefficients[:-1],
+        "model_rmse": pa.array(model_rmse, pa.float64()),
+    }
+    return test.sparkSession.createDataFrame(pa.table(each_model)).select(
         "model_name",
-        F.get(F.lit(coefficients), "position").alias("weight"),
+        "weight",
         F.lit(coefficients[-1]).alias("intercept"),
-        F.lit(n_fit).cast("bigint").alias("n_fit"),
-        "n_check",
-        F.expr("input_rmse[position] AS model_rmse"),
-        "blend_rmse",
+        # The intercept's input is always 1, so the sum of its squares counts the rows.
+        F.lit(int(gram[width - 1, width - 1])).cast("bigint").alias("n_fit"),
+        F.lit(int(n_check)).cast("bigint").alias("n_check"),
+        "model_rmse",
+        F.lit(blend_rmse).cast("double").alias("blend_rmse"),
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starcast.operators import evaluation
+from starcast.operators.comparison import blend
 from starcast.operators.predictions import for_each_model, sort_predictions
 from starcast.plans import evaluation as queries
 from tests.brute_force import rmse
@@ -86,3 +87,17 @@ def test_the_blend_is_the_ridge_solution_on_even_lines(spark, scored_by_model):
 def test_a_model_that_predicts_nothing_leaves_nothing_to_blend(spark, awkward_dir):
     rows = queries.blend_models(spark, awkward_dir).collect()
     assert len(rows) == 4 and {row[1:] for row in rows} == {(0.0, 0.0, 0, 0, None, None)}
+
+
+def test_hundreds_of_models_blend(spark):
+    rng = np.random.default_rng(0)
+    stars = rng.integers(1, 6, 60)
+    scores = stars[:, None] + rng.normal(size=(60, 250))
+    test = rating_lines(spark, [(str(row), "i", int(rating)) for row, rating in enumerate(stars)])
+    entries = [(f"m{model:03}", str(row), "i", score) for (row, model), score in np.ndenumerate(scores)]
+    predictions = frame(spark, entries, "model_name string, user_id string, item_id string, prediction double")
+    rows = sorted(blend(test, predictions, predictions.select("model_name").distinct()).collect())
+    inputs = np.column_stack([scores, np.ones(60)])
+    solution = np.linalg.solve(inputs[1::2].T @ inputs[1::2] + np.eye(251), inputs[1::2].T @ stars[1::2])
+    assert [row.weight for row in rows] == pytest.approx(solution[:-1])
+    assert rows[0].blend_rmse == pytest.approx(rmse(stars[::2], inputs[::2] @ solution))
