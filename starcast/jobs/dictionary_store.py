@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ids import id_dictionary, new_dictionary_entries
 from starcast.sources.batch_store import BatchStore, Table
+from starcast.sources.outputs import require_same_input
 
 _TABLES = {"ids": Table("side string, id string, idx bigint, is_new boolean")}
 
@@ -13,10 +14,12 @@ class DictionaryStore:
     """The user and item dictionaries, as one table that is only appended to."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._store = BatchStore(spark, folder, _TABLES)
 
     def start_from(self, train: DataFrame) -> None:
-        """Number the training ids, unless the dictionaries already have content."""
+        """Number the training ids. Doing so again does nothing, or fails if the ratings differ."""
+        require_same_input(train.sparkSession, self._folder, train)
         if not self._store.has(0):
             self._store.commit(0, ids=id_dictionary(train).withColumn("is_new", F.lit(False)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators.feed import STATE_SCHEMA, deciding_states, event_defect, rating_changes, starting_states
 from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.sources.batch_store import BatchStore, Table
+from starcast.sources.outputs import require_same_input
 from starcast.sources.tables import SCHEMAS
 
 
@@ -23,10 +24,12 @@ class RatingStore:
     """One rating per pair. Copies of events, their order and how they are batched make no difference."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._store = BatchStore(spark, folder, _TABLES)
 
     def start_from(self, train: DataFrame) -> None:
-        """Store each pair's last training rating, unless the table already has content."""
+        """Store each pair's last training rating. Doing so again does nothing, or fails if the ratings differ."""
+        require_same_input(train.sparkSession, self._folder, train)
         self._store.commit(0, states=starting_states(latest_ratings(train)).withColumn("in_base", F.lit(True)))
 
     def merge(self, events: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators.als import AlsSettings, refit_side
 from starcast.operators.alternating import sided
 from starcast.operators.factors import FactorModel
+from starcast.sources.outputs import require_same_input
 from starcast.sources.versions import Version, VersionedFolder
 from starcast.workspace import write_table
 
@@ -20,11 +21,13 @@ def continue_training(
 
     Each iteration is published as a version of ``folder``. Called again after a stop, or with more
     iterations, it carries on from the last finished one. Nothing is random, so the result is the same.
+    With other ratings, item vectors or regularization it raises ``InputChanged``.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     spark = train.sparkSession
     settings = AlsSettings(stored.rank, iterations, reg_param)
+    require_same_input(spark, folder, train, stored.items, reg_param)
     saved = VersionedFolder(spark, folder)
 
     def read(version: Version, side: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables that take their changes batch by batch, each batch exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ class Table:
     """A stored table's schema, and the aggregation that folds several rows of one key into one.
 
     ``merge`` must give the same result whether or not the earlier batches were folded beforehand. A
-    table without it only grows.
+    table without it only grows. ``partition`` is SQL for an integer by which the rows are filed, so that
+    a read of some partitions skips the rest.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partition: str | None = None
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -69,14 +71,16 @@ class BatchStore:
         if batch and batch % self._snapshot_every == 0 and self._changes_outweigh_snapshot():
             self.snapshot()
 
-    def read(self, name: str, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """A table as it stands, or as it stood after batch ``as_of``.
+    def read(
+        self, name: str, keys: DataFrame | None = None, as_of: int | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """A table as it stands, or as it stood after batch ``as_of``, or only the partitions in ``parts``.
 
         With ``keys``, a DataFrame of some of the table's key columns, only matching rows are folded.
         """
         merge = self._tables[name].merge
-        snapshot, batches = self._sources(use_snapshot=merge is not None, as_of=as_of)
-        rows = self._scan(name, snapshot + batches)
+        snapshot, batches = self._sources(as_of)
+        rows = self._scan(name, snapshot + batches, parts)
         if keys is not None:
             for key in keys.columns:
                 rows = with_hot_shares(rows, key, hot) if (hot := hot_shares(keys, key)) else rows
@@ -91,38 +95,42 @@ class BatchStore:
         """Write the folded tables, so that readers can skip every batch so far."""
         last = self.next_batch() - 1
         if last >= self._snapshots.next_number():
-            folded = {name: self.read(name) for name, table in self._tables.items() if table.merge}
+            folded = {name: self.read(name) for name in self._tables}
             with self._snapshots.publish(last) as version:
                 self._write(version, folded)
 
-    def _sources(self, use_snapshot: bool, as_of: int | None = None) -> tuple[list[Version], list[Version]]:
+    def _sources(self, as_of: int | None = None) -> tuple[list[Version], list[Version]]:
         """The newest usable snapshot, if any, and the batches after it."""
 
         def visible(folder: VersionedFolder) -> list[Version]:
             return [version for version in folder.versions() if as_of is None or version.number <= as_of]
 
-        snapshot = visible(self._snapshots)[-1:] if use_snapshot else []
+        snapshot = visible(self._snapshots)[-1:]
         covered = snapshot[0].number if snapshot else -1
         return snapshot, [version for version in visible(self._batches) if version.number > covered]
 
     def _changes_outweigh_snapshot(self) -> bool:
         def size(versions: list[Version]) -> int:
-            folded = [name for name, table in self._tables.items() if table.merge]
-            return sum(folder_bytes(self.spark, f"{v.path}/{name}") for v in versions for name in folded)
+            return sum(folder_bytes(self.spark, version.path) for version in versions)
 
-        snapshot, batches = self._sources(use_snapshot=True)
+        snapshot, batches = self._sources()
         return size(batches) > size(snapshot)
 
-    def _scan(self, name: str, versions: list[Version]) -> DataFrame:
+    def _scan(self, name: str, versions: list[Version], parts: Collection[int] | None = None) -> DataFrame:
         schema = self._tables[name].schema
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{name}" for version in versions))
+        reader = self.spark.read.schema(f"{schema}, part bigint").option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*(f"{version.path}/{name}" for version in versions))
+        return (rows if parts is None else rows.where(F.col("part").isin(list(parts)))).drop("part")
 
     def _write(self, version: Version, contents: Mapping[str, DataFrame]) -> None:
         def write(name: str) -> None:
-            declared = StructType.fromDDL(self._tables[name].schema)
-            contents[name].to(declared).write.parquet(f"{version.path}/{name}")
+            table = self._tables[name]
+            rows = contents[name].to(StructType.fromDDL(table.schema))
+            if table.partition:
+                rows = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
+            rows.write.parquet(f"{version.path}/{name}", partitionBy=table.partition and "part")
 
         map_concurrently(self.spark, write, contents)
         for name in self._tables.keys() - contents.keys():

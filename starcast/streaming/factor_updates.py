@@ -15,45 +15,74 @@ from starcast.streaming.ratings import distinct_events
 from starcast.workspace import materialize
 
 
-def _most_updated(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("side", "id").agg(
-        F.expr("max(n_ratings) AS n_ratings"), F.expr("max_by(features, n_ratings) AS features")
-    )
+_VECTOR = "side string, id string, step bigint, batch bigint, n_ratings bigint, features array<double>"
 
+# The step under which the starting vectors are stored.
+_BEFORE_ALL = -(2**62)
 
-_TABLES = {"vectors": Table("side string, id string, n_ratings bigint, features array<double>", _most_updated)}
+
+def _newest(vectors: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the vector of the latest step, as the latest batch computed it."""
+    others = [name for name in ("step", "batch", "n_ratings", "features") if name not in keys]
+    return vectors.groupBy(*keys).agg(F.max(F.struct(*others)).alias("newest")).select(*keys, "newest.*")
 
 
 def factor_updates(
-    events: DataFrame, model: FactorModel, folder: str, inertia: float = 20.0, horizon: str | None = None
+    events: DataFrame,
+    model: FactorModel,
+    folder: str,
+    inertia: float = 20.0,
+    step_hours: int = 7 * 24,
+    horizon: str | None = None,
 ) -> StreamJob:
-    """Move the vectors that each batch of new ratings touches: first the users', then the items'.
+    """Move the vectors that the ratings received in each ``step_hours`` touch: first the users', then the items'.
 
-    A vector moves by the step that minimizes its squared error on the batch plus ``inertia`` times the
+    A vector moves by the step that minimizes its squared error on those ratings plus ``inertia`` times the
     step's squared length. A new id starts at the mean vector of its side. Deletes are left to the next
     retraining. The result is the whole model: ``side``, ``id``, ``n_ratings`` learned from, ``features``.
+
+    A micro-batch takes again every step from the earliest that it adds a rating to. The model therefore depends
+    only on the events so far, and not on how they came in files or batches.
     """
-    store = BatchStore(events.sparkSession, folder, _TABLES)
-    store.commit(0, vectors=both_sides(model.users, model.items, "0L AS n_ratings", "features"))
+    step_of = f"unix_seconds(received_at) DIV {3600 * step_hours}"
+    tables = {
+        "ratings": Table("user_id string, item_id string, rating int, received_at timestamp", partition=step_of),
+        "steps": Table("step bigint", lambda steps: steps.distinct()),
+        "vectors": Table(_VECTOR, lambda vectors: _newest(vectors, "side", "id", "step")),
+    }
+    store = BatchStore(events.sparkSession, folder, tables)
+    untouched = (f"{_BEFORE_ALL} AS step", "0 AS batch", "0 AS n_ratings", "features")
+    store.commit(0, vectors=both_sides(model.users, model.items, *untouched))
     means = store.changes("vectors", 0).groupBy("side").agg(vector_of("avg(features[{i}])", model.rank))
     typical = {"user": [0.5] * model.rank, "item": [0.5] * model.rank, **dict(means.collect())}
     start = F.when(F.col("side") == "user", F.lit(typical["user"])).otherwise(F.lit(typical["item"]))
 
-    def apply_batch(ratings: DataFrame, number: int) -> None:
-        if store.has(number):
-            return
-        touched = by_side(ratings).distinct()
-        vectors = materialize(
-            touched.join(store.read("vectors", keys=touched), ["side", "id"], "left").withColumns(
-                {"n_ratings": F.expr("coalesce(n_ratings, 0)"), "features": F.coalesce("features", start)}
-            )
-        )
+    def moved(ratings: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        vectors = by_side(ratings).distinct().join(_newest(known, "side", "id"), ["side", "id"], "left")
+        filled = {"n_ratings": F.expr("coalesce(n_ratings, 0)"), "features": F.coalesce("features", start)}
+        vectors = materialize(vectors.withColumns(filled))
         users, items = (one_side(vectors, side, "n_ratings", "features") for side in SIDES)
         users = materialize(_step(ratings, FactorModel(users, items, model.rank), "user", inertia))
-        items = _step(ratings, FactorModel(users, items, model.rank), "item", inertia)
-        store.commit(number, vectors=both_sides(users, items, "n_ratings", "features"))
+        return users, materialize(_step(ratings, FactorModel(users, items, model.rank), "item", inertia))
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        own_steps = batch.selectExpr(f"{step_of} AS step").distinct()
+        steps = {row.step for row in own_steps.collect()}
+        if not steps or store.has(number):
+            return
+        steps |= {row.step for row in store.read("steps").where(f"step > {min(steps)}").collect()}
+        earlier = store.read("ratings", parts=steps)
+        ratings = batch.select(earlier.columns).union(earlier)
+        known = materialize(store.read("vectors", keys=by_side(ratings)).where(f"step < {min(steps)}"))
+        for step in sorted(steps):
+            columns = (f"{step}L AS step", f"{number}L AS batch", "n_ratings", "features")
+            known = known.union(both_sides(*moved(ratings.where(f"{step_of} = {step}"), known), *columns))
+        store.commit(number, ratings=batch, steps=own_steps, vectors=known.where(f"batch = {number}"))
+
+    def result() -> DataFrame:
+        return _newest(store.read("vectors"), "side", "id").drop("step", "batch")
 
-    return StreamJob(new_ratings(distinct_events(events, horizon)), folder, apply_batch, lambda: store.read("vectors"))
+    return StreamJob(new_ratings(distinct_events(events, horizon), "received_at"), folder, apply_batch, result)
 
 
 def _step(ratings: DataFrame, model: FactorModel, side: str, inertia: float) -> DataFrame:

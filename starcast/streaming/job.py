@@ -1,10 +1,11 @@
 """A streaming query together with the stored table that it keeps up to date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.skew import mark_hot_keys
@@ -55,7 +56,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str | int]:
     """Settings that a query copies when it starts."""
     settings = dict.fromkeys([SHUFFLE_PARTITIONS, LISTING_TASKS], compute_partitions(spark))
     if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
-        # The rows that are remembered to recognize copies would outgrow the default store's heap.
+        # The ids that are remembered to recognize copies would outgrow the default store's heap.
         return {**settings, _STATE_STORE: _ROCKSDB}
     return settings
 
@@ -83,13 +84,15 @@ def stream_into_table(
 def without_copies(rows: DataFrame, id_column: str, arrival: str, horizon: str | None) -> DataFrame:
     """Pass on each row of a stream once. Rows with the same id are exact copies.
 
-    Without a ``horizon`` every row is remembered, so none is ever too late. With one, such as '7 days',
-    the state stays bounded, but rows whose ``arrival`` time lags further behind are dropped.
+    Only ids are remembered. Without a ``horizon`` they are kept for ever, so no row is too late. With one, such
+    as '7 days', the state stays bounded, but rows whose ``arrival`` time lags further behind are dropped.
     """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[id_column].unique(), batch[id_column])) for batch in batches)
+
+    # Spark would send a whole flood of copies to the one task that holds their id.
+    thinned = rows.mapInArrow(first_of_each, rows.schema)
     if horizon is not None:
-        return rows.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([id_column])
-    # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. The current time is
-    # that of the micro-batch, also when it is repeated, so the two times agree only in a row's first batch.
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").select(rows.columns)
+        return thinned.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([id_column])
+    return thinned.dropDuplicates([id_column])

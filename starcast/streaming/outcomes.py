@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.scalars import MICROS_PER_DAY
 from starcast.operators.feed import new_ratings
 from starcast.operators.ordering import running_totals
 from starcast.operators.ratings import PAIR
@@ -18,7 +19,10 @@ def _earliest(outcomes: DataFrame) -> DataFrame:
 
 # A row of activity is either a request, or a rating that could be an outcome.
 _TABLES = {
-    "activity": Table(f"user_id string, item_id string, micros bigint, request_id bigint, {_OUTCOME}"),
+    "activity": Table(
+        f"user_id string, item_id string, micros bigint, request_id bigint, {_OUTCOME}",
+        partition=f"micros DIV {MICROS_PER_DAY}",
+    ),
     "outcomes": Table(f"request_id bigint, user_id string, item_id string, {_OUTCOME}", _earliest),
 }
 
@@ -27,7 +31,7 @@ def request_outcomes(requests: DataFrame, events: DataFrame, folder: str, hours:
     """Keep each request with the first rating of its pair within ``hours`` of it, if there is one.
 
     A request is listed at once, and its outcome is revised if an earlier rating turns up, so either
-    side may be as late as it likes. A batch revisits only its own pairs, near its own times.
+    side may be as late as it likes. A batch reads only the days near its own times, and revisits only its own pairs.
     """
     store = BatchStore(requests.sparkSession, folder, _TABLES)
     wait = hours * 3_600_000_000
@@ -37,11 +41,11 @@ def request_outcomes(requests: DataFrame, events: DataFrame, folder: str, hours:
     )
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        first, last = batch.selectExpr("min(micros)", "max(micros)").first()
-        if first is None or store.has(number):
+        reach = f"sequence((micros - {wait}) DIV {MICROS_PER_DAY}, (micros + {wait}) DIV {MICROS_PER_DAY})"
+        days = batch.selectExpr(f"array_distinct(flatten(collect_set({reach})))").first()[0]
+        if not days or store.has(number):
             return
-        earlier = store.read("activity", keys=batch.select(*PAIR))
-        nearby = earlier.where(f"micros BETWEEN {first - wait} AND {last + wait}").unionByName(batch)
+        nearby = store.read("activity", keys=batch.select(*PAIR), parts=days).unionByName(batch)
         store.commit(number, activity=batch, outcomes=_next_ratings(nearby, wait))
 
     def result() -> DataFrame:

@@ -1,5 +1,7 @@
 import itertools
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from starcast.cli import main
@@ -14,8 +16,10 @@ from starcast.operators.als import AlsSettings
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.similarity import item_pearson
 from starcast.plans import maintenance
+from starcast.plans.catalog import QUERIES
 from starcast.plans.ids import EXTEND_ID_DICTIONARY_SQL
 from starcast.plans.inputs import held_out_ratings, stored_model, training_ratings
+from starcast.sources.outputs import InputChanged
 from starcast.sources.tables import read_table
 from starcast.sources.versions import read_published_table
 from tests.helpers import assert_matches_sql, assert_rows, data_dir, frame, rating_lines, run_sql
@@ -153,3 +157,29 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, awkward_dir,
     main(["query", "error_histogram", awkward_dir, "--output", str(tmp_path)])
     assert ">=0 and <1" in capsys.readouterr().out
     assert read_published_table(spark, str(tmp_path)).count() == 20
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("id_dictionary", "train_ratings"),
+        ("merge_rating_feed", "train_ratings"),
+        ("refresh_item_pearson", "train_ratings"),
+        ("als_warm_start", "item_factors"),
+        ("stream_current_ratings", "rating_feed"),
+        ("stream_rating_files", "rating_files"),
+        ("stream_model_error", "user_factors"),
+    ],
+)
+def test_resuming_a_folder_with_changed_input_fails_clearly(spark, awkward_dir, tmp_path, name, table):
+    earlier = shutil.copytree(awkward_dir, tmp_path / "earlier")
+    pq.write_table(pq.read_table(f"{awkward_dir}/{table}.parquet")[:5], earlier / f"{table}.parquet")
+    QUERIES[name].run(spark, str(earlier), output=f"{tmp_path}/out")
+    with pytest.raises(InputChanged, match="choose a new folder"):
+        QUERIES[name].run(spark, awkward_dir, output=f"{tmp_path}/out")
+
+
+def test_retraining_reads_its_tables_afresh(spark, awkward_dir, tmp_path):
+    for folder in (awkward_dir, data_dir("sf0.001")):
+        candidate, incumbent = sorted(maintenance.retrain_and_publish(spark, folder, output=str(tmp_path)).collect())
+    assert candidate.n_warm > 0.8 * candidate.n > incumbent.n_warm

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from starcast.session import run_concurrently
 from starcast.sources.batch_store import BatchStore, Table, summed_by
 from starcast.sources.versions import VersionedFolder, publish_table, read_published_table
-from starcast.workspace import materialize, scratch_scope, shared_folder
-from tests.helpers import assert_rows, frame
+from starcast.workspace import Relay, materialize, scratch_scope, shared_folder
+from tests.helpers import assert_rows, frame, physical_plan
 
 TABLES = {"totals": Table("key string, n bigint", summed_by("key")), "log": Table("key string")}
 
@@ -32,6 +32,12 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) for file in files_of(outside))
 
 
+def test_a_relay_keeps_only_its_newest_tables(spark):
+    stored = Relay(keep=2)
+    files = [files_of(stored(spark.range(3))) for _ in range(4)]
+    assert [all(file.exists() for file in table) for table in files] == [False, False, True, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -78,3 +84,13 @@ def test_snapshots_shorten_reads_without_changing_them(spark, tmp_path):
     assert store.read("log").count() == 5
     folders = {file.parent.parent for file in files_of(store.read("totals"))}
     assert {(folder.parent.name, int(folder.name[:9])) for folder in folders} == {("snapshots", 3), ("batches", 4)}
+    assert {file.parent.parent for file in files_of(store.read("log"))} == folders
+
+
+def test_a_read_of_some_partitions_skips_the_others(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), {"log": Table("key string", partition="length(key)")})
+    for batch, keys in enumerate([["a", "bb"], [], ["cc", "ddd"]]):
+        store.commit(batch, log=counts(spark, *keys))
+    chosen = store.read("log", parts=[2, 9])
+    assert_rows(chosen, [("bb",), ("cc",)])
+    assert "PartitionFilters: [part#" in physical_plan(chosen)

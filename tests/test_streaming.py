@@ -1,6 +1,7 @@
 """Streams get their rows in a scrambled order, crash right after storing a batch, and are restarted."""
 
 import random
+import re
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -137,7 +138,8 @@ def test_a_flood_of_copies_counts_once_and_is_merged_before_the_shuffle(spark, t
     query.awaitTermination()
     assert_rows(job.result().select("rating", "n_events"), [(3, 2)])
     query.explain()
-    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    after_shuffle, _, before_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert re.search(r"StreamingDeduplicate \[event_id#\w+\]", after_shuffle) and "first_of_each" in before_shuffle
 
 
 def test_a_horizon_drops_copies_within_it_and_rows_beyond_it(spark, tmp_path):
@@ -152,7 +154,8 @@ def test_a_horizon_drops_copies_within_it_and_rows_beyond_it(spark, tmp_path):
     assert_rows(result.select("item_id", "n_events"), [("a", 1), ("b", 1)])
 
 
-def test_factor_updates_equal_the_same_steps_in_numpy(spark, tmp_path):
+@pytest.mark.parametrize("files", [[[0, 1, 2, 0], [3, 4, 0]], [[0, 1, 2, 3, 4]], [[4], [1, 3], [0, 4], [2]]])
+def test_factor_updates_equal_the_same_steps_in_numpy_under_any_file_layout(spark, tmp_path, files):
     users = {"u": np.array([1.0, 0.5]), "idle": np.array([2.0, -0.5])}
     items = {"a": np.array([2.0, 1.0]), "b": np.array([1.0, -1.0])}
     tables = [
@@ -160,9 +163,9 @@ def test_factor_updates_equal_the_same_steps_in_numpy(spark, tmp_path):
         for key, side in (("user_id", users), ("item_id", items))
     ]
     batches = [[("u", "a", 5), ("new", "a", 1), ("u", "b", 2)], [("new", "opening", 4), ("u", "a", 3)]]
-    for number, batch in enumerate(batches):
-        events = [(10 * number + position, *row, 0) for position, row in enumerate(batch)]
-        deliver(spark, tmp_path / "feed", *events, (0, *batches[0][0], 0))
+    events = [(*row, 7 * week) for week, batch in enumerate(batches) for row in batch]
+    for event_ids in files:
+        deliver(spark, tmp_path / "feed", *((event_id, *events[event_id]) for event_id in event_ids))
 
     users["new"], items["opening"] = np.mean(list(users.values()), axis=0), np.mean(list(items.values()), axis=0)
     for batch in batches:
