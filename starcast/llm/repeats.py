@@ -1,10 +1,10 @@
 """Removing every long passage that occurs more than once (after Lee et al., "Deduplicating Training Data", 2022).
 
 The suffix index reports the anchors that have a match. An exact check then decides which of their windows
-repeat, on ever smaller bundles of neighbouring windows. All windows of a bundle contain its core, so a bundle
-whose core is unique is clean. If all bundles with one core are equal throughout, they all repeat. Only the rest,
-at the edges of matches, are split again. The check just counts 128-bit fingerprints, so a passage that a third
-of the corpus shares is never gathered in one place.
+repeat, on ever smaller bundles of neighbouring windows. A bundle that occurs twice as a whole repeats. All
+windows of a bundle contain its core, so one whose core is unique is clean. Only the rest, at the edges of matches,
+are split again, along with one copy of each bundle that they might agree with. The check just counts 128-bit
+fingerprints, so a passage that a third of the corpus shares is never gathered in one place.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starcast.llm.arrays import list_array, offsets_of, ranges, row_blocks
-from starcast.llm.suffix_index import SuffixIndex, anchored_suffixes
-from starcast.llm.tables import DOC_KEY_TYPE, doc_key, run_steps, sorted_table, text_or_empty
+from starcast.llm.suffix_index import PLACE, PLACE_SCHEMA, SuffixIndex, anchored_suffixes
+from starcast.llm.tables import doc_key, run_steps, sorted_table, text_or_empty
 from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import compute_partitions
-from starcast.workspace import materialize, new_folder
+from starcast.workspace import Relay, materialize, new_folder
 
 _BUNDLE_WIDTHS = (64, 8, 1)
+_BUNDLE_SCHEMA = f"{PLACE_SCHEMA}, core bigint, whole bigint"
 _BUNDLES_AT_ONCE = 1 << 14
 
 
@@ -36,39 +37,47 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -
     empty. Rows with a null or repeated ``doc_id`` are documents like any other, so a repeated row repeats its
     text. Other columns are ignored. The index takes the texts in ``n_batches``, which does not affect the result.
     """
-    spark = docs.sparkSession
-    keyed = docs.select(doc_key().alias("doc"), text_or_empty().cast("binary").alias("text"))
-    texts = sorted_table(keyed, "doc", compute_partitions(spark))
-
-    def steps() -> DataFrame:
-        suffixes = anchored_suffixes(texts, min_length).withColumn("batch", F.pmod(F.xxhash64("place.doc"), n_batches))
+    spark, n_shards = docs.sparkSession, compute_partitions(docs.sparkSession)
+    keyed = docs.select(doc_key().alias("key"), text_or_empty().cast("binary").alias("text"))
+    # Rows are numbered only after the shuffle, so a task that is run again cannot send one elsewhere.
+    numbered = keyed.repartition(n_shards, "key").withColumn("doc", F.monotonically_increasing_id())
+    texts = sorted_table(numbered, "key", n_shards, is_sharded=True)
+
+    def matched_places() -> DataFrame:
+        suffixes = anchored_suffixes(texts, min_length).withColumn("batch", F.pmod(F.xxhash64("doc"), n_batches))
         path = new_folder(spark, "suffixes")
         suffixes.write.partitionBy("batch").parquet(path)
-        batches, index = spark.read.schema(suffixes.schema).parquet(path), SuffixIndex(compute_partitions(spark))
-        matches = [materialize(index.add(batches.where(F.col("batch") == batch))) for batch in range(n_batches)]
-        repeated = repeated_windows(texts, reduce(DataFrame.union, matches), min_length)
-        span = f"struct(first AS start, first + n - 1 + {min_length} AS end)"
-        return repeated.groupBy("doc").agg(F.expr(f"sort_array(collect_set({span})) AS spans"))
+        batches, index = spark.read.schema(suffixes.schema).parquet(path), SuffixIndex(n_shards)
+        return reduce(DataFrame.union, (index.add(batches.where(f"batch = {batch}")) for batch in range(n_batches)))
+
+    def repeated_spans() -> DataFrame:
+        repeated = _repeated_windows(texts, run_steps(spark, matched_places), min_length)
+        return _per_text(texts, repeated, f"struct(first AS start, first + n - 1 + {min_length} AS end)", "spans")
 
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(run_steps(spark, steps), "doc", "left").mapInArrow(_cut, schema)
+    return texts.join(run_steps(spark, repeated_spans), "key", "left").mapInArrow(_cut, schema)
+
+
+def _per_text(texts: DataFrame, rows: DataFrame, entry: str, name: str) -> DataFrame:
+    """Each text's sorted entries, under the ``key`` by which they join to the texts without moving those."""
+    lists = rows.groupBy("doc").agg(F.expr(f"collect_set({entry}) AS entries")).join(texts.drop("text"), "doc")
+    return lists.groupBy("key").agg(F.expr(f"sort_array(flatten(collect_set(sort_array(entries)))) AS {name}"))
 
 
-def repeated_windows(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
     """Of the windows in matched places, those that repeat: ``n`` at a time from byte ``first`` of a ``doc``."""
-    schema = f"doc {DOC_KEY_TYPE}, anchor int, first int, n int, core bigint, whole bigint"
-    repeated = []
+    content, stored, repeated = ["core", "whole"], Relay(keep=2), []
     for width in (width for width in _BUNDLE_WIDTHS if 4 * width <= min_length):
-        undecided = places.groupBy("doc").agg(F.expr("collect_set(struct(anchor, first, n)) AS bundles"))
-        keys = ["core"] if width > 1 else ["core", "whole"]
-        split = texts.join(undecided, "doc").mapInArrow(partial(_split_bundles, min_length, width), schema)
-        bundles = mark_hot_keys(materialize(split), keys)
-        groups = bundles.groupBy(keys).agg(F.expr("count(*) AS size"), F.expr("min(whole) = max(whole) AS all_equal"))
-        shared = lookup(bundles, groups.where("size > 1"), keys, "inner")
-        judged = materialize(shared.select("doc", "anchor", "first", "n", "all_equal"))
-        repeated.append(judged.where("all_equal"))
-        places = judged.where("NOT all_equal")
-    return reduce(DataFrame.union, repeated).select("doc", "first", "n")
+        undecided = texts.join(_per_text(texts, places, "struct(anchor, first, n)", "bundles"), "key").drop("key")
+        split = undecided.mapInArrow(partial(_split_bundles, min_length, width), _BUNDLE_SCHEMA)
+        bundles = mark_hot_keys(stored(split), content)
+        one_copy = [F.any_value(name).alias(name) for name in PLACE]
+        variants = stored(bundles.groupBy(content).agg(F.count("*").alias("copies"), *one_copy))
+        copied = lookup(bundles, variants.where("copies > 1").select(content), content, "left_semi")
+        repeated.append(materialize(copied.select("doc", "first", "n")))
+        cores = variants.groupBy("core").agg(F.expr("count(*) > 1 AND min(copies) = 1 AS is_open"))
+        places = lookup(variants, cores.where("is_open"), "core", "left_semi")
+    return reduce(DataFrame.union, repeated)
 
 
 def _split_bundles(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +121,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(text[after:before] for after, before in zip([0, *ends], [*starts, len(text)])))
         spans = pa.StructArray.from_arrays(list(np.concatenate(runs, axis=1)), ["start", "end"])
         yield pa.record_batch({
-            "doc_id": pc.struct_field(block["doc"], "doc_id"),
+            "doc_id": pc.struct_field(block["key"], "doc_id"),
             "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
             "spans": list_array(offsets_of([len(starts) for starts, _ in runs]), spans),
             "kept": pa.array(kept, pa.binary()),

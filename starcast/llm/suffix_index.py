@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MULTIPLIER, row_blocks, run_offsets
-from starcast.llm.tables import DOC_KEY_TYPE, sorted_table
+from starcast.llm.tables import sorted_table
 from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.workspace import materialize
 
+PLACE = ("doc", "anchor", "first", "n")
+PLACE_SCHEMA = "doc bigint, anchor int, first int, n int"
+
 # Suffixes are sorted by at most this many leading bytes, and ranked within a window by the first eight.
 _SORT_DEPTH = 32
 _RANK_BYTES = 8
@@ -34,10 +37,10 @@ _POSITION_MASK = np.uint64((1 << 28) - 1)
 
 
 def anchored_suffixes(texts: DataFrame, min_length: int) -> DataFrame:
-    """The sampled suffixes of binary ``text`` values, as their leading bytes, ``prefix``, and their ``place``.
+    """The sampled suffixes of binary ``text`` values, as their leading bytes, ``prefix``, and their place.
 
-    A place has the ``doc``, the ``anchor`` at which the suffix starts, and the ``n`` consecutive windows, starting
-    from byte ``first``, that picked it.
+    A place is the text's number ``doc``, the ``anchor`` at which the suffix starts, and the ``n`` consecutive windows,
+    starting from byte ``first``, that picked it.
     """
     if min_length < _RANK_BYTES:
         raise ValueError(f"a match must be at least {_RANK_BYTES} bytes long")
@@ -52,10 +55,9 @@ def anchored_suffixes(texts: DataFrame, min_length: int) -> DataFrame:
                     places.append(np.array([np.full(len(n), row), anchors, firsts, n], np.int32))
             rows, *numbers = np.concatenate(places, axis=1)
             columns = [pa.array(prefixes, pa.binary()), block["doc"].take(rows), *numbers]
-            yield pa.record_batch(columns, ["prefix", "doc", "anchor", "first", "n"])
+            yield pa.record_batch(columns, ["prefix", *PLACE])
 
-    schema = f"prefix binary, doc {DOC_KEY_TYPE}, anchor int, first int, n int"
-    return texts.mapInArrow(sampled, schema).selectExpr("prefix", "struct(doc, anchor, first, n) AS place")
+    return texts.select("doc", "text").mapInArrow(sampled, f"prefix binary, {PLACE_SCHEMA}")
 
 
 def _anchors(text: bytes, min_length: int, n_choices: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,15 +90,19 @@ class SuffixIndex:
     levels: list[Level] = field(default_factory=list)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Take in a batch of ``anchored_suffixes``, and return the places, new or old, that now first have a match."""
+        """Take in a batch of ``anchored_suffixes``, and return its places that have a match.
+
+        Earlier places that had none so far come with them, and some that had may come again.
+        """
         self._merge_equal_levels()
-        fresh = self._level(suffixes.groupBy("prefix").agg(F.expr("if(count(*) = 1, any_value(place), NULL) AS place")))
+        only_place = F.when(F.count("*") == 1, F.struct(*(F.any_value(name).alias(name) for name in PLACE)))
+        fresh = self._level(suffixes.groupBy("prefix").agg(only_place.alias("place")))
         scans = [level.table.join(fresh.table.hint("merge"), "prefix", "left_semi") for level in self.levels]
         shared = materialize(reduce(DataFrame.union, scans, fresh.table.where("place IS NULL")))
         self.levels.append(fresh)
-        hashed = mark_hot_keys(suffixes.selectExpr("xxhash64(prefix) AS key", "place"), ["key"])
+        hashed = mark_hot_keys(suffixes.selectExpr("xxhash64(prefix) AS key", *PLACE), ["key"])
         matched = lookup(hashed, shared.selectExpr("xxhash64(prefix) AS key"), "key", "left_semi")
-        return matched.select("place.*").union(shared.where("place IS NOT NULL").select("place.*"))
+        return matched.select(*PLACE).union(shared.where("place IS NOT NULL").select("place.*"))
 
     def _merge_equal_levels(self) -> None:
         while len(self.levels) > 1 and self.levels[-2].n_rows <= 1.5 * self.levels[-1].n_rows:

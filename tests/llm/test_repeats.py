@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.llm.queries import repeated_passages
 from starcast.llm.repeats import remove_repeats
 from starcast.llm.suffix_index import SuffixIndex, anchored_suffixes
-from starcast.llm.tables import doc_key, read_table
+from starcast.llm.tables import read_table
 from tests.helpers import assert_rows, data_dir, physical_plan
 from tests.llm.helpers import documents, edited, prose
 
@@ -66,10 +66,10 @@ def test_levels_merge_geometrically_and_are_scanned_in_place(spark):
     index, level_counts = SuffixIndex(n_shards=4), []
     for batch in range(7):
         rows = [(batch, prose(3000, batch))] + [(99, prose(3000, 0)[5000:5400])] * (batch == 6)
-        texts = documents(spark, rows).select(doc_key().alias("doc"), F.col("text").cast("binary"))
+        texts = documents(spark, rows).select(F.col("doc_id").alias("doc"), F.col("text").cast("binary"))
         matched = index.add(anchored_suffixes(texts, 400))
         level_counts.append(len(index.levels))
     assert level_counts == [1, 2, 2, 3, 2, 3, 3]
-    assert {row.doc.doc_id for row in matched.collect()} == {0, 99}
+    assert {row.doc for row in matched.collect()} == {0, 99}
     plan = physical_plan(index.levels[0].table.join(index.levels[-1].table.hint("merge"), "prefix", "left_semi"))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
