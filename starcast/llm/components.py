@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import lookup, mark_hot_keys
-from starcast.workspace import materialize
+from starcast.workspace import Relay, materialize
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
@@ -40,11 +40,12 @@ def _stars(links: DataFrame) -> DataFrame:
     neighbour. Links never multiply, and a long chain takes few steps (Liu and Tarjan, "Simple Concurrent
     Connected Components Algorithms", 2022).
     """
+    stored = Relay(keep=1)
     while True:
         downward = links.where("node != other").selectExpr("greatest(node, other) child", "least(node, other) parent")
         edges = mark_hot_keys(downward, ["child", "parent"]).distinct()
         lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
-        step = materialize(lookup(lookup(edges, lowest, "child"), lowest.toDF("parent", "grandparent"), "parent"))
+        step = stored(lookup(lookup(edges, lowest, "child"), lowest.toDF("parent", "grandparent"), "parent"))
         if not step.where("parent != lowest OR grandparent IS NOT NULL").count():
             return step.select("child", "parent")
         links = step.selectExpr("if(parent = lowest, child, lowest) AS node", "coalesce(grandparent, parent) AS other")
