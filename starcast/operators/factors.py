@@ -50,13 +50,15 @@ class FactorModel:
         """Add ``prediction`` and ``source`` to every row: the model's ('als'), or else the fallback's."""
         return fallback.fill(self.score(pairs, keep_cold=True).withColumn("source", F.lit("als")))
 
-    def recommend(self, rated: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
-        """Each user's ``k`` best items outside their ``rated`` pairs; approximate with ``probes``."""
+    def recommend(
+        self, rated: DataFrame, k: int = 10, probes: int | None = None, decimals: int | None = None
+    ) -> DataFrame:
+        """Each user's ``k`` best items outside their ``rated`` pairs. ``Search`` explains the other arguments."""
         matches = top_matches(
             self.users.selectExpr("user_id AS query_id", "features AS vector"),
             self.items.selectExpr("item_id", "features AS vector"),
             rated.selectExpr("user_id AS query_id", "item_id"),
-            Search(self.rank, k, probes),
+            Search(self.rank, k, probes, decimals),
         )
         return matches.withColumnRenamed("query_id", "user_id")
 

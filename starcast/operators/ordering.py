@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.skew import lookup, top_k, with_hot_shares
 from starcast.workspace import materialize, measured
 
 
@@ -43,6 +44,22 @@ def number_positions(rows: DataFrame, by: Sequence[str], run: Sequence[str], nam
     return rows.join(counted, [*by, *run], "left").select(*kept, number.alias(name))
 
 
+def first_unbarred(
+    owners: DataFrame, items: DataFrame, order: Sequence[Column | str], barred: DataFrame, key: str, k: int
+) -> DataFrame:
+    """For each ``key`` of ``owners``, the first ``k`` of the ordered items outside its distinct ``barred`` pairs.
+
+    An owner looks only as far down the ranking as its barred items could push it.
+    """
+    n_barred = barred.groupBy(key).agg(F.expr("count(*) AS n_barred"))
+    needed = owners.join(n_barred, key, "left").selectExpr(
+        key, f"explode(sequence(0L, coalesce(n_barred, 0) + {k - 1})) AS position"
+    )
+    needed = with_hot_shares(needed, "position", {str(position): 1 / k for position in range(k)})
+    candidates = lookup(needed, number_rows(items, [], order, "position"), "position", "inner")
+    return top_k(candidates.join(barred, [key, "item_id"], "left_anti"), [key], ["position"], k).select(key, "item_id")
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],

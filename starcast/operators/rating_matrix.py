@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starcast.operators.baselines import Fallback, side_means
 from starcast.operators.pairing import Histories
-from starcast.operators.ratings import PAIR, latest_ratings
+from starcast.operators.ratings import PAIR, latest_ratings, transposed
 from starcast.operators.skew import TILE_ROWS, mark_hot_keys
 from starcast.session import run_concurrently
 from starcast.workspace import materialize
@@ -36,3 +36,10 @@ class RatingMatrix(Histories):
             train.sparkSession, lambda: materialize(latest.select(*PAIR, "rating", "n_rows")), measure
         )
         return cls(mark_hot_keys(cells), n_rows, most_rows, tile_rows, Fallback.from_means(means))
+
+    def transposed(self) -> "RatingMatrix":
+        """The matrix with users in the role of items, and items in that of users."""
+        most_raters = self.cells.groupBy("item_id").count().selectExpr("coalesce(max(count), 0)").first()[0]
+        users, items = self.fallback.user_means, self.fallback.item_means
+        fallback = Fallback(items.toDF(*users.columns), users.toDF(*items.columns))
+        return RatingMatrix(transposed(self.cells), self.n_cells, most_raters, self.tile_rows, fallback)

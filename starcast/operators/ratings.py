@@ -56,6 +56,11 @@ def candidate_pairs(test: DataFrame) -> DataFrame:
     return test.select(*PAIR)
 
 
+def transposed(df: DataFrame) -> DataFrame:
+    """The same rows with users in the role of items, and items in that of users."""
+    return df.toDF(*(OTHER_KEY.get(column, column) for column in df.columns))
+
+
 def by_side(df: DataFrame, *columns: str) -> DataFrame:
     """Two rows for each row, one under its user and one under its item: ``side``, ``id``, columns."""
     return df.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *columns)

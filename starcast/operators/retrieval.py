@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from starcast.functions.ball_search import Balls, best_items, group_into_balls, score_bounds, split_evenly
 from starcast.functions.matrices import to_matrix
 from starcast.functions.vectors import hashed_fraction
-from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup, mark_hot_keys, top_k, with_hot_shares
+from starcast.operators.ordering import first_unbarred, number_rows
+from starcast.operators.skew import lookup, mark_hot_keys, top_k
 from starcast.session import compute_partitions
 from starcast.workspace import materialize
 
@@ -132,14 +132,8 @@ def _drop_surplus_twins(catalog: DataFrame, barred: DataFrame, search: Search) -
 
 def _first_by_id(queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
     """Candidates for zero vectors. They tie on every item, so no bound prunes, but only the ids matter."""
-    n_barred = barred.groupBy("query_id").agg(F.expr("count(*) AS n_barred"))
-    needed = queries.join(n_barred, "query_id", "left").selectExpr(
-        "query_id", f"explode(sequence(0L, coalesce(n_barred, 0) + {search.k - 1})) AS position"
-    )
-    positions = number_rows(catalog.select("item_id"), [], ["item_id"], "position")
-    needed = with_hot_shares(needed, "position", {str(position): 1 / search.k for position in range(search.k)})
-    candidates = lookup(needed, positions, "position", "inner").join(barred, ["query_id", "item_id"], "left_anti")
-    return candidates.selectExpr("query_id", "item_id", "0D AS score")
+    firsts = first_unbarred(queries, catalog.select("item_id"), ["item_id"], barred, "query_id", search.k)
+    return firsts.withColumn("score", F.lit(0.0))
 
 
 def _search_regions(queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcast.plans import (
+    alternatives,
     baselines,
     evaluation,
     factorization,
@@ -32,6 +33,7 @@ _TOPICS = (
     item_cf,
     factorization,
     serving,
+    alternatives,
     predictions,
     evaluation,
     maintenance,

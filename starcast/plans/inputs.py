@@ -1,6 +1,7 @@
 """The inputs that queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.jobs.holdout import Predictor, run_holdout
 from starcast.operators.factors import FactorModel
@@ -51,8 +52,7 @@ def run_csv_job(spark: SparkSession, data_dir: str, predictor: Predictor, output
 
     train_path, test_path = map_concurrently(spark, export, ["train_ratings", "test_ratings"])
     run = run_holdout(spark, train_path, test_path, output or new_folder(spark, "holdout"), predictor)
-    predictions = run.scored.select(*PAIR, "prediction", "source").distinct()
-    lost = "raise_error(concat('the CSV job lost test line ', line_no))"
-    return lookup(held_out_ratings(spark, data_dir), predictions, PAIR).selectExpr(
-        *RATING_LINE, f"coalesce(prediction, {lost}) AS prediction", "source"
-    )
+    predictions = run.scored.drop("rating").distinct()
+    checked = F.expr("coalesce(prediction, raise_error(concat('the CSV job lost test line ', line_no)))")
+    aligned = lookup(held_out_ratings(spark, data_dir), predictions, PAIR).withColumn("prediction", checked)
+    return aligned.select(*RATING_LINE, *predictions.drop(*PAIR).columns)
