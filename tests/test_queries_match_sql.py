@@ -7,12 +7,20 @@ from tests.helpers import assert_matches_sql, data_dir, physical_plan
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
 
+def assert_scales(df):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in physical_plan(df)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, name):
+def test_on_the_sample_tables(spark, name, monkeypatch):
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    # Every intermediate table and output is written, so this sees the plans of all steps.
+    monkeypatch.setattr(frame_type, "write", property(lambda df: assert_scales(df) or writer(df)))
     result = QUERIES[name].run(spark, data_dir("sf0.001"))
     assert_matches_sql(result, QUERIES[name].sql, data_dir("sf0.001"))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+    assert_scales(result)
 
 
 @pytest.mark.parametrize("name", STATED)
