@@ -29,7 +29,8 @@ class Tree:
         """The leaf value of each row."""
         if self.low is None:
             return np.full(len(features), self.value)
-        return np.where(features[:, self.feature] <= self.limit, self.low.predict(features), self.high.predict(features))
+        is_low = features[:, self.feature] <= self.limit
+        return np.where(is_low, self.low.predict(features), self.high.predict(features))
 
     def sql(self, features: str) -> str:
         """The same for a SQL array of features."""
@@ -69,8 +70,9 @@ def _grow(features: np.ndarray, derivatives: np.ndarray, depth: int, learning_ra
         feature, limit = divmod(int(gains.argmax()), N_VALUES)
         if gains.max() > _MIN_GAIN:
             is_low = features[:, feature] <= limit
-            halves = (_grow(features[side], derivatives[:, side], depth - 1, learning_rate) for side in (is_low, ~is_low))
-            return Tree(0.0, feature, limit, *halves)
+            low = _grow(features[is_low], derivatives[:, is_low], depth - 1, learning_rate)
+            high = _grow(features[~is_low], derivatives[:, ~is_low], depth - 1, learning_rate)
+            return Tree(0.0, feature, limit, low, high)
     return Tree(float(learning_rate * totals[0] / (totals[1] + _L2_PENALTY)))
 
 

@@ -108,7 +108,8 @@ def _quantized_blocks(nodes: DataFrame, block_rows: int) -> DataFrame:
     def pack(rows: pa.RecordBatch) -> dict:
         codes, scales, errors = quantize(_vectors(rows))
         arrays = {"nodes": rows["node"].to_numpy(), "codes": codes.ravel(), "scales": scales, "errors": errors}
-        return {key: rows[key][:1] for key in keys} | {key: packed([0, len(part)], part) for key, part in arrays.items()}
+        block = {name: packed([0, len(values)], values) for name, values in arrays.items()}
+        return {key: rows[key][:1] for key in keys} | block
 
     keys = ["dimension", "n_blocks", "block"]
     sized = nodes.selectExpr("size(embedding) AS dimension", "node", "embedding")

@@ -76,7 +76,8 @@ class PiiModel:
     def _spans(self, text: str) -> str:
         margin = " + ".join(tree.sql("features") for tree in self.trees)
         probability = let(f"1 / (1 + exp(-({self.slope}D * ({margin}) + {self.intercept}D)))", features="c.features")
-        scored = f"transform({candidates(text)}, c -> struct(c.start, c.end, c.kind, c.certain, {probability} probability))"
+        span = f"struct(c.start, c.end, c.kind, c.certain, {probability} AS probability)"
+        scored = f"transform({candidates(text)}, c -> {span})"
         threshold = " ".join(f"WHEN '{kind}' THEN {value}D" for kind, value in self.thresholds.items())
         chosen = f"filter({scored}, s -> s.certain OR s.probability >= CASE s.kind {threshold} END)"
         keyed = f"transform({chosen}, s -> struct(s.start, -s.end, NOT s.certain, -s.probability, s AS span))"
@@ -106,7 +107,9 @@ def fit_pii_model(annotated: DataFrame, settings: PiiSettings = PiiSettings()) -
     labels, held_out, kinds, weights = np.array([row[1:] for row in rows], np.int64).reshape(-1, 4).T
 
     fit, held = held_out == 0, held_out == 1
-    trees = fit_trees(features[fit], labels[fit], weights[fit], settings.n_trees, settings.depth, settings.learning_rate)
+    trees = fit_trees(
+        features[fit], labels[fit], weights[fit], settings.n_trees, settings.depth, settings.learning_rate
+    )
     margins = sum(tree.predict(features) for tree in trees)
     slope, intercept = platt_scaling(margins[held], labels[held], weights[held])
     probabilities, costs = sigmoid(slope * margins + intercept), weights * np.where(labels, settings.miss_cost, 1.0)

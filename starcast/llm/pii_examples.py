@@ -1,6 +1,6 @@
 """Annotated sentences for teams that have none: made-up personal data, and harmless values that look like it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.tables import literal_table
@@ -51,11 +51,11 @@ def made_up_examples(spark: SparkSession, n_variants: int = 30) -> DataFrame:
     drafts = drafts.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(n_variants))))
     choices = F.create_map(*(F.lit(part) for entry in _WILDCARDS.items() for part in entry))
 
-    def pick(options, salt):
+    def pick(options: Column, salt: Column) -> Column:
         return F.get(options, F.pmod(F.hash("shape", "opening", "variant", salt), F.size(options)))
 
     signs = F.regexp_extract_all("shape", F.lit("."), 0)
     value = F.array_join(F.transform(signs, lambda sign, place: F.coalesce(pick(choices[sign], place), sign)), "")
     filled = drafts.withColumns({"value": value, "ending": pick(F.lit(_ENDINGS), F.lit(-1))})
-    span = "struct(kind, length(opening) AS start, length(opening) + length(value) AS end)"
-    return filled.selectExpr("concat(opening, value, ending) AS text", f"if(kind IS NULL, array(), array({span})) spans")
+    spans = "array(struct(kind, length(opening) AS start, length(opening) + length(value) AS end))"
+    return filled.selectExpr("concat(opening, value, ending) AS text", f"nvl2(kind, {spans}, array()) AS spans")

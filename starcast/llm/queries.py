@@ -92,13 +92,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, counts and a digest of the personal data that a format check proves, and all spans."""
 
     def listed(spans: str) -> str:
-        ordered = f"sort_array(transform({spans}, s -> struct(s.start, array_position(array{KINDS}, s.kind), s.kind, s.end)))"
+        entry = f"struct(s.start, array_position(array{KINDS}, s.kind), s.kind, s.end)"
+        ordered = f"sort_array(transform({spans}, s -> {entry}))"
         return f"array_join(transform({ordered}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    found = fit_pii_model(made_up_examples(spark)).find(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = fit_pii_model(made_up_examples(spark)).find(read_table(spark, data_dir, "documents"))
+    checkable = ("email", "ip", "card", "phone")
     return found.withColumn("base", F.filter("pii", lambda span: span["certain"])).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone")),
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in checkable),
         f"sha2({listed('base')}, 256) AS base_sha256",
         f"{listed('pii')} AS spans",
     )

@@ -30,7 +30,7 @@ _BUNDLES_AT_ONCE = 1 << 14
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
+    """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_length`` bytes that also starts anywhere else,
     in any document or the same one. All occurrences go, so ``kept`` need not be valid UTF-8. A null text is

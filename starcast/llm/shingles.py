@@ -80,7 +80,8 @@ def elect_regions(texts: DataFrame, nodes: DataFrame, size: int, similarity: Fra
     hot = _hot_shingles(owned, size)
     schema = "bucket bigint, owners binary, runs binary, marks binary"
     buckets = owned.mapInArrow(partial(_bucketed, size, n_buckets, hot), schema)
-    tallies = map_groups(buckets, ["bucket"], [], partial(_tally, hot), "owner bigint, tier int, pivot bigint, n bigint")
+    schema = "owner bigint, tier int, pivot bigint, n bigint"
+    tallies = map_groups(buckets, ["bucket"], [], partial(_tally, hot), schema)
     classes = tallies.repartition("owner").groupBy("owner", "tier", "pivot").agg(F.sum("n").alias("n"))
 
     # Counted from the common end, so the shingles that no other text has need not be listed.

@@ -125,7 +125,8 @@ def conforms(value: Any, schema: Schema) -> bool:
 
     if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
         return False
-    if not any(value == one and isinstance(value, bool) == isinstance(one, bool) for one in schema.get("enum", [value])):
+    options = schema.get("enum", [value])
+    if not any(value == option and isinstance(value, bool) == isinstance(option, bool) for option in options):
         return False
     match value:
         case dict():

@@ -87,7 +87,9 @@ def _split(members: DataFrame, similarity: Fraction, depth: int) -> DataFrame:
     schema = members.selectExpr("region", *_MEMBER, "0L AS cell", "true AS is_home").schema
     placed = materialize(map_groups(blocks, ["region", "block"], order, partial(_place_block, similarity), schema))
 
-    cells = placed.groupBy("region", "cell").agg(F.expr("sum(weight) AS w"), F.expr("sum(weight * int(is_home)) AS own"))
+    cells = placed.groupBy("region", "cell").agg(
+        F.expr("sum(weight) AS w"), F.expr("sum(weight) FILTER (WHERE is_home) AS own")
+    )
     parents = cells.groupBy("region").agg(
         F.expr("sum(own) AS parent_weight"), F.expr("sum(pow(w, 2)) <= pow(sum(own), 2) AS pays")
     )
@@ -145,11 +147,12 @@ class _Sets:
 
 def _place_block(similarity: Fraction, block: pa.RecordBatch) -> dict:
     """Send a block's sets to their cells. One that links with a pivot joins the group of the first such pivot."""
-    sets, n_pivots, groups = _Sets(block["shingles"], similarity), block["is_pivot"].true_count, block["group"].to_numpy()
+    sets, n_pivots = _Sets(block["shingles"], similarity), block["is_pivot"].true_count
     distances, linked = sets.compare(np.arange(len(block)), np.arange(n_pivots))
     homes, belongs = sets.cells(distances, distances[:n_pivots])
     belongs[:n_pivots] = False
     rows, cells = np.nonzero(belongs)
+    groups = block["group"].to_numpy()
     groups = np.where(linked.any(axis=1), groups[linked.argmax(axis=1)], groups)
     copies = {name: block[name].take(rows) for name in ["region", *_MEMBER]}
     return copies | {"group": groups[rows], "cell": cells, "is_home": cells == homes[rows]}

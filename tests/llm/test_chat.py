@@ -39,7 +39,8 @@ def formatted(spark, rows, **options) -> list:
 
 def test_a_transcript_is_canonical_json(spark):
     written = '<tool_call>{"name": "add", "id": "a", "arguments": "{\\"terms\\": [1.0, 2], \\"mode\\": 1}"}</tool_call>'
-    (row,) = formatted(spark, [(1, 2, *result("a", "3")), (1, 1, "assistant", f"Sure.\n{written}"), (1, 0, "user", 'é"')])
+    messages = [(1, 2, *result("a", "3")), (1, 1, "assistant", f"Sure.\n{written}"), (1, 0, "user", 'é"')]
+    (row,) = formatted(spark, messages)
     assert row.transcript == (
         '{"messages":[{"content":"é\\"","role":"user"},{"content":"Sure.","role":"assistant","tool_calls":'
         '[{"arguments":{"mode":1,"terms":[1,2]},"depends_on":[],"id":"a","name":"add"}]},'

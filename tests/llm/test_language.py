@@ -54,7 +54,7 @@ def test_odd_rows(spark, vocabulary):
     model = fit_language_model(with_clashes(frame(spark, taught * 2 + ignored, "lang string, text string")), vocabulary)
     assert model.languages == ("de", "en", "twin")
     late_german = "the mat " * 1000 + "die Katze " * 100_000
-    texts = [None, "", "12 + 3!", "́", "the cat", "the cat", late_german, "schön" * 20_000]
+    texts = [None, "", "12 + 3!", "\u0301", "the cat", "the cat", late_german, "schön" * 20_000]
     rows = model.predict(documents(spark, [(None, text) for text in texts])).collect()
     expected = ["und"] * 4 + ["en", "en", "de", "de"]
     assert sorted((row.text or "", row.lang_pred) for row in rows) == sorted(zip([t or "" for t in texts], expected))

@@ -45,7 +45,7 @@ def test_odd_rows_match_brute_force(spark, spread_out, tmp_path):
         "cc",
         "CC-BY",
         "cc by cc by cc cc by",
-        "MIT\n\tLicense; mit licenses; émit license; mit_license; MİT license; mit license",
+        "MIT\n\tLicense; mit licenses; émit license; mit_license; MİT license; mit\u00a0license",
         "gnu general public gnu general public license general public license",
         "GNU General Public x License, GNU Lesser General Public License",
         f"apache license {prose(100_000, 0)} Apache License",
@@ -59,7 +59,8 @@ def test_odd_rows_match_brute_force(spark, spread_out, tmp_path):
 def test_reworded_notices_are_found_across_neighbouring_diagonals(spark):
     notice = {template.label: template.text for template in NOTICES}
     reworded = notice["mit"].replace("hereby ", "").replace("any person", "any natural or legal person")
-    texts = [f"{prose(10, 1)} {reworded} {prose(10, 2)}", notice["bsd"][:60], notice["lgpl"], notice["isc"] + ". " + notice["isc"]]
+    twice = notice["isc"] + ". " + notice["isc"]
+    texts = [f"{prose(10, 1)} {reworded} {prose(10, 2)}", notice["bsd"][:60], notice["lgpl"], twice]
     rows = scan_licenses(documents(spark, enumerate(texts)), NOTICES).orderBy("doc_id").collect()
     assert [[span.label for span in row.spans] for row in rows] == [["mit"], [], ["lgpl"], ["isc", "isc"]]
     assert 0.75 < rows[0].spans[0].similarity < 1 and rows[0].spans[0].first_word >= 10

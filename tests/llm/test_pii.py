@@ -53,7 +53,8 @@ def test_sample_and_odd_rows_match_plain_regular_expressions(spark, tmp_path):
     bits = ["a", "@", ".", "-", "_", "+", " ", "1", "00", "255", "256", "(", "é", "🙂", "\n", "4111", "x@y.z", "1.2."]
     scrambled = ["".join(generator.choices(bits, k=60)) for _ in range(300)]
     numeric = ["".join(generator.choices("0123456789" * 2 + "+. -x", k=80)) for _ in range(300)]
-    odd = [None, "", "a@b.c_d@e.f", "🙂 000001.2.3.4.5.6.7.8", "+4111 1111 1117", "1 " * 20_000, "a@" + "b." * 20_000 + "c"]
+    odd = [None, "", "a@b.c_d@e.f", "🙂 000001.2.3.4.5.6.7.8", "+4111 1111 1117"]
+    odd += ["1 " * 20_000, "a@" + "b." * 20_000 + "c"]
     sample = [row.text for row in read_table(spark, data_dir("sf0.001"), "documents").collect()]
     rows = [*enumerate(odd + scrambled + numeric + sample), (None, "x@y.z"), (None, "x@y.z")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from starcast.llm.__main__ import main
 from starcast.llm.stages import DOCUMENT_COLUMNS
 from starcast.llm.tables import SCHEMAS
 from tests.helpers import assert_rows, frame
@@ -37,3 +38,10 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, voca
 def test_a_corpus_without_any_text(spark, tmp_path, texts):
     write_corpus(spark, tmp_path, texts, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect() == texts
+
+
+def test_a_query_from_the_command_line(spark, tmp_path, capsys):
+    write_corpus(spark, tmp_path, [(1, "Released under the MIT License.")], [], [])
+    main(["document_licenses", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert "base_labels" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out").select("doc_id", "labels").collect() == [(1, "mit")]

@@ -46,7 +46,8 @@ def test_odd_rows_and_passages_at_the_limit(spark, spread_out):
     periodic = ["a" * 400, "b" * 401, "é" * 3000, "xyz" * 134, "uvw" * 135]
     across_stretches = [long_text, long_text[261_900:262_500], long_text[-400:]]
     texts = [None, "", "short", "short", *passages, *shared_by_many, *near_copies, *periodic, *across_stretches]
-    rows = [*enumerate(texts), *[(None, prose(90, 4)), (None, prose(90, 5)), (0, prose(90, 6))], *[(7, prose(90, 7))] * 2]
+    odd_ids = [(None, prose(90, 4)), (None, prose(90, 5)), (0, prose(90, 6)), (7, prose(90, 7)), (7, prose(90, 7))]
+    rows = [*enumerate(texts), *odd_ids]
     assert_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 400))
 
 

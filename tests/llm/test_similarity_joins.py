@@ -77,7 +77,7 @@ def test_odd_documents(spark):
         ((4, "Two  WORDS"), (1, 4, True)),
         ((5, "two\x0bwords\r\n"), (1, 4, False)),
         ((None, "two words"), (1, 4, False)),
-        ((6, "two words"), (1, 6, True)),
+        ((6, "two\u00a0words"), (1, 6, True)),
         ((7, "É"), (1, 7, True)),
         ((8, "é"), (1, 8, True)),
         ((8, "é"), (1, 8, True)),

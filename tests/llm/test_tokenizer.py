@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " ",
     "  two  spaces   and more" + " " * 70,
     "tabs\tand\nlines\r\n",
-    "\x00\x7f﻿�",
+    "\x00\x7f\ufeff\ufffd",
     "<s></s><unk><0x41>",
     "naïve façade, Straße, русский язык, 日本語のテキスト, 🙂🧪𐍈",
     "=" * 301 + "a" * 1000 + "ab" * 500,
@@ -65,7 +65,8 @@ def test_nulls_repeats_and_empty_tables(spark, vocabulary):
     docs = documents(spark, [(None, None), (1, "hello"), (1, "hello")])
     rows = decode_pieces(encode_pieces(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     hello = vocabulary.processor.encode("hello")
-    assert [(r.token_ids, r.n_tokens, r.decoded) for r in rows] == [(None, 0, None), *[(hello, len(hello), "hello")] * 2]
+    expected = [(None, 0, None), *[(hello, len(hello), "hello")] * 2]
+    assert [(row.token_ids, row.n_tokens, row.decoded) for row in rows] == expected
     assert {row.words for row in rows} == {"clash"}
     assert encode_pieces(documents(spark, []), vocabulary).collect() == []
 
@@ -73,4 +74,4 @@ def test_nulls_repeats_and_empty_tables(spark, vocabulary):
 def test_ids_that_stand_for_no_text_decode_to_a_mark_or_nothing(spark, vocabulary):
     lists = [[1, 2], [0], [-1, 10**6, None], [vocabulary.byte_ids[0xFF]]]
     rows = decode_pieces(frame(spark, enumerate(lists), "n int, token_ids array<int>"), vocabulary).orderBy("n")
-    assert [row.decoded for row in rows.collect()] == ["", "�", "�" * 3, "�"]
+    assert [row.decoded for row in rows.collect()] == ["", "\ufffd", "\ufffd" * 3, "\ufffd"]
