@@ -72,7 +72,8 @@ scores AS (
     SELECT 'popular' AS method, user_id, item_id, score
     FROM users, (SELECT item_id, count(*)::DOUBLE AS score FROM cells GROUP BY item_id)
     UNION ALL
-    SELECT 'factors', user_id, item_id, {dot_product("u", "v")} FROM users JOIN user_vectors USING (user_id), item_vectors
+    SELECT 'factors', user_id, item_id, {dot_product("u", "v")}
+    FROM users JOIN user_vectors USING (user_id), item_vectors
     UNION ALL
     SELECT 'neighbors', user_id, neighbor_id, sum(pearson * rating)
     FROM users JOIN cells USING (user_id) JOIN top_neighbors USING (item_id) GROUP BY user_id, neighbor_id),

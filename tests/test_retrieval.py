@@ -76,8 +76,8 @@ def test_approximate_work_grows_far_more_slowly_than_the_catalog():
         groups, balls = group_into_balls(items)
         is_probed = np.isfinite(score_bounds(queries, balls, APPROXIMATE_PROBES))
         most_scored.append((is_probed @ [len(members) for members in groups]).max())
-        floors = np.full(len(queries), -np.inf)
-        _, scores = best_items(queries, items, (groups, balls), 10, (nothing, nothing), floors, probes=APPROXIMATE_PROBES)
+        barred, floors = (nothing, nothing), np.full(len(queries), -np.inf)
+        _, scores = best_items(queries, items, (groups, balls), 10, barred, floors, probes=APPROXIMATE_PROBES)
         assert np.mean(scores >= np.partition(queries @ items.T, -10)[:, [-10]] - 1e-9) >= 0.9
     assert most_scored[1] <= 8 * most_scored[0]
 
