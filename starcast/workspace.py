@@ -4,6 +4,8 @@ Everything that is used twice, or that must not change when a task is retried, i
 so a job survives the loss of any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections import deque
@@ -22,13 +24,17 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder that all executors can reach. Only a local session may leave it unset."""
+    """This application's folder that all executors can reach.
+
+    Only a local session may leave the setting unset. It gets a temporary folder for the life of the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="starcast-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         # Spark ML cuts the lineage of its own iterations there.
         context.setCheckpointDir(root)
