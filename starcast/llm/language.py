@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import row_blocks, text_blocks
 from starcast.llm.lattice import Lattice, PieceAutomaton, PieceTrie
 from starcast.llm.pieces import PieceVocabulary
-from starcast.llm.tables import text_or_empty
+from starcast.llm.tables import bound_text_batches, text_or_empty
 from starcast.llm.words import Words
 from starcast.session import compute_partitions
 from starcast.workspace import materialize, scratch_scope
@@ -56,6 +56,7 @@ class LanguageModel:
 
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        bound_text_batches(docs.sparkSession)
         verdict = judged(text_or_empty())
         return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
@@ -78,6 +79,7 @@ def fit_language_model(docs: DataFrame, vocabulary: PieceVocabulary, iterations:
     by languages, leaves the executors.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     pieces = [piece for piece in vocabulary.ids if piece == piece.lower()]
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     with scratch_scope(spark):

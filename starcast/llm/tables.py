@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from starcast.llm.arrays import sorted_groups
+from starcast.llm.arrays import BLOCK_BYTES, sorted_groups
 from starcast.session import compute_partitions, session_settings
 from starcast.workspace import new_folder, scratch_scope, write_table
 
@@ -25,6 +25,8 @@ Schema = StructType | str
 
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _STEP_SETTINGS = {
     # A step ends in a written table, after which nothing reads its shuffle files.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -46,6 +48,16 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python about a block at a time, unless the session has a limit of its own.
+
+    By default a batch holds up to 64 MB, and each task keeps several copies of it outside the heap. The setting
+    stays, because an operator's result is computed only after the operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES * 7 // 8)
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -79,6 +91,7 @@ def map_groups(
 
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the table that ``steps`` returns, and free the tables and shuffle files that it made on the way."""
+    bound_text_batches(spark)
     path = new_folder(spark, "result")
     with scratch_scope(spark), session_settings(spark, _STEP_SETTINGS):
         return write_table(steps(), path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, text_blocks
 from starcast.llm.lattice import NO_PIECE, Lattice, PieceAutomaton, PieceTrie
 from starcast.llm.pieces import PieceVocabulary
+from starcast.llm.tables import bound_text_batches
 
 # Few words are longer than this, so they are searched one by one and not in step.
 _LONGEST_IN_STEP = 64
@@ -38,6 +39,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     fallback. An empty text has no ids; a null text has null ids and 0 tokens. Every row is encoded by itself,
     whatever its other columns hold, and columns with the two names are replaced.
     """
+    bound_text_batches(docs.sparkSession)
     trie = PieceTrie.of(list(vocabulary.ids))
 
     @F.arrow_udf("array<int>")
@@ -55,6 +57,7 @@ def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     Null ids give null. Control pieces give nothing. Ids that are null, unknown or out of range, and bytes that
     are not UTF-8, give U+FFFD. As in every SentencePiece model, U+2581 stands for a space and comes back as one.
     """
+    bound_text_batches(rows.sparkSession)
     surfaces = _surfaces(vocabulary)
     unknown = vocabulary.processor.unk_id()
     added_prefix = vocabulary.normalize("a")[:-1]

@@ -28,7 +28,7 @@ from starcast.llm.arrays import (
     run_offsets,
     text_blocks,
 )
-from starcast.llm.tables import text_or_empty
+from starcast.llm.tables import bound_text_batches, text_or_empty
 from starcast.llm.words import Words
 from starcast.session import compute_partitions
 from starcast.workspace import materialize, scratch_scope
@@ -88,6 +88,7 @@ class ToxicityModel:
                 margin = words.totals(of_words) / _bag_sizes(words) + self.biases[1] - self.biases[0]
                 yield pa.array(np.exp(-np.logaddexp(0, -margin)))
 
+        bound_text_batches(docs.sparkSession)
         return docs.withColumn("score", scored(text_or_empty()))
 
 
@@ -100,6 +101,7 @@ def fit_toxicity_model(
     examples of both classes, every text gets the same score: near 0 unless all examples are toxic.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     marked = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = marked.distinct().orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "toxic").limit(settings.max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
