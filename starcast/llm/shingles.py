@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import MULTIPLIER, offsets_of, owners_of, packed, ranges, row_blocks, run_offsets, unpacked
 from starcast.llm.tables import map_groups
 from starcast.llm.words import Words
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import compute_partitions
+from starcast.workspace import materialize
 
 _BUCKET_SHINGLES = 2_000_000
 
-# Shingles that would swell their bucket are spotted in a sample, and spread over all buckets.
+# Shingles that would swell their bucket are spotted in a sample, and go to a bucket of their document instead.
 # Any order of the shingles gives the same links, so the sample never affects the result.
 _SAMPLE_SHARE = 1 / 128
 _HOT_IN_SAMPLE = 8
@@ -94,7 +96,10 @@ def elect_regions(texts: DataFrame, nodes: DataFrame, size: int, similarity: Fra
         F.expr("sum(n * tier) / max(n_all) AS centrality"),
     )
     doc = "struct(first_id AS doc_id, owner AS text_hash) AS doc"
-    return elected.where("size(regions) > 0").selectExpr(doc, "node", "regions", "centrality")
+    members = materialize(elected.selectExpr(doc, "node", "centrality", "explode(regions) AS region"))
+    shared = members.groupBy("region").count().where("count > 1")
+    accompanied = lookup(mark_hot_keys(members, ["region"]), shared, "region", "left_semi")
+    return accompanied.groupBy("doc", "node", "centrality").agg(F.collect_list("region").alias("regions"))
 
 
 def _hot_shingles(owned: DataFrame, size: int) -> _HotShingles:
@@ -118,7 +123,7 @@ def _bucketed(
         offsets, shingles = shingle_sets(block["text"], size)
         rows, marks, buckets = owners_of(offsets), shingles.astype(np.int32), shingles >> 32
         salted, _ = hot.find(marks)
-        buckets[salted] += block["salt"].to_numpy()[rows[salted]]
+        buckets[salted] = block["salt"].to_numpy()[rows[salted]]
         buckets = (buckets % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         buckets, rows = buckets[order], rows[order]
