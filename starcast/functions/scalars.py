@@ -9,7 +9,7 @@ MICROS_PER_DAY = 86_400_000_000
 ID_HASH_START = 7
 
 # The longest id whose hash is written out term by term.
-_WRITTEN_OUT = 24
+_WRITTEN_OUT = 27
 
 
 def is_finite(column: str) -> Column:
@@ -41,18 +41,18 @@ def utc_date(instant: str) -> Column:
 def id_hash(column: str) -> Column:
     """The signed 32-bit polynomial hash of an id, or null for a null id.
 
-    Folding over the code units is slow, so the polynomial of a short ASCII id is written out. Dividing it by
-    31 to the power of the length gives each position a fixed factor, since 31 has an inverse modulo 2^32.
+    Folding over the code units is slow, so the polynomial of a short ASCII id is written out instead, over its
+    bytes read as a few whole numbers.
     """
 
-    def signed(number: str) -> str:
-        return f"(pmod({number} + {2**31}, {2**32}) - {2**31})"
+    def byte_from_the_end(place: int) -> str:
+        digits = f"substr(hex(concat(chr({ID_HASH_START}), {column})), {-14 * (place // 7 + 1)}, 14)"
+        return f"(shiftright(coalesce(bigint(conv({digits}, 16, 10)), 0), {8 * (place % 7)}) & 255)"
 
-    places = range(1, _WRITTEN_OUT + 1)
-    terms = " + ".join(f"ascii(substr({column}, {place}, 1)) * {pow(31, -place, 2**32)}L" for place in places)
-    powers = ", ".join(signed(f"{pow(31, length, 2**32)}L") for length in (0, *places))
-    written_out = f"{signed(f'{ID_HASH_START} + {terms}')} * array({powers})[length({column})]"
+    terms = (f"{byte_from_the_end(place)} * {pow(31, place, 2**32)}L" for place in range(_WRITTEN_OUT + 1))
     units = f"regexp_extract_all(hex(encode({column}, 'UTF-16BE')), '....', 0)"
     folded = f"aggregate({units}, {ID_HASH_START}L, (h, unit) -> (h * 31 + bigint(conv(unit, 16, 10))) % {2**32})"
     is_short = f"octet_length({column}) = least(length({column}), {_WRITTEN_OUT})"
-    return F.expr(f"int({signed(f'if({is_short}, {written_out}, {folded})')})")
+    # Outside a branch, Spark computes each of the numbers once for all its terms.
+    unsigned = f"({' + '.join(terms)}) * int({is_short}) + if({is_short}, 0, {folded})"
+    return F.expr(f"int(({unsigned} + {2**31}) % {2**32} - {2**31})")
