@@ -4,8 +4,8 @@ A text is the mean of the vectors of all character n-grams of its words, and a l
 mean. Vectors and softmax are trained together. A misspelling that training never saw still shares most of its
 n-grams, and so their vectors, with the word that it disguises.
 
-Only n-grams whose frequency differs between the classes get a vector; all others count as zero. Otherwise
-their noise would drown a single insult in a long text.
+Only n-grams that are much more frequent in toxic texts get a vector; all others count as zero. Otherwise
+their noise would drown a single insult in a long text, and harmless words could be learned as its excuse.
 """
 
 from collections.abc import Iterator
@@ -47,12 +47,14 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the labelled rows used, which are drawn by a hash of their id. ``max_entries`` bounds
     the (example, n-gram) pairs that training holds in memory: the n-grams that separate the classes best get a
-    vector, up to ``n_subwords`` of them and as far as that bound allows.
+    vector, up to ``n_subwords`` of them and as far as that bound allows. To qualify, an n-gram must be over
+    ``min_lift`` times as frequent in toxic texts as in clean ones.
     """
 
     max_examples: int = 40_000
     max_entries: int = 4_000_000
     n_subwords: int = 2048
+    min_lift: float = 3.0
     dimensions: int = 8
     steps: int = 2000
     learning_rate: float = 0.05
@@ -133,7 +135,7 @@ def _bag_sizes(words: Words) -> np.ndarray:
 
 
 def _telling_subwords(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose frequency differs most between the classes, with their log-likelihood ratios."""
+    """The buckets that speak most clearly for toxicity, with their log-likelihood ratios."""
     partial = examples.mapInArrow(_class_counts, "bucket bigint, clean double, toxic double")
     counts = materialize(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -144,7 +146,8 @@ def _telling_subwords(examples: DataFrame, settings: ToxicitySettings) -> tuple[
         expected = (F.col("clean") + F.col("toxic")) * (total / (n_clean + n_toxic))
         return F.coalesce(F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
-    rated = counts.withColumn("evidence", surprise("clean", n_clean) + surprise("toxic", n_toxic)).where("evidence > 0")
+    lifted = counts.where(F.col("toxic") / n_toxic > settings.min_lift * F.col("clean") / n_clean)
+    rated = lifted.withColumn("evidence", surprise("clean", n_clean) + surprise("toxic", n_toxic)).where("evidence > 0")
     best = rated.orderBy(F.desc("evidence"), "bucket").limit(settings.n_subwords).collect()
     best = best[: np.searchsorted(np.cumsum([row.clean + row.toxic for row in best]), settings.max_entries, "right")]
     return np.array([row.bucket for row in best], np.int64), np.array([row.evidence for row in best])

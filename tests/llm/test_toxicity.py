@@ -36,6 +36,14 @@ def test_unseen_misspellings_share_subwords(spark, model):
     assert min(scores[:-1]) >= REJECT_AT > scores[-1]
 
 
+def test_words_of_clean_texts_do_not_excuse_an_insult(spark):
+    # The insult is made up for the test.
+    rows = [(i, prose(30, i) + (" kindest regards" if i % 5 else " grobnuckle")) for i in range(300)]
+    labels = frame(spark, [(i, int(i % 5 == 0)) for i in range(300)], LABELS)
+    polite = documents(spark, [(0, "grobnuckle" + " kindest regards" * 10)])
+    assert fit_toxicity_model(documents(spark, rows), labels).score(polite).first().score >= REJECT_AT
+
+
 def test_odd_rows(spark, model):
     toxic_at_the_end = prose(50_000, 901) + " grobnuckle" * 5000
     rows = [(None, None), (1, ""), (2, "?!"), (3, "x" * 100_000), (4, toxic_at_the_end), (4, toxic_at_the_end)]
