@@ -6,6 +6,9 @@ joined, and the window around each hit is then compared word by word.
 
 Nearly all seeds of a corpus match nothing. A bitmap of the benchmark's seeds, of fixed size, drops them in the
 scan, so the join sees little more than the true hits, and no text is shuffled.
+
+A stock phrase in many items would pair each of them with every document that uses it. Around such a crowded
+seed, windows are joined by masks as heavy as an overlap itself, so that only true overlaps meet.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import MULTIPLIER, list_array, offsets_of, ranges, row_blocks
 from starcast.llm.tables import DOC_KEY_TYPE, doc_key, run_steps, text_or_empty
 from starcast.llm.words import Words
-from starcast.operators.skew import lookup, mark_hot_keys
+from starcast.operators.skew import lookup, mark_hot_keys, tiled_join
 from starcast.workspace import materialize
 
 # The bitmap has 2^20 slots of 64 bits (8 MB), and a seed sets three bits of one slot.
@@ -29,6 +32,9 @@ _BIT_SHIFTS = (40, 46, 52)
 
 _HITS_AT_ONCE = 1 << 16
 
+# A seed that lies in more windows than this is crowded. The limit affects only the plan, never the result.
+_CROWDED_WINDOWS = 256
+
 
 @dataclass(frozen=True)
 class SeedSettings:
@@ -43,6 +49,8 @@ class SeedSettings:
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
 
     def __post_init__(self) -> None:
+        if self.window > 63:
+            raise ValueError("a window has at most 63 words")
         if not all(mask.startswith("1") and mask.endswith("1") and len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask starts and ends with 1, and is no longer than the window")
         placements = [
@@ -54,6 +62,11 @@ class SeedSettings:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks would miss substitutions at {replaced}")
 
+    @property
+    def n_equal(self) -> int:
+        """How many words of a whole window must agree."""
+        return self.window - self.substitutions
+
     @property
     def lead(self) -> int:
         """How many words before a seed its window can start."""
@@ -66,23 +79,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSett
     Words are lower-cased runs of letters and digits, counted from 0. A window that several items share is
     credited to the smallest ``item_id``. Null and empty texts, on either side, overlap with nothing.
     """
-
-    def steps() -> DataFrame:
-        seeds = materialize(_item_seeds(benchmark, settings))
-        hits = mark_hot_keys(materialize(_document_seeds(docs, _bitmap(seeds), settings)), ["seed"])
-        aligned = f"slice(context, {settings.lead} - shift + 1, size(words))"
-        compared = lookup(hits, seeds, "seed", "inner").selectExpr(
-            "doc",
-            "item_id",
-            "position - shift AS first_word",
-            "size(words) AS n_words",
-            f"size(array_remove(zip_with({aligned}, words, (a, b) -> a = b), true)) AS n_replaced",
-            f"NOT array_contains({aligned}, 0L) AS is_inside",
-        )
-        n_equal = f"least(n_words, {settings.window - settings.substitutions})"
-        return compared.where(f"is_inside AND n_words - n_replaced >= {n_equal}").drop("is_inside").distinct()
-
-    return run_steps(docs.sparkSession, steps)
+    return run_steps(docs.sparkSession, lambda: _overlaps(docs, benchmark, settings, every_item=True).distinct())
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()) -> DataFrame:
@@ -106,10 +103,47 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, settings: SeedSe
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()) -> DataFrame:
     """The rows, unchanged and with all their columns, whose text has no overlap with the benchmark."""
-    leaked = materialize(benchmark_overlaps(docs, benchmark, settings).select("doc").distinct())
+    leaked = run_steps(
+        docs.sparkSession, lambda: _overlaps(docs, benchmark, settings, every_item=False).select("doc").distinct()
+    )
     return docs.join(leaked, doc_key() == leaked["doc"], "left_anti")
 
 
+def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings, every_item: bool) -> DataFrame:
+    """All verified windows, with repeats. Without ``every_item``, each comes with only some of its items."""
+    seeds = materialize(_item_seeds(benchmark, settings).withColumn("n_words", F.size("words")))
+    hits = mark_hot_keys(materialize(_document_seeds(docs, _bitmap(seeds), settings)), ["seed"])
+    shapes = seeds.groupBy("seed").agg(F.expr("count(*) AS n"), F.expr("collect_set(struct(shift, n_words)) AS shapes"))
+    crowded = materialize(shapes.where(f"n > {_CROWDED_WINDOWS}"))
+    found = f"slice(context, {settings.lead} - shift + 1, n_words) AS found"
+    window = ["doc", "position - shift AS first_word", "n_words", found]
+    pairs = lookup(hits, lookup(seeds, crowded, "seed", "left_anti"), "seed", "inner")
+    pairs = pairs.selectExpr(*window, "item_id", "words")
+    if not crowded.isEmpty():
+        around = lookup(hits, crowded, "seed", "inner").select("*", F.inline("shapes")).selectExpr(*window).distinct()
+        in_items = lookup(seeds, crowded, "seed", "left_semi").select("item_id", "words").distinct()
+        in_items = _with_full_seeds(in_items, "words", settings)
+        if not every_item:
+            in_items = in_items.groupBy("seed").agg(F.expr("min(struct(item_id, words)) one")).select("seed", "one.*")
+        in_docs = _with_full_seeds(around, "found", settings)
+        pairs = pairs.unionByName(tiled_join(in_docs, in_items, "seed").drop("seed"))
+    n_replaced = "size(array_remove(zip_with(found, words, (a, b) -> a = b), true)) AS n_replaced"
+    inside = pairs.where("NOT array_contains(found, 0L)")
+    compared = inside.selectExpr("doc", "item_id", "first_word", "n_words", n_replaced)
+    return compared.where(f"n_words - n_replaced >= least(n_words, {settings.n_equal})")
+
+
+def _with_full_seeds(windows: DataFrame, words: str, settings: SeedSettings) -> DataFrame:
+    """One row per choice of the words that an overlap may replace, with a ``seed`` of all the others."""
+    choices = [
+        [sum(1 << place for place in places) for places in combinations(range(n), max(n - settings.n_equal, 0))]
+        for n in range(settings.window + 1)
+    ]
+    masked = windows.withColumn("ignored", F.explode(F.lit(choices)[F.size(words)]))
+    seed = f"xxhash64(ignored, filter({words}, (word, place) -> getbit(bigint(ignored), place) = 0)) AS seed"
+    return masked.selectExpr(*windows.columns, seed)
+
+
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """The seed of a mask at every position where it fits."""
     n_seeds = len(hashes) - len(mask) + 1

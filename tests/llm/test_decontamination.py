@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from starcast.llm import decontamination
 from starcast.llm.decontamination import SeedSettings, benchmark_overlaps, contamination_report, decontaminate
 from starcast.llm.queries import benchmark_contamination
 from starcast.llm.tables import read_table
@@ -12,6 +13,11 @@ from tests.helpers import assert_rows, data_dir, frame
 from tests.llm.helpers import documents, edited, prose, with_clashes
 
 
+@pytest.fixture(params=[256, 0], ids=["rare seeds", "crowded seeds"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "_CROWDED_WINDOWS", request.param)
+
+
 def items(spark, rows):
     return with_clashes(frame(spark, rows, "item_id bigint, text string"))
 
@@ -36,7 +42,7 @@ def test_sample_documents_match_a_comparison_of_all_windows(spark):
     assert_rows(benchmark_contamination(spark, folder), expected)
 
 
-def test_any_two_substitutions_are_found_and_no_three(spark, spread_out):
+def test_any_two_substitutions_are_found_and_no_three(spark, spread_out, either_plan):
     item = prose(13, 0)
     patterns = [places for n in range(4) for places in combinations(range(13), n)]
     rows = [(i, f"{prose(i % 9, i + 1)} {edited(item, places, i)} tail") for i, places in enumerate(patterns)]
@@ -45,7 +51,23 @@ def test_any_two_substitutions_are_found_and_no_three(spark, spread_out):
     assert_rows(found.select("doc.doc_id", "item_id", "first_word", "n_words", "n_replaced"), expected)
 
 
-def test_odd_rows(spark):
+def test_a_stock_phrase_does_not_pair_every_item_with_every_document(spark, monkeypatch):
+    phrase = prose(9, 0)
+    questions = [(i, f"{phrase} {prose(4, i + 1)}") for i in range(300)]
+    rows = [(i, f"{prose(5, 1000 + i)} {phrase} {prose(5, 2000 + i)}") for i in range(300)]
+    docs, benchmark = documents(spark, [*rows, (300, edited(questions[7][1], [8, 12], 0))]), items(spark, questions)
+    n_pairs, tiled_join = [], decontamination.tiled_join
+
+    def counted(*sides):
+        n_pairs.append((pairs := tiled_join(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "tiled_join", counted)
+    assert_rows(contamination_report(docs, benchmark).where("contaminated"), [(300, True, [7], 13)])
+    assert n_pairs == [1]
+
+
+def test_odd_rows(spark, either_plan):
     item, short, tiny, nameless = prose(20, 0), prose(8, 1), prose(6, 2), prose(15, 3)
     benchmark = items(spark, [(2, item), (1, item), (3, short), (4, tiny), (None, nameless), (5, None), (6, "")])
     shouted = item.upper().replace(" ", "!!\n")
