@@ -1,10 +1,12 @@
 """Stages of a corpus pipeline. Each takes ``(spark, docs, data_dir)`` and returns what the next one works on."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.files import list_names, rename
 from starcast.llm.decontamination import decontaminate
 from starcast.llm.jaccard import drop_near_duplicates
 from starcast.llm.pieces import PieceVocabulary
@@ -13,6 +15,7 @@ from starcast.llm.pii_examples import made_up_examples
 from starcast.llm.tables import read_table
 from starcast.llm.tokenizer import encode_pieces
 from starcast.llm.toxicity import REJECT_AT, fit_toxicity_model
+from starcast.sources.outputs import require_same_input
 from starcast.workspace import new_folder, scratch_scope, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -59,10 +62,24 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def run_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Apply stages to the folder's documents. Each result is written under ``output``, by name, and read again."""
+    """Apply stages to the folder's documents. Each result is written under ``output``, by name, and read again.
+
+    Given the same ``output`` again, a run carries on after the last stage that was finished. It raises
+    ``InputChanged`` if the tables or the names of the stages are not those that the folder was started with.
+    """
+    if output:
+        tables = [read_table(spark, data_dir, name) for name in ("documents", "labels", "benchmark")]
+        require_same_input(spark, output, *tables, *(name for name, _ in stages))
     output = output or new_folder(spark, "pipeline")
-    docs = read_table(spark, data_dir, "documents")
+    docs, is_finished = read_table(spark, data_dir, "documents"), True
     for name, stage in stages:
+        path = f"{output}/{name}"
+        is_finished = is_finished and "_SUCCESS" in list_names(spark, path)
+        if is_finished:
+            docs = spark.read.parquet(path)
+            continue
+        if name in list_names(spark, output):
+            rename(spark, path, f"{output}/_unfinished/{name}-{uuid.uuid4().hex[:8]}")
         with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, data_dir), f"{output}/{name}")
+            docs = write_table(stage(spark, docs, data_dir), path)
     return docs

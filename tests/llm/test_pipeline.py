@@ -1,9 +1,11 @@
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from starcast.llm.__main__ import main
-from starcast.llm.stages import DOCUMENT_COLUMNS
+from starcast.llm.stages import DOCUMENT_COLUMNS, run_stages
 from starcast.llm.tables import SCHEMAS
+from starcast.sources.outputs import InputChanged
 from tests.helpers import assert_rows, frame
 from tests.llm.helpers import edited, prose, with_clashes
 
@@ -40,6 +42,27 @@ def test_a_corpus_without_any_text(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect() == texts
 
 
+def test_a_failed_run_carries_on_after_its_last_finished_stage(spark, tmp_path):
+    write_corpus(spark, tmp_path / "first", [(1, "one"), (2, "two"), (3, "three")], [], [])
+    write_corpus(spark, tmp_path / "second", [(1, "one")], [], [])
+    started = []
+
+    def run(folder: str, *conditions: str):
+        def keeping(condition: str):
+            return lambda spark, docs, data_dir: started.append(condition) or docs.where(condition)
+
+        stages = [(f"stage_{number}", keeping(condition)) for number, condition in enumerate(conditions)]
+        return run_stages(spark, stages, f"{tmp_path}/{folder}", f"{tmp_path}/out").select("doc_id").collect()
+
+    failing = "boolean(raise_error(concat('disk full at ', text)))"
+    with pytest.raises(PySparkException, match="disk full"):
+        run("first", "doc_id > 1", failing)
+    assert run("first", "doc_id > 1", "doc_id < 3") == run("first", "doc_id > 1", "doc_id < 3") == [(2,)]
+    assert started == ["doc_id > 1", failing, "doc_id < 3"]
+    with pytest.raises(InputChanged):
+        run("second", "doc_id > 1", "doc_id < 3")
+
+
 def test_a_query_from_the_command_line(spark, tmp_path, capsys):
     write_corpus(spark, tmp_path, [(1, "Released under the MIT License.")], [], [])
     main(["document_licenses", str(tmp_path), "--output", f"{tmp_path}/out"])
