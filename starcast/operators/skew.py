@@ -17,7 +17,7 @@ from starcast.workspace import measured
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 512
 
-# The most values of one column that are salted. Milder skew is left to Spark's adaptive execution.
+# The most values that are salted, per column examined. Milder skew is left to Spark's adaptive execution.
 MAX_HOT_VALUES = 256
 
 _HOT_SHARES = "hot_shares"
@@ -29,21 +29,24 @@ _SAMPLE_BYTES = 4 << 20
 def mark_hot_keys(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
     """Note on each key column the values that would fill over half a shuffle partition by themselves.
 
-    This runs one job over a sample, unless the columns are marked already or the input is small. The
+    This counts the values of a sample, unless the columns are marked already or the input is small. The
     sample affects only where rows are processed, never the result.
     """
     unmarked = [key for key in keys if key in df.columns and hot_shares(df, key) is None]
     if not unmarked or is_small(df):
         return df
     sample = df.select(unmarked).sample(min(max(_SAMPLE_BYTES / (input_bytes(df) + 1), 1e-4), 1.0), seed=0)
-    n_rows, *frequent = sample.selectExpr(
-        "count(*)", *(f"approx_top_k(string({key}), {MAX_HOT_VALUES})" for key in unmarked)
-    ).first()
+    # Column 0 is a constant, so its one count is the size of the sample.
+    values = sample.select(F.posexplode(F.array(F.lit(""), *(F.col(key).cast("string") for key in unmarked))))
+    counts = values.toDF("column", "value").groupBy("column", "value").agg(F.count("*").alias("n"))
+    frequent = counts.orderBy(F.desc("n"), "column", "value").limit(1 + MAX_HOT_VALUES * len(unmarked)).collect()
+    n_rows = frequent[0].n if frequent else 0
     limit = n_rows / compute_partitions(df.sparkSession) / 2
-    for key, counts in zip(unmarked, frequent):
-        hot = {value: n / n_rows for value, n in counts if n > limit}
+    all_found = len(frequent) <= MAX_HOT_VALUES * len(unmarked) or frequent[-1].n <= limit
+    for column, key in enumerate(unmarked, start=1):
+        hot = {row.value: row.n / n_rows for row in frequent if row.column == column and row.n > limit}
         shares = {value: share for value, share in hot.items() if value is not None}
-        df = df.withMetadata(key, {_HOT_SHARES: json.dumps(shares), _IS_EVEN: not hot})
+        df = df.withMetadata(key, {_HOT_SHARES: json.dumps(shares), _IS_EVEN: all_found and not hot})
     return df
 
 

@@ -42,6 +42,13 @@ def test_lookup_scatters_marked_hot_keys_and_nulls(spark):
         assert largest_partition(joined) < 2000
 
 
+def test_each_column_is_marked_with_its_own_hot_values(spark):
+    rows = materialize(spark.range(9000).selectExpr("if(id % 3 = 0, 7, -id) AS a", "string(id % 2) AS b", "id AS c"))
+    marked = mark_hot_keys(rows, ["a", "b", "c"])
+    assert [hot_shares(marked, key) for key in "abc"] == [{"7": 1 / 3}, {"0": 0.5, "1": 0.5}, {}]
+    assert hot_shares(mark_hot_keys(rows.where("c < 0"), ["a"]), "a") == {}
+
+
 def test_unmarked_skew_is_split_by_spark_in_a_lookup_but_not_in_a_plain_join(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "uuid() AS text")
     counts = rows.groupBy("key").count()
