@@ -1,7 +1,9 @@
 """Parquet tables that take their changes batch by batch, each batch exactly once."""
 
+import math
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ class BatchStore:
             self.snapshot()
 
     def read(
-        self, name: str, keys: DataFrame | None = None, as_of: int | None = None, parts: Collection[int] | None = None
+        self, name: str, keys: DataFrame | None = None, as_of: float = math.inf, parts: Collection[int] | None = None
     ) -> DataFrame:
         """A table as it stands, or as it stood after batch ``as_of``, or only the partitions in ``parts``.
 
@@ -89,7 +91,8 @@ class BatchStore:
 
     def changes(self, name: str, batch: int) -> DataFrame:
         """The rows that one batch added to a table."""
-        return self._scan(name, [version for version in self._batches.versions() if version.number == batch])
+        newest = islice(self._batches.newest_first(batch), 1)
+        return self._scan(name, [version for version in newest if version.number == batch])
 
     def snapshot(self) -> None:
         """Write the folded tables, so that readers can skip every batch so far."""
@@ -99,15 +102,11 @@ class BatchStore:
             with self._snapshots.publish(last) as version:
                 self._write(version, folded)
 
-    def _sources(self, as_of: int | None = None) -> tuple[list[Version], list[Version]]:
+    def _sources(self, as_of: float = math.inf) -> tuple[list[Version], list[Version]]:
         """The newest usable snapshot, if any, and the batches after it."""
-
-        def visible(folder: VersionedFolder) -> list[Version]:
-            return [version for version in folder.versions() if as_of is None or version.number <= as_of]
-
-        snapshot = visible(self._snapshots)[-1:]
+        snapshot = list(islice(self._snapshots.newest_first(as_of), 1))
         covered = snapshot[0].number if snapshot else -1
-        return snapshot, [version for version in visible(self._batches) if version.number > covered]
+        return snapshot, list(takewhile(lambda version: version.number > covered, self._batches.newest_first(as_of)))
 
     def _changes_outweigh_snapshot(self) -> bool:
         def size(versions: list[Version]) -> int:

@@ -5,6 +5,7 @@ under ``_published``. Readers never see half a write, a failed run leaves the la
 force, and nothing is ever deleted or overwritten. A folder has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.files import list_names, make_folder
 from starcast.workspace import write_table
 
+# Entries are filed in pages of this many version numbers, so the newest are found without listing all.
+PAGE_VERSIONS = 256
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,19 +37,24 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = list_names(self.spark, f"{self.path}/_published")
-        return [Version(int(name.partition("-")[0]), f"{self.path}/{name}") for name in names]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self, up_to: float = math.inf) -> Iterator[Version]:
+        """The published versions from number ``up_to`` down. Only the pages that are reached get listed."""
+        for page in reversed(list_names(self.spark, f"{self.path}/_published")):
+            for name in reversed(list_names(self.spark, f"{self.path}/_published/{int(page):09d}")):
+                if (number := int(name.partition("-")[0])) <= up_to:
+                    yield Version(number, f"{self.path}/{name}")
 
     def current(self) -> Version:
         """The newest published version."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return versions[-1]
+        for version in self.newest_first():
+            return version
+        raise FileNotFoundError(f"nothing has been published in {self.path}")
 
     def next_number(self) -> int:
         """The number after the current version's, or 0 in an empty folder."""
-        return max((version.number + 1 for version in self.versions()), default=0)
+        return next((version.number + 1 for version in self.newest_first()), 0)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
@@ -55,7 +64,7 @@ class VersionedFolder:
         yield Version(number, f"{self.path}/{name}")
         if number < self.next_number():
             raise FileExistsError(f"another writer has published version {number} of {self.path}")
-        make_folder(self.spark, f"{self.path}/_published/{name}")
+        make_folder(self.spark, f"{self.path}/_published/{number // PAGE_VERSIONS:09d}/{name}")
 
 
 def publish_table(df: DataFrame, folder: str) -> DataFrame:

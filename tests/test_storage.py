@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starcast.session import run_concurrently
+from starcast.sources import versions
 from starcast.sources.batch_store import BatchStore, Table, summed_by
 from starcast.sources.versions import VersionedFolder, publish_table, read_published_table
 from starcast.workspace import Relay, materialize, scratch_scope, shared_folder
@@ -59,6 +60,23 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert len(folder.versions()) == 1
 
 
+def test_the_newest_version_is_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
+    folder, numbers = VersionedFolder(spark, str(tmp_path)), [0, 1, 255, 256, 1000, 30_000]
+    for number in numbers:
+        with folder.publish(number):
+            pass
+    assert [version.number for version in folder.versions()] == numbers
+    assert [version.number for version in folder.newest_first(999)] == [256, 255, 1, 0]
+
+    listed, list_names = [], versions.list_names
+    monkeypatch.setattr(versions, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    assert folder.next_number() == 30_001 and len(listed) == 2
+
+    # A writer that stopped between making a page and its first entry.
+    (tmp_path / "_published" / "000000999").mkdir()
+    assert folder.current().number == 30_000
+
+
 def test_a_batch_is_applied_once_and_to_all_tables_or_none(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), TABLES)
     assert store.read("totals").count() == 0
