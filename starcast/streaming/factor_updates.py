@@ -14,8 +14,8 @@ from starcast.streaming.job import StreamJob
 from starcast.streaming.ratings import distinct_events
 from starcast.workspace import materialize
 
-
 _VECTOR = "side string, id string, step bigint, batch bigint, n_ratings bigint, features array<double>"
+_ID_BUCKET = "pmod(xxhash64(side, id), 16)"
 
 # The step under which the starting vectors are stored.
 _BEFORE_ALL = -(2**62)
@@ -48,7 +48,7 @@ def factor_updates(
     tables = {
         "ratings": Table("user_id string, item_id string, rating int, received_at timestamp", partition=step_of),
         "steps": Table("step bigint", lambda steps: steps.distinct()),
-        "vectors": Table(_VECTOR, lambda vectors: _newest(vectors, "side", "id", "step")),
+        "vectors": Table(_VECTOR, lambda vectors: _newest(vectors, "side", "id", "step"), _ID_BUCKET),
     }
     store = BatchStore(events.sparkSession, folder, tables)
     untouched = (f"{_BEFORE_ALL} AS step", "0 AS batch", "0 AS n_ratings", "features")
@@ -73,7 +73,8 @@ def factor_updates(
         steps |= {row.step for row in store.read("steps").where(f"step > {min(steps)}").collect()}
         earlier = store.read("ratings", parts=steps)
         ratings = batch.select(earlier.columns).union(earlier)
-        known = materialize(store.read("vectors", keys=by_side(ratings)).where(f"step < {min(steps)}"))
+        buckets = by_side(ratings).selectExpr(f"collect_set({_ID_BUCKET})").first()[0]
+        known = materialize(store.read("vectors", by_side(ratings), parts=buckets).where(f"step < {min(steps)}"))
         for step in sorted(steps):
             columns = (f"{step}L AS step", f"{number}L AS batch", "n_ratings", "features")
             known = known.union(both_sides(*moved(ratings.where(f"{step_of} = {step}"), known), *columns))
