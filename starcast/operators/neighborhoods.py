@@ -4,8 +4,6 @@ A neighbour row has the pair's ``user_id`` and ``item_id``, a ``neighbor_id``, t
 ``neighbor_rating`` of it and ``n_rows``, how often the user rated it.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,29 +105,19 @@ def correlated_neighbors(pairs: DataFrame, matrix: RatingMatrix, pooled: bool =
 
     if heavy is None or not pooled:
         neighbors = _expand(targets, matrix)
-        return _correlate(neighbors, matrix.stored_sums or light_sums(neighbors), matrix)
+        return _correlate(neighbors, light_sums(neighbors), matrix)
 
     heavy_targets = lookup(targets, heavy.select("user_id").distinct(), "user_id", "left_semi")
     light_neighbors = _expand(targets, light)
-    sums = matrix.stored_sums or materialize(light_sums(light_neighbors, heavy_targets))
+    sums = materialize(light_sums(light_neighbors, heavy_targets))
     linked = materialize(_linked_neighbors(heavy_targets, heavy, sums, matrix.tile_rows))
     listed = light_neighbors.unionByName(linked)
     return _correlate(listed, sums, matrix).unionByName(_pooled_neighbors(heavy_targets, heavy, linked))
 
 
-def prepare_for_serving(matrix: RatingMatrix) -> RatingMatrix:
-    """Add up all co-ratings once, so that each of many small batches of pairs only has to look them up."""
-    light, _ = matrix.light_and_heavy
-    return replace(matrix, stored_sums=materialize(sum_co_ratings(light.co_ratings(with_self=True))))
-
-
 def _correlate(neighbors: DataFrame, sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Add ``n`` and ``pearson``, given the sums over all but the heavy users."""
     _, heavy = matrix.light_and_heavy
-    if matrix.stored_sums is not None:
-        # Once Spark can see that a batch is small, it filters the stored table instead of shuffling it.
-        neighbors = materialize(neighbors)
-        sums = sums.join(in_id_order(neighbors), list(ITEM_PAIR), "left_semi")
     if heavy is not None:
         sums = add_raters(sums, in_id_order(neighbors), heavy)
     return lookup_item_pair(neighbors, correlations(sums)).selectExpr(

@@ -14,13 +14,9 @@ from starcast.workspace import materialize
 
 @dataclass(frozen=True)
 class RatingMatrix(Histories):
-    """Cells with each pair's last ``rating`` and ``n_rows``, how often it was rated, and the mean ratings.
-
-    ``stored_sums`` is set by ``prepare_for_serving``.
-    """
+    """Cells with each pair's last ``rating`` and ``n_rows``, how often it was rated, and the mean ratings."""
 
     fallback: Fallback
-    stored_sums: DataFrame | None = None
 
     @classmethod
     def of(cls, train: DataFrame, tile_rows: int = TILE_ROWS) -> "RatingMatrix":

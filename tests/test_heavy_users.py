@@ -19,9 +19,7 @@ OPERATIONS = {
     "listed_neighbors": lambda test, matrix: neighborhoods.correlated_neighbors(test, matrix, pooled=False),
     "rounded_predictions": item_cf.predict_from_neighbors,
     "unrounded_predictions": lambda test, matrix: item_cf.predict_from_neighbors(test, matrix, "pearson"),
-    "served_predictions": lambda test, matrix: item_cf.predict_from_neighbors(
-        test, neighborhoods.prepare_for_serving(matrix), "as_written"
-    ),
+    "overlap_predictions": lambda test, matrix: item_cf.predict_from_neighbors(test, matrix, "as_written"),
     "most_similar_neighbor": item_cf.most_similar_neighbor,
     "coverage": item_cf.neighborhood_coverage,
     "knn_predictions": lambda test, matrix: item_knn.knn_predictions(test, matrix, [2, 20], min_co_raters=3),
