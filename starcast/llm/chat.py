@@ -22,18 +22,25 @@ from starcast.llm.tool_calls import (
     parse_json,
     split_calls,
 )
+from starcast.operators.ordering import number_rows
+from starcast.operators.skew import lookup
 from starcast.workspace import materialize
 
 _CALL_KEY = ["conv_id", "call_id"]
+_PART_KEY = ["conv_id", "part"]
 _READING_TYPE = "json string, calls array<string>, needs array<string>, answers string, problems array<string>"
 
 
-def format_chats(messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1024, section_messages: int = 4096
+) -> DataFrame:
     """One row per conversation and ``part``: ``n_messages``, ``n_calls``, ``problems`` and the JSON ``transcript``.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``, and other columns are ignored. ``tools`` gives the
     JSON Schema of each tool's arguments by its name. Part ``p`` holds the turns from ``p * turns_per_part`` on,
     and the results of their calls. A message's calls are put in dependency order, and their results likewise.
+    Where so many messages share their turns that a part has over ``section_messages``, it takes one row for each
+    ``section`` of that many, in order. Any other part is its own section 0.
 
     A repeated row counts once. Messages that share a turn go system, user, assistant, tool, and then by a hash.
     A null text is empty. No message is dropped; what is wrong is named in the sorted ``problems``:
@@ -61,7 +68,10 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema], turns_per_par
     )
     others = read.where("answers IS NULL").selectExpr("conv_id", "place", "-1", "json", "size(calls)", "problems")
     notes = _link_problems(placed, calls, links).selectExpr("conv_id", "place", "-1", "NULL", "0", "array(problem)")
-    return _transcripts(results.union(others).union(notes), turns_per_part)
+    part = F.expr(f"nvl2(conv_id, place.turn DIV {turns_per_part}, NULL)")
+    entries = results.union(others).union(notes).withColumn("part", part)
+    places = placed.select("conv_id", part.alias("part"), "place")
+    return _transcripts(_with_sections(entries, places, section_messages))
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -83,20 +93,26 @@ def _link_problems(placed: DataFrame, calls: DataFrame, links: DataFrame) -> Dat
     return judged.where("problem IS NOT NULL")
 
 
-def _transcripts(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    """Join the ``json`` of each part's entries in order. Entries without any only bring their problems."""
-    parts = entries.selectExpr(
-        "*",
-        f"nvl2(conv_id, place.turn DIV {turns_per_part}, NULL) AS part",
-        "nvl2(part, NULL, place) AS lone_place",
-    )
-    gathered = parts.groupBy("conv_id", "part", "lone_place").agg(
+def _with_sections(entries: DataFrame, places: DataFrame, section_messages: int) -> DataFrame:
+    """Add each entry's ``section``. Only the places of overfull parts are numbered, by many tasks."""
+    overfull = materialize(places.groupBy(_PART_KEY).count().where(f"count > {section_messages}"))
+    if overfull.isEmpty():
+        return entries.withColumn("section", F.expr("0L"))
+    crowded = materialize(lookup(places, overfull, _PART_KEY, "left_semi").distinct())
+    numbered = lookup(entries, number_rows(crowded, _PART_KEY, ["place"], "number").drop("part"), ["conv_id", "place"])
+    return numbered.withColumn("section", F.expr(f"coalesce(number DIV {section_messages}, 0)"))
+
+
+def _transcripts(entries: DataFrame) -> DataFrame:
+    """Join the ``json`` of each section's entries in order. Entries without any only bring their problems."""
+    gathered = entries.groupBy(*_PART_KEY, "section", F.expr("nvl2(part, NULL, place) AS lone_place")).agg(
         F.expr("sort_array(collect_set(struct(place, rank, json, n_calls)) FILTER (WHERE json IS NOT NULL)) AS listed"),
         F.expr("flatten(collect_set(problems)) AS problems"),
     )
     return gathered.selectExpr(
         "conv_id",
         "part",
+        "section",
         "bigint(size(listed)) AS n_messages",
         "aggregate(listed.n_calls, 0L, (total, n) -> total + n) AS n_calls",
         "array_sort(array_union(problems, if(part IS NULL, array('unplaced'), array()))) AS problems",

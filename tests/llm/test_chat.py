@@ -34,7 +34,7 @@ def result(call_id: str, content: str = "ok") -> tuple[str, str]:
 
 def formatted(spark, rows, **options) -> list:
     messages = with_clashes(frame(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
-    return format_chats(messages, TOOLS, **options).orderBy("conv_id", "part", "transcript").collect()
+    return format_chats(messages, TOOLS, **options).orderBy("conv_id", "part", "section", "transcript").collect()
 
 
 def test_a_transcript_is_canonical_json(spark):
@@ -98,6 +98,18 @@ def test_ties_repeats_and_null_keys(spark):
     assert formatted(spark, []) == []
 
 
+def test_a_flood_of_messages_on_one_turn_is_cut_into_sections(spark, spread_out):
+    flood = [(1, 0, "user" if i % 9 else None, f"message {i}") for i in range(99)]
+    rows = [*flood, *flood[:20], (1, 0, "assistant", call("a")), (1, 1, *result("a")), (2, 0, "user", "calm")]
+    whole, cut = formatted(spark, rows), formatted(spark, rows, section_messages=50)
+    assert [(row.conv_id, row.section, row.n_messages) for row in cut] == [(1, 0, 50), (1, 1, 51), (2, 0, 1)]
+
+    def in_order(transcripts: list) -> list:
+        return [message for row in transcripts for message in json.loads(row.transcript)["messages"]]
+
+    assert in_order(cut) == in_order(whole)
+
+
 @pytest.mark.parametrize(
     ("arguments", "is_valid"),
     [
