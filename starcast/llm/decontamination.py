@@ -4,15 +4,18 @@ A spaced seed hashes only the words at the 1s of a mask (Ma, Tromp and Li, "Patt
 chosen so that, wherever the substitutions fall in a window, one of them fits between. Seeds of both tables are
 joined, and the window around each hit is then compared word by word.
 
-Nearly all seeds of a corpus match nothing. A bitmap of the benchmark's seeds, of fixed size, drops them in the
-scan, so the join sees little more than the true hits, and no text is shuffled.
+Nearly all seeds of a corpus match nothing. A bitmap of the benchmark's seeds drops them in the scan, so the join
+sees little more than the true hits, and no text is shuffled. The bitmap grows with the benchmark up to a bound.
+Beyond that, the seeds are dealt to several bitmaps, and the corpus is scanned once for each.
 
 A stock phrase in many items would pair each of them with every document that uses it. Around such a crowded
 seed, windows are joined by masks as heavy as an overlap itself, so that only true overlaps meet.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,9 +29,11 @@ from starcast.llm.words import Words
 from starcast.operators.skew import lookup, mark_hot_keys, tiled_join
 from starcast.workspace import materialize
 
-# The bitmap has 2^20 slots of 64 bits (8 MB), and a seed sets three bits of one slot.
-_SLOT_MASK = (1 << 20) - 1
-_BIT_SHIFTS = (40, 46, 52)
+# A bitmap takes 8 to 64 MB in slots of 64 bits, and a seed sets six bits of one slot.
+# With two seeds to a slot, it lets one in about 2,000 other seeds pass.
+_MIN_SLOTS, _MAX_SLOTS = 1 << 20, 1 << 23
+_SEEDS_PER_SLOT = 2
+_BIT_SHIFTS = (28, 34, 40, 46, 52, 58)
 
 _HITS_AT_ONCE = 1 << 16
 
@@ -112,7 +117,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings, every_item: bool) -> DataFrame:
     """All verified windows, with repeats. Without ``every_item``, each comes with only some of its items."""
     seeds = materialize(_item_seeds(benchmark, settings).withColumn("n_words", F.size("words")))
-    hits = mark_hot_keys(materialize(_document_seeds(docs, _bitmap(seeds), settings)), ["seed"])
+    scans = (materialize(_document_seeds(docs, bitmap, settings)) for bitmap in _bitmaps(seeds))
+    hits = mark_hot_keys(reduce(DataFrame.union, scans), ["seed"])
     shapes = seeds.groupBy("seed").agg(F.expr("count(*) AS n"), F.expr("collect_set(struct(shift, n_words)) AS shapes"))
     crowded = materialize(shapes.where(f"n > {_CROWDED_WINDOWS}"))
     found = f"slice(context, {settings.lead} - shift + 1, n_words) AS found"
@@ -185,27 +191,41 @@ def _item_seeds(benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
     return windows.groupBy("seed", "shift", "words").agg(F.min("item_id").alias("item_id"))
 
 
-def _bitmap(seeds: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the bitmap that are in use, and their bits."""
+@dataclass(frozen=True)
+class _Bitmap:
+    """``n_slots``, a power of two, of which the ``used`` ones hold ``bits``."""
+
+    n_slots: int
+    used: np.ndarray
+    bits: np.ndarray
+
+
+def _bitmaps(seeds: DataFrame) -> Iterator[_Bitmap]:
+    """Bitmaps that together hold every seed, one at a time. Their number and size never affect the result."""
+    needed = max(seeds.agg(F.approx_count_distinct("seed")).first()[0] // _SEEDS_PER_SLOT, _MIN_SLOTS)
+    n_slots = min(1 << (needed - 1).bit_length(), _MAX_SLOTS)
+    n_bitmaps = math.ceil(needed / n_slots)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    slots = seeds.groupBy(F.expr(f"seed & {_SLOT_MASK}")).agg(F.expr(f"bit_or({bits})")).toArrow()
-    return slots[0].to_numpy(), slots[1].to_numpy()
+    for number in range(n_bitmaps):
+        share = seeds.where(f"pmod(xxhash64(seed), {n_bitmaps}) = {number}")
+        slots = share.groupBy(F.expr(f"seed & {n_slots - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+        yield _Bitmap(n_slots, slots[0].to_numpy(), slots[1].to_numpy())
 
 
-def _document_seeds(docs: DataFrame, used_slots: tuple[np.ndarray, np.ndarray], settings: SeedSettings) -> DataFrame:
+def _document_seeds(docs: DataFrame, bitmap: _Bitmap, settings: SeedSettings) -> DataFrame:
     """The seeds that pass the bitmap, with the words around them as ``context``; 0 lies outside the text."""
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.zeros(_SLOT_MASK + 1, np.int64)
-        bitmap.put(*used_slots)
+        slots, slot_mask = np.zeros(bitmap.n_slots, np.int64), bitmap.n_slots - 1
+        slots[bitmap.used] = bitmap.bits
         for block in row_blocks(batches):
             hashes, text_starts = Words.normalized(block["text"]).padded_hashes(settings.window)
             for mask in settings.masks:
                 seeds = _seeds(hashes, mask)
-                hits = np.flatnonzero(bitmap[seeds & _SLOT_MASK])
+                hits = np.flatnonzero(slots[seeds & slot_mask])
                 hits = hits[hashes[hits] != 0]
                 for shift in _BIT_SHIFTS:
-                    hits = hits[bitmap[seeds[hits] & _SLOT_MASK] >> (seeds[hits] >> shift & 63) & 1 == 1]
+                    hits = hits[slots[seeds[hits] & slot_mask] >> (seeds[hits] >> shift & 63) & 1 == 1]
                 for some in np.array_split(hits, len(hits) // _HITS_AT_ONCE + 1):
                     rows = np.searchsorted(text_starts, some, "right") - 1
                     lengths = np.full(len(some), settings.lead + settings.window)

@@ -67,6 +67,23 @@ def test_a_stock_phrase_does_not_pair_every_item_with_every_document(spark, monk
     assert n_pairs == [1]
 
 
+def test_a_benchmark_that_outgrows_a_bitmap_loses_no_overlap_and_lets_few_other_seeds_pass(spark, monkeypatch):
+    questions = [(i, prose(40, i)) for i in range(60)]
+    rows = [(i, edited(" ".join(text.split()[:13]), [3, 9], i)) for i, text in questions] + [(60, prose(20_000, 60))]
+    n_passed, document_seeds = [], decontamination._document_seeds
+
+    def counted(*arguments):
+        n_passed.append((seeds := document_seeds(*arguments)).where("doc.doc_id = 60").count())
+        return seeds
+
+    monkeypatch.setattr(decontamination, "_MIN_SLOTS", 16)
+    monkeypatch.setattr(decontamination, "_MAX_SLOTS", 2048)
+    monkeypatch.setattr(decontamination, "_document_seeds", counted)
+    report = contamination_report(documents(spark, rows), items(spark, questions))
+    assert_rows(report, [(i, True, [i], 13) for i in range(60)] + [(60, False, [], 0)])
+    assert len(n_passed) == 2 and sum(n_passed) < 100
+
+
 def test_odd_rows(spark, either_plan):
     item, short, tiny, nameless = prose(20, 0), prose(8, 1), prose(6, 2), prose(15, 3)
     benchmark = items(spark, [(2, item), (1, item), (3, short), (4, tiny), (None, nameless), (5, None), (6, "")])
