@@ -1,7 +1,8 @@
 """Turning logged chat messages into canonical JSON transcripts in which every tool result follows its call.
 
 Each message is read by itself. Calls, their dependencies and their results then meet in hash joins on the
-call's id, and transcripts are cut into parts of bounded length, so no step holds a whole conversation.
+call's id, and transcripts are cut into parts of bounded length, so no step holds a whole conversation. An id that
+a conversation uses over and over, as an agent caught in a loop does, is salted in those joins.
 """
 
 from collections.abc import Mapping
@@ -23,7 +24,7 @@ from starcast.llm.tool_calls import (
     split_calls,
 )
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.workspace import materialize
 
 _CALL_KEY = ["conv_id", "call_id"]
@@ -58,7 +59,7 @@ def format_chats(
 
     # Only messages that answer a call need the join, and it moves them behind that call.
     answers = read.where("answers IS NOT NULL").withColumn("call_id", F.col("answers"))
-    results = answers.join(links.hint("shuffle_hash"), _CALL_KEY, "left").selectExpr(
+    results = _by_call_id(answers, links).selectExpr(
         "conv_id",
         "if(place <=> answer, owner.place, place) AS place",
         "if(place <=> answer, owner.rank, -1) AS rank",
@@ -74,11 +75,17 @@ def format_chats(
     return _transcripts(_with_sections(entries, places, section_messages))
 
 
+def _by_call_id(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """Hash-join rows to a table that has one row for each call id of a conversation."""
+    return lookup(mark_hot_keys(rows, _CALL_KEY), table.hint("shuffle_hash"), _CALL_KEY, how)
+
+
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """For each call id, the first call with it, its ``owner``, and the place of the first ``answer`` after that."""
     owners = calls.groupBy(_CALL_KEY).agg(F.expr("min(struct(place, rank)) AS owner"))
-    met = results.join(owners.hint("shuffle_hash"), _CALL_KEY, "right")
-    return met.groupBy(*_CALL_KEY, "owner").agg(F.expr("min(place) FILTER (WHERE place > owner.place) AS answer"))
+    later = _by_call_id(results.where("call_id IS NOT NULL"), owners, "inner").where("place > owner.place")
+    met = later.unionByName(owners, allowMissingColumns=True)
+    return met.groupBy(*_CALL_KEY, "owner").agg(F.min("place").alias("answer"))
 
 
 def _link_problems(placed: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def _link_problems(placed: DataFrame, calls: DataFrame, links: DataFrame) -> Dat
         WHEN struct(place, rank) != owner THEN 'duplicate_call_id'
         WHEN answer IS NULL THEN 'missing_result'
     END""")
-    judged = calls.union(needs).join(links.hint("shuffle_hash"), _CALL_KEY, "left").withColumn("problem", problem)
+    judged = _by_call_id(calls.union(needs), links).withColumn("problem", problem)
     return judged.where("problem IS NOT NULL")
 
 

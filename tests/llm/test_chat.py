@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from starcast.llm import chat
 from starcast.llm.chat import format_chats
 from starcast.llm.tool_calls import canonical_json, check_schema, conforms, parse_json
 from tests.helpers import frame
@@ -110,6 +112,24 @@ def test_a_flood_of_messages_on_one_turn_is_cut_into_sections(spark, spread_out)
     assert in_order(cut) == in_order(whole)
 
 
+def test_a_call_id_that_is_used_over_and_over_is_joined_by_many_tasks(spark, spread_out, monkeypatch):
+    exchange = [("assistant", call("a")), result("a")]
+    rows = [(i, turn, *message) for i, n in ((1, 400), (2, 1)) for turn, message in enumerate(exchange * n)]
+    largest_tasks, lookup = [], chat.lookup
+
+    def measured(*arguments):
+        joined = lookup(*arguments)
+        largest_tasks.append(max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()))
+        return joined
+
+    monkeypatch.setattr(chat, "lookup", measured)
+    assert [(row.conv_id, row.n_messages, row.n_calls, row.problems) for row in formatted(spark, rows)] == [
+        (1, 800, 400, ["duplicate_call_id", "orphan_result"]),
+        (2, 2, 1, []),
+    ]
+    assert len(largest_tasks) == 3 and max(largest_tasks) < 150
+
+
 @pytest.mark.parametrize(
     ("arguments", "is_valid"),
     [
