@@ -45,10 +45,10 @@ _BATCH_ROWS = 256
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the labelled rows used, which are drawn by a hash of their id. ``max_entries`` bounds
-    the (example, n-gram) pairs that training holds in memory: the n-grams that separate the classes best get a
-    vector, up to ``n_subwords`` of them and as far as that bound allows. To qualify, an n-gram must be over
-    ``min_lift`` times as frequent in toxic texts as in clean ones.
+    ``max_examples`` bounds the labelled texts used, which are drawn by a hash of their id, and then of the text
+    if many share an id. ``max_entries`` bounds the (example, n-gram) pairs that training holds in memory: the
+    n-grams that separate the classes best get a vector, up to ``n_subwords`` of them and as far as that bound
+    allows. To qualify, an n-gram must be over ``min_lift`` times as frequent in toxic texts as in clean ones.
     """
 
     max_examples: int = 40_000
@@ -110,11 +110,20 @@ def fit_toxicity_model(
     with scratch_scope(spark):
         distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = materialize(distinct.repartition(compute_partitions(spark), "text"))
+        examples = _at_most(examples, settings.max_examples)
         buckets, evidence = _telling_subwords(examples, settings)
         bags = _bags(examples, buckets).toArrow().sort_by("text_hash")
     return ToxicityModel(buckets, *_train(bags, evidence, settings))
 
 
+def _at_most(examples: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` distinct texts with the lowest hashes. Only the hashes are ranked, so no text moves."""
+    if examples.count() <= limit:
+        return examples
+    lowest = examples.select(F.xxhash64("text").alias("hash")).orderBy("hash").limit(limit)
+    return examples.where(F.xxhash64("text") <= lowest.agg(F.max("hash")).first()[0])
+
+
 def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the word and hash bucket of every character n-gram of the words, written as ``<word>``."""
     marked = "".join(f"<{word}>" for word in vocabulary.to_pylist())

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
+from starcast.llm import toxicity
 from starcast.llm.queries import document_toxicity
 from starcast.llm.tables import read_table
 from starcast.llm.toxicity import REJECT_AT, ToxicitySettings, fit_toxicity_model
@@ -65,3 +66,11 @@ def test_the_bounds_limit_what_is_fitted(spark):
     labels = frame(spark, [(i, i % 2) for i in range(40)], LABELS)
     assert 0 < len(fit_toxicity_model(docs, labels, ToxicitySettings(max_entries=50, steps=5)).buckets) <= 50
     assert len(fit_toxicity_model(docs, labels, ToxicitySettings(max_examples=1)).buckets) == 0
+
+
+def test_many_texts_under_one_labelled_id_stay_within_the_bound(spark, monkeypatch):
+    n_examples, train = [], toxicity._train
+    monkeypatch.setattr(toxicity, "_train", lambda bags, *rest: n_examples.append(len(bags)) or train(bags, *rest))
+    docs = documents(spark, [(i % 2, prose(20, i)) for i in range(200)])
+    fit_toxicity_model(docs, frame(spark, [(0, 0), (1, 1)], LABELS), ToxicitySettings(max_examples=10, steps=5))
+    assert n_examples == [10]
