@@ -7,23 +7,28 @@ are split again, along with one copy of each bundle that they might agree with.
 fingerprints, so a passage that a third of the corpus shares is never gathered in one place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from starcast.files import read_json, write_json
 from starcast.llm.arrays import list_array, offsets_of, ranges, row_blocks
-from starcast.llm.suffix_index import PLACE, PLACE_SCHEMA, SuffixIndex, anchored_suffixes
-from starcast.llm.tables import doc_key, run_steps, sorted_table, text_or_empty
+from starcast.llm.suffix_index import LEVEL_SCHEMA, PLACE, PLACE_SCHEMA, Level, SuffixIndex, anchored_suffixes
+from starcast.llm.tables import DOC_KEY_TYPE, doc_key, read_sorted_table, run_steps, sorted_table, text_or_empty
 from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import compute_partitions
+from starcast.sources.versions import VersionedFolder
 from starcast.workspace import Relay, materialize, new_folder
 
+_TEXT_SCHEMA = f"key {DOC_KEY_TYPE}, text binary, doc bigint"
+
 _BUNDLE_WIDTHS = (64, 8, 1)
 _BUNDLE_SCHEMA = f"{PLACE_SCHEMA}, core bigint, whole bigint"
 _BUNDLES_AT_ONCE = 1 << 14
@@ -38,10 +43,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -
     text. Other columns are ignored. The index takes the texts in ``n_batches``, which does not affect the result.
     """
     spark, n_shards = docs.sparkSession, compute_partitions(docs.sparkSession)
-    keyed = docs.select(doc_key().alias("key"), text_or_empty().cast("binary").alias("text"))
-    # Rows are numbered only after the shuffle, so a task that is run again cannot send one elsewhere.
-    numbered = keyed.repartition(n_shards, "key").withColumn("doc", F.monotonically_increasing_id())
-    texts = sorted_table(numbered, "key", n_shards, is_sharded=True)
+    texts = _stored_texts(docs, new_folder(spark, "texts"), n_shards)
 
     def matched_places() -> DataFrame:
         suffixes = anchored_suffixes(texts, min_length).withColumn("batch", F.pmod(F.xxhash64("doc"), n_batches))
@@ -50,6 +52,79 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -
         batches, index = spark.read.schema(suffixes.schema).parquet(path), SuffixIndex(n_shards)
         return reduce(DataFrame.union, (index.add(batches.where(f"batch = {batch}")) for batch in range(n_batches)))
 
+    return _without_repeats(texts, matched_places, min_length)
+
+
+@dataclass(frozen=True)
+class GrowingCorpus:
+    """Texts that arrive in batches, kept under ``path`` with their suffix index, so that each is indexed only once.
+
+    Any later session can carry on with the folder, one writer at a time. A batch counts only once all of it is
+    written, so one that failed can be added again. Levels that were merged away stay on disk.
+    """
+
+    spark: SparkSession
+    path: str
+    min_length: int = 400
+
+    def add(self, docs: DataFrame) -> None:
+        """Index a batch, and note its matches with itself and the stored levels. No earlier text is read.
+
+        Rows are treated as in ``remove_repeats``, so a batch that is added twice repeats all of its texts.
+        """
+        index = self._index()
+        with VersionedFolder(self.spark, self.path).publish() as batch:
+            index.folder = batch.path
+            texts = _stored_texts(docs, f"{batch.path}/texts", index.n_shards, batch.number)
+            suffixes = anchored_suffixes(texts, self.min_length)
+            run_steps(self.spark, lambda: index.add(materialize(suffixes)), f"{batch.path}/matches")
+            levels = {level.path.removeprefix(f"{self.path}/"): level.n_rows for level in index.levels}
+            described = {"min_length": self.min_length, "n_shards": index.n_shards, "levels": levels}
+            write_json(self.spark, f"{batch.path}/index.json", described)
+
+    def without_repeats(self) -> DataFrame:
+        """What ``remove_repeats`` gives for all batches so far."""
+        if not (batches := [batch.path for batch in VersionedFolder(self.spark, self.path).versions()]):
+            raise FileNotFoundError(f"no batch has been added to {self.path}")
+        self._described(batches[-1])
+        stored = self.spark.read.schema(_TEXT_SCHEMA).parquet(*(f"{batch}/texts" for batch in batches))
+        places = self.spark.read.parquet(*(f"{batch}/matches" for batch in batches))
+        texts = sorted_table(stored, new_folder(self.spark, "texts"), "key", compute_partitions(self.spark))
+        return _without_repeats(texts, places.distinct, self.min_length)
+
+    def _described(self, batch: str) -> dict:
+        """The index as a batch left it. Raises ``ValueError`` if it was built for another length of passage."""
+        described = read_json(self.spark, f"{batch}/index.json")
+        if described["min_length"] != self.min_length:
+            raise ValueError(f"{self.path} is indexed for passages of {described['min_length']} bytes")
+        return described
+
+    def _index(self) -> SuffixIndex:
+        newest = next(VersionedFolder(self.spark, self.path).newest_first(), None)
+        if newest is None:
+            return SuffixIndex(compute_partitions(self.spark))
+        described = self._described(newest.path)
+        index = SuffixIndex(described["n_shards"])
+        for name, n_rows in described["levels"].items():
+            path = f"{self.path}/{name}"
+            table = read_sorted_table(self.spark, path, LEVEL_SCHEMA, "prefix", index.n_shards)
+            index.levels.append(Level(table, n_rows, path))
+        return index
+
+
+def _stored_texts(docs: DataFrame, path: str, n_shards: int, batch: int = 0) -> DataFrame:
+    """The texts as bytes, sharded by their ``key``, with a number ``doc`` that no row of any batch shares."""
+    keyed = docs.select(doc_key().alias("key"), text_or_empty().cast("binary").alias("text"))
+    # Rows are numbered only after the shuffle, so a task that is run again cannot send one elsewhere.
+    # The low 33 bits count the rows of one shard.
+    number = F.monotonically_increasing_id() + (batch * n_shards << 33)
+    numbered = keyed.repartition(n_shards, "key").withColumn("doc", number)
+    return sorted_table(numbered, path, "key", n_shards, is_sharded=True)
+
+
+def _without_repeats(texts: DataFrame, matched_places: Callable[[], DataFrame], min_length: int) -> DataFrame:
+    spark = texts.sparkSession
+
     def repeated_spans() -> DataFrame:
         repeated = _repeated_windows(texts, run_steps(spark, matched_places), min_length)
         return _per_text(texts, repeated, f"struct(first AS start, first + n - 1 + {min_length} AS end)", "spans")

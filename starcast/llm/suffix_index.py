@@ -10,6 +10,7 @@ content ranks first, its anchor (Schleimer, Wilkerson and Aiken, "Winnowing", 20
 anchor, so no long match is missed, at about one entry in every ``min_length / 2`` bytes.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import MULTIPLIER, row_blocks, run_offsets
 from starcast.llm.tables import sorted_table
 from starcast.operators.skew import lookup, mark_hot_keys
-from starcast.workspace import materialize
+from starcast.workspace import materialize, new_folder
 
 PLACE = ("doc", "anchor", "first", "n")
 PLACE_SCHEMA = "doc bigint, anchor int, first int, n int"
+LEVEL_SCHEMA = f"prefix binary, place struct<{PLACE_SCHEMA}>"
 
 # Suffixes are sorted by at most this many leading bytes, and ranked within a window by the first eight.
 _SORT_DEPTH = 32
@@ -80,14 +82,19 @@ class Level:
 
     table: DataFrame
     n_rows: int
+    path: str
 
 
 @dataclass
 class SuffixIndex:
-    """The levels, oldest and largest first. Equal suffixes collapse before any shuffle, so no shard runs hot."""
+    """The levels, oldest and largest first. Equal suffixes collapse before any shuffle, so no shard runs hot.
+
+    New levels are written under ``folder``, or else into the workspace.
+    """
 
     n_shards: int
     levels: list[Level] = field(default_factory=list)
+    folder: str | None = None
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Take in a batch of ``anchored_suffixes``, and return its places that have a match.
@@ -113,5 +120,6 @@ class SuffixIndex:
             self.levels[-2:] = [self._level(merged.toDF("prefix", "place"), is_sharded=True)]
 
     def _level(self, rows: DataFrame, is_sharded: bool = False) -> Level:
-        table = sorted_table(rows, "prefix", self.n_shards, is_sharded)
-        return Level(table, table.count())
+        path = f"{self.folder}/level-{uuid.uuid4().hex}" if self.folder else new_folder(rows.sparkSession, "level")
+        table = sorted_table(rows, path, "prefix", self.n_shards, is_sharded)
+        return Level(table, table.count(), path)

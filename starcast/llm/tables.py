@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from starcast.files import full_path
 from starcast.llm.arrays import BLOCK_BYTES, sorted_groups
 from starcast.session import compute_partitions, session_settings
 from starcast.workspace import new_folder, scratch_scope, write_table
@@ -89,15 +90,15 @@ def map_groups(
     return spread.sortWithinPartitions(*keys, *order).mapInArrow(each_group, schema)
 
 
-def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+def run_steps(spark: SparkSession, steps: Callable[[], DataFrame], path: str | None = None) -> DataFrame:
     """Store the table that ``steps`` returns, and free the tables and shuffle files that it made on the way."""
     bound_text_batches(spark)
-    path = new_folder(spark, "result")
+    path = path or new_folder(spark, "result")
     with scratch_scope(spark), session_settings(spark, _STEP_SETTINGS):
         return write_table(steps(), path)
 
 
-def sorted_table(df: DataFrame, key: str, n_shards: int, is_sharded: bool = False) -> DataFrame:
+def sorted_table(df: DataFrame, path: str, key: str, n_shards: int, is_sharded: bool = False) -> DataFrame:
     """Store rows in shards by a hash of ``key``, each sorted by it. Joins on the key leave them in place.
 
     ``is_sharded`` skips the shuffle for rows that come from such tables.
@@ -106,7 +107,20 @@ def sorted_table(df: DataFrame, key: str, n_shards: int, is_sharded: bool = Fals
     name = f"starcast_{uuid.uuid4().hex}"
     writer = (df if is_sharded else df.repartition(n_shards, key)).write.bucketBy(n_shards, key).sortBy(key)
     with session_settings(spark, _STEP_SETTINGS):
-        writer.saveAsTable(name, format="parquet", path=new_folder(spark, "sorted"))
+        # The catalog would look for a relative path under the warehouse, and find an empty table.
+        writer.saveAsTable(name, format="parquet", path=full_path(spark, path))
+    return _unnamed(spark, name)
+
+
+def read_sorted_table(spark: SparkSession, path: str, schema: str, key: str, n_shards: int) -> DataFrame:
+    """Read what ``sorted_table`` stored, with its layout known to Spark again."""
+    name = f"starcast_{uuid.uuid4().hex}"
+    layout = f"USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_shards} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION {{path}}", path=full_path(spark, path))
+    return _unnamed(spark, name)
+
+
+def _unnamed(spark: SparkSession, name: str) -> DataFrame:
     table = spark.table(name)
     # Only the name goes: the files of an external table stay, and the DataFrame remembers their layout.
     spark.sql(f"DROP TABLE {name}")

@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -6,10 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm import repeats
 from starcast.llm.queries import repeated_passages
-from starcast.llm.repeats import remove_repeats
+from starcast.llm.repeats import GrowingCorpus, remove_repeats
 from starcast.llm.suffix_index import SuffixIndex, anchored_suffixes
 from starcast.llm.tables import read_table
+from starcast.session import session_settings
+from starcast.workspace import scratch_scope
 from tests.helpers import assert_rows, data_dir, physical_plan
 from tests.llm.helpers import documents, edited, prose
 
@@ -63,6 +67,27 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), n_batches=3).collect() == []
 
 
+def test_batches_added_in_separate_runs_give_the_result_of_one_run(spark, request, tmp_path, monkeypatch):
+    folder, first, second = os.path.relpath(tmp_path / "the team's corpus"), prose(60, 1), prose(60, 2)
+    batches = [
+        [(1, first), (2, None), (3, "ab" * 30)],
+        [(4, second), (None, first[100:130])],
+        [(4, second), (5, f"{prose(9, 3)} {first[110:150]}"), (6, first[300:315])],
+    ]
+    with pytest.raises(FileNotFoundError):
+        GrowingCorpus(spark, folder, 16).without_repeats()
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(repeats, "write_json", None)
+        GrowingCorpus(spark, folder, 16).add(documents(spark, batches[0]))
+    for number, rows in enumerate([*batches, []]):
+        with scratch_scope(spark), session_settings(spark, {"spark.sql.shuffle.partitions": 8 + number}):
+            GrowingCorpus(spark, folder, 16).add(documents(spark, rows))
+    request.getfixturevalue("spread_out")
+    assert_rows(GrowingCorpus(spark, folder, 16).without_repeats(), by_brute_force(sum(batches, []), 16))
+    with pytest.raises(ValueError, match="16 bytes"):
+        GrowingCorpus(spark, folder).add(documents(spark, []))
+
+
 def test_levels_merge_geometrically_and_are_scanned_in_place(spark):
     index, level_counts = SuffixIndex(n_shards=4), []
     for batch in range(7):
