@@ -136,8 +136,10 @@ NEIGHBOR_WEIGHTS_SQL = f"WITH {_SCORES} SELECT * EXCLUDE (n_rows) FROM weights"
 
 def weighted_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test pair's weighted sums and raw score under rounded correlations, before any bounding."""
-    weights = item_cf.neighbor_weights(*_test_and_matrix(spark, data_dir), weight=WEIGHTINGS["pearson_rounded"])
-    return item_cf.weighted_prediction(weights)
+    ids = CompactIds.of(training_ratings(spark, data_dir))
+    test, matrix = ids.encode(held_out_ratings(spark, data_dir)), RatingMatrix.of(ids.train)
+    weights = item_cf.neighbor_weights(test, matrix, weight=WEIGHTINGS["pearson_rounded"])
+    return ids.restore(item_cf.weighted_prediction(weights))
 
 
 WEIGHTED_PREDICTION_SQL = f"""

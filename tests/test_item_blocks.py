@@ -40,3 +40,11 @@ def assert_same_without_shuffling_item_pairs(spark, operation):
 
 def test_co_ratings_are_listed_without_being_shuffled(spark, ordinary):
     assert_same_without_shuffling_item_pairs(spark, lambda: neighborhoods.co_ratings(*ordinary[1:]))
+
+
+def test_weighted_predictions_shuffle_no_item_pairs(spark, ordinary):
+    def predictions():
+        weights = item_cf.neighbor_weights(*ordinary[1:], weight=item_cf.WEIGHTINGS["pearson_rounded"])
+        return item_cf.weighted_prediction(weights)
+
+    assert_same_without_shuffling_item_pairs(spark, predictions)
