@@ -48,3 +48,9 @@ def test_weighted_predictions_shuffle_no_item_pairs(spark, ordinary):
         return item_cf.weighted_prediction(weights)
 
     assert_same_without_shuffling_item_pairs(spark, predictions)
+
+
+def test_neighbor_weights_are_listed_without_being_shuffled(spark, ordinary):
+    assert_same_without_shuffling_item_pairs(
+        spark, lambda: item_cf.neighbor_weights(*ordinary[1:], pooled=False, **item_cf.WEIGHTINGS)
+    )
