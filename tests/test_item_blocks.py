@@ -54,3 +54,7 @@ def test_neighbor_weights_are_listed_without_being_shuffled(spark, ordinary):
     assert_same_without_shuffling_item_pairs(
         spark, lambda: item_cf.neighbor_weights(*ordinary[1:], pooled=False, **item_cf.WEIGHTINGS)
     )
+
+
+def test_the_full_similarity_table_is_never_shuffled(spark, ordinary):
+    assert_same_without_shuffling_item_pairs(spark, lambda: similarity.item_pearson(ordinary[2]))
