@@ -58,3 +58,7 @@ def test_neighbor_weights_are_listed_without_being_shuffled(spark, ordinary):
 
 def test_the_full_similarity_table_is_never_shuffled(spark, ordinary):
     assert_same_without_shuffling_item_pairs(spark, lambda: similarity.item_pearson(ordinary[2]))
+
+
+def test_user_neighborhoods_shuffle_no_user_pairs(spark, ordinary):
+    assert_same_without_shuffling_item_pairs(spark, lambda: user_based_cf(*ordinary[:2]))
