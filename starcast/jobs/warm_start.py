@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.als import AlsSettings, refit_side
-from starcast.operators.alternating import sided
+from starcast.operators.als import AlsSettings, least_squares_refit
+from starcast.operators.blocked_ratings import blocked
 from starcast.operators.factors import FactorModel
 from starcast.sources.outputs import require_same_input
 from starcast.sources.versions import Version, VersionedFolder
-from starcast.workspace import write_table
 
 # Every element of the starting vector of an item that the stored model lacks.
 NEW_ITEM_ELEMENT = 0.5
@@ -26,7 +25,7 @@ def continue_training(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     spark = train.sparkSession
-    settings = AlsSettings(stored.rank, iterations, reg_param)
+    refit = least_squares_refit(AlsSettings(stored.rank, iterations, reg_param))
     require_same_input(spark, folder, train, stored.items, reg_param)
     saved = VersionedFolder(spark, folder)
 
@@ -35,17 +34,19 @@ def continue_training(
         return spark.read.schema(schema).parquet(f"{version.path}/{side}s")
 
     finished = saved.versions()
-    items = read(finished[-1], "item") if finished else _starting_items(train, stored)
-    with sided(train) as ratings:
-        for number in range(len(finished), iterations):
-            with saved.publish(number) as version:
-                users = write_table(refit_side(ratings, "user_id", items, settings), f"{version.path}/users")
-                items = write_table(refit_side(ratings, "item_id", users, settings), f"{version.path}/items")
+    if len(finished) < iterations:
+        known = read(finished[-1], "item") if finished else stored.items
+        with blocked(train) as ratings:
+            vectors = ratings.start("item_id", stored.rank, lambda ids: _with_start(ids, known, stored.rank))
+            for number in range(len(finished), iterations):
+                with saved.publish(number) as version:
+                    for side, other in (("user", "item"), ("item", "user")):
+                        vectors = ratings.alternate(f"{other}_id", vectors, refit)
+                        ratings.table(f"{side}_id", vectors).write.parquet(f"{version.path}/{side}s")
     last = saved.versions()[iterations - 1]
     return FactorModel(read(last, "user"), read(last, "item"), stored.rank)
 
 
-def _starting_items(ratings: DataFrame, stored: FactorModel) -> DataFrame:
-    features = F.coalesce(F.col("features").cast("array<double>"), F.lit([NEW_ITEM_ELEMENT] * stored.rank))
-    items = ratings.select("item_id").distinct().join(stored.items, "item_id", "left")
-    return items.select("item_id", features.alias("features"))
+def _with_start(items: DataFrame, known: DataFrame, rank: int) -> DataFrame:
+    features = F.coalesce(F.col("features").cast("array<double>"), F.lit([NEW_ITEM_ELEMENT] * rank))
+    return items.join(known.select("item_id", "features"), "item_id", "left").withColumn("features", features)
