@@ -54,3 +54,12 @@ def test_blocks_with_hot_ids_give_plain_least_squares(spark, monkeypatch, rows,
         assert_rows(ratings.table("item_id", fitted), [(item, n, items[item].tolist()) for item, n in counts.items()])
         assert ["chain"] in [block.ids for block in ratings.by["item_id"].collect()]
     assert n_shuffling_by_id(written_plans) == 0
+
+
+def test_the_equations_of_all_iterations_count_towards_what_is_collected(spark, monkeypatch, rows):
+    training = als.TrainingSet.of(rating_lines(spark, rows))
+    frame_type, collected = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    assert als.fit_als(training, als.AlsSettings(max_iter=4), broadcast_bytes=8000).items.count() == 71
+    assert sum(table.nbytes for table in collected) <= 8000
