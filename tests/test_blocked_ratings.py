@@ -63,3 +63,10 @@ def test_the_equations_of_all_iterations_count_towards_what_is_collected(spark,
     monkeypatch.setattr(frame_type, "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
     assert als.fit_als(training, als.AlsSettings(max_iter=4), broadcast_bytes=8000).items.count() == 71
     assert sum(table.nbytes for table in collected) <= 8000
+
+
+def test_continued_training_joins_by_id_only_to_start(spark, spread_out, rows, written_plans, tmp_path):
+    items = frame(spark, [("chain", [1.0, 2.0])], "item_id string, features array<float>")
+    model = continue_training(rating_lines(spark, rows), FactorModel(items, items, 2), str(tmp_path), iterations=2)
+    assert model.items.count() == 71
+    assert n_shuffling_by_id(written_plans) == 1
