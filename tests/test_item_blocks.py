@@ -62,3 +62,7 @@ def test_the_full_similarity_table_is_never_shuffled(spark, ordinary):
 
 def test_user_neighborhoods_shuffle_no_user_pairs(spark, ordinary):
     assert_same_without_shuffling_item_pairs(spark, lambda: user_based_cf(*ordinary[:2]))
+
+
+def test_co_rating_stats_shuffle_no_item_pairs(spark, ordinary):
+    assert_same_without_shuffling_item_pairs(spark, lambda: neighborhoods.co_rating_stats(*ordinary[1:]))
