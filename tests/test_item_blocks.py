@@ -66,3 +66,33 @@ def test_user_neighborhoods_shuffle_no_user_pairs(spark, ordinary):
 
 def test_co_rating_stats_shuffle_no_item_pairs(spark, ordinary):
     assert_same_without_shuffling_item_pairs(spark, lambda: neighborhoods.co_rating_stats(*ordinary[1:]))
+
+
+def test_the_best_neighbor_gets_its_id_back_from_its_key(spark, ordinary):
+    train, test, _ = ordinary
+
+    def best_neighbors():
+        ids = CompactIds.of(train)
+        return ids.restore(item_cf.most_similar_neighbor(ids.encode(test), RatingMatrix.of(ids.train)))
+
+    assert_same_without_shuffling_item_pairs(spark, best_neighbors)
+
+
+SKEWED_OPERATIONS = {
+    "co_ratings": neighborhoods.co_ratings,
+    "predictions": lambda test, matrix: item_cf.predict_from_neighbors(test, matrix, "pearson"),
+    "supported_pearson": lambda test, matrix: similarity.item_pearson(matrix, min_co_raters=3),
+}
+
+
+@pytest.mark.parametrize("name", SKEWED_OPERATIONS)
+def test_crowded_items_and_heavy_users_lose_nothing(spark, monkeypatch, name):
+    train = random_ratings(spark, 1, {f"u{n}": 1 + n % 12 for n in range(30)} | {"bot": 150, "critic": 70})
+    test = random_ratings(spark, 2, {f"u{n}": 2 for n in range(32)} | {"bot": 20, "critic": 8})
+    expected = SKEWED_OPERATIONS[name](test, RatingMatrix.of(train)).collect()
+    matrix = RatingMatrix.of(train, tile_rows=8)
+    monkeypatch.setattr(item_blocks, "BLOCK_PAIRS", 45)
+    blocks = item_blocks.ItemBlocks.of(*matrix.light_and_heavy)
+    assert blocks.heavy is not None and 0 < blocks.crowded(test).count() < test.count() / 2
+    with session_settings(spark, AS_IF_LARGE):
+        assert_rows(SKEWED_OPERATIONS[name](test, matrix), expected)
