@@ -3,17 +3,17 @@
 See Koren et al., "Matrix Factorization Techniques for Recommender Systems", IEEE Computer 2009.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.matrices import equation_terms, solve_triangles
 from starcast.functions.vectors import dot, random_vector
-from starcast.operators.alternating import SidedRatings, sided
+from starcast.operators.blocked_ratings import Refit, fit_both_sides
 from starcast.operators.factors import FactorModel
-from starcast.operators.least_squares import solve_vectors
-from starcast.workspace import Relay
 
 
 @dataclass(frozen=True)
@@ -52,20 +52,15 @@ def fit_biased_als(
         raise ValueError("iterations must be at least 1")
     global_mean = train.selectExpr("coalesce(avg(rating), 0)").first()[0]
     penalty = np.diag([factor_penalty] * rank + [bias_penalty])
-    stored = Relay(keep=2)
+    width = rank + 1
 
-    def refit(ratings: SidedRatings, key: str, others: DataFrame) -> DataFrame:
-        rows = ratings.with_other_side(key, others).selectExpr(
-            key,
-            f"array_append(slice(features, 1, {rank}), 1D) AS vector",
-            f"rating - ({global_mean!r}D) - features[{rank}] AS target",
-        )
-        return stored(solve_vectors(rows, key, rank + 1, 0.0, penalty).drop("n"))
+    def terms(others: np.ndarray, ratings: np.ndarray) -> Iterator[np.ndarray]:
+        inputs = np.column_stack([others[:, :rank], np.ones(len(others))])
+        return equation_terms(inputs, ratings - global_mean - others[:, rank])
 
-    start = F.array_append(random_vector("user_id", rank, seed), 0.0).alias("features")
-    users = train.select("user_id").distinct().select("user_id", start)
-    with sided(train) as ratings:
-        for _ in range(iterations):
-            items = refit(ratings, "item_id", users)
-            users = refit(ratings, "user_id", items)
+    def solve(sums: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return solve_triangles(sums[:, 1:-width], sums[:, -width:], penalty)
+
+    start = F.array_append(random_vector("user_id", rank, seed), 0.0)
+    users, items = (side.drop("n") for side in fit_both_sides(train, start, Refit(width, terms, solve), iterations))
     return BiasedModel(global_mean, FactorModel(users, items, rank))

@@ -70,3 +70,8 @@ def test_continued_training_joins_by_id_only_to_start(spark, spread_out, rows, w
     model = continue_training(rating_lines(spark, rows), FactorModel(items, items, 2), str(tmp_path), iterations=2)
     assert model.items.count() == 71
     assert n_shuffling_by_id(written_plans) == 1
+
+
+def test_the_biased_model_shuffles_nothing_by_id(spark, spread_out, rows, written_plans):
+    assert fit_biased_als(rating_lines(spark, rows), iterations=2).factors.items.count() == 71
+    assert n_shuffling_by_id(written_plans) == 0
