@@ -75,3 +75,11 @@ def test_continued_training_joins_by_id_only_to_start(spark, spread_out, rows, w
 def test_the_biased_model_shuffles_nothing_by_id(spark, spread_out, rows, written_plans):
     assert fit_biased_als(rating_lines(spark, rows), iterations=2).factors.items.count() == 71
     assert n_shuffling_by_id(written_plans) == 0
+
+
+def test_biases_of_large_ratings_are_the_same_and_shuffle_nothing_by_id(spark, request, rows):
+    train = materialize(rating_lines(spark, rows))
+    expected = fit_biases(train, iterations=3).collect()
+    _, plans = map(request.getfixturevalue, ("spread_out", "written_plans"))
+    assert_rows(fit_biases(train, iterations=3), expected)
+    assert n_shuffling_by_id(plans) == 0
