@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.als import AlsSettings, least_squares_refit
+from starcast.operators.als import AlsSettings, refit_side
 from starcast.operators.blocked_ratings import blocked
 from starcast.operators.factors import FactorModel
+from starcast.operators.ratings import SIDES
 from starcast.sources.outputs import require_same_input
 from starcast.sources.versions import Version, VersionedFolder
 
@@ -25,7 +26,7 @@ def continue_training(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     spark = train.sparkSession
-    refit = least_squares_refit(AlsSettings(stored.rank, iterations, reg_param))
+    settings = AlsSettings(stored.rank, iterations, reg_param)
     require_same_input(spark, folder, train, stored.items, reg_param)
     saved = VersionedFolder(spark, folder)
 
@@ -40,8 +41,8 @@ def continue_training(
             vectors = ratings.start("item_id", stored.rank, lambda ids: _with_start(ids, known, stored.rank))
             for number in range(len(finished), iterations):
                 with saved.publish(number) as version:
-                    for side, other in (("user", "item"), ("item", "user")):
-                        vectors = ratings.alternate(f"{other}_id", vectors, refit)
+                    for side in SIDES:
+                        vectors = refit_side(ratings, f"{side}_id", vectors, settings)
                         ratings.table(f"{side}_id", vectors).write.parquet(f"{version.path}/{side}s")
     last = saved.versions()[iterations - 1]
     return FactorModel(read(last, "user"), read(last, "item"), stored.rank)
