@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -86,3 +87,9 @@ def rating_lines(spark: SparkSession, triples: Iterable[tuple], rating_type: str
 def physical_plan(df: DataFrame) -> str:
     """The physical plan as text. After ``collect`` it shows the choices made at run time."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", listed)) for listed in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
