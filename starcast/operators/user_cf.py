@@ -1,18 +1,22 @@
 """User-based collaborative filtering: predict a rating from like-minded users who rated the item.
 
-See Resnick et al., "GroupLens", CSCW 1994. These are the item neighbourhoods of the transposed matrix, in which
-a very popular item is a heavy user and so never has its raters paired up.
+See Resnick et al., "GroupLens", CSCW 1994. An item's block holds the whole histories of its raters, so a large
+matrix correlates users there, and only a few sums per pair leave. Whatever the blocks cannot serve is an item
+neighbourhood of the transposed matrix, in which a very popular item is a heavy user and so never has its raters
+paired up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ids import CompactIds
-from starcast.operators.neighborhoods import correlated_neighbors
+from starcast.operators.item_blocks import ItemBlocks
+from starcast.operators.neighborhoods import correlated_neighbors, expand_neighbors, known_targets
 from starcast.operators.predictions import bounded
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, transposed
 from starcast.operators.skew import lookup
+from starcast.workspace import materialize
 
 
 def user_based_cf(train: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -24,15 +28,42 @@ def user_based_cf(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     ids = CompactIds.of(train)
     pairs, matrix = ids.encode(pairs), RatingMatrix.of(ids.train)
-    neighbors = correlated_neighbors(transposed(pairs.select(*PAIR)), matrix.transposed())
-    alike = transposed(neighbors.drop("user_mean")).where("neighbor_id != user_id AND pearson > 0")
-    means = matrix.fallback.user_means
-    shifts = lookup(alike, means.toDF("neighbor_id", "neighbor_mean"), "neighbor_id").groupBy(*PAIR).agg(
-        F.expr("count(*) AS n_neighbors"),
-        F.expr("sum(pearson * (neighbor_rating - neighbor_mean)) / sum(pearson) AS shift"),
+    in_blocks = ids.dictionary is not None and matrix.light_and_heavy[1] is None
+    votes = (_votes_in_item_blocks if in_blocks else _votes_of_transposed)(pairs.select(*PAIR), matrix)
+    shifts = votes.groupBy(*PAIR).agg(
+        F.expr("sum(n_neighbors) AS n_neighbors"), F.expr("sum(votes) / sum(weight) AS shift")
     )
-    raw = lookup(shifts, means, "user_id").withColumn("raw", F.expr("user_mean + shift"))
+    raw = lookup(shifts, matrix.fallback.user_means, "user_id").withColumn("raw", F.expr("user_mean + shift"))
     scores = raw.select(*PAIR, "n_neighbors", bounded("raw").alias("prediction"), F.lit("neighbors").alias("source"))
     return ids.restore(matrix.fallback.fill(lookup(pairs, scores, PAIR))).selectExpr(
         *ids.restore(pairs).columns, "coalesce(n_neighbors, 0) AS n_neighbors", "prediction", "source"
     )
+
+
+def _votes_of_transposed(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Rows like those of ``ItemBlocks.rater_votes``, one per neighbour."""
+    neighbors = correlated_neighbors(transposed(pairs), matrix.transposed())
+    alike = transposed(neighbors.drop("user_mean")).where("neighbor_id != user_id AND pearson > 0")
+    return lookup(alike, matrix.fallback.user_means.toDF("neighbor_id", "neighbor_mean"), "neighbor_id").selectExpr(
+        *PAIR, "1L AS n_neighbors", "pearson AS weight", "pearson * (neighbor_rating - neighbor_mean) AS votes"
+    )
+
+
+def _votes_in_item_blocks(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """``ItemBlocks.rater_votes`` for all pairs.
+
+    A crowded item has no block, so its raters are met in the blocks of the items that the pair's user rated. A
+    correlation takes two shared items, so this finds every neighbour unless the user rated several crowded ones.
+    """
+    targets = materialize(known_targets(pairs, matrix).select(*PAIR))
+    blocks = ItemBlocks.of(matrix, targets=targets)
+    rated = expand_neighbors(blocks.crowded(targets), matrix)
+    rated = materialize(rated.selectExpr("user_id", "neighbor_id AS item_id", "item_id AS target_id"))
+    asked = ["user_id", "target_id"]
+    crowded = blocks.crowded(rated).groupBy(asked).agg(F.expr("count(*) AS n"), F.expr("min(item_id) AS passed_over"))
+    detours = lookup(blocks.uncrowded(rated), crowded, asked).where("coalesce(n, 0) < 2").drop("n")
+    direct = blocks.uncrowded(targets).withColumn("target_id", F.col("item_id"))
+    visits = materialize(direct.unionByName(detours, allowMissingColumns=True))
+    votes = blocks.rater_votes(visits, matrix.fallback.user_means)
+    rest = materialize(crowded.where("n > 1").select(asked).toDF(*PAIR))
+    return votes if rest.isEmpty() else votes.unionByName(_votes_of_transposed(rest, matrix))

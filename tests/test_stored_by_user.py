@@ -6,6 +6,7 @@ import pytest
 
 from starcast.operators import item_blocks, item_cf
 from starcast.operators.rating_matrix import RatingMatrix
+from starcast.operators.user_cf import user_based_cf
 from starcast.session import session_settings
 from starcast.workspace import materialize
 from tests.helpers import assert_rows, rating_lines, shuffled_columns
@@ -61,3 +62,15 @@ def test_neighbor_weights_move_ratings_only_as_whole_histories(spark, towns, mat
         with_long_histories = RatingMatrix.of(towns[0], tile_rows=12)
         assert len(with_long_histories.by_length) == 2
         assert_rows(weights(with_long_histories), expected)
+
+
+def test_like_minded_users_are_summed_up_before_any_shuffle(spark, towns, matrices):
+    assert_same_without_shuffling(spark, matrices, lambda _: user_based_cf(*towns), "pearson")
+
+
+def test_users_who_share_only_crowded_items_are_still_neighbors(spark, towns):
+    second_chain = [(f"u{user}", "1-chain", 1 + user % 5) for user in range(500) if user % 4]
+    train = materialize(towns[0].union(rating_lines(spark, second_chain)))
+    expected = user_based_cf(train, towns[1]).collect()
+    with session_settings(spark, AS_IF_LARGE):
+        assert_rows(user_based_cf(train, towns[1]), expected)
