@@ -24,6 +24,31 @@ class Balls(NamedTuple):
     lengths: np.ndarray
 
 
+class Spread(NamedTuple):
+    """The centre of some vectors, their principal ``axes`` as columns, and their deviation along each."""
+
+    centre: np.ndarray
+    axes: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def from_gram(cls, gram: np.ndarray) -> "Spread":
+        """From ``X'X``, where each row of X is a vector followed by a 1."""
+        centre, squares = gram[-1, :-1] / gram[-1, -1], gram[:-1, :-1] / gram[-1, -1]
+        variances, axes = np.linalg.eigh(squares - np.outer(centre, centre))
+        return cls(centre, axes, np.sqrt(np.maximum(variances, _MARGIN**2 * np.trace(squares) or 1.0)))
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """How far vectors lie from the centre, in deviations."""
+        return np.linalg.norm((vectors - self.centre) @ self.axes / self.widths, axis=1)
+
+    def ceilings(self, queries: np.ndarray, distance: float) -> np.ndarray:
+        """The most that each query can score with any vector within a distance."""
+        reach = distance * np.linalg.norm(queries @ self.axes * self.widths, axis=1)
+        longest = np.linalg.norm(self.centre) + distance * self.widths.max()
+        return queries @ self.centre + reach + _MARGIN * longest * np.linalg.norm(queries, axis=1)
+
+
 def split_evenly(vectors: np.ndarray, group_size: int) -> list[np.ndarray]:
     """Halve vectors along their widest direction until each group, as ascending row numbers, fits."""
     pending, groups = [np.arange(len(vectors))], []

@@ -72,7 +72,7 @@ class FactorModel:
             directions.toDF("query_id", "vector"),
             directions,
             directions.selectExpr("item_id AS query_id", "item_id"),
-            Search(self.rank, k, decimals=9),
+            Search(self.rank, k, decimals=9, rim_first=False),
         )
         return matches.toDF("item_id", "place", "neighbor_id", "cosine")
 

@@ -2,12 +2,14 @@
 
 Queries have ``query_id`` and ``vector``, the catalog has ``item_id`` and ``vector``, and barred pairs
 have ``query_id`` and ``item_id``. A catalog measured to be small is broadcast and searched where the
-queries lie. A larger one is split into regions of similar vectors: a query searches its most promising
-region first, then only those regions whose score bound can still beat what it has found.
+queries lie. Of a larger one only the rim is: the items farthest from the centre, which win most lists. A query
+is settled there if no item further in could enter its list. For the other queries the catalog is split into
+regions of similar vectors: a query searches its most promising region first, then only those regions whose
+score bound can still beat what it has found.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.ball_search import Balls, best_items, group_into_balls, score_bounds, split_evenly
+from starcast.functions.ball_search import Balls, Spread, best_items, group_into_balls, score_bounds, split_evenly
 from starcast.functions.matrices import to_matrix
 from starcast.functions.vectors import hashed_fraction
+from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ordering import first_unbarred, number_rows
 from starcast.operators.skew import lookup, mark_hot_keys, top_k
 from starcast.session import compute_partitions
@@ -29,6 +32,8 @@ MAX_REGIONS = 16_384
 
 _SAMPLE_PER_REGION = 32
 _ROUTES_AT_ONCE = 1 << 20
+_FIRST_LAYER_ROWS = 512
+_LAYER_GROWTH = 4
 _MATCHES = "query_id string, place int, item_id string, score double"
 
 
@@ -39,6 +44,7 @@ class Search:
     Without ``probes`` the result is exact. With it the search is that of an inverted file: once a query's list
     is full, it visits only its so many most promising regions, and groups within a block, and misses a few
     items. With ``decimals``, scores that agree to that many places tie. Ties go to the smallest item id.
+    Vectors of one length have no rim to speak of, so their search does better without ``rim_first``.
     """
 
     rank: int
@@ -47,26 +53,46 @@ class Search:
     decimals: int | None = None
     broadcast_bytes: int = 32 << 20
     block_rows: int = 20_000
+    rim_first: bool = True
 
     @property
     def scale(self) -> float | None:
         """The factor that turns a score into the whole number it is compared by."""
         return None if self.decimals is None else 10.0**self.decimals
 
+    @property
+    def tie_width(self) -> float:
+        """How far apart two scores can be and still tie."""
+        return 1 / self.scale if self.scale else 0.0
+
 
 def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
     """Each query's ``k`` best items that are not barred: ``query_id``, ``place``, ``item_id``, ``score``."""
     n_items, id_bytes = catalog.selectExpr("count(*)", "coalesce(sum(octet_length(item_id)), 0)").first()
     if n_items == 0:
         return queries.sparkSession.createDataFrame([], _MATCHES)
-    if id_bytes + n_items * 8 * (search.rank + 2) <= search.broadcast_bytes:
+    n_bytes = id_bytes + n_items * 8 * (search.rank + 2)
+    if n_bytes <= search.broadcast_bytes:
         return _search_broadcast(queries, catalog, barred, search)
 
-    barred = mark_hot_keys(materialize(barred.distinct()))
+    reachable = materialize(_drop_surplus_twins(catalog, barred, search))
     is_zero = F.expr("forall(vector, x -> x = 0)")
-    reachable = _drop_surplus_twins(catalog, barred, search)
-    found = _search_regions(queries.where(~is_zero), reachable, barred, search)
-    return _best(found.unionByName(_first_by_id(queries.where(is_zero), catalog, barred, search)), search)
+    zeros, unsettled = materialize(queries.where(is_zero).select("query_id")), queries.where(~is_zero)
+    found = _best(_first_by_id(zeros, catalog, _barred_for(zeros, barred), search), search)
+    rim_rows = search.broadcast_bytes * n_items // n_bytes
+    if search.rim_first and rim_rows > search.k:
+        tried = materialize(_search_rim(unsettled, reachable, barred, search, rim_rows))
+        found = found.unionByName(tried.where("place IS NOT NULL"))
+        left_over = materialize(tried.where("place IS NULL").select("query_id"))
+        if left_over.isEmpty():
+            return found
+        unsettled = materialize(unsettled.join(left_over, "query_id", "left_semi"))
+    in_regions = _search_regions(unsettled, reachable, _barred_for(unsettled, barred), search)
+    return found.unionByName(_best(in_regions, search))
+
+
+def _barred_for(queries: DataFrame, barred: DataFrame) -> DataFrame:
+    return mark_hot_keys(materialize(lookup(barred, queries.select("query_id"), "query_id", "left_semi").distinct()))
 
 
 def _index_block(items: pa.Table, rank: int) -> tuple:
@@ -79,19 +105,28 @@ def _index_block(items: pa.Table, rank: int) -> tuple:
 
 def _match_block(queries: pa.RecordBatch, block: tuple, search: Search) -> pa.RecordBatch:
     """Search one indexed block for queries that have a ``floor`` and a list of ``barred`` item ids."""
+    return _as_matches(queries, block, *_best_in_block(queries, block, search))
+
+
+def _best_in_block(queries: pa.RecordBatch, block: tuple, search: Search) -> tuple[np.ndarray, np.ndarray]:
     item_ids, vectors, groups, balls = block
     barred_queries = pc.list_parent_indices(queries["barred"]).to_numpy()
-    barred_items = pc.index_in(pc.list_flatten(queries["barred"]), item_ids).to_numpy()
-    rows, scores = best_items(
+    barred_items = pc.index_in(pc.list_flatten(queries["barred"]), item_ids).fill_null(-1).to_numpy()
+    in_block = barred_items >= 0
+    return best_items(
         to_matrix(queries["vector"], search.rank),
         vectors,
         (groups, Balls(*balls)),
         search.k,
-        (barred_queries, barred_items),
+        (barred_queries[in_block], barred_items[in_block]),
         queries["floor"].to_numpy(),
         search.scale,
         search.probes,
     )
+
+
+def _as_matches(queries: pa.RecordBatch, block: tuple, rows: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    item_ids = block[0]
     query, position = np.nonzero(scores > -np.inf)
     return pa.record_batch(
         {
@@ -110,11 +145,60 @@ def _search_broadcast(queries: DataFrame, catalog: DataFrame, barred: DataFrame,
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_match_block(batch, block.value, search) for batch in batches)
 
-    # Only catalog items are listed, so no list is longer than the catalog.
-    listed = barred.join(F.broadcast(catalog.select("item_id")), "item_id", "left_semi")
+    return _match_in_place(queries, catalog, barred, match)
+
+
+def _match_in_place(queries: DataFrame, items: DataFrame, barred: DataFrame, match: Callable) -> DataFrame:
+    """Apply ``match`` to batches of queries with their ``barred`` lists among a few broadcast items."""
+    # Only those items are listed, so no list is longer than they are many.
+    listed = barred.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
     lists = listed.groupBy("query_id").agg(F.expr("collect_set(item_id) AS barred"))
     asking = queries.join(lists, "query_id", "left").withColumn("floor", F.lit(-math.inf))
-    return asking.repartition(compute_partitions(spark), "query_id").mapInArrow(match, _MATCHES)
+    return asking.repartition(compute_partitions(queries.sparkSession), "query_id").mapInArrow(match, _MATCHES)
+
+
+def _rim(catalog: DataFrame, rank: int, most_rows: int) -> tuple[DataFrame, Spread, float]:
+    """The outermost items with their ``distance``, the catalog's spread, and the distance that no other exceeds."""
+    gram = gram_matrix(catalog.selectExpr("concat(vector, array(1D)) AS padded"), "padded", rank + 1)
+    spread, share = Spread.from_gram(gram), min(most_rows / float(gram[-1, -1]), 1.0)
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array) -> pa.Array:
+        return pa.array(spread.distances(to_matrix(vectors, rank)))
+
+    measured = materialize(catalog.withColumn("distance", distance("vector")))
+    (inner,) = measured.approxQuantile("distance", [1 - 0.95 * share], 0.05 * share)
+    return measured.where(F.col("distance") > inner), spread, inner
+
+
+def _search_rim(queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search, rim_rows: int) -> DataFrame:
+    """The matches of the queries that the rim settles, and a row without a ``place`` for each other query.
+
+    A query tries ever thicker layers of the rim, until its last match beats all that lies further in.
+    """
+    rim, spread, inner = _rim(catalog, search.rank, rim_rows)
+    items = rim.toArrow().sort_by([("distance", "descending")])
+    sizes = [len(items)] if len(items) else []
+    while sizes and sizes[0] >= _FIRST_LAYER_ROWS * _LAYER_GROWTH:
+        sizes.insert(0, sizes[0] // _LAYER_GROWTH)
+    depths = np.append(items["distance"].to_numpy(), inner)
+    indexed = [(_index_block(items[:size], search.rank), depths[size]) for size in sizes]
+    layers = queries.sparkSession.sparkContext.broadcast(indexed)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, depth in layers.value:
+                ceilings = spread.ceilings(to_matrix(batch["vector"], search.rank), depth) + search.tie_width
+                floored = batch.drop_columns("floor").append_column("floor", pa.array(ceilings))
+                rows, scores = _best_in_block(floored, block, search)
+                is_settled = scores[:, -1] > ceilings
+                yield _as_matches(batch.filter(is_settled), block, rows[is_settled], scores[is_settled])
+                batch = batch.filter(~is_settled)
+            blanks = {"place": pa.int32(), "item_id": pa.string(), "score": pa.float64()}
+            blanks = {name: pa.nulls(len(batch), kind) for name, kind in blanks.items()}
+            yield pa.record_batch({"query_id": batch["query_id"], **blanks})
+
+    return _match_in_place(queries, rim, barred, match)
 
 
 def _best(matches: DataFrame, search: Search) -> DataFrame:
@@ -148,8 +232,7 @@ def _search_regions(queries: DataFrame, catalog: DataFrame, barred: DataFrame, s
         return _search_blocks(_route(asking, regions, balls, search, home), items, barred_lists, search).drop("place")
 
     at_home = materialize(_best(visit(queries.withColumn("floor", F.lit(-math.inf)), home=True), search))
-    tie_width = 1 / search.scale if search.scale else 0.0
-    floors = at_home.where(f"place = {search.k}").selectExpr("query_id", f"score - {tie_width}D AS floor")
+    floors = at_home.where(f"place = {search.k}").selectExpr("query_id", f"score - {search.tie_width}D AS floor")
     with_floors = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     return at_home.drop("place").unionByName(visit(materialize(with_floors), home=False))
 

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.functions.ball_search import best_items, group_into_balls, score_bounds
+from starcast.operators import retrieval
 from starcast.operators.factors import APPROXIMATE_PROBES
 from starcast.operators.retrieval import Search, top_matches
 from tests.brute_force import best_matches
@@ -90,3 +91,30 @@ def test_approximate_recall_holds_when_the_catalog_is_split_into_regions(spark):
     tenth_best = np.partition(users @ items.T, -10)[:, -10]
     assert len(found) == 2000
     assert np.mean([row.score >= tenth_best[int(row.query_id)] - 1e-5 for row in found]) >= 0.9
+
+
+@pytest.fixture
+def routed(monkeypatch):
+    """How many queries each search has sent through the regions."""
+    counts, search_regions = [], retrieval._search_regions
+
+    def counting(queries, *others):
+        counts.append(queries.count())
+        return search_regions(queries, *others)
+
+    monkeypatch.setattr(retrieval, "_search_regions", counting)
+    return counts
+
+
+def numbered(vectors):
+    return {f"{n:05}": vector for n, vector in enumerate((np.round(vectors * 1024) / 1024).tolist())}
+
+
+def test_a_catalog_with_a_few_popular_items_is_searched_without_routing_queries(spark, routed):
+    rng = np.random.default_rng(3)
+    queries, catalog = numbered(rng.normal(size=(20, 8))), numbered(rng.standard_t(3, size=(12_000, 8)))
+    barred = {(query, item) for query, place, item, _ in best_matches(queries, catalog, set(), 6) if place % 2}
+    barred |= {(query, f"{item:05}") for query in queries for item in rng.integers(12_000, size=30)}
+    found = search_for(spark, queries, catalog, barred, Search(rank=8, broadcast_bytes=500_000))
+    assert_rows(found, best_matches(queries, catalog, barred, 10))
+    assert sum(routed) == 0
