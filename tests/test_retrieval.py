@@ -118,3 +118,11 @@ def test_a_catalog_with_a_few_popular_items_is_searched_without_routing_queries(
     found = search_for(spark, queries, catalog, barred, Search(rank=8, broadcast_bytes=500_000))
     assert_rows(found, best_matches(queries, catalog, barred, 10))
     assert sum(routed) == 0
+
+
+def test_only_queries_that_the_rim_cannot_settle_are_routed(spark, problem, routed):
+    queries, catalog, barred = problem
+    barred = barred | {("q1", f"i{n}") for n in range(3, 600)}
+    found = search_for(spark, queries, catalog, barred, Search(rank=3, broadcast_bytes=16_000, block_rows=40))
+    assert_rows(found, best_matches(queries, catalog, barred, 10))
+    assert 0 < sum(routed) < len(queries) / 2
