@@ -126,3 +126,12 @@ def test_only_queries_that_the_rim_cannot_settle_are_routed(spark, problem, rout
     found = search_for(spark, queries, catalog, barred, Search(rank=3, broadcast_bytes=16_000, block_rows=40))
     assert_rows(found, best_matches(queries, catalog, barred, 10))
     assert 0 < sum(routed) < len(queries) / 2
+
+
+def test_approximate_recall_holds_on_the_rim(spark, routed):
+    queries, catalog = numbered(taste_vectors(200, 0)), numbered(taste_vectors(64_000, 1))
+    search = Search(rank=10, probes=APPROXIMATE_PROBES, broadcast_bytes=3 << 20)
+    found = search_for(spark, queries, catalog, [], search).collect()
+    tenth_best = np.partition(np.array([*queries.values()]) @ np.array([*catalog.values()]).T, -10)[:, -10]
+    assert len(found) == 2000 and sum(routed) <= 10
+    assert np.mean([row.score >= tenth_best[int(row.query_id)] - 1e-9 for row in found]) >= 0.9
