@@ -1,9 +1,14 @@
 """The largest singular values of the centred rating matrix A, by the block Lanczos method on A'A.
 
-The Lanczos vectors are a table with one row per item. Multiplying by A or its transpose is a join and
-an aggregate, and only square matrices of the vectors' width ever leave the cluster.
+Each step adds a table of Lanczos vectors with one row per item, stored in buckets so that the earlier ones are
+neither rewritten nor shuffled. A small matrix is multiplied by joins, and a large one in packed blocks of ratings.
+Only square matrices of the vectors' width ever leave the cluster.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +16,17 @@ from pyspark.sql import functions as F
 from starcast.functions.matrices import times_matrix
 from starcast.functions.vectors import random_vector, vector_of
 from starcast.operators.alternating import SidedRatings, sided
+from starcast.operators.blocked_ratings import blocked
 from starcast.operators.least_squares import gram_matrix
+from starcast.operators.placement import collision_free_seed
 from starcast.operators.ratings import PAIR
-from starcast.workspace import Relay, materialize
+from starcast.session import buckets_for, is_small
+from starcast.workspace import Relay, materialize, materialize_buckets
+
+# Maps a table of ``item_id`` and ``vector``, and the vectors' width, to the table of A'A times those vectors.
+_Product = Callable[[DataFrame, int], DataFrame]
+
+_ITEMS_PER_BUCKET = 50_000
 
 # Vectors beyond the wanted number, which speed up the convergence of the last wanted ones.
 _SPARE_VECTORS = 14
@@ -28,15 +41,19 @@ def singular_values(
     within ``tolerance``, relative, of a true singular value.
     """
     ratings = materialize(latest.select(*PAIR, "rating"))
-    mean, norm, smaller_side = ratings.selectExpr(
-        "coalesce(avg(rating), 0)",
-        "coalesce(sqrt(count(*) * var_pop(rating)), 0)",
-        "least(count(DISTINCT user_id), count(DISTINCT item_id))",
-    ).first()
-    values = np.zeros(min(count, smaller_side))
+    mean, norm = ratings.selectExpr("coalesce(avg(rating), 0)", "coalesce(sqrt(count(*) * var_pop(rating)), 0)").first()
+    ids = {key: materialize(ratings.select(key).dropna().distinct()) for key in PAIR}
+    n_users, n_items = (side.count() for side in ids.values())
+    values = np.zeros(min(count, n_users, n_items))
     if norm > 0:
-        with sided(ratings.selectExpr(*PAIR, f"rating - ({mean!r}D) AS value")) as cells:
-            found = np.sqrt(_largest_eigenvalues(cells, len(values), tolerance, max_steps, seed))
+        cells = ratings.selectExpr(*PAIR, f"rating - ({mean!r}D) AS value")
+        if not is_small(cells):
+            hashes = {key: F.xxhash64(F.lit(collision_free_seed(side)), key) for key, side in ids.items()}
+            cells = cells.dropna().withColumns(hashes)
+        n_buckets = buckets_for(latest.sparkSession, n_items, _ITEMS_PER_BUCKET)
+        start = _start(cells, len(values) + _SPARE_VECTORS, seed)
+        with (_joined_product if is_small(cells) else _blocked_product)(cells) as product:
+            found = np.sqrt(_largest_eigenvalues(product, start, n_buckets, len(values), tolerance, max_steps))
         values[: len(found)] = found
     rows = F.posexplode(F.lit(values.tolist()).cast("array<double>"))
     return (
@@ -46,22 +63,51 @@ def singular_values(
     )
 
 
-def _largest_eigenvalues(cells: SidedRatings, count: int, tolerance: float, max_steps: int, seed: int) -> np.ndarray:
-    """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
-    width, stored = count + _SPARE_VECTORS, Relay(keep=2)
+def _start(cells: DataFrame, width: int, seed: int) -> DataFrame:
     # Leading singular vectors gather on long columns, so the start grows with each column's length.
-    columns = cells.by["item_id"].groupBy("item_id").agg(F.expr("sqrt(sum(value * value)) AS length"))
+    columns = cells.groupBy("item_id").agg(F.expr("sqrt(sum(value * value)) AS length"))
     start = columns.withColumn("noise", random_vector("item_id", width, seed))
-    basis = stored(start.select("item_id", vector_of("length * noise[{i}]", width).alias("vector")))
-    basis, _, coupling = _orthonormalize_tail(basis, 0, width)
+    return start.select("item_id", vector_of("length * noise[{i}]", width).alias("vector"))
+
+
+@contextmanager
+def _joined_product(cells: DataFrame) -> Iterator[_Product]:
+    stored = Relay(keep=1)
+
+    def product(vectors: DataFrame, width: int) -> DataFrame:
+        return _multiply(sides, stored(_multiply(sides, vectors, "user_id", width)), "item_id", width)
+
+    with sided(cells) as sides:
+        yield product
+
+
+@contextmanager
+def _blocked_product(cells: DataFrame) -> Iterator[_Product]:
+    def product(vectors: DataFrame, width: int) -> DataFrame:
+        packed = blocks.start("item_id", width, lambda ids: ids.join(vectors.toDF("item_id", "features"), "item_id"))
+        return blocks.times_gram(packed, width).toDF("item_id", "vector")
+
+    with blocked(cells.withColumnRenamed("value", "rating")) as blocks:
+        yield product
+
+
+def _largest_eigenvalues(
+    product: _Product, start: DataFrame, n_buckets: int, count: int, tolerance: float, max_steps: int
+) -> np.ndarray:
+    """Up to ``count`` eigenvalues of A'A, descending; fewer if the rest are 0."""
+    basis: list[DataFrame] = []
+
+    def orthonormalized(vectors: DataFrame, head: int, tail: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        stored = materialize_buckets(vectors.repartition(n_buckets, "item_id"), "item_id", n_buckets)
+        return _orthonormalize_tail(_side_by_side([*basis, stored]), head, tail)
+
+    extended, _, coupling = orthonormalized(start, 0, count + _SPARE_VECTORS)
     projected = np.zeros((0, 0))
     for _ in range(max_steps):
-        basis, done, width = stored(basis), len(projected), len(coupling)
-        newest = basis.selectExpr("item_id", f"slice(vector, {done + 1}, {width}) AS vector")
-        image = _multiply(cells, stored(_multiply(cells, newest, "user_id", width)), "item_id", width)
-        extended = basis.join(image.toDF("item_id", "image"), "item_id")
-        extended = stored(extended.selectExpr("item_id", "concat(vector, image) AS vector"))
-        basis, overlaps, coupling = _orthonormalize_tail(extended, done + width, width)
+        done, width = len(projected), len(coupling)
+        newest = extended.selectExpr("item_id", f"slice(vector, {done + 1}, {width}) AS vector")
+        basis.append(materialize_buckets(newest, "item_id", n_buckets))
+        extended, overlaps, coupling = orthonormalized(product(basis[-1], width), done + width, width)
 
         projected = np.pad(projected, (0, width))
         projected[:, done:] = overlaps
@@ -73,6 +119,14 @@ def _largest_eigenvalues(cells: SidedRatings, count: int, tolerance: float, max_
     raise RuntimeError(f"singular values did not converge in {max_steps} steps")
 
 
+def _side_by_side(tables: list[DataFrame]) -> DataFrame:
+    """Each item's vectors from several tables, as one."""
+    names = [f"vector_{part}" for part in range(len(tables))]
+    parts = (table.toDF("item_id", name) for table, name in zip(tables, names))
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), "item_id"), parts)
+    return joined.select("item_id", F.concat(*names).alias("vector"))
+
+
 def _multiply(cells: SidedRatings, vectors: DataFrame, key: str, width: int) -> DataFrame:
     """The matrix, or its transpose, times a block of vectors. The product has one row per ``key``."""
     products = vector_of("sum(value * vector[{i}])", width).alias("vector")

@@ -73,6 +73,15 @@ def test_singular_values_of_degenerate_matrices(spark, rows):
     assert_spectrum(singular_values(rating_lines(spark, rows)), rows)
 
 
+@pytest.mark.parametrize("with_hot_user", [False, True])
+def test_singular_values_of_a_large_matrix_join_no_vector_to_a_rating(spark, spread_out, monkeypatch, with_hot_user):
+    rows = one_dominant_item()
+    rows = [(item, user, rating) for user, item, rating in rows] if with_hot_user else rows
+    monkeypatch.setattr("starcast.operators.blocked_ratings.RATINGS_PER_BLOCK", 150)
+    monkeypatch.delattr("starcast.operators.alternating.SidedRatings.with_other_side")
+    assert_spectrum(singular_values(rating_lines(spark, rows)), rows)
+
+
 def test_distinct_rater_estimates_are_close(spark, awkward_dir):
     exact = """
         SELECT item_id, span, count(*), count(DISTINCT user_id)
