@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.errors import root_mean_squared_error
 from starcast.functions.scalars import at_nine_decimals
+from starcast.functions.votes import best_voted
 from starcast.operators.evaluation import listed, with_empty_groups
+from starcast.operators.item_blocks import ItemBlocks
 from starcast.operators.neighborhoods import correlated_neighbors
+from starcast.operators.pairing import Histories
 from starcast.operators.predictions import MAX_STARS, MIN_STARS
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
@@ -75,17 +79,30 @@ def recommend_from_neighbors(matrix: RatingMatrix, neighbors: DataFrame, k: int
     lists = neighbors.groupBy("item_id").agg(F.expr("collect_list(struct(neighbor_id, pearson)) AS listed"))
     lists = materialize(lists)
     light, heavy = matrix.light_and_heavy
-    # An ordinary user's lists meet in one task, still packed. Only a heavy user's votes are shuffled singly.
+    # An ordinary user's lists meet in one task. Only a heavy user's votes are shuffled singly.
     if is_small(lists):
-        candidates = _count_votes(light.cells.repartition("user_id").join(F.broadcast(lists), "item_id", "left"))
+        best = _best(_count_votes(light.cells.repartition("user_id").join(F.broadcast(lists), "item_id", "left")), k)
     else:
-        candidates = _count_votes(lookup(light.cells, lists, "item_id").repartition("user_id"))
-    if heavy is not None:
-        candidates = candidates.union(_count_votes(lookup(heavy, lists, "item_id")))
+        best = _best_in_blocks(light, lists, k)
+    return best if heavy is None else best.union(_best(_count_votes(lookup(heavy, lists, "item_id")), k))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     best = top_k(candidates, ["user_id"], [at_nine_decimals("score").desc(), "item_id"], k)
     return best.select("user_id", "place", "item_id", "score", "n_sources")
 
 
+def _best_in_blocks(light: Histories, lists: DataFrame, k: int) -> DataFrame:
+    def rank(histories: pa.Table, listed: pa.Table) -> pa.Table:
+        if not len(histories) or not len(listed):
+            return pa.table({})
+        return pa.Table.from_batches(best_voted(histories, listed, k))
+
+    schema = "user_id {user_id}, place int, item_id {item_id}, score double, n_sources bigint"
+    arrays = lists.selectExpr("item_id", "listed.neighbor_id", "listed.pearson")
+    return ItemBlocks.of(light).at_home(arrays, rank, schema.format_map(dict(light.cells.dtypes)))
+
+
 def _count_votes(cells: DataFrame) -> DataFrame:
     """Score the items that a user's cells list. A cell also rules out its own item, by a null vote."""
     own_item = "struct(item_id AS neighbor_id, double(NULL) AS pearson)"

@@ -52,7 +52,9 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, model = training_matrix(spark, data_dir), stored_model(spark, data_dir)
     targets = materialize(list_quality.liked_new_pairs(held_out_ratings(spark, data_dir), matrix.cells))
     users = materialize(targets.select("user_id").distinct())
-    rated = materialize(lookup(matrix.cells, users, "user_id", "left_semi"))
+    rated = lookup(matrix.cells, users, "user_id", "left_semi")
+    if not matrix.stored_by_user:
+        rated = materialize(rated)
     neighbors = top_neighbors(item_pearson(matrix, MIN_CO_RATERS))
     lists = {
         "popular": list_quality.popular_lists(users, matrix.cells),

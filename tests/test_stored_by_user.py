@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from starcast.operators import item_blocks, item_cf
+from starcast.operators import item_blocks, item_cf, similarity
+from starcast.operators.item_knn import recommend_from_neighbors
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.user_cf import user_based_cf
 from starcast.session import session_settings
@@ -74,3 +75,13 @@ def test_users_who_share_only_crowded_items_are_still_neighbors(spark, towns):
     expected = user_based_cf(train, towns[1]).collect()
     with session_settings(spark, AS_IF_LARGE):
         assert_rows(user_based_cf(train, towns[1]), expected)
+
+
+def test_a_neighbor_list_is_not_copied_to_each_rating(spark, matrices):
+    neighbors = materialize(similarity.top_neighbors(similarity.item_pearson(matrices[0]), min_co_raters=3))
+    expected = recommend_from_neighbors(matrices[0], neighbors).collect()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = recommend_from_neighbors(matrices[1], neighbors)
+        assert not [names for names in shuffled_columns(found) if "user_id" in names and names & {"listed", "pearson"}]
+        assert expected
+        assert_rows(found, expected)
