@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from starcast.operators import item_blocks, item_cf, similarity
+from starcast.operators import item_blocks, item_cf, neighborhoods, similarity
 from starcast.operators.item_knn import recommend_from_neighbors
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.user_cf import user_based_cf
@@ -85,3 +85,10 @@ def test_a_neighbor_list_is_not_copied_to_each_rating(spark, matrices):
         assert not [names for names in shuffled_columns(found) if "user_id" in names and names & {"listed", "pearson"}]
         assert expected
         assert_rows(found, expected)
+
+
+def test_co_rating_stats_move_ratings_only_as_whole_histories(spark, towns, matrices):
+    def stats(matrix):
+        return neighborhoods.co_rating_stats(towns[1], matrix)
+
+    assert_same_without_shuffling(spark, matrices, stats, "rating", "buf")
