@@ -13,6 +13,8 @@ from starcast.operators import als, blocked_ratings
 from starcast.operators.baselines import fit_biases
 from starcast.operators.biased_als import fit_biased_als
 from starcast.operators.factors import FactorModel
+from starcast.operators.skew import lookup
+from starcast.session import session_settings
 from starcast.workspace import materialize
 from tests.brute_force import best_vectors, swapped
 from tests.helpers import assert_rows, frame, physical_plan, rating_lines
@@ -83,3 +85,13 @@ def test_biases_of_large_ratings_are_the_same_and_shuffle_nothing_by_id(spark, r
     _, plans = map(request.getfixturevalue, ("spread_out", "written_plans"))
     assert_rows(fit_biases(train, iterations=3), expected)
     assert n_shuffling_by_id(plans) == 0
+
+
+def test_large_training_ratings_get_their_keys_without_their_ids_being_shuffled(spark, monkeypatch):
+    ids = "if(id % 97 = 0, NULL, string(id % 40)) AS user_id", "string(if(id % 2 = 0, 0, id % 23)) AS item_id"
+    train, joined = materialize(spark.range(600).selectExpr(*ids, "id % 5 AS rating")), []
+    expected = als.TrainingSet.of(train).ratings.drop("row").collect()
+    monkeypatch.setattr("starcast.operators.ids.lookup", lambda rows, *rest: joined.append(rows) or lookup(rows, *rest))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(als.TrainingSet.of(train).ratings.drop("row"), expected)
+    assert joined and not [name for rows in joined for name, kind in rows.dtypes if kind == "string"]
