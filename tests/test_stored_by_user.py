@@ -92,3 +92,11 @@ def test_co_rating_stats_move_ratings_only_as_whole_histories(spark, towns, matr
         return neighborhoods.co_rating_stats(towns[1], matrix)
 
     assert_same_without_shuffling(spark, matrices, stats, "rating", "buf")
+
+
+def test_a_block_gets_only_the_part_of_a_history_that_it_pairs_up(spark, matrices, monkeypatch):
+    sent, send = [], item_blocks.ItemBlocks._sent
+    monkeypatch.setattr(item_blocks.ItemBlocks, "_sent", lambda *given: sent.append(send(*given)) or sent[-1])
+    assert_same_without_shuffling(spark, matrices, similarity.item_pearson, "rating", "buf")
+    starts = sent[0].selectExpr("user_id", "array_min(item_id)").collect()
+    assert len(starts) == len(set(starts)) > len({user for user, _ in starts})
