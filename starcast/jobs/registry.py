@@ -8,7 +8,6 @@ from starcast.operators.als import AlsSettings, TrainingSet, fit_als
 from starcast.operators.baselines import Fallback
 from starcast.operators.model_selection import holdout_accuracy, with_baseline
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup
 from starcast.session import map_concurrently
 from starcast.sources.models import SavedModel, load_model, save_model
 from starcast.sources.versions import VersionedFolder
@@ -79,7 +78,8 @@ def retrain_and_publish(
     is fair. The result has a row per ``role`` with its ``model_no``, accuracy and ``is_served``.
     """
     spark = ratings.sparkSession
-    unseen = lookup(ratings.select(*PAIR, "rating"), test.select(*PAIR).distinct(), PAIR, "left_anti")
+    # A plain join leaves ratings that were just merged by pair where they are.
+    unseen = ratings.select(*PAIR, "rating").join(test.select(*PAIR).distinct(), list(PAIR), "left_anti")
     train = materialize(unseen)
     training = TrainingSet.of(train)
     numbers = {"candidate": registry.add(SavedModel(fit_als(training, settings), settings, training.dictionary))}

@@ -1,11 +1,15 @@
 """Plans do no more work than their results need."""
 
+import pytest
+
+from starcast.jobs import registry
 from starcast.operators import neighborhoods
 from starcast.operators.item_cf import predict_from_neighbors
 from starcast.operators.pairing import in_id_order
+from starcast.operators.ratings import latest_ratings
 from starcast.plans.ids import encode_ids
 from starcast.plans.inputs import held_out_ratings, training_matrix
-from tests.helpers import data_dir, physical_plan
+from tests.helpers import data_dir, physical_plan, rating_lines, shuffled_columns
 
 
 def test_a_filter_on_hashed_ratings_reaches_the_scan(spark, capsys):
@@ -25,3 +29,17 @@ def test_a_weighting_without_correlations_computes_no_sums_of_ratings(spark):
     pairs, matrix = held_out_ratings(spark, data_dir("sf0.001")), training_matrix(spark, data_dir("sf0.001"))
     assert "cast(x#" in physical_plan(predict_from_neighbors(pairs, matrix, "pearson"))
     assert "cast(x#" not in physical_plan(predict_from_neighbors(pairs, matrix, "as_written"))
+
+
+def test_retraining_shuffles_merged_ratings_by_pair_only_once(spark, spread_out, monkeypatch, tmp_path):
+    class Planned(Exception):
+        pass
+
+    def stop(df):
+        raise Planned(shuffled_columns(df))
+
+    monkeypatch.setattr(registry, "materialize", stop)
+    rows = rating_lines(spark, [(f"u{n % 7}", f"i{n % 5}", n % 4) for n in range(50)])
+    with pytest.raises(Planned) as planned:
+        registry.retrain_and_publish(registry.ModelRegistry(spark, str(tmp_path)), latest_ratings(rows), rows)
+    assert len(planned.value.args[0]) == 2
