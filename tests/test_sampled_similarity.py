@@ -3,11 +3,13 @@ import random
 import numpy as np
 import pytest
 
+from starcast.operators.pairing import Histories
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.sampled_similarity import overlapping_items, strong_cosines
 from starcast.plans.similarity import approx_item_cosine, approx_rater_overlap
+from starcast.session import session_settings
 from tests.brute_force import complete_rows, dense_matrix
-from tests.helpers import data_dir, rating_lines
+from tests.helpers import assert_rows, data_dir, rating_lines
 
 
 def pairs_reaching(values, items, eligible, threshold):
@@ -65,3 +67,14 @@ def test_columns_far_longer_than_their_sketches(spark):
     ]
     matrix = RatingMatrix.of(rating_lines(spark, rows))
     assert_nearly_all_found(strong_cosines(matrix), true_cosines(rows))
+
+
+def test_a_large_matrix_finds_the_same_pairs_under_short_ids(spark, monkeypatch):
+    rng, paired, co_ratings = random.Random(6), [], Histories.co_ratings
+    rows = [(f"u{rng.randrange(40)}", f"i{rng.randrange(25)}", rng.randint(1, 5)) for _ in range(350)]
+    matrix = RatingMatrix.of(rating_lines(spark, rows))
+    expected = strong_cosines(matrix, sketch_size=4).collect()
+    monkeypatch.setattr(Histories, "co_ratings", lambda self: paired.append(self.cells) or co_ratings(self))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(strong_cosines(matrix, sketch_size=4), expected)
+    assert expected and paired and not [name for cells in paired for name, kind in cells.dtypes if kind == "string"]
