@@ -66,10 +66,15 @@ def split_evenly(vectors: np.ndarray, group_size: int) -> list[np.ndarray]:
 def group_into_balls(vectors: np.ndarray) -> tuple[list[np.ndarray], Balls]:
     """Split vectors into about as many balls as each has members."""
     groups = split_evenly(vectors, max(32, 2 * math.isqrt(len(vectors))))
+    return groups, balls_around(vectors, groups)
+
+
+def balls_around(vectors: np.ndarray, groups: list[np.ndarray]) -> Balls:
+    """The balls of groups of row numbers."""
     centres = np.array([vectors[rows].mean(axis=0) for rows in groups])
     radii = [np.linalg.norm(vectors[rows] - centre, axis=1).max() for rows, centre in zip(groups, centres)]
     lengths = [np.linalg.norm(vectors[rows], axis=1).max() for rows in groups]
-    return groups, Balls(centres, np.array(radii), np.array(lengths))
+    return Balls(centres, np.array(radii), np.array(lengths))
 
 
 def score_bounds(queries: np.ndarray, balls: Balls, probes: int | None = None) -> np.ndarray:

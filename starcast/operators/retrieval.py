@@ -2,10 +2,10 @@
 
 Queries have ``query_id`` and ``vector``, the catalog has ``item_id`` and ``vector``, and barred pairs
 have ``query_id`` and ``item_id``. A catalog measured to be small is broadcast and searched where the
-queries lie. Of a larger one only the rim is: the items farthest from the centre, which win most lists. A query
-is settled there if no item further in could enter its list. For the other queries the catalog is split into
-regions of similar vectors: a query searches its most promising region first, then only those regions whose
-score bound can still beat what it has found.
+queries lie. Of a larger one only parts are: first a shortlist for each direction in which queries point, then the
+rim, the items farthest from the centre. A query is settled by such a part if no item outside it could enter its
+list. For the other queries the catalog is split into regions of similar vectors: a query searches its most
+promising region first, then only those regions whose score bound can still beat what it has found.
 """
 
 import math
@@ -18,19 +18,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.ball_search import Balls, Spread, best_items, group_into_balls, score_bounds, split_evenly
+from starcast.functions.ball_search import (
+    Balls,
+    Spread,
+    balls_around,
+    best_items,
+    group_into_balls,
+    score_bounds,
+    split_evenly,
+)
+from starcast.functions.cones import Cones
 from starcast.functions.matrices import to_matrix
 from starcast.functions.vectors import hashed_fraction
 from starcast.operators.least_squares import gram_matrix
 from starcast.operators.ordering import first_unbarred, number_rows
 from starcast.operators.skew import lookup, mark_hot_keys, top_k
-from starcast.session import compute_partitions
+from starcast.session import compute_partitions, fits_broadcast
 from starcast.workspace import materialize
 
 # The most regions a catalog is split into. This bounds every per-region table that is broadcast.
 MAX_REGIONS = 16_384
 
 _SAMPLE_PER_REGION = 32
+_SAMPLE_FOR_CONES = 1 << 14
+_FEWEST_TO_SHORTLIST = 1 << 14
+_QUERY_BUCKETS = 1 << 16
 _ROUTES_AT_ONCE = 1 << 20
 _FIRST_LAYER_ROWS = 512
 _LAYER_GROWTH = 4
@@ -44,7 +56,7 @@ class Search:
     Without ``probes`` the result is exact. With it the search is that of an inverted file: once a query's list
     is full, it visits only its so many most promising regions, and groups within a block, and misses a few
     items. With ``decimals``, scores that agree to that many places tie. Ties go to the smallest item id.
-    Vectors of one length have no rim to speak of, so their search does better without ``rim_first``.
+    Vectors of one length have no rim or shortlists to speak of, so their search does better without ``rim_first``.
     """
 
     rank: int
@@ -79,20 +91,26 @@ def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
     is_zero = F.expr("forall(vector, x -> x = 0)")
     zeros, unsettled = materialize(queries.where(is_zero).select("query_id")), queries.where(~is_zero)
     found = _best(_first_by_id(zeros, catalog, _barred_for(zeros, barred), search), search)
-    rim_rows = search.broadcast_bytes * n_items // n_bytes
-    if search.rim_first and rim_rows > search.k:
-        tried = materialize(_search_rim(unsettled, reachable, barred, search, rim_rows))
+    most_rows = search.broadcast_bytes * n_items // n_bytes
+    attempts = [_search_shortlists, _search_rim] if n_items >= _FEWEST_TO_SHORTLIST else [_search_rim]
+    for attempt in attempts if search.rim_first and most_rows > search.k else []:
+        if (tried := attempt(unsettled, reachable, barred, search, most_rows)) is None:
+            continue
+        tried = materialize(tried)
         found = found.unionByName(tried.where("place IS NOT NULL"))
         left_over = materialize(tried.where("place IS NULL").select("query_id"))
         if left_over.isEmpty():
             return found
         unsettled = materialize(unsettled.join(left_over, "query_id", "left_semi"))
+        barred = _barred_for(left_over, barred)
     in_regions = _search_regions(unsettled, reachable, _barred_for(unsettled, barred), search)
     return found.unionByName(_best(in_regions, search))
 
 
 def _barred_for(queries: DataFrame, barred: DataFrame) -> DataFrame:
-    return mark_hot_keys(materialize(lookup(barred, queries.select("query_id"), "query_id", "left_semi").distinct()))
+    ids = queries.select("query_id")
+    own = lookup(barred, F.broadcast(ids) if fits_broadcast(ids) else ids, "query_id", "left_semi")
+    return mark_hot_keys(materialize(own.distinct()))
 
 
 def _index_block(items: pa.Table, rank: int) -> tuple:
@@ -157,6 +175,81 @@ def _match_in_place(queries: DataFrame, items: DataFrame, barred: DataFrame, mat
     return asking.repartition(compute_partitions(queries.sparkSession), "query_id").mapInArrow(match, _MATCHES)
 
 
+def _unsettled(queries: pa.RecordBatch) -> pa.RecordBatch:
+    """A row without a ``place`` for each query."""
+    kinds = {"place": pa.int32(), "item_id": pa.string(), "score": pa.float64()}
+    blanks = {name: pa.nulls(len(queries), kind) for name, kind in kinds.items()}
+    return pa.record_batch({"query_id": queries["query_id"], **blanks})
+
+
+def _fit_cones(queries: DataFrame, catalog: DataFrame, rank: int) -> Cones | None:
+    """Cones from samples of bounded size, if there are any queries."""
+
+    def sample(rows: DataFrame, key: str, n_rows: int) -> np.ndarray:
+        drawn = rows.where(f"{hashed_fraction(key, 0)} * {n_rows} < {_SAMPLE_FOR_CONES}")
+        return to_matrix(drawn.select("vector").toArrow()["vector"], rank)
+
+    asking, n_items = sample(queries, "query_id", queries.count()), catalog.count()
+    return Cones.fit(asking, sample(catalog, "item_id", n_items), n_items) if len(asking) else None
+
+
+def _shortlisted(catalog: DataFrame, cones: Cones, rank: int) -> DataFrame:
+    """The items on any shortlist, with the first ``tier`` that has them."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_chunks(batches, len(cones.axes)):
+            in_tier = cones.listed(to_matrix(batch["vector"], rank)).any(axis=2)
+            yield batch.append_column("tier", pa.array(in_tier.argmax(axis=0))).filter(in_tier.any(axis=0))
+
+    return materialize(catalog.mapInArrow(listed, catalog.withColumn("tier", F.expr("0L")).schema))
+
+
+def _search_shortlists(
+    queries: DataFrame, catalog: DataFrame, barred: DataFrame, search: Search, most_rows: int
+) -> DataFrame | None:
+    """Like ``_search_rim``, with as many tiers of shortlists as fit ``most_rows``. None if there are none."""
+    if (cones := _fit_cones(queries, catalog, search.rank)) is None:
+        return None
+    listed = _shortlisted(catalog, cones, search.rank)
+    sizes = listed.selectExpr(*(f"count_if(tier <= {tier})" for tier in range(len(cones.bars)))).first()
+    if not 0 < sizes[0] <= most_rows:
+        return None
+    n_tiers = sum(size <= most_rows for size in sizes)
+    listed = listed.where(f"tier < {n_tiers}").drop("tier")
+    items = listed.toArrow().sort_by("item_id")
+    chunks = _in_chunks(items.to_batches(), len(cones.axes))
+    marks = np.hstack([cones.listed(to_matrix(chunk["vector"], search.rank))[:n_tiers] for chunk in chunks])
+    members = [[np.flatnonzero(column).astype(np.int32) for column in tier.T] for tier in marks]
+    contents = items["item_id"].combine_chunks(), to_matrix(items["vector"], search.rank), members
+    shared = queries.sparkSession.sparkContext.broadcast(contents)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _match_shortlists(batch, cones, shared.value, search)
+
+    return _match_in_place(queries, listed, barred, match)
+
+
+def _match_shortlists(batch: pa.RecordBatch, cones: Cones, contents: tuple, search: Search) -> Iterator[pa.RecordBatch]:
+    """Try each query's shortlists in turn, until its last match beats all that is not on one."""
+    item_ids, vectors, members = contents
+    for tier, shortlists in enumerate(members):
+        homes, ceilings = cones.ceilings(to_matrix(batch["vector"], search.rank), tier)
+        is_open = np.ones(len(batch), bool)
+        for cone, listed in enumerate(shortlists):
+            asking = np.flatnonzero((homes == cone) & np.isfinite(ceilings))
+            if not len(asking) or len(listed) < search.k:
+                continue
+            block = item_ids.take(listed), vectors[listed], [np.arange(len(listed))], balls_around(vectors, [listed])
+            for part in np.array_split(asking, min(len(asking) * len(listed) // _ROUTES_AT_ONCE + 1, len(asking))):
+                rows, scores = _best_in_block(batch.take(part), block, search)
+                is_settled = scores[:, -1] > ceilings[part] + search.tie_width
+                is_open[part[is_settled]] = False
+                yield _as_matches(batch.take(part[is_settled]), block, rows[is_settled], scores[is_settled])
+        batch = batch.filter(is_open)
+    yield _unsettled(batch)
+
+
 def _rim(catalog: DataFrame, rank: int, most_rows: int) -> tuple[DataFrame, Spread, float]:
     """The outermost items with their ``distance``, the catalog's spread, and the distance that no other exceeds."""
     gram = gram_matrix(catalog.selectExpr("concat(vector, array(1D)) AS padded"), "padded", rank + 1)
@@ -194,9 +287,7 @@ def _search_rim(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
                 is_settled = scores[:, -1] > ceilings
                 yield _as_matches(batch.filter(is_settled), block, rows[is_settled], scores[is_settled])
                 batch = batch.filter(~is_settled)
-            blanks = {"place": pa.int32(), "item_id": pa.string(), "score": pa.float64()}
-            blanks = {name: pa.nulls(len(batch), kind) for name, kind in blanks.items()}
-            yield pa.record_batch({"query_id": batch["query_id"], **blanks})
+            yield _unsettled(batch)
 
     return _match_in_place(queries, rim, barred, match)
 
@@ -209,7 +300,9 @@ def _best(matches: DataFrame, search: Search) -> DataFrame:
 
 def _drop_surplus_twins(catalog: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
     """Of items with one and the same vector, keep only as many smallest ids as any list can reach."""
-    most_barred = barred.groupBy("query_id").count().selectExpr("coalesce(max(count), 0)").first()[0]
+    # No query bars more items than its whole bucket, and counting buckets shuffles no ids.
+    buckets = barred.groupBy(F.pmod(F.hash("query_id"), _QUERY_BUCKETS)).count()
+    most_barred = buckets.selectExpr("coalesce(max(count), 0)").first()[0]
     numbered = number_rows(catalog, ["vector"], ["item_id"], "twins_ahead")
     return numbered.where(f"twins_ahead < {search.k + most_barred}").select("item_id", "vector")
 
