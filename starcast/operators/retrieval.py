@@ -171,8 +171,8 @@ def _match_in_place(queries: DataFrame, items: DataFrame, barred: DataFrame, mat
     # Only those items are listed, so no list is longer than they are many.
     listed = barred.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
     lists = listed.groupBy("query_id").agg(F.expr("collect_set(item_id) AS barred"))
-    asking = queries.join(lists, "query_id", "left").withColumn("floor", F.lit(-math.inf))
-    return asking.repartition(compute_partitions(queries.sparkSession), "query_id").mapInArrow(match, _MATCHES)
+    spread = queries.repartition(compute_partitions(queries.sparkSession), "query_id")
+    return spread.join(lists, "query_id", "left").withColumn("floor", F.lit(-math.inf)).mapInArrow(match, _MATCHES)
 
 
 def _unsettled(queries: pa.RecordBatch) -> pa.RecordBatch:
@@ -303,6 +303,8 @@ def _drop_surplus_twins(catalog: DataFrame, barred: DataFrame, search: Search) -
     # No query bars more items than its whole bucket, and counting buckets shuffles no ids.
     buckets = barred.groupBy(F.pmod(F.hash("query_id"), _QUERY_BUCKETS)).count()
     most_barred = buckets.selectExpr("coalesce(max(count), 0)").first()[0]
+    if catalog.groupBy(F.xxhash64("vector")).count().where(f"count > {search.k + most_barred}").isEmpty():
+        return catalog.select("item_id", "vector")
     numbered = number_rows(catalog, ["vector"], ["item_id"], "twins_ahead")
     return numbered.where(f"twins_ahead < {search.k + most_barred}").select("item_id", "vector")
 

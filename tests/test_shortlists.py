@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from starcast.functions.cones import Cones
 from starcast.operators import retrieval
+from starcast.operators.factors import APPROXIMATE_PROBES
 from starcast.operators.retrieval import Search
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, shuffled_columns
 from tests.test_retrieval import numbered, search_for
 
 
@@ -52,3 +53,16 @@ def test_a_catalog_that_outgrows_its_rim_is_searched_without_routing_most_querie
     found = search_for(spark, queries, catalog, barred, Search(rank=10, broadcast_bytes=1_200_000))
     assert_rows(found, by_full_scan(queries, catalog, barred))
     assert n_routed() <= len(queries) / 10
+
+
+def test_an_approximate_search_moves_each_query_once_and_the_catalog_never(spark, spread_out, monkeypatch):
+    shuffles, materialize = [], retrieval.materialize
+    monkeypatch.setattr(retrieval, "materialize", lambda df: shuffles.append(shuffled_columns(df)) or materialize(df))
+    queries, catalog = in_genres(200, 0), in_genres(40_000, 1)
+    search = Search(rank=10, probes=APPROXIMATE_PROBES, broadcast_bytes=3 << 20)
+    monkeypatch.setattr(retrieval, "_search_regions", retrieval._search_broadcast)
+    found = search_for(spark, queries, catalog, [("00000", "00000")], search).collect()
+    tenth_best = {query: score for query, place, _, score in by_full_scan(queries, catalog) if place == 10}
+    assert len(found) == 2000 and np.mean([row.score >= tenth_best[row.query_id] for row in found]) >= 0.9
+    assert max(sum({"query_id", "vector"} <= names for names in step) for step in shuffles) == 1
+    assert not [names for step in shuffles for names in step if {"item_id", "vector"} <= names]
