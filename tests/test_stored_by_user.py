@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from starcast import session
 from starcast.operators import item_blocks, item_cf, neighborhoods, similarity
 from starcast.operators.item_knn import recommend_from_neighbors
 from starcast.operators.rating_matrix import RatingMatrix
@@ -100,3 +101,12 @@ def test_a_block_gets_only_the_part_of_a_history_that_it_pairs_up(spark, matrice
     assert_same_without_shuffling(spark, matrices, similarity.item_pearson, "rating", "buf")
     starts = sent[0].selectExpr("user_id", "array_min(item_id)").collect()
     assert len(starts) == len(set(starts)) > len({user for user, _ in starts})
+
+
+def test_histories_find_their_blocks_in_place_and_travel_packed(spark, towns, matrices, monkeypatch):
+    expected = neighborhoods.co_rating_stats(towns[1], matrices[0]).collect()
+    with session_settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(neighborhoods.co_rating_stats(towns[1], matrices[1]))
+        assert not [names for names in shuffles if names & {"rating", "cells", "_user"}]
+        monkeypatch.setattr(session, "BROADCAST_IDS_BYTES", 0)
+        assert_rows(neighborhoods.co_rating_stats(towns[1], matrices[1]), expected)
