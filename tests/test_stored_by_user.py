@@ -5,7 +5,7 @@ import random
 import pytest
 
 from starcast import session
-from starcast.operators import item_blocks, item_cf, neighborhoods, similarity
+from starcast.operators import ids, item_blocks, item_cf, neighborhoods, similarity
 from starcast.operators.item_knn import recommend_from_neighbors
 from starcast.operators.rating_matrix import RatingMatrix
 from starcast.operators.user_cf import user_based_cf
@@ -110,3 +110,18 @@ def test_histories_find_their_blocks_in_place_and_travel_packed(spark, towns, ma
         assert not [names for names in shuffles if names & {"rating", "cells", "_user"}]
         monkeypatch.setattr(session, "BROADCAST_IDS_BYTES", 0)
         assert_rows(neighborhoods.co_rating_stats(towns[1], matrices[1]), expected)
+
+
+def test_ratings_get_their_keys_for_recommendations_without_a_shuffle(spark, towns, monkeypatch):
+    def recommended():
+        compact = ids.CompactIds.of(towns[0])
+        assert not shuffled_columns(compact.train)
+        matrix = RatingMatrix.of(compact.train)
+        neighbors = similarity.top_neighbors(similarity.item_pearson(matrix, 3), min_co_raters=3)
+        return compact.restore(recommend_from_neighbors(matrix, neighbors))
+
+    expected, shuffles = recommended().collect(), []
+    monkeypatch.setattr(ids, "materialize", lambda df: shuffles.extend(shuffled_columns(df)) or materialize(df))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_rows(recommended(), expected)
+    assert expected and shuffles and not [names for names in shuffles if "rating" in names]
