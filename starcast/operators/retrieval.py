@@ -84,7 +84,8 @@ def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
     if n_items == 0:
         return queries.sparkSession.createDataFrame([], _MATCHES)
     n_bytes = id_bytes + n_items * 8 * (search.rank + 2)
-    if n_bytes <= search.broadcast_bytes:
+    has_shortlists = search.rim_first and n_items >= _FEWEST_TO_SHORTLIST
+    if n_bytes <= search.broadcast_bytes and not has_shortlists:
         return _search_broadcast(queries, catalog, barred, search)
 
     reachable = materialize(_drop_surplus_twins(catalog, barred, search))
@@ -92,7 +93,7 @@ def top_matches(queries: DataFrame, catalog: DataFrame, barred: DataFrame, searc
     zeros, unsettled = materialize(queries.where(is_zero).select("query_id")), queries.where(~is_zero)
     found = _best(_first_by_id(zeros, catalog, _barred_for(zeros, barred), search), search)
     most_rows = search.broadcast_bytes * n_items // n_bytes
-    attempts = [_search_shortlists, _search_rim] if n_items >= _FEWEST_TO_SHORTLIST else [_search_rim]
+    attempts = [_search_shortlists, _search_rim] if has_shortlists else [_search_rim]
     for attempt in attempts if search.rim_first and most_rows > search.k else []:
         if (tried := attempt(unsettled, reachable, barred, search, most_rows)) is None:
             continue

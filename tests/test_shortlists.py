@@ -66,3 +66,13 @@ def test_an_approximate_search_moves_each_query_once_and_the_catalog_never(spark
     assert len(found) == 2000 and np.mean([row.score >= tenth_best[row.query_id] for row in found]) >= 0.9
     assert max(sum({"query_id", "vector"} <= names for names in step) for step in shuffles) == 1
     assert not [names for step in shuffles for names in step if {"item_id", "vector"} <= names]
+
+
+def test_a_long_catalog_of_short_vectors_is_not_collected_whole(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    queries, catalog = (numbered(1.3 + 0.3 * rng.normal(size=(count, 2))) for count in (60, 200_000))
+    frame_type, collected = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    assert_rows(search_for(spark, queries, catalog, [], Search(rank=2)), by_full_scan(queries, catalog))
+    assert sum(map(len, collected)) < len(catalog) / 4
