@@ -125,3 +125,12 @@ def test_ratings_get_their_keys_for_recommendations_without_a_shuffle(spark, tow
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert_rows(recommended(), expected)
     assert expected and shuffles and not [names for names in shuffles if "rating" in names]
+
+
+def test_only_cells_that_are_asked_about_are_joined_as_observed(spark, towns, matrices, monkeypatch):
+    expected = item_cf.predict_from_neighbors(towns[1], matrices[0], "pearson", use_observed=True).collect()
+    joined, observe = [], item_cf.observed_ratings
+    monkeypatch.setattr(item_cf, "observed_ratings", lambda rows, cells: joined.append(cells) or observe(rows, cells))
+    with session_settings(spark, AS_IF_LARGE):
+        assert_rows(item_cf.predict_from_neighbors(towns[1], matrices[1], "pearson", use_observed=True), expected)
+    assert 0 < joined[0].count() <= 2 * sum(row.source == "observed" for row in expected)
