@@ -15,7 +15,7 @@ from starcast.workspace import new_folder
 def read_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table exported as CSV and read back by column position, with its valid lines numbered."""
     folder = new_folder(spark, "csv")
-    csv_files.write_ratings_csv(read_table(spark, data_dir, "train_ratings"), folder)
+    csv_files.export_ratings_csv(read_table(spark, data_dir, "train_ratings"), folder)
     return csv_files.read_ratings_csv(spark, folder, on_invalid="drop", line_numbers=True)
 
 

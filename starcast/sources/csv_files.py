@@ -5,6 +5,7 @@ an empty one or one with a line break, is written as the noncharacter U+FFFF fol
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from starcast.operators.ordering import number_positions, with_positions
 from starcast.operators.predictions import sort_predictions
 from starcast.operators.ratings import PAIR, OnInvalid, is_complete, to_ratings
+from starcast.session import is_small
 
 # RFC 4180 quoting, and no trimming: outer spaces are part of an id.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -47,7 +49,7 @@ def split_ratings_csv(spark: SparkSession, path: str, infer_schema: bool = False
     takes no counting, and costs nothing where it is not used.
     """
     scan = _rating_lines(spark, path, "keep", infer_schema)
-    lines = with_positions(scan)
+    lines = with_positions(scan, compression="zstd")
     names = pa.array(sorted(scan.inputFiles()), pa.string())
     files = spark.createDataFrame(pa.table({"_name": names, "_rank": pa.array(range(len(names)), pa.int64())}))
     ranked = lines.where(is_complete()).join(files, _plain_uri("_file") == _plain_uri("_name"), "left")
@@ -82,8 +84,40 @@ def _with_decoded_ids(rows: DataFrame) -> DataFrame:
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Write ratings to a new folder of CSV files with headers, in the order of ``line_no`` if they have it."""
     ordered = ratings.orderBy("line_no") if "line_no" in ratings.columns else ratings
-    lines = _with_encoded_ids(ordered.select(*PAIR, "rating"), rf"\A\z|[\r\n\x00{_BYTE_ORDER_MARK}{_ENCODED}]")
-    lines.write.options(header=True, **_DIALECT).csv(path)
+    _write_rating_lines(ordered, path)
+
+
+def export_ratings_csv(table: DataFrame, path: str) -> None:
+    """``write_ratings_csv`` for a table with ``line_no`` that is read straight from files.
+
+    If the splits of a large table are measured to hold separate stretches of lines, each is sorted where it is
+    read and written to a subfolder, and these sort as the stretches do. No row is then shuffled.
+    """
+    stretches = None if is_small(table) else _separate_stretches(table)
+    if stretches is None:
+        write_ratings_csv(table, path)
+    else:
+        placed = _with_file_splits(table).join(F.broadcast(stretches), list(_SPLIT), "left")
+        checked = placed.withColumn("stretch", F.expr("coalesce(stretch, raise_error(concat('new split in ', _file)))"))
+        _write_rating_lines(checked.sortWithinPartitions("stretch", "line_no"), path, "stretch")
+
+
+def _separate_stretches(table: DataFrame) -> DataFrame | None:
+    """A ``stretch`` number for each file split, rising with its lines. None if the splits' lines interleave."""
+    ends = F.expr("min(line_no) AS low"), F.expr("max(line_no) AS high"), F.expr("any(line_no IS NULL) AS has_nulls")
+    # One row per file split, which is no more than Spark itself keeps track of.
+    splits = _with_file_splits(table).groupBy(*_SPLIT).agg(*ends).toArrow().sort_by("low")
+    rows = splits.to_pylist()
+    if not rows or any(row["has_nulls"] for row in rows) or any(a["high"] >= b["low"] for a, b in pairwise(rows)):
+        return None
+    # Numbers of one length sort as their text does.
+    numbers = pa.array(range(10**9, 10**9 + len(rows)))
+    return table.sparkSession.createDataFrame(splits.select(list(_SPLIT)).append_column("stretch", numbers))
+
+
+def _write_rating_lines(ratings: DataFrame, path: str, *per: str) -> None:
+    lines = _with_encoded_ids(ratings.select(*PAIR, "rating", *per), rf"\A\z|[\r\n\x00{_BYTE_ORDER_MARK}{_ENCODED}]")
+    lines.write.partitionBy(*per).options(header=True, **_DIALECT).csv(path)
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
