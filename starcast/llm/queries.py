@@ -40,13 +40,19 @@ def document_languages(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how much of it lies in repeated passages of 400 bytes, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """For each document, how much of it lies in repeated passages of 400 bytes, and a digest of the rest.
+
+    Fifty words often take fewer bytes, and then stay. ``n_repeated_words`` counts the words in all repeated passages
+    of 50 words or more, and ``has_repeats`` tells whether the document has a passage of either kind.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_words=50).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (n, span) -> n + span.end - span.start) AS n_repeated_words",
+        "size(spans) + size(word_spans) > 0 AS has_repeats",
     )
 
 

@@ -5,6 +5,8 @@ repeat, on ever smaller bundles of neighbouring windows. A bundle that occurs tw
 windows of a bundle contain its core, so one whose core is unique is clean. Only the rest, at the edges of matches,
 are split again, along with one copy of each bundle that they might agree with. The check just counts 128-bit
 fingerprints, so a passage that a third of the corpus shares is never gathered in one place.
+
+Passages can be measured in words as well. Their windows share the index, and go through the same check.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +22,16 @@ from xxhash import xxh3_64_intdigest
 
 from starcast.files import read_json, write_json
 from starcast.llm.arrays import list_array, offsets_of, ranges, row_blocks
-from starcast.llm.suffix_index import LEVEL_SCHEMA, PLACE, PLACE_SCHEMA, Level, SuffixIndex, anchored_suffixes
+from starcast.llm.suffix_index import (
+    LEVEL_SCHEMA,
+    PLACE,
+    PLACE_SCHEMA,
+    WORD_PLACE,
+    Level,
+    SuffixIndex,
+    anchored_suffixes,
+    word_bounds,
+)
 from starcast.llm.tables import DOC_KEY_TYPE, doc_key, read_sorted_table, run_steps, sorted_table, text_or_empty
 from starcast.operators.skew import lookup, mark_hot_keys
 from starcast.session import compute_partitions
@@ -28,31 +39,40 @@ from starcast.sources.versions import VersionedFolder
 from starcast.workspace import Relay, materialize, new_folder
 
 _TEXT_SCHEMA = f"key {DOC_KEY_TYPE}, text binary, doc bigint"
+_SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 _BUNDLE_WIDTHS = (64, 8, 1)
+_WORD_BUNDLE_WIDTHS = (25, 5, 1)
 _BUNDLE_SCHEMA = f"{PLACE_SCHEMA}, core bigint, whole bigint"
 _BUNDLES_AT_ONCE = 1 << 14
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, n_batches: int = 4, min_words: int | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_length`` bytes that also starts anywhere else,
     in any document or the same one. All occurrences go, so ``kept`` need not be valid UTF-8. A null text is
     empty. Rows with a null or repeated ``doc_id`` are documents like any other, so a repeated row repeats its
     text. Other columns are ignored. The index takes the texts in ``n_batches``, which does not affect the result.
+
+    With ``min_words``, a further column ``word_spans`` reports the passages of that many whole words that also
+    stand anywhere else, byte for byte, however few bytes they take. It holds maximal runs of words, which are
+    counted from 0 and separated by ASCII white space. These passages do not affect what is removed.
     """
     spark, n_shards = docs.sparkSession, compute_partitions(docs.sparkSession)
     texts = _stored_texts(docs, new_folder(spark, "texts"), n_shards)
 
     def matched_places() -> DataFrame:
-        suffixes = anchored_suffixes(texts, min_length).withColumn("batch", F.pmod(F.xxhash64("doc"), n_batches))
+        suffixes = anchored_suffixes(texts, min_length, min_words)
+        suffixes = suffixes.withColumn("batch", F.pmod(F.xxhash64("doc"), n_batches))
         path = new_folder(spark, "suffixes")
         suffixes.write.partitionBy("batch").parquet(path)
         batches, index = spark.read.schema(suffixes.schema).parquet(path), SuffixIndex(n_shards)
         return reduce(DataFrame.union, (index.add(batches.where(f"batch = {batch}")) for batch in range(n_batches)))
 
-    return _without_repeats(texts, matched_places, min_length)
+    return _without_repeats(texts, matched_places, min_length, min_words)
 
 
 @dataclass(frozen=True)
@@ -122,14 +142,26 @@ def _stored_texts(docs: DataFrame, path: str, n_shards: int, batch: int = 0) ->
     return sorted_table(numbered, path, "key", n_shards, is_sharded=True)
 
 
-def _without_repeats(texts: DataFrame, matched_places: Callable[[], DataFrame], min_length: int) -> DataFrame:
+def _without_repeats(
+    texts: DataFrame, matched_places: Callable[[], DataFrame], min_length: int, min_words: int | None = None
+) -> DataFrame:
     spark = texts.sparkSession
 
-    def repeated_spans() -> DataFrame:
-        repeated = _repeated_windows(texts, run_steps(spark, matched_places), min_length)
-        return _per_text(texts, repeated, f"struct(first AS start, first + n - 1 + {min_length} AS end)", "spans")
+    def spans_of(places: DataFrame, length: int, name: str, in_words: bool = False) -> DataFrame:
+        repeated = _repeated_windows(texts, places.toDF(*PLACE).where("n > 0"), length, in_words)
+        return _per_text(texts, repeated, f"struct(first AS start, first + n - 1 + {length} AS end)", name)
 
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+    def repeated_spans() -> DataFrame:
+        places = run_steps(spark, matched_places)
+        spans = spans_of(places.select(*PLACE), min_length, "spans")
+        if not min_words:
+            return spans
+        word_spans = spans_of(places.select("doc", *WORD_PLACE), min_words, "word_spans", in_words=True)
+        return spans.join(word_spans, "key", "full")
+
+    schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS_TYPE}, kept binary"
+    if min_words:
+        schema += f", word_spans {_SPANS_TYPE}"
     return texts.join(run_steps(spark, repeated_spans), "key", "left").mapInArrow(_cut, schema)
 
 
@@ -139,12 +171,13 @@ def _per_text(texts: DataFrame, rows: DataFrame, entry: str, name: str) -> DataF
     return lists.groupBy("key").agg(F.expr(f"sort_array(flatten(collect_set(sort_array(entries)))) AS {name}"))
 
 
-def _repeated_windows(texts: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
-    """Of the windows in matched places, those that repeat: ``n`` at a time from byte ``first`` of a ``doc``."""
+def _repeated_windows(texts: DataFrame, places: DataFrame, length: int, in_words: bool) -> DataFrame:
+    """Of the windows in matched places, those that repeat: ``n`` at a time from byte or word ``first`` of a ``doc``."""
     content, stored, repeated = ["core", "whole"], Relay(keep=2), []
-    for width in (width for width in _BUNDLE_WIDTHS if 4 * width <= min_length):
+    widths, widest = (_WORD_BUNDLE_WIDTHS, length // 2) if in_words else (_BUNDLE_WIDTHS, length // 4)
+    for width in (width for width in widths if width <= widest):
         undecided = texts.join(_per_text(texts, places, "struct(anchor, first, n)", "bundles"), "key").drop("key")
-        split = undecided.mapInArrow(partial(_split_bundles, min_length, width), _BUNDLE_SCHEMA)
+        split = undecided.mapInArrow(partial(_split_bundles, length, width, in_words), _BUNDLE_SCHEMA)
         bundles = mark_hot_keys(stored(split), content)
         one_copy = [F.any_value(name).alias(name) for name in PLACE]
         variants = stored(bundles.groupBy(content).agg(F.count("*").alias("copies"), *one_copy))
@@ -155,10 +188,13 @@ def _repeated_windows(texts: DataFrame, places: DataFrame, min_length: int) -> D
     return reduce(DataFrame.union, repeated)
 
 
-def _split_bundles(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_bundles(
+    length: int, width: int, in_words: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut bundles where a window's lead on its anchor is a multiple of ``width``, as equal windows all agree on."""
     for block in row_blocks(batches):
         texts, bundles = block["text"].to_pylist(), block["bundles"]
+        hashes = _word_hasher(texts) if in_words else partial(_hashes, texts)
         wide = np.array([bundles.value_parent_indices(), *bundles.flatten().flatten()])
         for rows, anchors, firsts, n in np.array_split(wide, wide.shape[1] // _BUNDLES_AT_ONCE + 1, axis=1):
             least, most = anchors - firsts - n + 1, anchors - firsts
@@ -171,8 +207,8 @@ def _split_bundles(length: int, width: int, batches: Iterator[pa.RecordBatch]) -
                 "anchor": anchors.astype(np.int32),
                 "first": (anchors - most).astype(np.int32),
                 "n": (most - least + 1).astype(np.int32),
-                "core": _hashes(texts, rows, anchors - bases, anchors - bases - width + 1 + length, bases),
-                "whole": _hashes(texts, rows, anchors - most, anchors - least + length, most + length),
+                "core": hashes(rows, anchors - bases, anchors - bases - width + 1 + length, bases),
+                "whole": hashes(rows, anchors - most, anchors - least + length, most + length),
             })
 
 
@@ -182,22 +218,46 @@ def _hashes(texts: list[bytes], *rows_starts_ends_seeds: np.ndarray) -> np.ndarr
     return np.array(hashes, np.uint64).view(np.int64)
 
 
+def _word_hasher(texts: list[bytes]) -> Callable[..., np.ndarray]:
+    """``_hashes`` for passages of these texts whose starts and ends are counted in words."""
+    per_text = [word_bounds(text).astype(np.int32) for text in texts]
+    offsets, bounds = offsets_of([len(words) for words in per_text]), np.concatenate(per_text)
+
+    def hashes(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        return _hashes(texts, rows, bounds[offsets[rows] + starts, 0], bounds[offsets[rows] + ends - 1, 1], seeds)
+
+    return hashes
+
+
+def _maximal_runs(spans: pa.ListArray) -> list[list[np.ndarray]]:
+    """For each text's sorted spans, the starts and the ends of the runs that they merge into."""
+    offsets = offsets_of(spans.value_lengths().fill_null(0).to_numpy())
+    all_starts, all_ends = np.array(spans.flatten().flatten(), np.int64)
+    runs = []
+    for first, end in zip(offsets, offsets[1:]):
+        starts, reach = all_starts[first:end], np.maximum.accumulate(all_ends[first:end])
+        gaps = np.flatnonzero(starts[1:] > reach[:-1])
+        runs.append([np.append(starts[:1], starts[gaps + 1]), np.append(reach[gaps], reach[-1:])])
+    return runs
+
+
+def _span_lists(runs: list[list[np.ndarray]]) -> pa.ListArray:
+    spans = pa.StructArray.from_arrays(list(np.concatenate(runs, axis=1)), ["start", "end"])
+    return list_array(offsets_of([len(starts) for starts, _ in runs]), spans)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's sorted spans into maximal runs, and keep what lies between them."""
     for block in row_blocks(batches):
-        offsets = offsets_of(block["spans"].value_lengths().fill_null(0).to_numpy())
-        all_starts, all_ends = np.array(block["spans"].flatten().flatten(), np.int64)
-        runs, kept = [], []
-        for text, first, end in zip(block["text"].to_pylist(), offsets, offsets[1:]):
-            starts, reach = all_starts[first:end], np.maximum.accumulate(all_ends[first:end])
-            gaps = np.flatnonzero(starts[1:] > reach[:-1])
-            starts, ends = np.append(starts[:1], starts[gaps + 1]), np.append(reach[gaps], reach[-1:])
-            runs.append([starts, ends])
+        runs, kept = _maximal_runs(block["spans"]), []
+        for text, (starts, ends) in zip(block["text"].to_pylist(), runs):
             kept.append(b"".join(text[after:before] for after, before in zip([0, *ends], [*starts, len(text)])))
-        spans = pa.StructArray.from_arrays(list(np.concatenate(runs, axis=1)), ["start", "end"])
-        yield pa.record_batch({
+        columns = {
             "doc_id": pc.struct_field(block["key"], "doc_id"),
             "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
-            "spans": list_array(offsets_of([len(starts) for starts, _ in runs]), spans),
+            "spans": _span_lists(runs),
             "kept": pa.array(kept, pa.binary()),
-        })
+        }
+        if "word_spans" in block.column_names:
+            columns["word_spans"] = _span_lists(_maximal_runs(block["word_spans"]))
+        yield pa.record_batch(columns)

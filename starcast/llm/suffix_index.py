@@ -7,13 +7,15 @@ and merges levels with merge joins that shuffle nothing.
 
 The arrays are sparse. Of the suffixes in each window of ``min_length`` bytes, they hold the one that the window's
 content ranks first, its anchor (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows pick the same
-anchor, so no long match is missed, at about one entry in every ``min_length / 2`` bytes.
+anchor, so no long match is missed, at about one entry in every ``min_length / 2`` bytes. Windows that are counted
+in words use the same ranking, so they mostly pick anchors that the arrays hold anyway.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from starcast.workspace import materialize, new_folder
 PLACE = ("doc", "anchor", "first", "n")
 PLACE_SCHEMA = "doc bigint, anchor int, first int, n int"
 LEVEL_SCHEMA = f"prefix binary, place struct<{PLACE_SCHEMA}>"
+WORD_PLACE = ("word_anchor", "word_first", "word_n")
 
 # Suffixes are sorted by at most this many leading bytes, and ranked within a window by the first eight.
 _SORT_DEPTH = 32
@@ -38,37 +41,72 @@ _STRETCH = 1 << 18
 _POSITION_MASK = np.uint64((1 << 28) - 1)
 
 
-def anchored_suffixes(texts: DataFrame, min_length: int) -> DataFrame:
+def anchored_suffixes(texts: DataFrame, min_length: int, min_words: int | None = None) -> DataFrame:
     """The sampled suffixes of binary ``text`` values, as their leading bytes, ``prefix``, and their place.
 
     A place is the text's number ``doc``, the ``anchor`` at which the suffix starts, and the ``n`` consecutive windows,
-    starting from byte ``first``, that picked it.
+    starting from byte ``first``, that picked it. With ``min_words``, windows of that many words pick anchors too, and
+    the columns of ``WORD_PLACE`` say the same of them, counted in words. One of ``n`` and ``word_n`` may then be 0.
     """
     if min_length < _RANK_BYTES:
         raise ValueError(f"a match must be at least {_RANK_BYTES} bytes long")
     depth = max(_RANK_BYTES, min(_SORT_DEPTH, min_length // 2))
+    if min_words is not None:
+        depth = min(depth, 2 * min_words - 1)
+        if depth < _RANK_BYTES:
+            raise ValueError(f"a match must be at least {_RANK_BYTES // 2 + 1} words long")
+    n_choices, word_place = min_length - depth + 1, WORD_PLACE if min_words else ()
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
-            prefixes, places = [], [np.empty((4, 0), np.int32)]
-            for row, text in enumerate(block["text"].to_pylist()):
-                for anchors, firsts, n in _anchors(text, min_length, min_length - depth + 1):
-                    prefixes += [text[anchor : anchor + depth] for anchor in anchors.tolist()]
-                    places.append(np.array([np.full(len(n), row), anchors, firsts, n], np.int32))
-            rows, *numbers = np.concatenate(places, axis=1)
-            columns = [pa.array(prefixes, pa.binary()), block["doc"].take(rows), *numbers]
-            yield pa.record_batch(columns, ["prefix", *PLACE])
+            values = block["text"].to_pylist()
+            places = _by_row((_anchors(text, min_length, n_choices) for text in values), 3)
+            if min_words:
+                of_words = _by_row((_word_anchors(text, min_words, depth, n_choices) for text in values), 4)
+                places = _joined_on_anchor(places, of_words)
+            prefixes = [values[row][anchor : anchor + depth] for row, anchor in zip(*places[:2].tolist())]
+            columns = [pa.array(prefixes, pa.binary()), block["doc"].take(places[0]), *places[1:]]
+            yield pa.record_batch(columns, ["prefix", *PLACE, *word_place])
 
-    return texts.select("doc", "text").mapInArrow(sampled, f"prefix binary, {PLACE_SCHEMA}")
+    schema = ", ".join(["prefix binary", PLACE_SCHEMA, *(f"{name} int" for name in word_place)])
+    return texts.select("doc", "text").mapInArrow(sampled, schema)
+
+
+def word_bounds(text: bytes) -> np.ndarray:
+    """The start and end byte of each word, one word to a row. ASCII white space separates words."""
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
+def _by_row(texts: Iterable[Iterable[tuple[np.ndarray, ...]]], n_fields: int) -> np.ndarray:
+    """The fields of all stretches of all texts, after a first one that numbers the texts."""
+    parts = [np.empty((1 + n_fields, 0), np.int32)]
+    for row, stretches in enumerate(texts):
+        parts += [np.array([np.full(len(fields[0]), row), *fields], np.int32) for fields in stretches]
+    return np.concatenate(parts, axis=1)
+
+
+def _joined_on_anchor(of_bytes: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+    """Give an anchor that both kinds of window picked a single place, so that it does not match itself."""
+    keys = (places[0].astype(np.int64) << 32 | places[1] for places in (of_bytes, of_words))
+    _, in_bytes, in_words = np.intersect1d(*keys, return_indices=True)
+    joined = np.pad(of_bytes, [(0, len(WORD_PLACE)), (0, 0)])
+    joined[len(PLACE) :, in_bytes] = of_words[2:, in_words]
+    only_words = np.insert(np.delete(of_words, in_words, axis=1), [2, 2], 0, axis=0)
+    return np.concatenate([joined, only_words], axis=1)
+
+
+def _ranks(text: bytes, base: int, n_positions: int) -> np.ndarray:
+    leading_bytes = np.ndarray(n_positions, "<u8", text, base, strides=1)
+    return leading_bytes * MULTIPLIER & ~_POSITION_MASK | np.arange(n_positions, dtype=np.uint64)
 
 
 def _anchors(text: bytes, min_length: int, n_choices: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The lowest-ranked of each window's first ``n_choices`` positions, and the runs of windows that agree on it."""
     n_windows = len(text) - min_length + 1
     for base in range(0, n_windows, _STRETCH):
-        n_positions = min(_STRETCH, n_windows - base) + n_choices - 1
-        leading_bytes = np.ndarray(n_positions, "<u8", text, base, strides=1)
-        lowest = leading_bytes * MULTIPLIER & ~_POSITION_MASK | np.arange(n_positions, dtype=np.uint64)
+        lowest = _ranks(text, base, min(_STRETCH, n_windows - base) + n_choices - 1)
         covered = 1
         while step := min(covered, n_choices - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
@@ -76,6 +114,29 @@ def _anchors(text: bytes, min_length: int, n_choices: int) -> Iterator[tuple[np.
         yield base + (lowest[runs[:-1]] & _POSITION_MASK), base + runs[:-1], np.diff(runs)
 
 
+def _word_anchors(text: bytes, min_words: int, depth: int, most_choices: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Like ``_anchors`` for windows of words, whose lengths vary. Each anchor comes as a byte and as a word."""
+    starts, ends = word_bounds(text).T
+    if (n_windows := len(starts) - min_words + 1) < 1:
+        return
+    all_choices = np.minimum(ends[min_words - 1 :] - starts[:n_windows] - depth + 1, most_choices)
+    for first, end in pairwise(run_offsets(starts[:n_windows] // _STRETCH).tolist()):
+        base, n_choices = int(starts[first]), all_choices[first:end]
+        lefts, picked = starts[first:end] - base, np.empty(end - first, np.uint64)
+        rights, fewest, most = lefts + n_choices, int(n_choices.min()), int(n_choices.max())
+        lowest, covered = _ranks(text, base, int(rights[-1])), 1
+        while True:
+            if 2 * covered >= fewest:
+                fits = (covered <= n_choices) & (n_choices <= 2 * covered)
+                picked[fits] = np.minimum(lowest[lefts[fits]], lowest[rights[fits] - covered])
+            if 2 * covered >= most:
+                break
+            lowest, covered = np.minimum(lowest[:-covered], lowest[covered:]), 2 * covered
+        runs = run_offsets(picked)
+        anchors = base + (picked[runs[:-1]] & _POSITION_MASK).astype(np.int64)
+        yield anchors, starts.searchsorted(anchors, "right") - 1, first + runs[:-1], np.diff(runs)
+
+
 @dataclass(frozen=True)
 class Level:
     """A suffix array with one row per ``prefix``. Its ``place`` is null once several suffixes are known to share it."""
@@ -102,14 +163,15 @@ class SuffixIndex:
         Earlier places that had none so far come with them, and some that had may come again.
         """
         self._merge_equal_levels()
-        only_place = F.when(F.count("*") == 1, F.struct(*(F.any_value(name).alias(name) for name in PLACE)))
+        place = [name for name in (*PLACE, *WORD_PLACE) if name in suffixes.columns]
+        only_place = F.when(F.count("*") == 1, F.struct(*(F.any_value(name).alias(name) for name in place)))
         fresh = self._level(suffixes.groupBy("prefix").agg(only_place.alias("place")))
         scans = [level.table.join(fresh.table.hint("merge"), "prefix", "left_semi") for level in self.levels]
         shared = materialize(reduce(DataFrame.union, scans, fresh.table.where("place IS NULL")))
         self.levels.append(fresh)
-        hashed = mark_hot_keys(suffixes.selectExpr("xxhash64(prefix) AS key", *PLACE), ["key"])
+        hashed = mark_hot_keys(suffixes.selectExpr("xxhash64(prefix) AS key", *place), ["key"])
         matched = lookup(hashed, shared.selectExpr("xxhash64(prefix) AS key"), "key", "left_semi")
-        return matched.select(*PLACE).union(shared.where("place IS NOT NULL").select("place.*"))
+        return matched.select(*place).union(shared.where("place IS NOT NULL").select("place.*"))
 
     def _merge_equal_levels(self) -> None:
         while len(self.levels) > 1 and self.levels[-2].n_rows <= 1.5 * self.levels[-1].n_rows:

@@ -32,11 +32,31 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def word_spans_by_brute_force(rows: list[tuple], length: int) -> list[list[tuple]]:
+    windows = []
+    for text in ((text or "").encode() for _, text in rows):
+        found = list(re.finditer(rb"\S+", text))
+        windows.append([text[first.start() : last.end()] for first, last in zip(found, found[length - 1 :])])
+    seen, results = Counter(window for own in windows for window in own), []
+    for own in windows:
+        repeated = bytearray(len(own) + length)
+        for i, window in enumerate(own):
+            if seen[window] > 1:
+                repeated[i : i + length] = b"x" * length
+        results.append([run.span() for run in re.finditer(b"x+", repeated)])
+    return results
+
+
+def with_word_spans(rows: list[tuple], length: int, n_words: int) -> list[tuple]:
+    return [(*row, spans) for row, spans in zip(by_brute_force(rows, length), word_spans_by_brute_force(rows, n_words))]
+
+
 def test_sample_documents_match_brute_force(spark):
     rows = read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in by_brute_force(rows, 400)
+        + (sum(end - start for start, end in word_spans), bool(spans or word_spans))
+        for doc_id, n_bytes, spans, kept, word_spans in with_word_spans(rows, 400, 50)
     ]
     assert any(0 < row[2] < row[1] for row in expected)
     assert_rows(repeated_passages(spark, data_dir("sf0.001")), expected)
@@ -63,6 +83,31 @@ def test_texts_full_of_overlapping_matches(spark, length, n_batches):
     assert_rows(remove_repeats(documents(spark, rows), length, n_batches), by_brute_force(rows, length))
 
 
+def test_fifty_words_are_reported_even_if_too_few_bytes_to_remove(spark, tmp_path):
+    lengths = [49, 49, 50, 50, 53, 53]
+    rows = [(i, f"{prose(20 + i, 100 + i)} {prose(n, n)}\n{prose(30, 200 + i)}") for i, n in enumerate(lengths)]
+    documents(spark, [*rows, (6, prose(500, 1)), (7, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words", "has_repeats")
+    assert_rows(found, [(i, 0, n, n > 0) for i, n in enumerate([0, 0, 50, 50, 53, 53, 0, 0])])
+
+
+@pytest.mark.parametrize(("length", "n_words", "n_batches"), [(400, 50, 2), (24, 5, 1)])
+def test_word_spans_of_odd_texts_match_brute_force(spark, spread_out, length, n_words, n_batches):
+    generator, base, long_text = random.Random(length), prose(300, 1), prose(45_000, 2)
+    pieces = ["a ", "b ", "c\n", "é\u00a0d\t", "e \r\n", "longer" * 4 + " "]
+    chunks = ["".join(generator.choices(pieces[: 3 + i], k=n_words // 4)) for i in range(4)]
+    overlapping = ["".join(generator.choices(chunks, k=generator.randint(0, 16))) for _ in range(40)]
+    near_copies = [edited(base, range(i, 300, 48 + i), i) for i in range(12)]
+    shortest = " ".join(generator.choices("uvwxyz", k=n_words))
+    at_the_edges = [shortest, f" {shortest} ", f"x{shortest}", *(f"{'w' * 900} {prose(49, 3)} {i}" for i in range(2))]
+    across_stretches = [long_text, long_text[261_950:262_340], long_text[-390:]]
+    texts = [None, "", " " * 500, "o " * n_words, "p " * (n_words + 1), *at_the_edges, *across_stretches]
+    odd_ids = [(None, prose(52, 4)), (None, prose(51, 4)), (7, prose(50, 7)), (7, prose(50, 7))]
+    rows = [*enumerate([*texts, *overlapping, base, *near_copies]), *odd_ids]
+    found = remove_repeats(documents(spark, rows), length, n_batches, n_words)
+    assert_rows(found, with_word_spans(rows, length, n_words))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), n_batches=3).collect() == []
 
